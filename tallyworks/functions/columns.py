@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -36,6 +37,11 @@ def recode(value: ColumnOrName, replacements: Mapping[object, object]) -> Column
     return recoded
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, sent to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def array_length(values: ColumnOrName) -> Column:
     """The number of elements, with an absent list counting as empty."""
     return F.coalesce(F.array_size(values), F.lit(0))
