@@ -28,6 +28,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, for use as a whole new column that is too costly to compute twice.
+
+    Spark copies an ordinary column's expression into each filter and lambda that uses it. It never does
+    that with a generator's output, so the value is passed through a generator of exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def recode(value: ColumnOrName, replacements: Mapping[object, object]) -> Column:
     """Swap the listed values for their replacements and leave all others as they are."""
     value = as_column(value)

@@ -55,8 +55,11 @@ def heavy_hitters(df: DataFrame, value: str, share: float) -> DataFrame:
     partial = items.groupBy("merge_group").agg(
         F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch")
     )
-    merged = partial.agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("all"))
-    found = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(all, {candidates})")))
+    # Grouping by a constant gives no row for an empty input, where there would be no sketch to read.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    )
+    found = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
     return found.where(F.col("count") >= 0.75 * share * F.col("total")).select(
         F.col("item").alias(value), F.col("count").alias("estimated_count"), "total"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import addresses
-from tallyworks.functions.columns import all_of
+from tallyworks.functions.columns import all_of, computed_once
 from tallyworks.functions.text import empty_to_null, matches
 from tallyworks.functions.times import parse_month_first_time
 from tallyworks.operators.duplicates import first_copies
@@ -23,34 +23,31 @@ FIELD_TITLES = {
 ORDER_FIELDS = tuple(FIELD_TITLES)
 # How the date field begins in a header line that ended up among the data.
 HEADER_PREFIX = "Or"
+# How each number must be written, under the reason given for a row where it isn't.
+NUMBER_FORMATS = {
+    "bad_order_id": ("order_id", "[0-9]{1,18}"),
+    "bad_quantity": ("quantity_ordered", "[0-9]{1,6}"),
+    "bad_price": ("price_each", r"[0-9]{1,10}(?:\.[0-9]{1,2})?"),
+}
 
 
-def _field_checks() -> dict[str, Column]:
-    """What a readable line must satisfy, under the reason given for a line that doesn't."""
-    return {
-        "bad_order_id": matches("order_id", "[0-9]{1,18}"),
-        "bad_quantity": matches("quantity_ordered", "[0-9]{1,6}"),
-        "bad_price": matches("price_each", r"[0-9]{1,10}(?:\.[0-9]{1,2})?"),
-        "bad_date": parse_month_first_time("order_date").isNotNull(),
-    }
-
-
-def with_nulls(raw: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS) -> DataFrame:
+def with_nulls(raw: DataFrame) -> DataFrame:
     """Turn empty fields into nulls; a CSV file doesn't tell them apart."""
-    return raw.withColumns({name: empty_to_null(name) for name in fields})
+    return raw.withColumns({name: empty_to_null(name) for name in ORDER_FIELDS})
 
 
-def readable_lines(raw: DataFrame) -> DataFrame:
-    """The rows whose id, quantity, price and date can be read, which blank and header rows can't be."""
-    return with_nulls(raw.where(all_of(_field_checks().values())), ("product", "purchase_address"))
+def typed_lines(rows: DataFrame, *keep: str) -> DataFrame:
+    """The rows whose numbers and date can be read, typed and with amount, time and city columns.
 
-
-def typed_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """Type the fields of readable lines and derive amount, time and city columns, after those to ``keep``."""
+    Blank and header rows are never readable. The columns to ``keep`` come first.
+    """
+    readable = all_of(matches(field, pattern) for field, pattern in NUMBER_FORMATS.values())
+    ordered_at = computed_once(F.when(readable, parse_month_first_time("order_date")))
+    lines = rows.withColumn("ordered_at", ordered_at).dropna(subset=["ordered_at"])
     # Spark may evaluate a later filter before the readability check, so these casts must not raise.
     quantity = F.col("quantity_ordered").try_cast("int")
     price = F.col("price_each").try_cast("decimal(12,2)")
-    return lines.withColumn("ordered_at", parse_month_first_time("order_date")).select(
+    return lines.select(
         *keep,
         F.col("order_id").try_cast("bigint").alias("order_id"),
         "product",
@@ -69,7 +66,7 @@ def typed_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The first copy of each readable line, typed."""
-    return typed_lines(first_copies(readable_lines(raw), ORDER_FIELDS, "line_id"), "line_id")
+    return typed_lines(first_copies(with_nulls(raw), ORDER_FIELDS, "line_id"), "line_id")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -83,7 +80,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .when(F.col("order_date").startswith(HEADER_PREFIX), "header")
         .when(F.col("is_first").isNull(), "duplicate")
     )
-    for name, passes in _field_checks().items():
-        reason = reason.when(~F.coalesce(passes, F.lit(False)), name)
+    for name, (field, pattern) in NUMBER_FORMATS.items():
+        reason = reason.when(F.col(field).isNull() | ~matches(field, pattern), name)
+    reason = reason.when(parse_month_first_time("order_date").isNull(), "bad_date")
     judged = raw.join(firsts, "line_id", "left").withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", *ORDER_FIELDS)

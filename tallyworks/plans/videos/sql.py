@@ -318,7 +318,7 @@ DURATION_VS_VIEWS = _views_grid("duration_seconds", "duration_bin")
 VIDEO_FEATURE_CORRELATIONS = f"""
 WITH cells AS MATERIALIZED (
     SELECT video_id, name, v::DOUBLE AS v
-    FROM ({VIDEO_FEATURES}) UNPIVOT INCLUDE NULLS (v FOR name IN (
+    FROM ({VIDEO_FEATURES} UNION ALL BY NAME SELECT NULL AS title) UNPIVOT INCLUDE NULLS (v FOR name IN (
         view_count, like_count, comment_count, tag_count, duration_seconds, like_ratio, comment_ratio,
         title_length)))
 SELECT *, abs(r) AS abs_r, row_number() OVER (ORDER BY round(abs(r), 9) DESC NULLS LAST, col_a, col_b) AS rank_no
@@ -326,7 +326,7 @@ FROM (SELECT col_a, col_b, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN co
              count(x) AS pair_count
       FROM (SELECT a.name AS col_a, b.name AS col_b, if(b.v IS NULL, NULL, a.v) AS x,
                    if(a.v IS NULL, NULL, b.v) AS y
-            FROM cells a JOIN cells b USING (video_id) WHERE a.name < b.name)
+            FROM cells a JOIN cells b ON a.video_id IS NOT DISTINCT FROM b.video_id WHERE a.name < b.name)
       GROUP BY 1, 2)
 """
 

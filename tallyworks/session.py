@@ -24,6 +24,16 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The questions of one subject share their cleaning steps, and so the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# For one machine and data of megabytes to gigabytes, where the fixed cost of each task dominates.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "2m",
 }
 
 
@@ -32,7 +42,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tallyworks")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
 def rows_per_task(spark: SparkSession) -> int:

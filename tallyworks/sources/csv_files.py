@@ -14,6 +14,8 @@ from tallyworks.sources import files
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this defaults to the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",

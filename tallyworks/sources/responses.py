@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import computed_once
+
 USABLE = "usable"
 
 _STRICT_JSON = {
@@ -39,8 +41,7 @@ def parse_responses(responses: DataFrame, item_schema: str) -> DataFrame:
     only refused ones an ``error_code``. Fields outside ``item_schema`` are skipped without being decoded.
     """
     fields = f"items array<struct<{item_schema}>>, nextPageToken string, error struct<code int>,"
-    # A generator's output is computed once; a projection would be copied into every filter on it.
-    parsed = responses.withColumn("_parsed", F.explode(F.array(_parse(fields))))
+    parsed = responses.withColumn("_parsed", computed_once(_parse(fields)))
     body = F.get("_parsed.values", 0)
     # A field of an unexpected type also fails the typed parse, so failures get a check of syntax alone.
     well_formed = F.when(_is_one_object(F.col("_parsed")), True).otherwise(_is_one_object(_parse("")))

@@ -60,7 +60,8 @@ class UpdatableTable:
         """The table after its newest complete batch."""
         has_initial_rows = files.read_text(self._spark, self._marker(0)) is not None
         folders = _folders_up_to(self.last_batch() or 0) + ([0] if has_initial_rows else [])
-        return self._merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        stored = self._scan(folders)
+        return self._merge(stored).to(self._schema) if len(folders) > 1 else stored
 
     def _folder(self, batch: int) -> str:
         return f"{self._location}/batch-{batch:09d}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -58,7 +60,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def catch_up(stream: DataFrame, progress_location: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Call ``handle`` on each batch that the saved progress doesn't cover yet, numbering them from 1."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.option("checkpointLocation", progress_location).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.sales.cleaning import ORDER_FIELDS, readable_lines, typed_lines
+from tallyworks.functions.columns import computed_once
+from tallyworks.plans.sales.cleaning import ORDER_FIELDS, typed_lines, with_nulls
 from tallyworks.sources.results import ResultFolder
 from tallyworks.streaming.batches import FILES_PER_BATCH, accumulate, first_arrivals, stream_table
 
@@ -14,8 +15,8 @@ WINDOW_LENGTH = "6 hours"
 _REPEAT_SALTS = 64
 
 
-def _readable(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    return readable_lines(stream_table(spark, data_dir, "order_lines", files_per_batch))
+def _order_rows(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    return with_nulls(stream_table(spark, data_dir, "order_lines", files_per_batch))
 
 
 def _monthly_increments(lines: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def stream_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring the stored lines, units and revenue of each year and month up to date."""
-    lines = first_arrivals(_readable(spark, data_dir, files_per_batch), ORDER_FIELDS)
+    lines = first_arrivals(_order_rows(spark, data_dir, files_per_batch), ORDER_FIELDS)
     results = ResultFolder(spark, output_dir)
     return accumulate(lines, _monthly_increments, ["order_year", "order_month"], results, "monthly_totals")
 
@@ -50,7 +51,7 @@ def stream_city_sales_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring each city's stored lines and revenue per six hours of order time up to date."""
-    lines = first_arrivals(_readable(spark, data_dir, files_per_batch), ORDER_FIELDS)
+    lines = first_arrivals(_order_rows(spark, data_dir, files_per_batch), ORDER_FIELDS)
     results = ResultFolder(spark, output_dir)
     return accumulate(lines, _window_increments, ["window_start", "city_state"], results, "city_windows")
 
@@ -59,8 +60,7 @@ def _pair_increments(baskets: DataFrame) -> DataFrame:
     """Pair each product that a basket gained in its latest batch with the later new and all older ones."""
     latest = F.array_max("arrivals.batch_time")
     older = F.filter("arrivals", lambda arrival: arrival["batch_time"] < F.col("latest"))["product"]
-    # A generator's output is computed once; a projection would be copied into the test of each element.
-    split = baskets.withColumn("latest", F.explode(F.array(latest))).withColumn("older", F.array_distinct(older))
+    split = baskets.withColumn("latest", computed_once(latest)).withColumn("older", F.array_distinct(older))
     gained = split.select("older", F.array_except("arrivals.product", "older").alias("new"))
     newcomers = gained.select("*", F.posexplode("new").alias("place", "product"))
     partners = F.concat(F.slice("new", F.col("place") + 2, F.size("new")), "older")
@@ -80,7 +80,7 @@ def stream_product_pairs(
     they reach it, so it is bounded by the product range and not by the order's lines, and a batch forms
     only the pairs that are new to an order.
     """
-    lines = typed_lines(_readable(spark, data_dir, files_per_batch), "line_id").dropna(subset=["product"])
+    lines = typed_lines(_order_rows(spark, data_dir, files_per_batch), "line_id").dropna(subset=["product"])
     salted = lines.select("order_id", "product", F.pmod(F.xxhash64("line_id"), _REPEAT_SALTS).alias("salt"))
     stamped = salted.dropDuplicates().withColumn("batch_time", F.current_timestamp())
     baskets = stamped.groupBy("order_id").agg(F.collect_set(F.struct("batch_time", "product")).alias("arrivals"))
