@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import whole_quotient
-from tallyworks.operators.groups import GroupsBySize, split_by_size
+from tallyworks.operators.groups import GroupsBySize, split_by_size, spread_over_cores
 from tallyworks.operators.joins import attach
 from tallyworks.operators.kernels import count_block_combinations
 from tallyworks.operators.ordering import top_k, with_row_number
@@ -116,9 +116,7 @@ def _add_long_combinations(counts: DataFrame, long: DataFrame, size: int) -> Dat
         .agg(F.collect_list("tally").alias("tally"))
     )
     work = blocks.join(context, ["basket", "block"]).select("items", "tally.names", "tally.earlier", "tally.total")
-    # A block is far more work than its bytes suggest, so adaptive execution must not merge the tasks.
-    spread = work.repartition(long.sparkSession.sparkContext.defaultParallelism)
-    found = spread.mapInPandas(partial(count_block_combinations, size=size), counts.schema)
+    found = spread_over_cores(work).mapInPandas(partial(count_block_combinations, size=size), counts.schema)
     return counts.union(found).groupBy(*_members(size)).agg(F.sum("occurrences").alias("occurrences"))
 
 

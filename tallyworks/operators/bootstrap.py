@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import whole_quotient
+from tallyworks.operators.groups import spread_over_cores
 from tallyworks.operators.joins import attach
 from tallyworks.operators.kernels import resample_block
 from tallyworks.operators.ordering import with_row_number
@@ -55,8 +56,7 @@ def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int
     The sorted points are cut into equal blocks. Each block draws its share of every resample and hands on
     five sums for it, so the shuffle holds ``resamples`` rows per block instead of per point.
     """
-    spark = points.sparkSession
-    block_rows = min(_BLOCK_ROWS, rows_per_task(spark))
+    block_rows = min(_BLOCK_ROWS, rows_per_task(points.sparkSession))
     spread = points.withColumn("_tie", F.monotonically_increasing_id())
     numbered = with_row_number(spread, ["x", "y", "_tie"], by, size_name="n").drop("_tie")
     blocks = numbered.withColumn("block", whole_quotient(F.col("row_no") - 1, block_rows))
@@ -65,9 +65,7 @@ def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int
         return resample_block(block, by, block_rows, resamples, seed)
 
     schema = StructType([*points.select(*by).schema, *StructType.fromDDL(_SHARE_SCHEMA)])
-    # A block is far more work than its bytes suggest, so adaptive execution must not merge the tasks.
-    apart = blocks.repartition(spark.sparkContext.defaultParallelism, *by, "block")
-    shares = apart.groupBy(*by, "block").applyInPandas(draw, schema)
+    shares = spread_over_cores(blocks, *by, "block").groupBy(*by, "block").applyInPandas(draw, schema)
     # Adding in block order makes the last digits the same on every run.
     in_order = F.sort_array(F.collect_list(F.struct("block", "sums")))["sums"]
     added = F.aggregate(in_order, F.array_repeat(F.lit(0.0), 5), lambda a, b: F.zip_with(a, b, lambda u, v: u + v))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.operators.joins import attach
+from tallyworks.operators.joins import attach, measured_for_join
 from tallyworks.operators.ordering import top_k_per_group, with_row_number
 
 
@@ -22,13 +22,21 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return top_k_per_group(df, keys, order, 1, name="_place").drop("_place")
 
 
+def with_kept_id(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Add ``kept_id``, the lowest ``row_id`` among the rows equal in ``keys``, nulls being equal.
+
+    Only the keys that repeat are joined back, so a table with few of them is not shuffled a second time.
+    """
+    groups = df.groupBy(*keys).agg(F.min(row_id).alias("kept_id"), F.count("*").alias("_copies"))
+    repeated = measured_for_join(groups.where(F.col("_copies") > 1).drop("_copies"))
+    return attach(df, repeated, keys, "left").withColumn("kept_id", F.coalesce("kept_id", row_id))
+
+
 def list_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows that ``keep_first`` by ``row_id`` would drop.
 
     Adds ``kept_id``, the row that survives, and ``row_num``, the place among the copies, from 2.
     """
-    groups = df.groupBy(*keys).agg(F.min(row_id).alias("kept_id"), F.count("*").alias("_copies"))
-    repeated = groups.where(F.col("_copies") > 1).drop("_copies")
-    surplus = attach(df, repeated, keys).where(F.col(row_id) != F.col("kept_id"))
+    surplus = with_kept_id(df, keys, row_id).where(F.col(row_id) != F.col("kept_id"))
     numbered = with_row_number(surplus, [row_id], by=["kept_id"], name="row_num")
     return numbered.withColumn("row_num", F.col("row_num") + 1)

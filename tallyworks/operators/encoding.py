@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach
+from tallyworks.operators.joins import attach, sized_for_join
 from tallyworks.operators.ordering import with_row_number
-from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint_measured
 
 MISSING_CODE = -1
-_BROADCAST_TEXT_BYTES = 8 * 2**20
 
 
 def encode_categories(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -33,11 +31,8 @@ def encode_categories(df: DataFrame, columns: Sequence[str] | None = None) -> Da
         rows=F.array(*map(F.count_if, in_column)),
         text_bytes=F.array(*(F.sum(F.when(own, F.octet_length("value"))) for own in in_column)),
     )
-    few_rows = rows_per_task(df.sparkSession)
     for name, own, rows, text_bytes in zip(columns, in_column, sizes["rows"], sizes["text_bytes"]):
         dictionary = entries.where(own).select(F.col("value").alias(name), (F.col("row_no") - 1).alias("_code"))
-        if rows <= few_rows and (text_bytes or 0) <= _BROADCAST_TEXT_BYTES:
-            dictionary = F.broadcast(dictionary)
-        coded = attach(df, dictionary, [name], "left")
+        coded = attach(df, sized_for_join(dictionary, rows, text_bytes), [name], "left")
         df = coded.withColumn(name, F.coalesce("_code", F.lit(MISSING_CODE))).drop("_code")
     return df

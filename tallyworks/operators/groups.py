@@ -14,6 +14,16 @@ from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint_measured
 
 
+def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of work that is heavy for its bytes.
+
+    Adaptive execution sizes tasks by bytes and would merge these; it leaves a stated number alone.
+    """
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 class GroupsBySize(NamedTuple):
     """The groups of a table, divided at a size limit."""
 

@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import all_of
+from tallyworks.session import broadcast_bytes
+from tallyworks.workspace import checkpoint_measured
+
+# What a value takes in a broadcast table besides its text, padding and hash slots included.
+_BYTES_PER_VALUE = 16
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +29,23 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def sized_for_join(df: DataFrame, rows: int, text_bytes: int | None) -> DataFrame:
+    """Mark a flat table for broadcast if its measured size allows that, and otherwise for a shuffle join."""
+    size = rows * len(df.columns) * _BYTES_PER_VALUE + (text_bytes or 0)
+    return df.hint("broadcast" if size <= broadcast_bytes(df.sparkSession) else "merge")
+
+
+def measured_for_join(df: DataFrame) -> DataFrame:
+    """Checkpoint and measure a flat table for ``sized_for_join``.
+
+    Adaptive execution would notice a small table too, but only after shuffling the large side as well.
+    """
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    text_bytes = F.sum(F.octet_length(F.concat_ws("", *texts)))
+    saved, size = checkpoint_measured(df, rows=F.count("*"), text_bytes=text_bytes)
+    return sized_for_join(saved, **size)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null there."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

@@ -39,7 +39,8 @@ def _matched_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 def population_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each country's population beside its new doses, on the days that both tables cover."""
-    matched = countries(deaths).join(_doses(vaccinations), list(DAY_KEY))
+    # Both tables grow alike, and compress so well that their file size would invite a broadcast.
+    matched = countries(deaths).join(_doses(vaccinations).hint("merge"), list(DAY_KEY))
     return matched.select("continent", *DAY_KEY, "population", "new_vaccinations")
 
 

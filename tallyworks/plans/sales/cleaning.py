@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import addresses
 from tallyworks.functions.columns import all_of, computed_once
 from tallyworks.functions.text import empty_to_null, matches
 from tallyworks.functions.times import parse_month_first_time
-from tallyworks.operators.duplicates import first_copies
+from tallyworks.operators.duplicates import first_copies, with_kept_id
 
 # The fields of an order file and their titles in its header line.
 FIELD_TITLES = {
@@ -69,19 +69,27 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return typed_lines(first_copies(with_nulls(raw), ORDER_FIELDS, "line_id"), "line_id")
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
-    """Every row that ``clean_sales`` drops, unchanged, with the first ``reason`` that applies.
+def mark_copies(raw: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether a row with a lower ``line_id``, in any file, has the same six fields."""
+    keys = {f"_{name}": empty_to_null(name) for name in ORDER_FIELDS}
+    marked = with_kept_id(raw.withColumns(keys), list(keys), "line_id")
+    return marked.select(*raw.columns, (F.col("line_id") != F.col("kept_id")).alias("is_copy"))
 
-    Rows meet the list of first copies on the unique ``line_id``, so many copies of one row make no hot key.
-    """
-    firsts = first_copies(with_nulls(raw), ORDER_FIELDS, "line_id").select("line_id", F.lit(True).alias("is_first"))
+
+def kept_lines(marked: DataFrame) -> DataFrame:
+    """``clean_sales`` for rows that went through ``mark_copies`` already."""
+    return typed_lines(with_nulls(marked.where("NOT is_copy")), "line_id")
+
+
+def rejected_rows(marked: DataFrame) -> DataFrame:
+    """Every row of ``mark_copies`` that cleaning drops, unchanged, with the first ``reason`` that applies."""
     reason = (
-        F.when(F.concat_ws("", *ORDER_FIELDS) == "", "blank")
+        F.when(F.coalesce(*map(empty_to_null, ORDER_FIELDS)).isNull(), "blank")
         .when(F.col("order_date").startswith(HEADER_PREFIX), "header")
-        .when(F.col("is_first").isNull(), "duplicate")
+        .when(F.col("is_copy"), "duplicate")
     )
     for name, (field, pattern) in NUMBER_FORMATS.items():
         reason = reason.when(F.col(field).isNull() | ~matches(field, pattern), name)
     reason = reason.when(parse_month_first_time("order_date").isNull(), "bad_date")
-    judged = raw.join(firsts, "line_id", "left").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", *ORDER_FIELDS)
+    judged = marked.withColumn("reason", computed_once(reason)).dropna(subset=["reason"])
+    return judged.select("line_id", "source_file", "reason", *ORDER_FIELDS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.sales import cleaning, orders, revenue
@@ -22,8 +22,10 @@ def merge_order_files(spark: SparkSession, csv_folder: str, output_dir: str | No
     target = results.path("merged_orders")
     files.require_apart(spark, csv_folder, target)
     rows = read_csv_folder(spark, csv_folder, _ORDER_FILE_SCHEMA, origin="source_file")
-    merged = export_csv(rows.select("source_file", *cleaning.ORDER_FIELDS), target)
-    counts = run_together(spark, {"rows_in_files": rows.count, "rows_merged": merged.count})
+    read = Observation()
+    counted = rows.observe(read, F.count("*").alias("rows_in_files"))
+    merged = export_csv(counted.select("source_file", *cleaning.ORDER_FIELDS), target)
+    counts = read.get | {"rows_merged": merged.count()}
     if counts["rows_merged"] != counts["rows_in_files"]:
         raise VerificationError(f"The merged orders don't match their files: {counts}")
     results.report("merge_report", counts)
@@ -32,16 +34,20 @@ def merge_order_files(spark: SparkSession, csv_folder: str, output_dir: str | No
 
 def sales_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order rows that cleaning drops, with their reasons, as a quarantine table."""
-    raw = read_checked_table(spark, data_dir, "order_lines")
-    return ResultFolder(spark, output_dir).store("rejected_rows", cleaning.rejected_rows(raw))
+    marked = cleaning.mark_copies(read_checked_table(spark, data_dir, "order_lines"))
+    return ResultFolder(spark, output_dir).store("rejected_rows", cleaning.rejected_rows(marked))
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the typed sales lines and the rejected rows, and account for every row read."""
     raw = read_checked_table(spark, data_dir, "order_lines")
     results = ResultFolder(spark, output_dir)
+    marked = cleaning.mark_copies(raw)
     stored = results.store_all(
-        {"clean_sales": partial(cleaning.clean_sales, raw), "rejected_rows": partial(cleaning.rejected_rows, raw)}
+        {
+            "clean_sales": partial(cleaning.kept_lines, marked),
+            "rejected_rows": partial(cleaning.rejected_rows, marked),
+        }
     )
     reason = F.col("reason")
     rejections = stored["rejected_rows"].agg(

@@ -93,4 +93,5 @@ def top_product_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of products recur across orders, and how much more often than by chance?"""
-    return orders.frequent_product_sets(_sales(spark, data_dir))
+    # Copies of a line can't change an order's set of products, which saves the shuffle that removes them.
+    return orders.frequent_product_sets(cleaning.typed_lines(cleaning.with_nulls(_raw(spark, data_dir))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import union_all
 from tallyworks.operators.linear_model import root_mean_squared_error
 from tallyworks.operators.profiling import column_profile
-from tallyworks.plans.videos import catalog, channels, engagement, forecast, ingest, words
+from tallyworks.plans.videos import catalog, channels, engagement, forecast, ingest, topics, words
 from tallyworks.sources import files
 from tallyworks.sources.csv_files import export_csv
 from tallyworks.sources.responses import parse_responses, unusable
@@ -144,3 +144,11 @@ def video_views_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     results.report("forecast_report", {"slopes": slopes, **errors.first().asDict()})
     return stored.drop("baseline_log_views")
+
+
+def video_topic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn topics from the videos' texts and store each video's topic; returns how well each topic does."""
+    videos = ingest.video_features(read_checked_table(spark, data_dir, "video_responses"), ingest.FREE_TEXT)
+    assigned = topics.assign_topics(videos, read_checked_table(spark, data_dir, "stop_words"))
+    results = ResultFolder(spark, output_dir)
+    return results.store("topics", topics.topic_performance(results.store("video_topics", assigned)))

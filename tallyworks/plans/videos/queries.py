@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.correlation import correlation_matrix, ranked_correlations
 from tallyworks.operators.joins import union_all
-from tallyworks.plans.videos import catalog, channels, engagement, ingest, sentiment, topics, words
+from tallyworks.plans.videos import catalog, channels, engagement, ingest, sentiment, words
 from tallyworks.sources.tables import read_table
 
 
@@ -180,14 +180,3 @@ def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels have the most appreciative audience?"""
     return sentiment.channel_sentiment(_all_comments(spark, data_dir), video_features(spark, data_dir))
-
-
-def video_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is each video mainly about, going by its title, description and tags?"""
-    videos = ingest.video_features(read_table(spark, data_dir, "video_responses"), also=ingest.FREE_TEXT)
-    return topics.assign_topics(videos, _stop_words(spark, data_dir))
-
-
-def video_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which subjects do videos cover, and which of them draw more views than a channel usually gets?"""
-    return topics.topic_performance(video_topic_assignments(spark, data_dir))

@@ -13,11 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import text_array
+from tallyworks.functions.columns import computed_once, text_array
+from tallyworks.operators.groups import spread_over_cores
 from tallyworks.operators.joins import attach
 from tallyworks.operators.terms import content_words
 from tallyworks.plans.videos.channels import BY_CHANNEL
-from tallyworks.workspace import checkpoint, checkpoint_counted
+from tallyworks.workspace import checkpoint_counted
 
 TOPICS = 20
 # The model is a matrix of topics by words that every task holds, so its vocabulary has a fixed size.
@@ -27,6 +28,7 @@ _MAX_VIDEO_SHARE_PER_WORD = 0.5
 _TRAINING_STEPS = 20
 _MIN_VIDEOS_PER_STEP = 2000
 _LABEL_WORDS = 10
+_LINK = r"https?://\S+"
 
 
 def _vocabulary(documents: DataFrame, videos: int) -> list[str]:
@@ -48,7 +50,8 @@ def assign_topics(videos: DataFrame, stop_words: DataFrame, topics: int = TOPICS
     ``videos`` needs ``description`` and ``tags``. The topic is null if the video uses no telling word.
     """
     facts = ["video_id", *BY_CHANNEL, "view_count"]
-    texts = videos.withColumn("text", F.concat_ws(" ", "title", "description", "tags"))
+    text = F.regexp_replace(F.concat_ws(" ", "title", "description", "tags"), _LINK, " ")
+    texts = spread_over_cores(videos.select(*facts, text.alias("text")), "video_id")
     words = content_words(texts, "text", stop_words, facts)
     documents, count = checkpoint_counted(words.groupBy(*facts).agg(F.collect_list("word").alias("words")))
     vocabulary = _vocabulary(documents, count)
@@ -63,7 +66,7 @@ def assign_topics(videos: DataFrame, stop_words: DataFrame, topics: int = TOPICS
 
     mixture = vector_to_array(F.col("topicDistribution"))
     main_topic = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture)).cast("int"))
-    assigned = checkpoint(model.transform(vectors).select(*facts, main_topic.alias("topic_no")))
+    assigned = model.transform(vectors).select(*facts, computed_once(main_topic).alias("topic_no"))
     labels = text_array(_labels(model.topicsMatrix().toArray(), vocabulary))
     return assigned.withColumn("topic_words", F.element_at(labels, F.col("topic_no")))
 

@@ -49,3 +49,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows that an operator, having counted them, hands to a single task."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -113,12 +113,13 @@ def _order_line(make: _Maker) -> dict:
         *(None, "", "Order Date", "order", "02/29/19 10:00", "02/29/20 10:00", "1/2/19 10:00", "01/02/019 10:00"),
         *("01/02/19 24:00", "01/02/19 10:00\n", "03/10/19 02:30", "12/31/1999 23:59", "01/01/95 06:00"),
     )
+    odd_prices = ("1.", ".5", "1.234", "$1", "9999999999.99")
     odd_addresses = (None, "", "no comma", "a,b", "a, b,c", "a, b,  c", "a,, , d", "1 St, Town, YY 2\nring twice")
     return {
         "order_id": make.hot("7", make.mostly(str(make.randrange(60)), (None, "007", " 7", "-1", "9" * 18, "9" * 19))),
         "product": make.mostly(make.choice("AAABBCDEF"), (None, "a", "A, B", *ODD_TEXTS), 0.15),
         "quantity_ordered": make.mostly(str(make.randrange(4)), (None, "1.0", "999999", "1000000"), 0.08),
-        "price_each": make.mostly(make.choice(("2", "4.5", "11.95")), ("1.", ".5", "1.234", "$1", "9999999999.99"), 0.08),
+        "price_each": make.mostly(make.choice(("2", "4.5", "11.95")), odd_prices, 0.08),
         "order_date": make.mostly(f"{make.randrange(1, 13):02}/15/19 {make.randrange(24):02}:00", odd_dates, 0.15),
         "purchase_address": make.mostly(f"{make.randrange(30)} St, Town, {make.choice(('XX', 'YY'))} 1", odd_addresses),
     }
@@ -163,8 +164,13 @@ def _channel(make: _Maker) -> dict:
 
 def _video(make: _Maker) -> dict:
     odd_times = ("2021-02-30T10:00:00Z", "2021-03-04 10:00:00Z", "2021-03-04T10:00:00", "2021-03-04T23:59:60Z")
-    edge_times = ("2021-03-14T02:30:00.1234567Z", "1969-12-31T23:59:59.5Z", "2022-01-01T00:00:00Z", "1500-03-01T00:00:00Z")
-    durations = ("P", "PT", "P1DT", "P0D", "P1W2D", "PT2H", "PT7199S", "PT1S2M", "P1M", "PT1.5S", "PT1234567890S", "pt1s")
+    edge_times = (
+        "2021-03-14T02:30:00.1234567Z",
+        "1969-12-31T23:59:59.5Z",
+        "2022-01-01T00:00:00Z",
+        "1500-03-01T00:00:00Z",
+    )
+    durations = "P PT P1DT P0D P1W2D PT2H PT7199S PT1S2M P1M PT1.5S PT1234567890S pt1s".split()
     published = f"{make.randrange(2020, 2023)}-03-{make.randrange(10, 20)}T0{make.randrange(9)}:00:00Z"
     counts = {
         name: make.mostly(str(make.randrange(limit)), _SERVICE_COUNTS)
@@ -188,8 +194,10 @@ def _playlist_pages(make: _Maker) -> list[tuple[dict, dict]]:
     pages = []
     for pull, length in enumerate((30, 9, 5, 5, 3, 3, 2, 1, 1)):
         for page in [*range(length)] * 3:
-            request = {"pull_id": pull // 2, "playlist_id": f"list{pull % 5}", "page_token": f"t{page}" if page else None}
-            items = [{"contentDetails": make.sparse(videoId=f"v{make.randrange(220)}")} for _ in range(make.randrange(4))]
+            token = f"t{page}" if page else None
+            request = {"pull_id": pull // 2, "playlist_id": f"list{pull % 5}", "page_token": token}
+            listed = (f"v{make.randrange(220)}" for _ in range(make.randrange(4)))
+            items = [{"contentDetails": make.sparse(videoId=video)} for video in listed]
             following = f"t{page + 1}" if page + 1 < length else make.choice((None, "t1", f"t{page}", "lost"))
             pages.append((request, {"items": items} | ({"nextPageToken": following} if following else {})))
     return pages

@@ -33,7 +33,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows take the paths that are meant for billions."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: 8, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    limits = {
+        ROWS_PER_TASK_SETTING: 8,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, limits):
         yield
 
 

@@ -81,10 +81,10 @@ def test_frequent_itemsets_equal_enumeration(spark):
         return sum(held.issuperset(chosen) for held in contents) / len(contents)
 
     expected = [
-        (list(chosen), round(share(chosen) * len(contents)), share(chosen), share(chosen) / math.prod(map(share, chosen)))
+        (list(chosen), round(support * len(contents)), support, support / math.prod(map(share, chosen)))
         for size in range(2, 8)
         for chosen in combinations("abcdefg", size)
-        if share(chosen) >= 0.08
+        if (support := share(chosen)) >= 0.08
     ]
     assert max(len(row[0]) for row in expected) >= 4
     assert_rows(frequent_itemsets(_lines(spark, carts), "cart", "good", 2, Fraction(8, 100)), expected)

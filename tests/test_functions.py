@@ -68,7 +68,8 @@ def test_instant_and_its_utc_weekday(check):
 
 def test_duration_seconds(check):
     readable = {"PT1H2M3S": 3723, "PT45S": 45, "P1DT1S": 86401, "P0D": 0, "P1DT": 86400, "P999999999W": 604799999395200}
-    check(times.duration_seconds, readable | dict.fromkeys(["P", "PT", "P1M", "PT1S2M", "PT1.5S", "P" + "9" * 18 + "W"]))
+    unreadable = dict.fromkeys(["P", "PT", "P1M", "PT1S2M", "PT1.5S", "P" + "9" * 18 + "W"])
+    check(times.duration_seconds, readable | unreadable)
 
 
 def test_extract_year(check):
@@ -84,7 +85,8 @@ def test_address_pieces_keep_their_spaces(check):
 
 
 def test_words(check):
-    check(text.whitespace_pieces, {" a\N{NO-BREAK SPACE}b\N{EM SPACE}\nc\N{ZERO WIDTH SPACE}d ": ["a", "b", "c\N{ZERO WIDTH SPACE}d"], " ": [], None: None})
+    spaced, joined = " a\N{NO-BREAK SPACE}b\N{EM SPACE}\nc ", "c\N{ZERO WIDTH SPACE}d"
+    check(text.whitespace_pieces, {spaced: ["a", "b", "c"], joined: [joined], " ": [], None: None})
     check(text.lower_words, {"'Well-known' O'Clock_2 ΟΔΟΣ😀½": ["well", "known'", "o'clock_2", "οδος", "½"]})
     check(text.without_possessive, {"cat's": "cat", "cat's's": "cat's", "cats'": "cats'"})
     check(text.without_plural, {"maps": "map", "glass": "glass", "map": "map"})

@@ -119,7 +119,8 @@ class TestMovies:
         films = movie_jobs.clean_movies(spark, str(tmp_path / "list"), str(tmp_path / "out"))
         assert_matches_sql(films, movie_sql.CLEAN_MOVIES, awkward_dir)
         raw, report = awkward_tables.build()["movies"], read_report(tmp_path / "out", "clean_movies_report")
-        assert report["rows_read"] == len(raw) == report["repeats_dropped"] + report["incomplete_dropped"] + films.count()
+        dropped = report["repeats_dropped"] + report["incomplete_dropped"]
+        assert report["rows_read"] == len(raw) == dropped + films.count()
         assert report["nulls"]["title"] == sum(not film.get("title") for film in raw)
         assert report["listed_year_differs"] == films.where("listed_year != correct_year").count() > 0
 

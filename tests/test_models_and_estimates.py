@@ -77,7 +77,10 @@ def test_forecast_never_sees_the_outcomes_it_predicts(spark, awkward_dir):
 def test_estimated_buyers_are_close_to_the_exact_counts(spark, data_dir):
     exact = {month: rest for month, *rest in rows_of(run_sql(sales_sql.EXACT_DISTINCT_BUYERS, data_dir))}
     found = {month: rest for month, *rest in rows_of(sales_queries.approx_distinct_buyers(spark, data_dir))}
-    assert found == {month: [n, *(pytest.approx(count, rel=0.03) for count in rest)] for month, (n, *rest) in exact.items()}
+    assert found.keys() == exact.keys()
+    for month, (lines, *estimates) in found.items():
+        assert lines == exact[month][0]
+        assert estimates == pytest.approx(exact[month][1:], rel=0.03)
 
 
 def test_estimated_quartiles_are_views_at_the_right_places(spark, data_dir):
@@ -109,7 +112,8 @@ def test_resampled_band_lies_around_the_fitted_line(spark, data_dir):
 
 
 def test_sentiment_reads_negation_intensity_and_emoji(spark):
-    rising = ["worst, AWFUL 👎", "so boring", "boring", "didn’t find it helpful", "a map", "not bad", "good", "very good"]
+    negative = ["worst, AWFUL 👎", "so boring", "boring", "didn’t find it helpful"]
+    rising = [*negative, "a map", "not bad", "good", "very good"]
     others = ["Not now. Good", "not short but good", "goodness"]
     texts = spark.createDataFrame([(text,) for text in rising + others], "text string")
     scores = dict(rows_of(sentiment.with_sentiment(texts, "text")))
@@ -118,9 +122,9 @@ def test_sentiment_reads_negation_intensity_and_emoji(spark):
 
 
 def test_sentiment_compares_videos_with_their_channel(spark):
-    threads = [("liked", ["good", "good", "a map", None, " "]), ("panned", ["bad"]), ("silent", []), ("stray", ["good"])]
-    comments = spark.createDataFrame(threads, "video_id string, comments array<string>")
-    videos = spark.createDataFrame([(name, "c") for name in ("liked", "panned", "silent")], ["video_id", "channel_title"])
+    threads = {"liked": ["good", "good", "a map", None, " "], "panned": ["bad"], "silent": [], "stray": ["good"]}
+    comments = spark.createDataFrame(list(threads.items()), "video_id string, comments array<string>")
+    videos = comments.where("video_id != 'stray'").select("video_id", F.lit("c").alias("channel_title"))
     good = math.tanh(0.5)
     expected = [
         ("liked", "c", 3, 2, 0, good * 2 / 3, good / 4, good * 5 / 12),
@@ -128,7 +132,8 @@ def test_sentiment_compares_videos_with_their_channel(spark):
         ("stray", None, 1, 1, 0, good, good, 0.0),
     ]
     assert_rows(sentiment.video_sentiment(comments, videos), expected)
-    assert_rows(sentiment.channel_sentiment(comments, videos), [(None, 1, 1, 1, 0, good, 1), ("c", 2, 4, 2, 1, good / 4, 2)])
+    ranking = [(None, 1, 1, 1, 0, good, 1), ("c", 2, 4, 2, 1, good / 4, 2)]
+    assert_rows(sentiment.channel_sentiment(comments, videos), ranking)
 
 
 def test_topic_model_finds_planted_subjects_and_the_one_that_draws_views(spark):
@@ -142,9 +147,10 @@ def test_topic_model_finds_planted_subjects_and_the_one_that_draws_views(spark):
         return f"{subject}{number}", f"channel {number % 4}", views, " ".join(title), " ".join(description), tags
 
     odd_videos = [("wordless", None, None, None, None, None), ("unique", None, 5, "zebra", "", [None])]
-    schema = "video_id string, channel_title string, view_count long, title string, description string, tags array<string>"
+    schema = ["video_id", "channel_title", "view_count", "title", "description", "tags"]
     videos = spark.createDataFrame([*map(video, range(240)), *odd_videos], schema)
-    assigned = topics.assign_topics(videos, spark.createDataFrame([("the", "english")], ["word", "list_name"]), topics=6)
+    stop_words = spark.createDataFrame([("the", "english")], ["word", "list_name"])
+    assigned = topics.assign_topics(videos, stop_words, topics=6)
 
     labels = dict(rows_of(assigned.select("video_id", "topic_words")))
     assert labels.pop("unique") is None

@@ -71,7 +71,8 @@ def test_kept_and_listed_duplicates_make_up_the_input(skewed, skewed_rows, any_t
 
 
 def test_siblings_fill_gaps_but_null_keys_have_none(spark):
-    rows = [(1, "k", None), (2, "k", "b"), (3, "k", "B"), (4, "k", None), (5, "lone", None), (6, None, None), (7, None, "x")]
+    siblings = [(1, "k", None), (2, "k", "b"), (3, "k", "B"), (4, "k", None)]
+    rows = [*siblings, (5, "lone", None), (6, None, None), (7, None, "x")]
     table = spark.createDataFrame(rows, "id int, key string, value string")
     filled = joins.fill_from_siblings(table, "key", "value")
     assert_rows(filled.where("was_filled").select("id", "value"), [(1, "B"), (4, "B")])

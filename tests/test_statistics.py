@@ -145,11 +145,13 @@ class TestSketches:
 
     def test_the_overall_distinct_count_is_a_union(self, spark):
         table = spark.range(300_000).selectExpr("id div 100000 AS month", "string(id % 120000) AS buyer")
-        found = {month: rest for month, *rest in rows_of(sketches.approx_distinct_rollup(table, "month", {"b": "buyer"}))}
+        estimates = sketches.approx_distinct_rollup(table, "month", {"buyers": "buyer"})
+        found = {month: rest for month, *rest in rows_of(estimates)}
         assert found.pop(None) == [300_000, pytest.approx(120_000, rel=0.03)]
         assert found == dict.fromkeys(range(3), [100_000, pytest.approx(100_000, rel=0.03)])
 
     def test_heavy_hitters_stand_out_from_a_vocabulary_larger_than_the_sketch(self, spark):
         word = "CASE WHEN id % 100 = 0 THEN 'at the share' WHEN id % 250 = 1 THEN 'below half' ELSE string(id) END"
         table = spark.range(0, 200_000, numPartitions=5).select(F.expr(word).alias("word"))
-        assert rows_of(sketches.heavy_hitters(table, "word", 0.01)) == [("at the share", pytest.approx(2000, abs=500), 200_000)]
+        expected = ("at the share", pytest.approx(2000, abs=500), 200_000)
+        assert rows_of(sketches.heavy_hitters(table, "word", 0.01)) == [expected]

@@ -54,10 +54,14 @@ def test_a_revision_can_empty_a_day(spark, tmp_path):
         for day in (1, 2)
     )
     release = {"released_at": datetime(2021, 2, 1)}
-    revisions = [first | release | {"revision_id": 1, "continent": None}, second | release | {"revision_id": 2, "new_cases": None}]
+    revisions = [
+        first | release | {"revision_id": 1, "continent": None},
+        second | release | {"revision_id": 2, "new_cases": None},
+    ]
     write_table(tmp_path, "epidemic_deaths", [first, second])
     write_table(tmp_path, "epidemic_revisions", revisions)
-    assert_rows(epidemic.stream_revised_daily_totals(spark, str(tmp_path)), [(datetime(2021, 1, 2), None, None, None, 1)])
+    totals = epidemic.stream_revised_daily_totals(spark, str(tmp_path))
+    assert_rows(totals, [(datetime(2021, 1, 2), None, None, None, 1)])
 
 
 def test_failed_responses_are_set_aside_with_their_bodies(spark, tmp_path):

@@ -15,14 +15,16 @@ def stop_words(spark):
 
 
 def test_pieces_must_match_a_stop_word_exactly(spark, stop_words):
-    texts = spark.createDataFrame([(1, "the The\N{NO-BREAK SPACE}the, Part two words"), (2, "the"), (3, None)], "id int, text string")
+    rows = [(1, "the The\N{NO-BREAK SPACE}the, Part two words"), (2, "the"), (3, None)]
+    texts = spark.createDataFrame(rows, "id int, text string")
     expected = [(1, place, word) for place, word in enumerate(["The", "the,", "two", "words"])]
     assert_rows(remove_stopwords(texts, "text", stop_words, "id"), expected)
 
 
 def test_words_lose_case_possessives_numbers_and_function_words(spark, stop_words):
     texts = spark.createDataFrame([("The cat's It's CAT 42 4x4 Part part, well-known",)], "text string")
-    assert_rows(word_counts(texts, "text", stop_words), [("cat", 2), ("4x4", 1), ("part", 1), ("well", 1), ("known", 1)])
+    expected = {"cat": 2, "4x4": 1, "part": 1, "well": 1, "known": 1}
+    assert_rows(word_counts(texts, "text", stop_words), expected.items())
 
 
 def test_plurals_fold_only_into_a_singular_of_the_same_group(spark, stop_words):
