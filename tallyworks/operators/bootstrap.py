@@ -44,10 +44,13 @@ def bootstrap_band(
     origins = grid.where("grid_no = 0").select(*by, F.col("grid_x").alias("origin"))
     shifted = attach(complete, origins, by).withColumn("x", F.col("x") - F.col("origin"))
     lines = _resampled_lines(shifted, [*by, "origin"], resamples, seed)
+    fans = lines.groupBy(*by, "origin").agg(F.collect_list(F.struct("slope", "intercept")).alias("lines"))
 
-    value = F.col("intercept") + F.col("slope") * (F.col("grid_x") - F.col("origin"))
-    band = F.percentile(value, [(1 - level) / 2, (1 + level) / 2])
-    return attach(grid, lines, by).groupBy(*grid.columns).agg(band[0].alias("band_low"), band[1].alias("band_high"))
+    at = F.col("grid_x") - F.col("origin")
+    refitted = F.sort_array(F.transform("lines", lambda line: line["intercept"] + line["slope"] * at))
+    tail = F.greatest(F.round((F.size("lines") + 1) * (1 - level) / 2), F.lit(1)).cast("int")
+    ends = {"band_low": F.element_at("refitted", tail), "band_high": F.element_at("refitted", -tail)}
+    return attach(grid, fans, by).withColumn("refitted", refitted).withColumns(ends).select(*grid.columns, *ends)
 
 
 def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int) -> DataFrame:
@@ -72,4 +75,5 @@ def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int
     totals = shares.groupBy(*by, "resample").agg(added.alias("sums"), (F.min("x_min") < F.max("x_max")).alias("ok"))
     n, sum_x, sum_y, sum_xx, sum_xy = (F.col("sums")[place] for place in range(5))
     slope = F.try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x)
-    return totals.where("ok").select(*by, slope.alias("slope"), ((sum_y - slope * sum_x) / n).alias("intercept"))
+    fits = totals.where(F.col("ok") & slope.isNotNull())
+    return fits.select(*by, slope.alias("slope"), ((sum_y - slope * sum_x) / n).alias("intercept"))

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tallyworks.operators.regression import pair_moments, pearson
+from tallyworks.operators.tabulation import numeric_columns
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -18,8 +18,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     read once. Grouping by pair, rather than listing hundreds of aggregates, keeps the loop in generated
     code, and each task shuffles one row per pair.
     """
-    if columns is None:
-        columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    columns = numeric_columns(df) if columns is None else columns
     width = len(columns)
     upper_triangle = ", ".join(str(a * width + b) for a in range(width) for b in range(a, width))
     a, b = F.expr(f"int(pair div {width})"), F.col("pair") % width

@@ -15,7 +15,7 @@ from tallyworks.workspace import checkpoint_measured
 
 
 def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of work that is heavy for its bytes.
+    """Partition by ``keys``, or evenly without any, ahead of work that is heavy for its bytes.
 
     Adaptive execution sizes tasks by bytes and would merge these; it leaves a stated number alone.
     """
@@ -40,7 +40,7 @@ def split_by_size(df: DataFrame, by: Sequence[str], order: str, limit: int, min_
     One shuffle finds and packs the small groups: no task sends more than ``limit + 1`` rows of a group,
     which is enough to recognise a large one. ``df`` is read again only if there is one.
     """
-    limit = min(limit, rows_per_task(df.sparkSession))
+    limit = max(min(limit, rows_per_task(df.sparkSession)), min_rows)
     row = F.struct(order, *(name for name in df.columns if name != order and name not in by))
     heads = top_k_per_group(df, by, [order], limit + 1, name="_place")
     groups = heads.groupBy(*by).agg(F.sort_array(F.collect_list(row)).alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach, union_all
+from tallyworks.operators.tabulation import group_sum_numeric
 from tallyworks.workspace import checkpoint, checkpoint_measured
 
 
@@ -50,7 +51,7 @@ def _extend(open_sets: DataFrame, needed: int) -> tuple[DataFrame, DataFrame | N
     A row of ``open_sets`` stands for ``baskets`` baskets that hold its ``prefix`` and all of its ``tail``:
     the later items, each of which is frequent together with the prefix.
     """
-    merged = open_sets.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(F.sum("baskets").alias("baskets"))
+    merged = group_sum_numeric(open_sets.where(F.size("tail") > 1), ["prefix", "tail"])
     steps = checkpoint(merged).select("*", F.posexplode("tail").alias("place", "item"))
     grown = steps.select(
         F.array_append("prefix", F.col("item")).alias("prefix"),

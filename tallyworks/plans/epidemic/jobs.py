@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
 from tallyworks.plans.epidemic import cases, doses, loading
-from tallyworks.sources.csv_files import export_csv
 from tallyworks.sources.results import ResultFolder, row_counts, run_together
 from tallyworks.sources.tables import read_checked_table
 
@@ -51,7 +50,7 @@ def epidemic_dashboard_export(spark: SparkSession, data_dir: str, output_dir: st
         "locations": cases.infection_by_location(deaths).withColumnsRenamed(infection_names),
         "timeline": cases.infection_timeline(deaths).withColumnsRenamed(infection_names),
     }
-    exports = {name: partial(export_csv, feed, results.path(name)) for name, feed in feeds.items()}
+    exports = {name: partial(results.export, name, feed) for name, feed in feeds.items()}
     rows = union_all(feed.withColumn("feed", F.lit(name)) for name, feed in run_together(spark, exports).items())
     # Every location has a name, so an empty field in that column stands for empty text.
     location = F.when(F.col("feed") != "global", F.coalesce("location_name", F.lit("")))
@@ -67,7 +66,7 @@ def vaccinated_percent_staged(spark: SparkSession, data_dir: str, output_dir: st
         read_checked_table(spark, data_dir, "epidemic_vaccinations"),
     )
     typed = rolling.withColumns({name: F.col(name).try_cast("decimal(18,0)") for name in _STAGED_NUMBERS})
-    location = ResultFolder(spark, output_dir).path(STAGING_TABLE)
+    location = ResultFolder(spark, output_dir).claim(STAGING_TABLE)
     typed.write.saveAsTable(STAGING_TABLE, format="parquet", mode="overwrite", path=location)
     return doses.with_vaccinated_percent(spark.table(STAGING_TABLE))
 
@@ -76,6 +75,6 @@ def epidemic_release_upsert(spark: SparkSession, data_dir: str, output_dir: str
     """Merge the released revisions into a stored copy of the deaths table; returns it as read back."""
     deaths = read_checked_table(spark, data_dir, "epidemic_deaths")
     revisions = read_checked_table(spark, data_dir, "epidemic_revisions")
-    table = loading.open_working_copy(deaths, ResultFolder(spark, output_dir).path("revised_deaths"))
+    table = loading.open_working_copy(deaths, ResultFolder(spark, output_dir).claim("revised_deaths"))
     table.apply(revisions)
     return table.read().drop("released_at")

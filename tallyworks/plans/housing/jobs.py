@@ -46,7 +46,7 @@ def housing_fill_addresses(spark: SparkSession, data_dir: str, output_dir: str |
     """Fill the missing addresses in a stored copy of the house sales, writing only the rows that change."""
     sales = read_checked_table(spark, data_dir, "housing_sales")
     results = ResultFolder(spark, output_dir)
-    table = cleaning.open_working_copy(sales, results.path("working_sales"))
+    table = cleaning.open_working_copy(sales, results.claim("working_sales"))
     still_null = F.col("property_address").isNull()
     gaps = cleaning.fill_addresses(table.read()).where(F.col("was_filled") | still_null)
     gaps, counts = checkpoint_measured(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
 from tallyworks.operators.profiling import column_profile
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import table_path
 
 PROFILED_TABLES = ("movies", "order_lines", "housing_sales", "epidemic_deaths")
 
@@ -15,6 +15,6 @@ PROFILED_TABLES = ("movies", "order_lines", "housing_sales", "epidemic_deaths")
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large is each raw table, what are its columns, and where are values missing?"""
     return union_all(
-        column_profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        column_profile(spark.read.parquet(table_path(data_dir, name))).select(F.lit(name).alias("table_name"), "*")
         for name in PROFILED_TABLES
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.sales import cleaning, orders, revenue
 from tallyworks.sources import files
-from tallyworks.sources.csv_files import export_csv, read_csv_folder
+from tallyworks.sources.csv_files import read_csv_folder
 from tallyworks.sources.results import ResultFolder, VerificationError, run_together
 from tallyworks.sources.tables import read_checked_table
 
@@ -19,12 +19,11 @@ _ORDER_FILE_SCHEMA = ", ".join(f"{name} string" for name in cleaning.ORDER_FIELD
 def merge_order_files(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
     """Merge a folder of order files, uncleaned, into one CSV data set; returns it as read back."""
     results = ResultFolder(spark, output_dir)
-    target = results.path("merged_orders")
-    files.require_apart(spark, csv_folder, target)
+    files.require_apart(spark, csv_folder, results.path("merged_orders"))
     rows = read_csv_folder(spark, csv_folder, _ORDER_FILE_SCHEMA, origin="source_file")
     read = Observation()
     counted = rows.observe(read, F.count("*").alias("rows_in_files"))
-    merged = export_csv(counted.select("source_file", *cleaning.ORDER_FIELDS), target)
+    merged = results.export("merged_orders", counted.select("source_file", *cleaning.ORDER_FIELDS))
     counts = read.get | {"rows_merged": merged.count()}
     if counts["rows_merged"] != counts["rows_in_files"]:
         raise VerificationError(f"The merged orders don't match their files: {counts}")

@@ -10,6 +10,7 @@ from tallyworks.functions.times import WEEKDAYS
 from tallyworks.operators.distributions import density_curve, distribution_summary
 from tallyworks.operators.ordering import reindex, top_k_per_group, with_rank
 from tallyworks.operators.sketches import approx_quartiles
+from tallyworks.operators.tabulation import cross_counts, value_counts
 
 BY_CHANNEL = ("channel_title",)
 LATEST_VIDEOS = 50
@@ -53,18 +54,18 @@ def views_density(videos: DataFrame) -> DataFrame:
     return density_curve(videos, "view_count", BY_CHANNEL).withColumnRenamed("grid_value", "grid_views")
 
 
-def _uploads(videos: DataFrame, *by: str) -> DataFrame:
-    dated = videos.where(F.col("published_at").isNotNull())
-    return dated.groupBy(*by, "published_day").agg(F.count("*").alias("upload_count"))
-
-
 def uploads_by_weekday(videos: DataFrame) -> DataFrame:
     """The uploads on each weekday from Monday to Sunday; null for a day without any."""
-    return reindex(_uploads(videos), "published_day", WEEKDAYS, "day_no").select(
-        "day_no", "published_day", "upload_count"
-    )
+    uploads = value_counts(videos, "published_day", name="upload_count")
+    return reindex(uploads, "published_day", WEEKDAYS, "day_no").select("day_no", *uploads.columns)
 
 
 def uploads_by_weekday_channel(videos: DataFrame) -> DataFrame:
     """Each channel's uploads on the weekdays that it uses."""
-    return _uploads(videos, *BY_CHANNEL)
+    return value_counts(videos, "published_day", BY_CHANNEL, name="upload_count")
+
+
+def upload_schedule(videos: DataFrame) -> DataFrame:
+    """One row per channel, with its uploads in a column for each weekday."""
+    weeks = cross_counts(videos, BY_CHANNEL, "published_day", WEEKDAYS)
+    return weeks.toDF(*map(str.lower, weeks.columns))

@@ -47,7 +47,8 @@ def engagement_bootstrap_band(videos: DataFrame) -> DataFrame:
 
 def ratios_vs_views(videos: DataFrame) -> DataFrame:
     """Each channel's videos counted on grids of likes, and of comments, per thousand views against views."""
-    cells = scatter_summary(videos, ["like_ratio", "comment_ratio"], "view_count", BY_CHANNEL)
+    points = videos.withColumn("views", F.col("view_count").cast("double"))
+    cells = scatter_summary(points, ["like_ratio", "comment_ratio"], "views", BY_CHANNEL)
     return cells.drop("y_mean").toDF("metric", *BY_CHANNEL, "ratio_bin", "views_bin", "video_count")
 
 

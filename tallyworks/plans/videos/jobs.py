@@ -13,7 +13,6 @@ from tallyworks.operators.linear_model import root_mean_squared_error
 from tallyworks.operators.profiling import column_profile
 from tallyworks.plans.videos import catalog, channels, engagement, forecast, ingest, topics, words
 from tallyworks.sources import files
-from tallyworks.sources.csv_files import export_csv
 from tallyworks.sources.responses import parse_responses, unusable
 from tallyworks.sources.results import ResultFolder, row_counts, run_together
 from tallyworks.sources.tables import read_checked_table
@@ -72,7 +71,7 @@ def video_tables_export(spark: SparkSession, data_dir: str, output_dir: str | No
         "videos": {"video_id": "record_id", "tags": "text_list"},
         "comments": {"video_id": "record_id", "comments": "text_list"},
     }
-    exports = {name: partial(export_csv, table, results.path(name)) for name, table in tables.items()}
+    exports = {name: partial(results.export, name, table) for name, table in tables.items()}
     records = union_all(
         table.withColumnsRenamed(record_names[name]).withColumn("dataset", F.lit(name))
         for name, table in run_together(spark, exports).items()

@@ -100,6 +100,11 @@ def uploads_by_weekday_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.uploads_by_weekday_channel(video_features(spark, data_dir))
 
 
+def upload_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each channel's week look like at a glance, idle days included?"""
+    return channels.upload_schedule(video_features(spark, data_dir))
+
+
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long are each channel's videos?"""
     return engagement.duration_histogram(video_features(spark, data_dir))

@@ -260,6 +260,14 @@ FROM (SELECT range::INT AS day_no, dayname(DATE '2023-12-31' + day_no) AS publis
 LEFT JOIN ({UPLOADS_BY_WEEKDAY_CHANNEL}) USING (published_day) GROUP BY ALL
 """
 
+UPLOAD_SCHEDULE = "SELECT channel_title, {} FROM ({}) GROUP BY 1".format(
+    ", ".join(
+        f"count(*) FILTER (isodow(published_at) = {number}) AS {day}"
+        for number, day in enumerate("monday tuesday wednesday thursday friday saturday sunday".split(), 1)
+    ),
+    VIDEO_FEATURES,
+)
+
 DURATION_HISTOGRAM = f"""
 SELECT channel_title, bin_start, bin_start + 100 AS bin_end, count(*) AS video_count
 FROM (SELECT channel_title, min(duration_seconds) OVER () AS low,

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import computed_once, text_array
+from tallyworks.functions.text import lower_words, matches, without_possessive
 from tallyworks.operators.groups import spread_over_cores
 from tallyworks.operators.joins import attach
-from tallyworks.operators.terms import content_words
+from tallyworks.operators.tabulation import value_counts
 from tallyworks.plans.videos.channels import BY_CHANNEL
 from tallyworks.workspace import checkpoint_counted
 
@@ -31,11 +32,13 @@ _LABEL_WORDS = 10
 _LINK = r"https?://\S+"
 
 
-def _vocabulary(documents: DataFrame, videos: int) -> list[str]:
+def _vocabulary(documents: DataFrame, videos: int, stop_words: DataFrame) -> list[str]:
     """The most widespread words that are neither rare nor so common as to say nothing about a topic."""
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    spread = value_counts(documents.select(F.explode(F.array_distinct("words")).alias("word")), "word")
     telling = spread.where(F.col("count").between(_MIN_VIDEOS_PER_WORD, videos * _MAX_VIDEO_SHARE_PER_WORD))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    ignored = stop_words.select(F.lower("word").alias("word"))
+    kept = telling.where(~matches("word", "[0-9]+|.")).join(ignored, "word", "left_anti")
+    return [row.word for row in kept.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
 
 
 def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
@@ -45,16 +48,15 @@ def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
 
 
 def assign_topics(videos: DataFrame, stop_words: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Each video that has any words, with its channel, its views and its main ``topic_no`` and ``topic_words``.
+    """Each video with its channel, its views and its main ``topic_no`` and ``topic_words``.
 
     ``videos`` needs ``description`` and ``tags``. The topic is null if the video uses no telling word.
     """
     facts = ["video_id", *BY_CHANNEL, "view_count"]
     text = F.regexp_replace(F.concat_ws(" ", "title", "description", "tags"), _LINK, " ")
-    texts = spread_over_cores(videos.select(*facts, text.alias("text")), "video_id")
-    words = content_words(texts, "text", stop_words, facts)
-    documents, count = checkpoint_counted(words.groupBy(*facts).agg(F.collect_list("word").alias("words")))
-    vocabulary = _vocabulary(documents, count)
+    words = F.transform(lower_words(text), without_possessive).alias("words")
+    documents, count = checkpoint_counted(spread_over_cores(videos).select(*facts, words))
+    vocabulary = _vocabulary(documents, count, stop_words)
     if not vocabulary:
         return documents.selectExpr(*facts, "int(NULL) AS topic_no", "string(NULL) AS topic_words")
 

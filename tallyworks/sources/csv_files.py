@@ -32,13 +32,14 @@ def _is_nested(data_type: DataType) -> bool:
     return isinstance(data_type, ArrayType | MapType | StructType)
 
 
-def write_csv(df: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Replace ``folder`` with CSV files that each begin with a header. Nested values become JSON."""
+def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
+    """Write a folder of CSV files that each begin with a header. Nested values become JSON."""
     nested = {field.name: F.to_json(named(field.name)) for field in df.schema if _is_nested(field.dataType)}
     flat = df.withColumns(nested)
-    writer = flat.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else flat.write
-    writer.options(**_DIALECT, **_MICROSECOND_FORMATS, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").csv(folder)
+    if partition_by:
+        flat = flat.hint("rebalance", partition_by)
+    options = {**_DIALECT, **_MICROSECOND_FORMATS, "maxRecordsPerFile": _ROWS_PER_FILE}
+    flat.write.save(folder, "csv", mode, partition_by, **options)
 
 
 def read_csv(
@@ -73,12 +74,6 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: str, origin: str)
     return read_csv(spark, folder, schema).withColumn(origin, file_name)
 
 
-def export_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as CSV and return it as read back with the same schema."""
-    write_csv(df, folder)
-    return read_csv(df.sparkSession, folder, df.schema, lineSep="\n", mode="FAILFAST")
-
-
 def snake_case(name: str) -> str:
     """``Order ID``, ``UniqueID `` and ``viewCount`` as ``order_id``, ``unique_id`` and ``view_count``."""
     return re.sub(r"\W+|(?<=[a-z0-9])(?=[A-Z])", "_", name).strip("_").lower()

@@ -1,4 +1,4 @@
-"""The output folder of a batch job: one Parquet table per result, and JSON reports beside them."""
+"""The output folder of a batch job: one table per result, and JSON reports beside them."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources import files
+from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.workspace import new_run_folder
 
 T = TypeVar("T")
@@ -43,7 +44,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class ResultFolder:
-    """Where a job stores its results. Storing under a name replaces what had that name.
+    """Where a job stores its results. Storing under a name replaces the earlier result of that name.
 
     Without a ``location`` the results go to a new folder under ``spark.checkpoint.dir``.
     """
@@ -56,12 +57,31 @@ class ResultFolder:
         """The location of the result with this name."""
         return f"{self.location}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The location of a result, once it is certain that writing there can only replace an earlier result.
+
+        A name is recorded before its first use. Anything else found under it belongs to someone else, and
+        raises ``FileExistsError``.
+        """
+        record = self.path(f"_results/{name}")
+        if not files.exists(self.spark, record):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is not an earlier result")
+            files.write_text(self.spark, record, "")
+        return self.path(name)
+
     def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Write a Parquet table and return it as read back."""
+        df.write.mode("overwrite").parquet(self.claim(name))
         _log.info("Stored %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def export(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a CSV folder and return it as read back with the same schema."""
+        write_csv(df, self.claim(name), mode="overwrite")
+        _log.info("Exported %s", self.path(name))
+        return read_csv(self.spark, self.path(name), df.schema, mode="FAILFAST")
+
     def store_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store independent tables side by side."""
 

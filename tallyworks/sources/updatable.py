@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,32 +35,38 @@ class UpdatableTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
 
-    def last_batch(self) -> int | None:
-        """The newest complete batch: 0 for the initial rows alone, ``None`` if nothing is stored."""
-        markers = files.child_names(self._spark, f"{self._location}/_complete")
-        return max((int(name) for name in markers if name.isdigit()), default=None)
+    def last_batch(self) -> int:
+        """The number of complete batches of changes, found by bisection rather than by listing them all."""
+        bound = 1
+        while self._is_complete(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda batch: not self._is_complete(batch))
+
+    def live_folders(self) -> list[str]:
+        """The folders that make up the table now. Other ``batch-*`` folders only serve readers still open."""
+        batches = _folders_up_to(self.last_batch()) + ([0] if self._is_complete(0) else [])
+        return [self._folder(batch) for batch in batches]
 
     def initialise(self, rows: DataFrame) -> None:
-        """Store the initial rows, unless the table already exists."""
-        if self.last_batch() is None:
+        """Store the initial rows, unless the table has them already."""
+        if not self._is_complete(0):
             self._write(rows, 0)
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> bool:
         """Merge ``changes`` in as the next batch, counted from 1; false if ``batch`` is already stored."""
-        last = self.last_batch() or 0
+        last = self.last_batch()
         if batch is not None and batch <= last:
             return False
         if batch is not None and batch > last + 1:
             raise ValueError(f"{self._location} ends at batch {last} and cannot take batch {batch}")
-        absorbed = sorted(set(_folders_up_to(last)) - set(_folders_up_to(last + 1)))
+        absorbed = [self._folder(old) for old in _folders_up_to(last) if old not in _folders_up_to(last + 1)]
         rows = changes.select(*self._schema.names)
         self._write(self._merge(self._scan(absorbed).union(rows) if absorbed else rows), last + 1)
         return True
 
     def read(self) -> DataFrame:
         """The table after its newest complete batch."""
-        has_initial_rows = files.read_text(self._spark, self._marker(0)) is not None
-        folders = _folders_up_to(self.last_batch() or 0) + ([0] if has_initial_rows else [])
+        folders = self.live_folders()
         stored = self._scan(folders)
         return self._merge(stored).to(self._schema) if len(folders) > 1 else stored
 
@@ -69,8 +76,11 @@ class UpdatableTable:
     def _marker(self, batch: int) -> str:
         return f"{self._location}/_complete/{batch:09d}"
 
-    def _scan(self, batches: list[int]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
+    def _is_complete(self, batch: int) -> bool:
+        return files.exists(self._spark, self._marker(batch))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, batch: int) -> None:
         rows.to(self._schema).write.mode("overwrite").parquet(self._folder(batch))

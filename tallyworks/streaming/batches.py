@@ -5,10 +5,12 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.tabulation import group_sum_numeric
 from tallyworks.sources.results import ResultFolder
 from tallyworks.sources.tables import SCHEMAS, table_path
 from tallyworks.sources.updatable import UpdatableTable
@@ -76,16 +78,13 @@ def accumulate(
     name: str,
 ) -> DataFrame:
     """Add each batch's ``increments`` to the stored sums per ``keys``; returns the sums once caught up."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
-
-    totals = UpdatableTable(results.spark, results.path(name), add_up(increments(stream)).schema, add_up)
+    add_up = partial(group_sum_numeric, keys=keys)
+    totals = UpdatableTable(results.spark, results.claim(name), add_up(increments(stream)).schema, add_up)
 
     def add_batch(rows: DataFrame, batch: int) -> None:
         if not totals.apply(increments(rows), batch):
             # The stream's state only advances when the batch is computed, even if its result is stored.
             rows.write.format("noop").mode("append").save()
 
-    catch_up(stream, results.path(f"{name}_progress"), add_batch)
+    catch_up(stream, results.claim(f"{name}_progress"), add_batch)
     return totals.read()

@@ -35,8 +35,8 @@ def stream_revised_daily_totals(
     """
     results = ResultFolder(spark, output_dir)
     loaded = read_checked_table(spark, data_dir, "epidemic_deaths")
-    deaths = open_working_copy(loaded, results.path("streamed_deaths"))
-    totals = UpdatableTable(spark, results.path("revised_daily_totals"), _TOTALS_SCHEMA, _latest_totals)
+    deaths = open_working_copy(loaded, results.claim("streamed_deaths"))
+    totals = UpdatableTable(spark, results.claim("revised_daily_totals"), _TOTALS_SCHEMA, _latest_totals)
     totals.initialise(_day_totals(deaths.read()).withColumn("batch", F.lit(0)))
 
     def revise(revisions: DataFrame, batch: int) -> None:
@@ -52,6 +52,6 @@ def stream_revised_daily_totals(
         totals.apply(fresh.withColumn("batch", F.lit(batch)), batch)
 
     revisions = stream_table(spark, data_dir, "epidemic_revisions", files_per_batch)
-    catch_up(revisions, results.path("revised_daily_totals_progress"), revise)
+    catch_up(revisions, results.claim("revised_daily_totals_progress"), revise)
     current = with_death_percent(totals.read().where(F.col("revised_rows").isNotNull()))
     return current.select("report_date", "cases", "deaths", "death_percent", "revised_rows")

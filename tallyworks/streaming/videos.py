@@ -33,7 +33,7 @@ def stream_video_refresh(
     Responses that can't be used are kept under ``failed_video_responses``.
     """
     results = ResultFolder(spark, output_dir)
-    statistics = UpdatableTable(spark, results.path("video_statistics"), _STATISTICS_SCHEMA, _newest_copies)
+    statistics = UpdatableTable(spark, results.claim("video_statistics"), _STATISTICS_SCHEMA, _newest_copies)
 
     def upsert(responses: DataFrame, batch: int) -> None:
         failed_body = F.when(F.col("status") != USABLE, F.col("body"))
@@ -43,5 +43,5 @@ def stream_video_refresh(
         statistics.apply(copies.withColumns({name: whole_count(name) for name in COUNTS}), batch)
 
     responses = stream_table(spark, data_dir, "video_responses", files_per_batch)
-    catch_up(responses, results.path("video_statistics_progress"), upsert)
+    catch_up(responses, results.claim("video_statistics_progress"), upsert)
     return statistics.read().drop("item_pos")

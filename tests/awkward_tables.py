@@ -129,7 +129,7 @@ def _order_lines(make: _Maker) -> list[dict]:
     fields = list(_order_line(make))
     header = dict(zip(fields, "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address".split(",")))
     rows = [_order_line(make) for _ in range(330)] + [{}, dict.fromkeys(fields, ""), header] * 3
-    files = ("feb.csv", "Feb.csv", "a b+c%20.csv", "2019", "_late=1.csv")
+    files = ("feb.csv", "Feb.csv", "März.csv", "a b+c%20.csv", "2019", "_late=1.csv")
     return [
         row | {"line_id": 3 * place - 50, "source_file": make.hot("jan.csv", make.choice(files))}
         for place, row in enumerate(make.with_copies(rows))

@@ -20,6 +20,7 @@ from tallyworks.plans.sales import sql as sales_sql
 from tallyworks.plans.videos import jobs as video_jobs
 from tallyworks.plans.videos import sql as video_sql
 from tallyworks.sources.csv_files import write_csv
+from tallyworks.sources.results import ResultFolder, VerificationError
 from tallyworks.sources.tables import SchemaMismatchError, read_table
 from tests import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, read_report, rows_of, run_sql, write_table
@@ -32,7 +33,7 @@ def assert_stored_tables_match_sql(spark, output_dir, names, sql, data_dir):
 
 class TestEpidemic:
     def test_exploration_replaces_earlier_results(self, spark, awkward_dir, tmp_path):
-        spark.range(5).write.parquet(str(tmp_path / "daily_totals"))
+        ResultFolder(spark, str(tmp_path)).store("daily_totals", spark.range(5))
         counts = dict(rows_of(epidemic_jobs.epidemic_exploration_job(spark, str(awkward_dir), str(tmp_path))))
         assert_stored_tables_match_sql(spark, tmp_path, counts, epidemic_sql, awkward_dir)
 
@@ -99,7 +100,7 @@ class TestHousing:
 
     def test_verification_catches_a_duplicate_that_got_through(self, spark, data_dir, monkeypatch):
         monkeypatch.setattr(housing_cleaning, "keep_first", lambda sales, keys, order: sales)
-        with pytest.raises(housing_jobs.VerificationError, match="'duplicates': 1"):
+        with pytest.raises(VerificationError, match="'duplicates': 1"):
             housing_jobs.clean_housing(spark, str(data_dir))
 
     def test_a_second_fill_changes_nothing(self, spark, data_dir):
@@ -162,7 +163,7 @@ class TestSales:
 
     def test_the_report_stores_every_answer(self, spark, awkward_dir, tmp_path):
         sales_jobs.sales_business_report(spark, str(awkward_dir), str(tmp_path))
-        names = [folder.name for folder in tmp_path.iterdir()]
+        names = [folder.name for folder in tmp_path.glob("[a-z]*/")]
         assert len(names) == 7
         assert_stored_tables_match_sql(spark, tmp_path, names, sales_sql, awkward_dir)
 
@@ -170,7 +171,7 @@ class TestSales:
 class TestVideos:
     def test_ingest_stores_linked_tables_gaps_and_failures(self, spark, awkward_dir, tmp_path):
         links = video_jobs.video_catalog_ingest(spark, str(awkward_dir), str(tmp_path))
-        stored = {folder.name: spark.read.parquet(str(folder)) for folder in tmp_path.iterdir() if folder.is_dir()}
+        stored = {folder.name: spark.read.parquet(str(folder)) for folder in tmp_path.glob("[a-z]*/")}
         assert_matches_sql(stored["channels"], video_sql.FLATTEN_CHANNELS, awkward_dir)
         assert_matches_sql(stored["catalog_gaps"], video_sql.VIDEO_CATALOG_GAPS, awkward_dir)
         assert_rows(stored["videos"].select("video_id"), set(rows_of(links.select("video_id"))))

@@ -153,7 +153,7 @@ def test_topic_model_finds_planted_subjects_and_the_one_that_draws_views(spark):
     assigned = topics.assign_topics(videos, stop_words, topics=6)
 
     labels = dict(rows_of(assigned.select("video_id", "topic_words")))
-    assert labels.pop("unique") is None
+    assert labels.pop("unique") is labels.pop("wordless") is None
     assert sum(words[:4] == name[:4] for name, words in labels.items()) >= 230
     best = topics.topic_performance(assigned).where("rank_no = 1").first()
     assert best.topic_words.startswith("coin")

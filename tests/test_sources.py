@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyworks.sources.csv_files import export_csv, read_csv, read_csv_folder
+from tallyworks.sources.csv_files import read_csv, read_csv_folder
 from tallyworks.sources.responses import parse_responses
+from tallyworks.sources.results import ResultFolder
 from tallyworks.sources.tables import SchemaMismatchError, require_schema
 from tallyworks.sources.updatable import UpdatableTable
 from tallyworks.workspace import shared_folder
@@ -33,6 +34,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_result_never_replaces_someone_elses_folder(spark, tmp_path):
+    (tmp_path / "videos").mkdir()
+    (tmp_path / "videos" / "holiday.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        ResultFolder(spark, str(tmp_path)).store("videos", spark.range(1))
+    assert (tmp_path / "videos" / "holiday.txt").read_text() == "keep me"
+
+
 def test_csv_gives_back_typed_values(spark, tmp_path):
     schema = "n bigint, x double, money decimal(12,2), at timestamp, day timestamp_ntz, texts array<string>"
     skipped_hour = datetime(2021, 3, 14, 2, 30, 0, 123456)
@@ -42,14 +51,15 @@ def test_csv_gives_back_typed_values(spark, tmp_path):
         (None,) * 6,
     ]
     table = spark.createDataFrame(rows, schema)
-    assert sorted(rows_of(export_csv(table, str(tmp_path / "out"))), key=repr) == sorted(rows_of(table), key=repr)
+    read_back = ResultFolder(spark, str(tmp_path)).export("typed", table)
+    assert sorted(rows_of(read_back), key=repr) == sorted(rows_of(table), key=repr)
 
 
 def test_csv_gives_back_every_short_text_of_troublesome_characters(spark, tmp_path):
     alphabet = 'a ,"\\\r\n\t#\x00\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}😀'
     texts = ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
     rows = list(zip(texts, reversed(texts)))
-    assert_rows(export_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "out")), rows)
+    assert_rows(ResultFolder(spark, str(tmp_path)).export("texts", spark.createDataFrame(rows, ["a", "b"])), rows)
 
 
 def test_csv_without_a_schema_infers_types_and_tidies_names(spark, tmp_path):
@@ -106,6 +116,7 @@ class TestUpdatableTable:
             assert not counter.apply(self.change(spark, 2**batch), batch)
             counter.initialise(self.change(spark, 1000))
             assert_rows(counter.read(), [(0, 2 ** (batch + 1) - 1)])
+        assert [int(folder.rpartition("-")[2]) for folder in counter.live_folders()] == [7, 6, 4, 0]
 
     def test_a_failed_write_leaves_the_previous_state(self, spark, counter):
         counter.apply(self.change(spark, 1))
