@@ -22,10 +22,13 @@ _UNIT_SECONDS = {"W": 604_800, "D": 86_400, "H": 3_600, "M": 60, "S": 1}
 
 def parse_month_first_time(text: ColumnOrName) -> Column:
     """A real time written ``MM/dd/yy HH:mm`` (year 20yy) or ``MM/dd/yyyy HH:mm``, without a zone."""
-    year = F.lpad(F.substring(text, 7, F.length(text) - 12), 4, "20")
-    day = F.concat_ws("-", year, F.substring(text, 1, 2), F.substring(text, 4, 2))
-    iso = F.concat_ws(" ", day, F.substring(text, -5, 5))
-    return F.when(matches(text, _MONTH_FIRST_TIME), iso.try_cast("timestamp_ntz"))
+
+    def digits(place: int, count: int = 2) -> Column:
+        return F.substring(text, place, count).try_cast("int")
+
+    year = F.when(F.octet_length(text) == len("MM/dd/yy HH:mm"), 2000 + digits(7)).otherwise(digits(7, 4))
+    time = F.try_make_timestamp_ntz(year, digits(1), digits(4), digits(-5), digits(-2), F.lit(0))
+    return F.when(matches(text, _MONTH_FIRST_TIME), time)
 
 
 def parse_instant(text: ColumnOrName) -> Column:

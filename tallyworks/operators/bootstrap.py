@@ -38,7 +38,8 @@ def bootstrap_band(
     ignored. The band depends on the points and the seed alone, not on row order or partitioning.
     """
     values = df.select(*by, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    complete = checkpoint(values.dropna(subset=["x", "y"]))
+    # The ids spread equal points over tasks. They are stored, so a retried task sees the same ones.
+    complete = checkpoint(values.dropna(subset=["x", "y"]).withColumn("_id", F.monotonically_increasing_id()))
     grid = checkpoint(fit_band(complete, "x", "y", by, points=points).select(*by, "grid_no", "grid_x", "fitted"))
     # Measuring x from its lowest value keeps the raw sums of squares from cancelling.
     origins = grid.where("grid_no = 0").select(*by, F.col("grid_x").alias("origin"))
@@ -60,8 +61,7 @@ def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int
     five sums for it, so the shuffle holds ``resamples`` rows per block instead of per point.
     """
     block_rows = min(_BLOCK_ROWS, rows_per_task(points.sparkSession))
-    spread = points.withColumn("_tie", F.monotonically_increasing_id())
-    numbered = with_row_number(spread, ["x", "y", "_tie"], by, size_name="n").drop("_tie")
+    numbered = with_row_number(points, ["x", "y", "_id"], by, size_name="n").drop("_id")
     blocks = numbered.withColumn("block", whole_quotient(F.col("row_no") - 1, block_rows))
 
     def draw(block: pd.DataFrame) -> pd.DataFrame:

@@ -13,8 +13,10 @@ from tallyworks.operators.ordering import top_k_per_group, with_row_number
 
 
 def first_copies(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-    """The distinct values of ``columns``, nulls being equal, each with its lowest ``row_id``."""
-    return df.groupBy(*columns).agg(F.min(row_id).alias(row_id))
+    """The distinct values of ``columns``, nulls being equal, each with its lowest ``row_id`` and its ``copies``."""
+    # As one struct, the key skips Spark's small first-level hash map, which nearly unique rows only overflow.
+    groups = df.groupBy(F.struct(*columns).alias("_key"))
+    return groups.agg(F.min(row_id).alias(row_id), F.count("*").alias("copies")).select("_key.*", row_id, "copies")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -27,9 +29,8 @@ def with_kept_id(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
 
     Only the keys that repeat are joined back, so a table with few of them is not shuffled a second time.
     """
-    groups = df.groupBy(*keys).agg(F.min(row_id).alias("kept_id"), F.count("*").alias("_copies"))
-    repeated = measured_for_join(groups.where(F.col("_copies") > 1).drop("_copies"))
-    return attach(df, repeated, keys, "left").withColumn("kept_id", F.coalesce("kept_id", row_id))
+    repeated = first_copies(df, keys, row_id).where("copies > 1").select(*keys, F.col(row_id).alias("kept_id"))
+    return attach(df, measured_for_join(repeated), keys, "left").withColumn("kept_id", F.coalesce("kept_id", row_id))
 
 
 def list_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

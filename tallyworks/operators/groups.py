@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
@@ -43,10 +43,10 @@ def split_by_size(df: DataFrame, by: Sequence[str], order: str, limit: int, min_
     limit = max(min(limit, rows_per_task(df.sparkSession)), min_rows)
     row = F.struct(order, *(name for name in df.columns if name != order and name not in by))
     heads = top_k_per_group(df, by, [order], limit + 1, name="_place")
-    groups = heads.groupBy(*by).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    sized = heads.withColumn("_rows", F.count("*").over(Window.partitionBy(*by)))
+    packed = sized.where(F.col("_rows") >= min_rows).groupBy(*by).agg(F.sort_array(F.collect_list(row)).alias("rows"))
     is_large = F.size("rows") > limit
-    wanted = groups.where(is_large | (F.size("rows") >= min_rows))
-    groups, measured = checkpoint_measured(wanted, large=F.count_if(is_large))
+    groups, measured = checkpoint_measured(packed, large=F.count_if(is_large))
     if not measured["large"]:
         return GroupsBySize(groups, None)
     return GroupsBySize(groups.where(~is_large), attach(df, groups.where(is_large).select(*by), by))

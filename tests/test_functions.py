@@ -42,6 +42,14 @@ def test_ratios_are_null_for_zero_divisors(check):
     check(lambda value: numbers.ratio(F.lit(12), value, value), {2: 3.0, 0: None}, "int")
 
 
+def test_a_chained_ratio_gives_views_per_subscriber_per_video(check):
+    cases = [
+        ([925_160_219, 6_960_000, 29], pytest.approx(4.5836, abs=5e-5)),
+        ([581_082_142, 4_020_000, 61], pytest.approx(2.3696, abs=5e-5)),
+    ]
+    check(lambda counts: numbers.ratio(*(F.get(counts, place) for place in range(3))), cases, "array<bigint>")
+
+
 def test_scaled_label_takes_halves_to_even(check):
     cases = {500: "0K", 1500: "2K", 2500: "2K", 2501: "3K", 1_250_000: "1,250K", None: None}
     check(lambda value: numbers.scaled_label(value, "K"), cases, "bigint")

@@ -62,7 +62,7 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 
 def test_an_order_date_is_parsed_once(spark):
-    assert _plan_of(spark, "monthly_sales").count("as timestamp_ntz") == 1
+    assert _plan_of(spark, "monthly_sales").count("make_timestamp_ntz") == 1
 
 
 def test_a_body_is_decoded_once_and_without_unused_fields(spark):
