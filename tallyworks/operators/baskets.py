@@ -1,31 +1,25 @@
-"""The items of each basket in line order, and how often items occur together.
+"""The items of each basket in line order.
 
-Baskets of up to ``SHORT_BASKET`` lines are handled as one array each. Longer ones are cut into blocks that
-run in different tasks, and their combinations are computed from running counts per item, never listed.
-Both ways are exact.
+A basket of up to ``SHORT_BASKET`` lines is handled as one array. A longer one is cut into blocks that run in
+different tasks.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import whole_quotient
-from tallyworks.operators.groups import GroupsBySize, split_by_size, spread_over_cores
+from tallyworks.operators.groups import split_by_size
 from tallyworks.operators.joins import attach
-from tallyworks.operators.kernels import count_block_combinations
-from tallyworks.operators.ordering import top_k, with_row_number
+from tallyworks.operators.ordering import with_row_number
 from tallyworks.session import rows_per_task
-from tallyworks.workspace import checkpoint, checkpoint_measured
 
 SHORT_BASKET = 64
 _BLOCK_LINES = 16_384
 
 
-def _blocks(lines: DataFrame, basket: str, item: str, order: str) -> DataFrame:
+def basket_blocks(lines: DataFrame, basket: str, item: str, order: str) -> DataFrame:
     """Long baskets as rows of ``items`` from consecutive lines, with ``block`` and ``last_block`` numbers."""
     block_lines = min(_BLOCK_LINES, rows_per_task(lines.sparkSession))
     numbered = with_row_number(lines.select(basket, item, order), [order], by=[basket], size_name="_lines")
@@ -43,7 +37,7 @@ def _joined(texts: Column, separator: str) -> Column:
 
 def _long_basket_lists(lines: DataFrame, basket: str, item: str, order: str, separator: str) -> DataFrame:
     """Each block's text is built in its own task, so the last step holds no more than its result."""
-    blocks = _blocks(lines, basket, item, order).withColumn("text", _joined(F.col("items"), separator))
+    blocks = basket_blocks(lines, basket, item, order).withColumn("text", _joined(F.col("items"), separator))
     texts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     return blocks.groupBy(basket).agg(
         F.sum(F.size("items")).alias("line_count"), _joined(texts, separator).alias("item_list")
@@ -74,94 +68,3 @@ def attach_group_concat(
         return beside
     lists = _long_basket_lists(long, basket, item, order, separator).drop("line_count")
     return beside.unionByName(attach(long, lists, [basket]))
-
-
-def _members(size: int) -> list[str]:
-    return [f"item_{place}" for place in range(1, size + 1)]
-
-
-def _split_for_combinations(lines: DataFrame, basket: str, item: str, order: str, size: int) -> GroupsBySize:
-    if size not in (2, 3):
-        raise ValueError("Ordered combinations are counted for 2 or 3 items; see frequent_itemsets for more")
-    plain = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item"), F.col(order).alias("line"))
-    return split_by_size(plain.where(F.col("item").isNotNull()), ["basket"], "line", SHORT_BASKET, size)
-
-
-def _short_combinations(short: DataFrame, size: int) -> DataFrame:
-    """Choose one member after the other, each from the lines after the one chosen before."""
-    chosen = short.select(F.col("rows.item").alias("rest"))
-    for member in _members(size):
-        chosen = chosen.select("*", F.posexplode("rest").alias("place", member))
-        chosen = chosen.withColumn("rest", F.slice("rest", F.col("place") + 2, SHORT_BASKET)).drop("place")
-    return chosen.groupBy(*_members(size)).agg(F.count("*").alias("occurrences"))
-
-
-def _add_long_combinations(counts: DataFrame, long: DataFrame, size: int) -> DataFrame:
-    """Add the combinations of long baskets, telling each block how often each item occurs before it."""
-    blocks = checkpoint(_blocks(long, "basket", "item", "line"))
-    uses = blocks.select("basket", "block", "last_block", F.explode("items").alias("item"), F.lit(1).alias("n"))
-    stocked = uses.select("basket", "last_block", "item").distinct()
-    everywhere = stocked.select("*", F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
-    tallies = uses.unionByName(everywhere, allowMissingColumns=True).groupBy("basket", "item", "block")
-    of_item = Window.partitionBy("basket", "item")
-    tally = F.struct(
-        F.col("item").alias("names"),
-        (F.sum("n").over(of_item.orderBy("block")) - F.col("n")).alias("earlier"),
-        F.sum("n").over(of_item).alias("total"),
-    )
-    context = (
-        tallies.agg(F.count("n").alias("n"))
-        .withColumn("tally", tally)
-        .groupBy("basket", "block")
-        .agg(F.collect_list("tally").alias("tally"))
-    )
-    work = blocks.join(context, ["basket", "block"]).select("items", "tally.names", "tally.earlier", "tally.total")
-    found = spread_over_cores(work).mapInPandas(partial(count_block_combinations, size=size), counts.schema)
-    return counts.union(found).groupBy(*_members(size)).agg(F.sum("occurrences").alias("occurrences"))
-
-
-def _contending_lines(short_counts: DataFrame, most_in_short: int, long: DataFrame, size: int, k: int) -> DataFrame:
-    """The lines of long baskets whose item can be part of a top ``k`` combination.
-
-    Give each item the ``size``-norm of its line counts per basket. By Hölder's inequality a combination
-    occurs in the long baskets at most as often as the product of its members' norms. Counting just the few
-    heaviest items gives a count that ``k`` combinations are known to reach; an item whose every
-    combination is bound to stay below it cannot affect the result.
-    """
-    per_basket = long.groupBy("item", "basket").count()
-    norm = F.pow(F.sum(F.pow("count", size)), 1 / size).alias("norm")
-    norms, measured = checkpoint_measured(per_basket.groupBy("item").agg(norm), heaviest=F.max("norm"))
-    leaders = norms.orderBy(F.desc("norm"), "item").limit(2 * math.ceil(k ** (1 / size))).select("item")
-    known = _add_long_combinations(short_counts, attach(long, leaders, ["item"]), size)
-    best = top_k(known, [F.desc("occurrences")], k)
-    reached = best.where(F.col("rank_no") == k).agg(F.max("occurrences")).first()[0] or 0
-    # The margin covers floating-point error in the norms.
-    at_most = F.col("norm") * (measured["heaviest"] ** (size - 1) * (1 + 1e-6)) + most_in_short
-    return attach(long, norms.where(at_most >= reached).select("item"), ["item"])
-
-
-def _named_after(item: str, counts: DataFrame, size: int) -> DataFrame:
-    return counts.withColumnsRenamed({member: member.replace("item", item) for member in _members(size)})
-
-
-def combination_counts(lines: DataFrame, basket: str, item: str, order: str, size: int) -> DataFrame:
-    """Count every choice of ``size`` (2 or 3) lines of a basket, as their non-null items in line order.
-
-    Lines B, A, B give the pairs (B, A), (B, B) and (A, B). Returns ``<item>_1`` and so on, and
-    ``occurrences``. ``order`` must be unique within a basket.
-    """
-    short, long = _split_for_combinations(lines, basket, item, order, size)
-    counts = _short_combinations(short, size)
-    return _named_after(item, counts if long is None else _add_long_combinations(counts, long, size), size)
-
-
-def top_combinations(lines: DataFrame, basket: str, item: str, order: str, size: int, k: int) -> DataFrame:
-    """The ``k`` most frequent of ``combination_counts``, with ties going by the items and a ``rank_no``."""
-    short, long = _split_for_combinations(lines, basket, item, order, size)
-    counts = _short_combinations(short, size)
-    if long is not None:
-        counts, measured = checkpoint_measured(counts, most=F.max("occurrences"))
-        contending = _contending_lines(counts, measured["most"] or 0, checkpoint(long), size, k)
-        counts = _add_long_combinations(counts, contending, size)
-    best = top_k(counts, [F.desc("occurrences"), *_members(size)], k)
-    return _named_after(item, best.select("rank_no", *counts.columns), size)

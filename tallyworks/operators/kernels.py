@@ -1,4 +1,4 @@
-"""The three numpy routines that run inside tasks, each on one bounded block of rows.
+"""The numpy routines that run inside tasks, each on one block of rows that Spark has cut to size.
 
 They travel to the executors by value, so the package need not be installed there.
 """
@@ -15,28 +15,37 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _pairs_ending_in(is_second: np.ndarray, codes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Per first item, as one column: its lines before each marked line, summed over the marked lines."""
+    counts = earlier * is_second.sum()
+    np.add.at(counts, codes, is_second.sum() - is_second.cumsum())
+    return counts[:, None]
+
+
+def _triples_around(is_second: np.ndarray, codes: np.ndarray, earlier: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Per first and third item: the lines before times the lines after, summed over the marked lines."""
+    marked, width = int(is_second.sum()), len(total)
+    stretches = np.bincount(is_second.cumsum() * width + codes, minlength=(marked + 1) * width)
+    before = earlier + stretches.reshape(marked + 1, width)[:-1].cumsum(axis=0)
+    after = total - before - (np.arange(width) == codes[is_second.argmax()])
+    if int(before.max()) * int(after.max()) * marked >= 2**63:
+        raise OverflowError("A basket has more triples than 64 bits can count")
+    return before.T @ after
+
+
 def count_block_combinations(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """Count the ordered pairs or triples of a long basket whose second line lies in a given block.
 
-    A line is the second of as many combinations as there are lines before it, times, for triples, lines
-    after it. Each block has its ``items`` in order, and for every one of the basket's distinct ``names``
-    the lines in ``earlier`` blocks and in ``total``.
+    Each block has its ``items`` in order, and for every one of the basket's distinct ``names`` the lines in
+    ``earlier`` blocks and in ``total``.
     """
     for block in (row for batch in batches for row in batch.itertuples()):
         codes = pd.Index(block.names).get_indexer(block.items)
-        width = len(block.names)
         for second in np.unique(codes):
-            is_second = codes == second
-            uses = int(is_second.sum())
-            stretches = np.bincount(np.cumsum(is_second) * width + codes, minlength=(uses + 1) * width)
-            before = block.earlier + stretches.reshape(uses + 1, width)[:-1].cumsum(axis=0)
             if size == 2:
-                counts = before.sum(axis=0)[:, None]
+                counts = _pairs_ending_in(codes == second, codes, block.earlier)
             else:
-                after = block.total - before - (np.arange(width) == second)
-                if int(before.max()) * int(after.max()) * uses >= 2**63:
-                    raise OverflowError("A basket has more triples than 64 bits can count")
-                counts = before.T @ after
+                counts = _triples_around(codes == second, codes, block.earlier, block.total)
             first, third = np.nonzero(counts)
             members = (first, np.full_like(first, second), third)[:size]
             found = {f"item_{place}": block.names[member] for place, member in enumerate(members, 1)}

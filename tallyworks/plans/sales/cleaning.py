@@ -69,24 +69,14 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return typed_lines(first_copies(with_nulls(raw), ORDER_FIELDS, "line_id"), "line_id")
 
 
-def mark_copies(raw: DataFrame) -> DataFrame:
-    """Add ``is_copy``: whether a row with a lower ``line_id``, in any file, has the same six fields."""
-    keys = {f"_{name}": empty_to_null(name) for name in ORDER_FIELDS}
-    marked = with_kept_id(raw.withColumns(keys), list(keys), "line_id")
-    return marked.select(*raw.columns, (F.col("line_id") != F.col("kept_id")).alias("is_copy"))
-
-
-def kept_lines(marked: DataFrame) -> DataFrame:
-    """``clean_sales`` for rows that went through ``mark_copies`` already."""
-    return typed_lines(with_nulls(marked.where("NOT is_copy")), "line_id")
-
-
-def rejected_rows(marked: DataFrame) -> DataFrame:
-    """Every row of ``mark_copies`` that cleaning drops, unchanged, with the first ``reason`` that applies."""
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """Every row that ``clean_sales`` drops, unchanged, with the first ``reason`` that applies."""
+    compared = {f"_{name}": empty_to_null(name) for name in ORDER_FIELDS}
+    marked = with_kept_id(raw.withColumns(compared), list(compared), "line_id")
     reason = (
-        F.when(F.coalesce(*map(empty_to_null, ORDER_FIELDS)).isNull(), "blank")
+        F.when(F.coalesce(*compared).isNull(), "blank")
         .when(F.col("order_date").startswith(HEADER_PREFIX), "header")
-        .when(F.col("is_copy"), "duplicate")
+        .when(F.col("line_id") != F.col("kept_id"), "duplicate")
     )
     for name, (field, pattern) in NUMBER_FORMATS.items():
         reason = reason.when(F.col(field).isNull() | ~matches(field, pattern), name)

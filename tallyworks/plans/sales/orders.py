@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.baskets import attach_group_concat, combination_counts, ordered_concat, top_combinations
+from tallyworks.operators.baskets import attach_group_concat, ordered_concat
+from tallyworks.operators.combinations import combination_counts, top_combinations
 from tallyworks.operators.itemsets import frequent_itemsets
 
 TOP_COMBINATIONS = 10

@@ -1,6 +1,6 @@
-"""The recommended Spark session and the library's one tuning setting.
+"""The recommended Spark settings and the library's own one.
 
-Results never depend on these settings, so every job also runs in a session built elsewhere.
+They only affect speed, so every job also runs in a session built elsewhere.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ from tallyworks.sources.tables import SCHEMAS, table_path
 from tallyworks.sources.updatable import UpdatableTable
 
 FILES_PER_BATCH = 1000
+# By default Spark ignores a new file that was last modified a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +33,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """The files of a raw table as a stream with its declared schema."""
     # A stream takes a folder or a pattern; as a pattern, the path also matches a table that is one file.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,9 +17,11 @@ from tests.support import settings, write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

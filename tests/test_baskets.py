@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import baskets
+from tallyworks.operators.combinations import combination_counts, top_combinations
 from tallyworks.operators.itemsets import frequent_itemsets
 from tests.support import assert_rows
 
@@ -51,14 +52,14 @@ def test_lists_follow_line_order_and_skip_nulls(spark, any_task_size):
 
 @pytest.mark.parametrize("size", [2, 3])
 def test_combination_counts_equal_enumeration(spark, size, any_task_size):
-    found = baskets.combination_counts(_lines(spark, CARTS), **COLUMNS, size=size)
+    found = combination_counts(_lines(spark, CARTS), **COLUMNS, size=size)
     assert_rows(found, [(*chosen, count) for chosen, count in _enumerated(size).items()])
 
 
 @pytest.mark.parametrize(("size", "k"), [(2, 3), (3, 10), (3, 900)])
 def test_pruning_never_changes_the_top_combinations(spark, size, k):
     best = sorted(_enumerated(size).items(), key=lambda entry: (-entry[1], entry[0]))[:k]
-    found = baskets.top_combinations(_lines(spark, CARTS), **COLUMNS, size=size, k=k)
+    found = top_combinations(_lines(spark, CARTS), **COLUMNS, size=size, k=k)
     assert_rows(found, [(rank, *chosen, count) for rank, (chosen, count) in enumerate(best, 1)])
 
 
@@ -68,7 +69,7 @@ def test_a_basket_with_trillions_of_triples_is_counted_exactly(spark):
     lines = spark.range(2 * run).select(F.lit(1).alias("cart"), F.col("id").alias("line"), good.alias("good"))
     mixed, pure = math.comb(run, 2) * run, math.comb(run, 3)
     expected = [(1, *"aab", mixed), (2, *"abb", mixed), (3, *"aaa", pure), (4, *"bbb", pure)]
-    assert_rows(baskets.top_combinations(lines, **COLUMNS, size=3, k=10), expected)
+    assert_rows(top_combinations(lines, **COLUMNS, size=3, k=10), expected)
 
 
 def test_frequent_itemsets_equal_enumeration(spark):

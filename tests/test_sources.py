@@ -8,6 +8,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tallyworks.sources.responses import parse_responses
 from tallyworks.sources.results import ResultFolder
 from tallyworks.sources.tables import SchemaMismatchError, require_schema
 from tallyworks.sources.updatable import UpdatableTable
-from tallyworks.workspace import shared_folder
+from tallyworks.workspace import checkpoint_counted, shared_folder
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_rows, rows_of
 
@@ -34,6 +35,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_checkpoint_counts_each_row_once_when_tasks_are_retried(spark):
+    def fail_after_the_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is gone")
+
+    numbers = spark.range(0, 50_000, numPartitions=2)
+    saved, rows = checkpoint_counted(numbers.mapInArrow(fail_after_the_first_try, numbers.schema))
+    assert rows == saved.count() == saved.distinct().count() == 50_000
+
+
 def test_a_result_never_replaces_someone_elses_folder(spark, tmp_path):
     (tmp_path / "videos").mkdir()
     (tmp_path / "videos" / "holiday.txt").write_text("keep me")

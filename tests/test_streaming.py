@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -35,6 +36,8 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling_rows(spark, job, tm
 
     write_table(inbox, source, tables[source][1::3], "second")
     write_table(inbox, source, tables[source][2::3], "third")
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(inbox / f"{source}.parquet" / "third.parquet", (long_ago, long_ago))
     store = UpdatableTable.apply
 
     def stop_after_storing(table, changes, batch):
