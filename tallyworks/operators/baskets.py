@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators.groups import split_by_size
-from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import with_row_number
+from tallyworks.operators.skew import attach
 from tallyworks.session import rows_per_task
 
 SHORT_BASKET = 64

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators.groups import spread_over_cores
-from tallyworks.operators.joins import attach
 from tallyworks.operators.kernels import resample_block
 from tallyworks.operators.ordering import with_row_number
 from tallyworks.operators.regression import GRID_POINTS, fit_band
+from tallyworks.operators.skew import attach
 from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint
 

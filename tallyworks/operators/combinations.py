@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import SHORT_BASKET, basket_blocks
 from tallyworks.operators.groups import GroupsBySize, split_by_size, spread_over_cores
-from tallyworks.operators.joins import attach
 from tallyworks.operators.kernels import count_block_combinations
 from tallyworks.operators.ordering import top_k
+from tallyworks.operators.skew import attach
 from tallyworks.operators.tabulation import group_sum_numeric
 from tallyworks.workspace import checkpoint, checkpoint_measured
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import with_row_number
 from tallyworks.operators.regression import GRID_POINTS, grid_value, with_grid_no
+from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back
 from tallyworks.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -41,7 +41,7 @@ def distribution_summary(df: DataFrame, value: str, by: Sequence[str], row_id: s
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        attach(ranked.select(*by, value), boxes, by)
+        join_back(ranked.select(*by, value), boxes.withColumn(GROUP_ROWS, F.col("n")), by)
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(inside, F.col(value))).alias("whisker_low"),
@@ -64,12 +64,13 @@ def density_curve(df: DataFrame, value: str, by: Sequence[str], points: int = GR
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         (F.stddev_samp(value) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
+        group_rows(),
     )
     bandwidth = F.col("bandwidth")
     at = grid_value(F.col("low") - 2 * bandwidth, F.col("high") + 2 * bandwidth, points)
     distance = (at - F.col(value)) / bandwidth
     density = F.sum(F.exp(-0.5 * distance * distance) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi)))
-    spread_out = attach(values, shapes.where("low < high AND bandwidth > 0"), by)
+    spread_out = join_back(values, shapes, by).where("low < high AND bandwidth > 0")
     return (
         with_grid_no(spread_out, points)
         .groupBy(*by, "grid_no")

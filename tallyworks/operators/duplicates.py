@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.operators.joins import attach, measured_for_join
 from tallyworks.operators.ordering import top_k_per_group, with_row_number
+from tallyworks.operators.skew import GROUP_ROWS, join_back
 
 
 def first_copies(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
@@ -29,8 +29,8 @@ def with_kept_id(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
 
     Only the keys that repeat are joined back, so a table with few of them is not shuffled a second time.
     """
-    repeated = first_copies(df, keys, row_id).where("copies > 1").select(*keys, F.col(row_id).alias("kept_id"))
-    return attach(df, measured_for_join(repeated), keys, "left").withColumn("kept_id", F.coalesce("kept_id", row_id))
+    repeated = first_copies(df, keys, row_id).where("copies > 1").toDF(*keys, "kept_id", GROUP_ROWS)
+    return join_back(df, repeated, keys, "left", salt_by=row_id).withColumn("kept_id", F.coalesce("kept_id", row_id))
 
 
 def list_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach, sized_for_join
 from tallyworks.operators.ordering import with_row_number
+from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back, size_of
 from tallyworks.workspace import checkpoint_measured
 
 MISSING_CODE = -1
@@ -17,22 +17,22 @@ MISSING_CODE = -1
 def encode_categories(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace text columns, by default all, by each value's 0-based place among the column's sorted values.
 
-    Null becomes ``MISSING_CODE``. The dictionaries of all columns are built in one distributed sort. One
-    whose measured rows and bytes are small is broadcast; the others are joined through a shuffle.
+    Null becomes ``MISSING_CODE``. The dictionaries of all columns are built in one distributed sort and
+    measured in one pass, so that each is joined back in the way that fits its size.
     """
     columns = [name for name, kind in df.dtypes if kind == "string"] if columns is None else columns
     if not columns:
         return df
     cells = df.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
-    entries = with_row_number(cells.where(F.col("value").isNotNull()).distinct(), ["value"], by=["column_no"])
+    values = cells.groupBy("column_no", "value").agg(group_rows())
+    numbered = with_row_number(values, [F.asc_nulls_last("value")], by=["column_no"])
+    code = F.when(F.col("value").isNull(), MISSING_CODE).otherwise(F.col("row_no") - 1)
+    entries = numbered.withColumn("_code", code).drop("row_no")
     in_column = [F.col("column_no") == place for place in range(len(columns))]
-    entries, sizes = checkpoint_measured(
-        entries,
-        rows=F.array(*map(F.count_if, in_column)),
-        text_bytes=F.array(*(F.sum(F.when(own, F.octet_length("value"))) for own in in_column)),
-    )
-    for name, own, rows, text_bytes in zip(columns, in_column, sizes["rows"], sizes["text_bytes"]):
-        dictionary = entries.where(own).select(F.col("value").alias(name), (F.col("row_no") - 1).alias("_code"))
-        coded = attach(df, sized_for_join(dictionary, rows, text_bytes), [name], "left")
-        df = coded.withColumn(name, F.coalesce("_code", F.lit(MISSING_CODE))).drop("_code")
-    return df
+    entries, measured = checkpoint_measured(entries, sizes=F.array(*(size_of(entries, own) for own in in_column)))
+    coded = df.withColumn("_origin", F.spark_partition_id())
+    for name, own, size in zip(columns, in_column, measured["sizes"]):
+        dictionary = entries.where(own).select(F.col("value").alias(name), "_code", GROUP_ROWS)
+        joined = join_back(coded, dictionary, [name], size=size, salt_by="_origin")
+        coded = joined.drop(name).withColumnRenamed("_code", name)
+    return coded.select(*df.columns)

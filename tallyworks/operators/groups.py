@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import top_k_per_group
+from tallyworks.operators.skew import attach
 from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint_measured
 

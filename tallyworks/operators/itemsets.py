@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach, union_all
+from tallyworks.operators.joins import union_all
+from tallyworks.operators.skew import attach, group_rows, join_back, size_of
 from tallyworks.operators.tabulation import group_sum_numeric
 from tallyworks.workspace import checkpoint, checkpoint_measured
 
@@ -27,9 +28,11 @@ def frequent_itemsets(lines: DataFrame, basket: str, item: str, min_baskets: int
     members = checkpoint(plain.where(F.col("item").isNotNull()).distinct())
     baskets = members.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(baskets * min_share))
-    singles = members.groupBy("item").count().where(F.col("count") >= needed)
+    singles = members.groupBy("item").agg(F.count("*").alias("count"), group_rows()).where(F.col("count") >= needed)
+    singles, measured = checkpoint_measured(singles, size=size_of(singles))
 
-    contents = attach(members, singles, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("tail"))
+    frequent_members = join_back(members, singles, ["item"], size=measured["size"])
+    contents = frequent_members.groupBy("basket").agg(F.collect_list("item").alias("tail"))
     open_sets = contents.select(
         F.slice("tail", 1, 0).alias("prefix"), F.sort_array("tail").alias("tail"), F.lit(1).alias("baskets")
     )

@@ -1,4 +1,4 @@
-"""Joins of rows to facts about their groups, and replacing rows by key."""
+"""Combining tables, and rows with their siblings, without pairing rows up."""
 
 from __future__ import annotations
 
@@ -8,42 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import all_of
-from tallyworks.session import broadcast_bytes
-from tallyworks.workspace import checkpoint_measured
-
-# What a value takes in a broadcast table besides its text, padding and hash slots included.
-_BYTES_PER_VALUE = 16
-
-
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to the ``facts`` of their group, with null as a key like any other.
-
-    Adaptive execution broadcasts the facts if it finds them small, and otherwise splits a hot key's rows
-    over many tasks. It can only do the latter when both sides come straight from a shuffle and nothing
-    after the join relies on its partitioning, which rules out a plain join to an aggregate on the same
-    keys. Null-safe keys are hashed differently from grouping keys, so this join always qualifies.
-    """
-    aliases = {key: f"_fact_key_{place}" for place, key in enumerate(keys)}
-    same_group = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(facts.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
-
-
-def sized_for_join(df: DataFrame, rows: int, text_bytes: int | None) -> DataFrame:
-    """Mark a flat table for broadcast if its measured size allows that, and otherwise for a shuffle join."""
-    size = rows * len(df.columns) * _BYTES_PER_VALUE + (text_bytes or 0)
-    return df.hint("broadcast" if size <= broadcast_bytes(df.sparkSession) else "merge")
-
-
-def measured_for_join(df: DataFrame) -> DataFrame:
-    """Checkpoint and measure a flat table for ``sized_for_join``.
-
-    Adaptive execution would notice a small table too, but only after shuffling the large side as well.
-    """
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    text_bytes = F.sum(F.octet_length(F.concat_ws("", *texts)))
-    saved, size = checkpoint_measured(df, rows=F.count("*"), text_bytes=text_bytes)
-    return sized_for_join(saved, **size)
+from tallyworks.operators.skew import GROUP_ROWS, attach, join_back
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -73,8 +38,9 @@ def fill_from_siblings(df: DataFrame, key: str, column: str) -> DataFrame:
     rows with a gap go through the join.
     """
     has_value = F.col(column).isNotNull()
-    donors = df.where(has_value & F.col(key).isNotNull()).groupBy(key).agg(F.min(column).alias("_donor"))
-    gaps = attach(df.where(~has_value), donors, [key], "left")
+    donor = F.when(F.col(key).isNotNull(), F.min(column)).alias("_donor")
+    donors = df.groupBy(key).agg(donor, F.count_if(~has_value).alias(GROUP_ROWS)).where(F.col(GROUP_ROWS) > 0)
+    gaps = join_back(df.where(~has_value), donors, [key])
     filled = gaps.withColumns({column: F.col("_donor"), "was_filled": F.col("_donor").isNotNull()})
     return df.where(has_value).withColumn("was_filled", F.lit(False)).unionByName(filled.drop("_donor"))
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach
+from tallyworks.operators.skew import attach
 from tallyworks.workspace import checkpoint_measured
 
 # Features whose correlation matrix has an eigenvalue below this count as linearly dependent.

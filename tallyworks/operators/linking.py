@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.operators.joins import attach
 from tallyworks.operators.kernels import label_components
+from tallyworks.operators.skew import GROUP_ROWS, attach, group_rows, join_back
 from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint, checkpoint_counted
 
@@ -53,12 +53,14 @@ def linked_groups(df: DataFrame, row_id: str, links: Sequence[str]) -> DataFrame
     rows = df.select(row_id, *links)
     firsts = [f"_first_of_{link}" for link in links]
     for link, first in zip(links, firsts):
-        representatives = df.where(F.col(link).isNotNull()).groupBy(link).agg(F.min(row_id).alias(first))
-        rows = attach(rows, representatives, [link], "left")
+        first_row = F.when(F.col(link).isNotNull(), F.min(row_id)).alias(first)
+        rows = join_back(rows, df.groupBy(link).agg(first_row, group_rows()), [link], salt_by=row_id)
     rows = checkpoint(rows.select(row_id, *firsts, F.least(row_id, *firsts).alias("node")))
 
     labels = connected_components(rows.select(F.col("node").alias("a"), F.explode(F.array(*firsts)).alias("b")))
-    component = F.coalesce("component", "node").alias("component")
-    members = checkpoint(attach(rows, labels, ["node"], "left").select(row_id, component))
-    groups = members.groupBy("component").agg(F.min(row_id).alias("group_id"), F.count("*").alias("group_size"))
-    return attach(members, groups, ["component"]).drop("component")
+    nodes = rows.groupBy("node").count().join(labels, "node", "left")
+    nodes = checkpoint(nodes.withColumn("component", F.coalesce("component", "node")))
+    figures = [F.min("node").alias("group_id"), F.sum("count").alias("group_size")]
+    grouped = join_back(nodes, nodes.groupBy("component").agg(*figures, group_rows()), ["component"])
+    of_node = grouped.withColumnRenamed("count", GROUP_ROWS).drop("component")
+    return join_back(rows, of_node, ["node"], salt_by=row_id).select(row_id, "group_id", "group_size")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.operators.joins import attach
+from tallyworks.operators.skew import attach, group_rows, join_back
 from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint, checkpoint_counted
 
@@ -53,8 +53,8 @@ def with_rank(df: DataFrame, measure: str, descending: bool = True, name: str =
         return saved.coalesce(1).withColumn(name, F.rank().over(Window.orderBy(order)).cast("bigint"))
     spread = saved.withColumn("_tie", F.monotonically_increasing_id())
     numbered = with_row_number(spread, [order, "_tie"], name="_place")
-    ranks = numbered.groupBy(measure).agg(F.min("_place").alias(name))
-    return attach(saved, ranks, [measure])
+    ranks = numbered.groupBy(measure).agg(F.min("_place").alias(name), group_rows())
+    return join_back(saved, ranks, [measure])
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, name: str = "rank_no") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import split_by_size
-from tallyworks.operators.joins import attach
+from tallyworks.operators.skew import attach
 from tallyworks.workspace import checkpoint, checkpoint_counted
 
 SHORT_LISTING = 512

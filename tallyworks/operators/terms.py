@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import lower_words, matches, whitespace_pieces, without_plural, without_possessive
-from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import top_k, top_k_per_group
+from tallyworks.operators.skew import attach
 
 FUNCTION_WORD_LIST = "english"
 CLOUD_WORDS = 200

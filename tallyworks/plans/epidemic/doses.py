@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import percent, signed_count
-from tallyworks.operators.joins import attach, bound_by_latest
+from tallyworks.operators.joins import bound_by_latest
 from tallyworks.operators.ordering import running_total, with_rank
+from tallyworks.operators.skew import attach
 from tallyworks.plans.epidemic.cases import DAY_KEY, countries
 
 # The day of the first reported dose, and the first day after the campaign's opening year.

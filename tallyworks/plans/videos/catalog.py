@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import attach
+from tallyworks.operators.skew import attach
 
 
 def channel_listings(channels: DataFrame, members: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import utc_weekday
-from tallyworks.operators.joins import attach
 from tallyworks.operators.linear_model import fit_grouped_model, weighted_sum
+from tallyworks.operators.skew import attach, group_rows, join_back
 from tallyworks.plans.videos.channels import BY_CHANNEL
 from tallyworks.workspace import checkpoint_measured
 
@@ -66,18 +66,20 @@ def forecast_views(videos: DataFrame, training_end: datetime = TRAINING_END) ->
         (F.col("published_at") < training_end).alias("is_training"),
         *(feature.alias(name) for name, feature in features.items()),
     )
-    examples, overall = checkpoint_measured(examples, mean=F.avg(F.when(is_training, F.col("log_views"))))
+    earlier_mean = F.avg(F.when(is_training, F.col("log_views")))
+    examples, overall = checkpoint_measured(examples, mean=earlier_mean)
+    baselines = examples.groupBy(*BY_CHANNEL).agg(earlier_mean.alias("baseline"), group_rows())
+    examples = join_back(examples, baselines, BY_CHANNEL)
 
-    baselines = examples.where(is_training).groupBy(*BY_CHANNEL).agg(F.avg("log_views").alias("baseline"))
     deviation = _clamp(F.col("log_views") - F.col("baseline"), -_OUTLIER_LOG_VIEWS, _OUTLIER_LOG_VIEWS)
-    training = attach(examples.where(is_training), baselines, BY_CHANNEL)
-    tempered = training.withColumn("target", F.col("baseline") + deviation)
+    tempered = examples.where(is_training).withColumn("target", F.col("baseline") + deviation)
     model = fit_grouped_model(tempered, list(features), "target", *BY_CHANNEL, ridge_rows=_RIDGE_VIDEOS)
 
     rows, intercept = F.col("training_rows"), F.col("intercept")
     overall_level = F.lit(model.intercepts.agg(F.sum(rows * intercept) / F.sum(rows)).first()[0]).cast("double")
     level = (rows * intercept + _PRIOR_VIDEOS * overall_level) / (rows + _PRIOR_VIDEOS)
-    later = attach(examples.where(~is_training), attach(model.intercepts, baselines, BY_CHANNEL), BY_CHANNEL, "left")
+    levels = attach(baselines.drop("baseline"), model.intercepts, BY_CHANNEL, "left")
+    later = join_back(examples.where(~is_training), levels, BY_CHANNEL, salt_by="video_id")
     return model.slopes, later.select(
         "video_id",
         *BY_CHANNEL,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import computed_once, text_array
 from tallyworks.functions.text import lower_words, matches, without_possessive
 from tallyworks.operators.groups import spread_over_cores
-from tallyworks.operators.joins import attach
+from tallyworks.operators.skew import group_rows, join_back
 from tallyworks.operators.tabulation import value_counts
 from tallyworks.plans.videos.channels import BY_CHANNEL
 from tallyworks.workspace import checkpoint_counted
@@ -81,11 +81,13 @@ def topic_performance(assigned: DataFrame) -> DataFrame:
     ranked by ``lift_low``, so that a few lucky videos don't make a recommendation.
     """
     scored = assigned.withColumn("log_views", F.log1p("view_count"))
-    channels = scored.groupBy(*BY_CHANNEL).agg(F.sum("log_views").alias("total"), F.count("log_views").alias("n"))
+    channels = scored.groupBy(*BY_CHANNEL).agg(
+        F.sum("log_views").alias("total"), F.count("log_views").alias("n"), group_rows()
+    )
     log_lift = F.col("log_views") - F.try_divide(F.col("total") - F.col("log_views"), F.col("n") - 1)
     margin = 1.96 * F.try_divide(F.stddev_samp(log_lift), F.sqrt(F.count(log_lift)))
     performance = (
-        attach(scored.dropna(subset=["topic_no"]), channels, BY_CHANNEL)
+        join_back(scored.dropna(subset=["topic_no"]), channels, BY_CHANNEL)
         .groupBy("topic_no", "topic_words")
         .agg(
             F.count("*").alias("video_count"),

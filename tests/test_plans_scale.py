@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.cli import commands
 from tallyworks.operators.duplicates import keep_first
-from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import with_row_number
+from tallyworks.operators.skew import attach, group_rows, join_back
+from tallyworks.session import ROWS_PER_TASK_SETTING
 from tests.support import executed_plan, sample_dir, settings
 
 # Thresholds under which a few megabytes look as large and as skewed as terabytes do by default.
@@ -42,6 +43,22 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(hot_rows):
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.count_if(F.col("value") > F.col("mean"))))
 
 
+def test_a_hot_key_is_salted_without_any_help_from_adaptive_execution(spark, hot_rows):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1000, "spark.sql.adaptive.enabled": False}):
+        copies = hot_rows.select("key")
+        joined = join_back(copies, copies.groupBy("key").agg(F.count("*").alias("n"), group_rows()), ["key"])
+        tasks = joined.groupBy(F.spark_partition_id()).count()
+        largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+        assert joined.groupBy("key", "n").count().where("count != n").isEmpty()
+    assert total == 90_000
+    assert largest < 12_000
+
+
+def test_small_facts_spare_the_rows_a_shuffle(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 7)
+    assert "hashpartitioning" not in executed_plan(join_back(rows, rows.groupBy("key").agg(group_rows()), ["key"]))
+
+
 def test_a_hot_group_is_numbered_in_many_tasks(hot_rows):
     numbered = with_row_number(hot_rows, ["value"], by=["key"])
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("row_no").alias("last"))
