@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.groups import spread_over_cores
 from tallyworks.operators.ordering import with_row_number
 from tallyworks.operators.regression import GRID_POINTS, grid_value, with_grid_no
 from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back
+from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -55,8 +57,10 @@ def density_curve(df: DataFrame, value: str, by: Sequence[str], points: int = GR
     """Each group's Gaussian kernel ``density`` at ``points`` equal steps, as ``grid_no`` and ``grid_value``.
 
     The bandwidth follows Scott's rule and the grid reaches two bandwidths past the data. A group with a
-    single distinct value gives no rows. Each task adds up its own rows' kernels, so it shuffles one row per
-    group and grid point.
+    single distinct value gives no rows.
+
+    A task hands on one sum per grid point for each group that it sees. So that this stays near the size of
+    the result, a group's rows are first brought together in as few tasks as can hold them.
     """
     values = checkpoint(df.select(*by, value).dropna(subset=[value]))
     shapes = values.groupBy(*by).agg(
@@ -70,9 +74,10 @@ def density_curve(df: DataFrame, value: str, by: Sequence[str], points: int = GR
     at = grid_value(F.col("low") - 2 * bandwidth, F.col("high") + 2 * bandwidth, points)
     distance = (at - F.col(value)) / bandwidth
     density = F.sum(F.exp(-0.5 * distance * distance) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi)))
-    spread_out = join_back(values, shapes, by).where("low < high AND bandwidth > 0")
+    varied = join_back(values, shapes, by).where("low < high AND bandwidth > 0")
+    portion = F.pmod(F.hash(F.spark_partition_id(), value), F.ceil(F.col("n") / rows_per_task(df.sparkSession)))
     return (
-        with_grid_no(spread_out, points)
+        with_grid_no(spread_over_cores(varied.withColumn("_portion", portion), *by, "_portion"), points)
         .groupBy(*by, "grid_no")
         .agg(
             F.max(at).alias("grid_value"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import top_k_per_group
 from tallyworks.operators.skew import attach
-from tallyworks.session import rows_per_task
+from tallyworks.session import rows_per_task, shuffle_partitions
 from tallyworks.workspace import checkpoint_measured
 
 
@@ -20,8 +20,7 @@ def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would merge these; it leaves a stated number alone.
     """
     spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)
 
 
 class GroupsBySize(NamedTuple):

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import all_of
-from tallyworks.session import broadcast_bytes, rows_per_task
+from tallyworks.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from tallyworks.workspace import checkpoint_measured
 
 GROUP_ROWS = "_group_rows"
 
 # What a value takes in a broadcast table besides its text, padding and hash slots included.
 _BYTES_PER_VALUE = 16
+# A hash join spares the rows a sort but can't spill, so each task's share of the facts must stay small.
+_HASH_JOIN_BYTES_PER_TASK = 32 * 2**20
 # Any group outside the largest ten thousand holds less than a ten-thousandth of the rows.
 _MOST_SALTED_GROUPS = 10_000
 
@@ -68,20 +70,24 @@ def join_back(
     if size is None:
         facts, measured = checkpoint_measured(facts, size=size_of(facts))
         size = measured["size"]
-    if size.bytes <= broadcast_bytes(rows.sparkSession):
+    spark = rows.sparkSession
+    if size.bytes <= broadcast_bytes(spark):
         return attach(rows, F.broadcast(facts.drop(GROUP_ROWS)), keys, how)
-    if size.largest_group <= rows_per_task(rows.sparkSession):
-        return attach(rows, facts.drop(GROUP_ROWS).hint("merge"), keys, how)
-    return _join_salted(rows, facts, keys, how, F.col(salt_by) if salt_by else F.spark_partition_id())
+    if size.largest_group > rows_per_task(spark):
+        rows, facts = _salted(rows, facts, keys, F.col(salt_by) if salt_by else F.spark_partition_id())
+        keys = [*keys, "_salt"]
+    strategy = "shuffle_hash" if size.bytes <= _HASH_JOIN_BYTES_PER_TASK * shuffle_partitions(spark) else "merge"
+    return attach(rows, facts.drop(GROUP_ROWS).hint(strategy), keys, how).drop("_salt")
 
 
-def _join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, seed: Column) -> DataFrame:
-    """Repeat a large group's facts under several salts and give each of its rows one of them."""
+def _salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], seed: Column) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both: a large group's facts repeat under several, and each of its rows gets one."""
     tasks_needed = F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession))
     large = facts.select(*keys, tasks_needed.alias("_salts")).where("_salts > 1")
     largest = F.broadcast(large.orderBy(F.desc("_salts"), *keys).limit(_MOST_SALTED_GROUPS))
     salts = F.coalesce("_salts", F.lit(1))
-    salted_rows = attach(rows, largest, keys, "left").withColumn("_salt", F.pmod(F.hash(seed), salts))
-    salted_facts = attach(facts, largest, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = attach(salted_rows, salted_facts.drop("_salts", GROUP_ROWS).hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salts", "_salt")
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        return attach(df, largest, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    return with_salt(rows, F.pmod(F.hash(seed), salts)), with_salt(facts, F.explode(F.sequence(F.lit(0), salts - 1)))

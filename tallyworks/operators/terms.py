@@ -19,14 +19,17 @@ FUNCTION_WORD_LIST = "english"
 CLOUD_WORDS = 200
 
 
-def _pieces(df: DataFrame, text: str, stop_words: DataFrame, keep: Sequence[str]) -> DataFrame:
-    pieces = df.select(*keep, F.posexplode(whitespace_pieces(text)).alias("piece_no", "piece"))
+def _pieces(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+    return df.select(*keep, F.posexplode(whitespace_pieces(text)).alias("piece_no", "piece"))
+
+
+def _unlisted(pieces: DataFrame, stop_words: DataFrame) -> DataFrame:
     return attach(pieces, stop_words.select(F.col("word").alias("piece")), ["piece"], "left_anti")
 
 
 def _words(pieces: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Replace each piece by its lower-cased words, less possessive endings, numbers and function words."""
-    runs = pieces.withColumn("word", F.explode(lower_words("piece"))).drop("piece", "piece_no")
+    """The lower-cased words of the unlisted pieces, less possessive endings, numbers and function words."""
+    runs = _unlisted(pieces, stop_words).withColumn("word", F.explode(lower_words("piece"))).drop("piece", "piece_no")
     words = runs.withColumn("word", without_possessive("word")).where(~matches("word", "[0-9]+"))
     function_words = stop_words.where(F.col("list_name") == FUNCTION_WORD_LIST).select("word")
     return attach(words, function_words, ["word"], "left_anti")
@@ -35,13 +38,13 @@ def _words(pieces: DataFrame, stop_words: DataFrame) -> DataFrame:
 def remove_stopwords(df: DataFrame, text: str, stop_words: DataFrame, text_id: str) -> DataFrame:
     """Each text's pieces between white space that are no stop word, as ``word`` and 0-based ``word_pos``."""
     place = F.row_number().over(Window.partitionBy(text_id).orderBy("piece_no")) - 1
-    pieces = _pieces(df, text, stop_words, [text_id])
+    pieces = _unlisted(_pieces(df, text, [text_id]), stop_words)
     return pieces.select(text_id, place.alias("word_pos"), F.col("piece").alias("word"))
 
 
 def content_words(df: DataFrame, text: str, stop_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per use of a lower-cased ``word`` that carries meaning, beside the ``keep`` columns."""
-    return _words(_pieces(df, text, stop_words, keep), stop_words)
+    return _words(_pieces(df, text, keep), stop_words)
 
 
 def word_counts(df: DataFrame, text: str, stop_words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +54,7 @@ def word_counts(df: DataFrame, text: str, stop_words: DataFrame, by: Sequence[st
     which finds that out without joining the vocabulary to itself. Equal pieces are counted first, so each
     is lower-cased and split once.
     """
-    words = _words(_pieces(df, text, stop_words, by).groupBy(*by, "piece").count(), stop_words)
+    words = _words(_pieces(df, text, by).groupBy(*by, "piece").count(), stop_words)
     forms = (
         words.withColumn("singular", without_plural("word"))
         .groupBy(*by, "singular")

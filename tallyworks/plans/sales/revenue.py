@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import computed_once
 from tallyworks.functions.numbers import ratio
 from tallyworks.operators.joins import union_all
 from tallyworks.operators.ordering import with_rank
@@ -66,7 +67,8 @@ def monthly_best_products(sales: DataFrame) -> DataFrame:
 
 def city_peak_hours(sales: DataFrame) -> DataFrame:
     """Each hour's share of a city's lines, and whether no other hour beats it."""
-    hours = sales.groupBy("city_state", "order_hour").agg(line_count()).where(F.col("city_state").isNotNull())
+    placed = sales.withColumn("city_state", computed_once(F.col("city_state"))).dropna(subset=["city_state"])
+    hours = placed.groupBy("city_state", "order_hour").agg(line_count())
     lines, day = F.col("line_count"), Window.partitionBy("city_state")
     return hours.withColumns({"line_share": lines / F.sum(lines).over(day), "is_peak": lines == F.max(lines).over(day)})
 

@@ -24,6 +24,7 @@ from tallyworks.workspace import checkpoint_counted
 TOPICS = 20
 # The model is a matrix of topics by words that every task holds, so its vocabulary has a fixed size.
 VOCABULARY_SIZE = 32_768
+_MIN_VIDEOS_PER_TOPIC = 25
 _MIN_VIDEOS_PER_WORD = 3
 _MAX_VIDEO_SHARE_PER_WORD = 0.5
 _TRAINING_STEPS = 20
@@ -50,7 +51,8 @@ def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
 def assign_topics(videos: DataFrame, stop_words: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each video with its channel, its views and its main ``topic_no`` and ``topic_words``.
 
-    ``videos`` needs ``description`` and ``tags``. The topic is null if the video uses no telling word.
+    ``videos`` needs ``description`` and ``tags``. The topic is null if the video uses no telling word. A
+    corpus too small for that many ``topics`` gets fewer.
     """
     facts = ["video_id", *BY_CHANNEL, "view_count"]
     text = F.regexp_replace(F.concat_ws(" ", "title", "description", "tags"), _LINK, " ")
@@ -61,7 +63,8 @@ def assign_topics(videos: DataFrame, stop_words: DataFrame, topics: int = TOPICS
         return documents.selectExpr(*facts, "int(NULL) AS topic_no", "string(NULL) AS topic_words")
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    # The steps together cover the corpus at least once, and a small corpus several times.
+    topics = max(2, min(topics, count // _MIN_VIDEOS_PER_TOPIC))
+    # The steps together draw at least as many videos as there are, and from a small corpus several times that.
     step_share = min(1.0, max(1 / _TRAINING_STEPS, _MIN_VIDEOS_PER_STEP / count))
     learner = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=step_share, learningOffset=2.0, seed=seed)
     model = learner.fit(vectors)

@@ -44,7 +44,8 @@ def parse_responses(responses: DataFrame, item_schema: str) -> DataFrame:
     parsed = responses.withColumn("_parsed", computed_once(_parse(fields)))
     body = F.get("_parsed.values", 0)
     # A field of an unexpected type also fails the typed parse, so failures get a check of syntax alone.
-    well_formed = F.when(_is_one_object(F.col("_parsed")), True).otherwise(_is_one_object(_parse("")))
+    has_valid_syntax = F.exists(F.array(_parse("")), _is_one_object)
+    well_formed = F.when(_is_one_object(F.col("_parsed")), True).otherwise(has_valid_syntax)
     status = (
         F.when(F.col("body").isNull(), "missing")
         .when(~well_formed, "malformed")
@@ -56,7 +57,7 @@ def parse_responses(responses: DataFrame, item_schema: str) -> DataFrame:
         "next_page_token": body["nextPageToken"],
         "items": F.when(F.col("status") == USABLE, body["items"]),
     }
-    return parsed.withColumn("status", status).withColumns(content).drop("_parsed")
+    return parsed.withColumn("status", computed_once(status)).withColumns(content).drop("_parsed")
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -85,6 +85,7 @@ def test_an_order_date_is_parsed_once(spark):
 def test_a_body_is_decoded_once_and_without_unused_fields(spark):
     plan = _plan_of(spark, "uploads_by_weekday_channel")
     assert plan.count("StructField(channelTitle") == 1
+    assert plan.count("from_json") == 2
     assert "description" not in plan
 
 

@@ -61,8 +61,8 @@ def test_box_plots_match_numpy(spark, any_task_size):
     assert_rows(distributions.distribution_summary(table, "v", ["g"], "id"), [box(*group) for group in groups.items()])
 
 
-def test_density_is_the_mean_of_the_kernels(spark):
-    values = np.array([1.0, 2.0, 2.0, 10.0])
+def test_density_is_the_mean_of_the_kernels(spark, any_task_size):
+    values = np.array([1.0, 2.0, 2.0, 10.0] * 9)
     table = spark.createDataFrame([(None, v) for v in values.tolist()] + [("flat", 4.0)] * 2, "g string, v double")
     width = values.std(ddof=1) * len(values) ** -0.2
     grid = np.linspace(1 - 2 * width, 10 + 2 * width, 7)
