@@ -28,6 +28,16 @@ def truncated(amount: ColumnOrName) -> Column:
     return F.when((amount >= -(2.0**63)) & (amount < 2.0**63), amount.try_cast("bigint"))
 
 
+def wide_sum(count: ColumnOrName) -> Column:
+    """Aggregate whole numbers to a decimal, so that partial sums may pass 64 bits."""
+    return F.sum(as_column(count).cast("decimal(38,0)"))
+
+
+def exact_sum(count: ColumnOrName) -> Column:
+    """Aggregate whole numbers to a bigint; only the total has to fit, whatever the order of the rows."""
+    return wide_sum(count).cast("bigint")
+
+
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Exact division cut toward zero, without the detour through a double that ``/`` takes."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import percent, signed_count
+from tallyworks.functions.numbers import exact_sum, percent, signed_count
 from tallyworks.operators.joins import latest_snapshot
 from tallyworks.operators.ordering import with_rank
 
@@ -107,7 +107,7 @@ def deaths_per_population(deaths: DataFrame) -> DataFrame:
 
 def new_case_sums() -> list[Column]:
     """The aggregates ``cases`` and ``deaths``, negative corrections included."""
-    return [F.sum("new_cases").alias("cases"), F.sum(signed_count("new_deaths")).alias("deaths")]
+    return [F.sum("new_cases").alias("cases"), exact_sum(signed_count("new_deaths")).alias("deaths")]
 
 
 def with_death_percent(sums: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def continent_death_counts(deaths: DataFrame) -> DataFrame:
     """The deaths of each continent, as published in its roll-up rows."""
     name = F.col("location_name")
     is_continent = F.col("continent").isNull() & ~name.isin(*OTHER_ROLL_UPS) & ~name.endswith(INCOME_BAND_SUFFIX)
-    return deaths.where(is_continent).groupBy(name).agg(F.sum(signed_count("new_deaths")).alias("death_count"))
+    return deaths.where(is_continent).groupBy(name).agg(exact_sum(signed_count("new_deaths")).alias("death_count"))
 
 
 def continent_deaths(deaths: DataFrame) -> DataFrame:

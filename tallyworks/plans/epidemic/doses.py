@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import percent, signed_count
+from tallyworks.functions.numbers import exact_sum, percent, signed_count, wide_sum
 from tallyworks.operators.joins import bound_by_latest
 from tallyworks.operators.ordering import running_total, with_rank
 from tallyworks.operators.skew import attach
@@ -34,7 +34,7 @@ def _matched_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """
     reports = countries(deaths).select(*DAY_KEY, F.lit(1).alias("report"))
     both = reports.unionByName(_doses(vaccinations), allowMissingColumns=True)
-    days = both.groupBy(*DAY_KEY).agg(F.count("report").alias("reports"), F.sum("new_vaccinations").alias("doses"))
+    days = both.groupBy(*DAY_KEY).agg(F.count("report").alias("reports"), wide_sum("new_vaccinations").alias("doses"))
     return days.where("reports > 0").select(*DAY_KEY, (F.col("reports") * F.col("doses")).alias("doses"))
 
 
@@ -47,7 +47,7 @@ def population_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataF
 
 def total_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """The 64-bit sum of the doses in ``population_vaccinations``, in one row."""
-    return _matched_doses(deaths, vaccinations).agg(F.sum("doses").alias("total_doses"))
+    return _matched_doses(deaths, vaccinations).agg(exact_sum("doses").alias("total_doses"))
 
 
 def first_vaccination(vaccinations: DataFrame, before: str = EARLY_BEFORE) -> DataFrame:
@@ -64,7 +64,8 @@ def rolling_vaccinations(deaths: DataFrame, vaccinations: DataFrame, start: str
     deaths, vaccinations = deaths.where(in_period), vaccinations.where(in_period)
     days = _matched_doses(deaths, vaccinations)
     totals = running_total(days, ["location_name"], "report_date", "doses", "total_vaccinations")
-    return attach(population_vaccinations(deaths, vaccinations), totals, DAY_KEY)
+    narrowed = totals.withColumn("total_vaccinations", F.col("total_vaccinations").cast("bigint"))
+    return attach(population_vaccinations(deaths, vaccinations), narrowed, DAY_KEY)
 
 
 def with_vaccinated_percent(rolling: DataFrame) -> DataFrame:
@@ -81,5 +82,5 @@ def daily_doses(deaths: DataFrame, vaccinations: DataFrame, start: str = CAMPAIG
     """The doses of all countries per day, from ``start`` to the last day that the deaths table covers."""
     period = bound_by_latest(_doses(countries(vaccinations)), "report_date", _day(start), deaths)
     return period.groupBy("report_date").agg(
-        F.sum("new_vaccinations").alias("doses"), F.count("new_vaccinations").alias("report_count")
+        exact_sum("new_vaccinations").alias("doses"), F.count("new_vaccinations").alias("report_count")
     )

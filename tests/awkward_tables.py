@@ -214,9 +214,14 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
     doses = (make.mostly(str(make.randrange(10) * 10**9), _TEXT_COUNTS, 0.5) for _ in range(240))
     releases = ({"revision_id": number, "released_at": datetime(2021, make.randrange(1, 4), 1)} for number in range(90))
+    deaths = make.with_copies([_deaths_row(make) for _ in range(240)])
+    vaccinations = make.with_copies([_panel_key(make) | {"new_vaccinations": text} for text in doses])
+    # Counts that cancel out, after partial sums far beyond 64 bits.
+    huge_day = {"continent": "Asia", "location_name": "Hugeland", "report_date": datetime(2020, 12, 9)}
+    huge_counts = [str(2**63 - 1)] * 6 + [str(1 - 2**63)] * 6
     return {
-        "epidemic_deaths": make.with_copies([_deaths_row(make) for _ in range(240)]),
-        "epidemic_vaccinations": make.with_copies([_panel_key(make) | {"new_vaccinations": text} for text in doses]),
+        "epidemic_deaths": deaths + [huge_day | {"new_deaths": count} for count in huge_counts],
+        "epidemic_vaccinations": vaccinations + [huge_day | {"new_vaccinations": count} for count in huge_counts],
         "epidemic_revisions": make.with_copies([release | _deaths_row(make) for release in releases]),
         "housing_sales": [
             sale | {"unique_id": 100 - place}
