@@ -25,11 +25,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create or replace a small UTF-8 file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or replace a small file."""
     system, path = _locate(spark, location)
     with closing(system.create(path, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
+    write_bytes(spark, location, text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str | None:
