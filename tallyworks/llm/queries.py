@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.capture_index import index_captures
+from tallyworks.llm.decontamination import find_contamination
+from tallyworks.llm.embedding_dedup import Pigeonhole, embedding_duplicates
+from tallyworks.llm.html_extraction import extract_main_text, label_by_markup, train_extractor
+from tallyworks.llm.katz import score_texts, train_katz
+from tallyworks.llm.minhash import MinHash, near_duplicates
 from tallyworks.llm.packing import pack_pieces, token_pieces
+from tallyworks.llm.quality import ACCEPT_SCORE, score_quality, train_quality_model
 from tallyworks.llm.secret_scan import RULES, scan_secrets
-from tallyworks.llm.tables import read_corpus_table
+from tallyworks.llm.tables import in_fold, read_corpus_table
 from tallyworks.llm.token_counts import count_tokens
 from tallyworks.llm.tokenizer import tokenizer_path
+from tallyworks.llm.warc import read_archives, write_archives
+from tallyworks.workspace import new_run_folder
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
@@ -25,6 +34,34 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words lie in ten-word windows of the benchmark, and a digest of the items they are from."""
+    found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at a shingle similarity of 0.85, and whether it is the one to keep."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), MinHash(similarity=0.85))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, from a model that never sees a held-out quarter of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    trusted = read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    scored = score_quality(docs, train_quality_model(docs.where(~held_out), trusted))
+    predicted = (F.col("score") >= ACCEPT_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each rule finds, a digest of their spans, and all spans as ``kind:start:end``."""
 
@@ -48,3 +85,32 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = read_corpus_table(spark, data_dir, "documents")
     counts = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), Pigeonhole(cosine=0.95))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on a sample of the pages that mark their own article."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    weights = train_extractor(label_by_markup(pages))
+    return extract_main_text(pages, weights).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page as WARC, in the shared folder by default, and list the records read back in index order."""
+    folder = output_dir or new_run_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    index = index_captures(read_archives(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_no")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a Katz model of the corpus, of which a held-out seventh is not learned."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = train_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.n_tokens).cast("bigint").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.files import write_bytes
 from tallyworks.workspace import new_run_folder
@@ -52,6 +54,11 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema string."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -64,8 +71,9 @@ def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table]
     """``applyInArrow`` for a function that uses this library. The caller has cut the groups to a bounded size."""
 
     def apply(group: pa.Table) -> pa.Table:
-        return function(group)
+        return function(group).cast(declared)
 
+    declared = arrow_schema(schema)
     ship_library(df.sparkSession)
     return df.groupBy(*keys).applyInArrow(apply, schema)
 
