@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators.groups import split_by_size
 from tallyworks.operators.ordering import with_row_number
-from tallyworks.operators.skew import attach
+from tallyworks.operators.skew import join_in_tiles
 from tallyworks.session import rows_per_task
+from tallyworks.workspace import checkpoint
 
 SHORT_BASKET = 64
 _BLOCK_LINES = 16_384
@@ -66,5 +67,7 @@ def attach_group_concat(
     beside = listed.select(basket, "item_list", F.inline("rows")).select(*lines.columns, "item_list")
     if long is None:
         return beside
-    lists = _long_basket_lists(long, basket, item, order, separator).drop("line_count")
-    return beside.unionByName(attach(long, lists, [basket]))
+    lists = checkpoint(_long_basket_lists(long, basket, item, order, separator))
+    # Every line gets the whole list, which weighs as much as all the lines.
+    sizes = lists.select(basket, "line_count", "line_count").toDF(basket, "left_rows", "right_rows")
+    return beside.unionByName(join_in_tiles(long, lists.drop("line_count"), sizes, order))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.ordering import top_k_per_group
 from tallyworks.operators.skew import attach
 from tallyworks.session import rows_per_task, shuffle_partitions
-from tallyworks.workspace import checkpoint_measured
+from tallyworks.workspace import checkpoint, checkpoint_measured
 
 
 def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
@@ -37,8 +37,9 @@ def split_by_size(df: DataFrame, by: Sequence[str], order: str, limit: int, min_
     """Pack each group of ``min_rows`` to ``limit`` rows into an array and hand larger ones back whole.
 
     One shuffle finds and packs the small groups: no task sends more than ``limit + 1`` rows of a group,
-    which is enough to recognise a large one. ``df`` is read again only if there is one.
+    which is enough to recognise a large one. Fetching the large ones repeats no shuffle that led to ``df``.
     """
+    df = checkpoint(df, eager=False)
     limit = max(min(limit, rows_per_task(df.sparkSession)), min_rows)
     row = F.struct(order, *(name for name in df.columns if name != order and name not in by))
     heads = top_k_per_group(df, by, [order], limit + 1, name="_place")

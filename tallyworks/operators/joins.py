@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import GROUP_ROWS, attach, join_back
+from tallyworks.operators.skew import GROUP_ROWS, join_back, join_in_tiles, without_keys
+from tallyworks.workspace import checkpoint
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -18,7 +19,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def replace_rows(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put ``replacements`` in place of all rows with their keys, adding those whose key is new."""
-    return attach(rows, replacements.select(*keys), keys, "left_anti").unionByName(replacements)
+    return without_keys(rows, replacements.select(*keys)).unionByName(replacements)
 
 
 def latest_snapshot(df: DataFrame, date: str) -> DataFrame:
@@ -49,11 +50,14 @@ def sibling_candidates(df: DataFrame, key: str, column: str) -> DataFrame:
     """Each row with a null in ``column``, once per distinct value among the other rows of its ``key``.
 
     Adds ``candidate``, which may be null too, and ``sibling_count``. Siblings are counted per value before
-    the join, so no pair of rows is ever formed.
+    the join, and a key with many gaps and many values is spread over tasks.
     """
     keyed = df.where(F.col(key).isNotNull())
-    values = keyed.groupBy(key, F.col(column).alias("candidate")).count()
+    values = checkpoint(keyed.groupBy(key, F.col(column).alias("candidate")).count())
+    gaps = F.sum(F.when(F.col("candidate").isNull(), F.col("count")))
+    sizes = values.groupBy(key).agg(gaps.alias("left_rows"), F.count("*").alias("right_rows"))
     # The row asking is itself among those without a value.
     others = F.col("count") - F.col("candidate").isNull().cast("int")
     offers = values.select(key, "candidate", others.alias("sibling_count")).where("sibling_count > 0")
-    return attach(keyed.where(F.col(column).isNull()), offers, [key])
+    asking = keyed.where(F.col(column).isNull()).withColumn("_id", F.xxhash64(*df.columns))
+    return join_in_tiles(asking, offers, sizes, "_id", "candidate").drop("_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
@@ -42,19 +42,21 @@ def with_row_number(
     return numbered.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")
 
 
-def with_rank(df: DataFrame, measure: str, descending: bool = True, name: str = "rank_no") -> DataFrame:
-    """Add 1 plus the number of rows ahead in ``measure``. Ties share a rank and null is the lowest value.
+def with_rank(
+    df: DataFrame, measure: str, descending: bool = True, name: str = "rank_no", by: Sequence[str] = ()
+) -> DataFrame:
+    """Add 1 plus the group's rows ahead in ``measure``. Ties share a rank and null is the lowest value.
 
     A table counted to fit one task is ranked there; a larger one goes through ``with_row_number``.
     """
     order = F.desc_nulls_last(measure) if descending else F.asc_nulls_first(measure)
     saved, rows = checkpoint_counted(df)
     if rows <= rows_per_task(df.sparkSession):
-        return saved.coalesce(1).withColumn(name, F.rank().over(Window.orderBy(order)).cast("bigint"))
+        return saved.coalesce(1).withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(order)).cast("bigint"))
     spread = saved.withColumn("_tie", F.monotonically_increasing_id())
-    numbered = with_row_number(spread, [order, "_tie"], name="_place")
-    ranks = numbered.groupBy(measure).agg(F.min("_place").alias(name), group_rows())
-    return join_back(saved, ranks, [measure])
+    numbered = with_row_number(spread, [order, "_tie"], by, name="_place")
+    ranks = numbered.groupBy(*by, measure).agg(F.min("_place").alias(name), group_rows())
+    return join_back(saved, ranks, [*by, measure])
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, name: str = "rank_no") -> DataFrame:
@@ -83,6 +85,11 @@ def stride_rows(df: DataFrame, order: Sequence[ColumnOrName], start: int, step:
     return placed.where((place >= start) & ((place - start) % step == 0))
 
 
+def steps_so_far(by: Sequence[str], step: str) -> WindowSpec:
+    """The window over a group's steps up to the current one, for a table with one row per group and step."""
+    return Window.partitionBy(*by).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def running_total(df: DataFrame, by: Sequence[str], step: str, amount: ColumnOrName, name: str) -> DataFrame:
     """One row per group and ``step``, such as a day, with the sum of ``amount`` up to and including it.
 
@@ -90,8 +97,7 @@ def running_total(df: DataFrame, by: Sequence[str], step: str, amount: ColumnOrN
     first, so the window holds one row per step however many the group has.
     """
     steps = df.groupBy(*by, step).agg(F.sum(amount).alias(name))
-    so_far = Window.partitionBy(*by).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.withColumn(name, F.sum(name).over(so_far))
+    return steps.withColumn(name, F.sum(name).over(steps_so_far(by, step)))
 
 
 def reindex(df: DataFrame, key: str, labels: Sequence[str], name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import all_of
 from tallyworks.session import broadcast_bytes, rows_per_task, shuffle_partitions
-from tallyworks.workspace import checkpoint_measured
+from tallyworks.workspace import checkpoint_counted, checkpoint_measured
 
 GROUP_ROWS = "_group_rows"
 
@@ -19,6 +19,8 @@ _BYTES_PER_VALUE = 16
 _HASH_JOIN_BYTES_PER_TASK = 32 * 2**20
 # Any group outside the largest ten thousand holds less than a ten-thousandth of the rows.
 _MOST_SALTED_GROUPS = 10_000
+# Tiles are hashed to tasks, which evens out only if a task gets several.
+_TILES_PER_TASK = 16
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,16 +76,64 @@ def join_back(
     if size.bytes <= broadcast_bytes(spark):
         return attach(rows, F.broadcast(facts.drop(GROUP_ROWS)), keys, how)
     if size.largest_group > rows_per_task(spark):
-        rows, facts = _salted(rows, facts, keys, F.col(salt_by) if salt_by else F.spark_partition_id())
+        rows, facts = _salted(rows, facts, facts, keys, F.col(salt_by) if salt_by else F.spark_partition_id())
         keys = [*keys, "_salt"]
     strategy = "shuffle_hash" if size.bytes <= _HASH_JOIN_BYTES_PER_TASK * shuffle_partitions(spark) else "merge"
     return attach(rows, facts.drop(GROUP_ROWS).hint(strategy), keys, how).drop("_salt")
 
 
-def _salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], seed: Column) -> tuple[DataFrame, DataFrame]:
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match no row of ``unwanted`` in its columns.
+
+    If those are measured to be too many to broadcast, the groups of ``rows`` are counted and the large ones salted.
+    """
+    keys, facts = unwanted.columns, unwanted.withColumn(GROUP_ROWS, F.lit(0))
+    facts, measured = checkpoint_measured(facts, size=size_of(facts))
+    if measured["size"].bytes <= broadcast_bytes(rows.sparkSession):
+        return attach(rows, F.broadcast(facts), keys, "left_anti")
+    rows, facts = _salted(rows, facts, rows.groupBy(*keys).agg(group_rows()), keys, F.spark_partition_id())
+    return attach(rows, facts, [*keys, "_salt"], "left_anti").drop("_salt")
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, sizes: DataFrame, left_id: str, right_id: str | None = None
+) -> DataFrame:
+    """An inner join in which rows multiply, split by the rows that a key will make rather than by those it has.
+
+    ``sizes`` has the keys, then the ``left_rows`` and ``right_rows`` of each. The pairs of a key that outgrow a task
+    are cut into a grid of square tiles. Each side picks its line of the grid by its id and is copied along it.
+    Without a ``right_id`` the right side is one row that weighs as much as ``right_rows``, and the tiles are strips.
+    """
+    spark, keys = left.sparkSession, sizes.columns[:-2]
+    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    heavy = sizes.where(pairs > rows_per_task(spark)).orderBy(pairs.desc(), *keys).limit(_MOST_SALTED_GROUPS)
+    side = F.sqrt(F.greatest(F.lit(rows_per_task(spark)), pairs / shuffle_partitions(spark)) / _TILES_PER_TASK)
+    lines = {"_down": F.ceil(F.col("left_rows") / side), "_across": F.ceil(F.col("right_rows") / side)}
+    if right_id is None:
+        lines = {"_down": F.least(F.ceil(pairs / side**2), "left_rows"), "_across": F.lit(1).cast("bigint")}
+    grids, n_heavy = checkpoint_counted(heavy.withColumns(lines).select(*keys, *lines))
+    if not n_heavy:
+        return attach(left, right, keys)
+    # With the same type on both sides, down to what may be null, the join keeps their partitioning.
+    tile = F.struct(*grids.columns).cast(grids.schema.toNullable())
+
+    def tiled(df: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        gridded = attach(df, F.broadcast(grids), keys, "left").fillna(1, list(lines))
+        picked = gridded.withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
+        copied = picked.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # A stated number of tasks keeps adaptive execution from merging tiles for being small as input.
+        return copied.withColumn("_tile", tile).drop(*lines).repartition(shuffle_partitions(spark), "_tile")
+
+    left, right = tiled(left, left_id, "_down", "_across"), tiled(right, right_id or keys[0], "_across", "_down")
+    return left.join(right.drop(*keys), "_tile").drop("_tile")
+
+
+def _salted(
+    rows: DataFrame, facts: DataFrame, sizes: DataFrame, keys: Sequence[str], seed: Column
+) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both: a large group's facts repeat under several, and each of its rows gets one."""
     tasks_needed = F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession))
-    large = facts.select(*keys, tasks_needed.alias("_salts")).where("_salts > 1")
+    large = sizes.select(*keys, tasks_needed.alias("_salts")).where("_salts > 1")
     largest = F.broadcast(large.orderBy(F.desc("_salts"), *keys).limit(_MOST_SALTED_GROUPS))
     salts = F.coalesce("_salts", F.lit(1))
 

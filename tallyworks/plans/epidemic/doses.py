@@ -9,15 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import exact_sum, percent, signed_count, wide_sum
+from tallyworks.operators.groups import split_by_size
 from tallyworks.operators.joins import bound_by_latest
-from tallyworks.operators.ordering import running_total, with_rank
-from tallyworks.operators.skew import attach
+from tallyworks.operators.ordering import steps_so_far, with_rank
+from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back, join_in_tiles
 from tallyworks.plans.epidemic.cases import DAY_KEY, countries
+from tallyworks.workspace import checkpoint
 
 # The day of the first reported dose, and the first day after the campaign's opening year.
 CAMPAIGN_START = "2020-12-09"
 EARLY_BEFORE = "2021-01-01"
 
+# A day with up to this many rows in both tables together is handled as one array.
+_SMALL_DAY = 32
+_MATCH = ("continent", *DAY_KEY, "population", "new_vaccinations")
+
 
 def _day(iso_date: str) -> Column:
     return F.lit(iso_date).cast("timestamp_ntz")
@@ -38,11 +44,51 @@ def _matched_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return days.where("reports > 0").select(*DAY_KEY, (F.col("reports") * F.col("doses")).alias("doses"))
 
 
+def _matches(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Each pair of a country's deaths row and dose row of one day, with the country's ``total_vaccinations`` so far.
+
+    Both tables are scanned once and shuffled together into one row per day, which carries its few rows through the
+    window; a window thus holds one row per report day. Only a day loaded very many times goes through a join.
+    """
+    reports = countries(deaths).select(*DAY_KEY, "continent", "population")
+    both = reports.unionByName(_doses(vaccinations), allowMissingColumns=True)
+    small, large = split_by_size(both, DAY_KEY, "continent", _SMALL_DAY, min_rows=2)
+
+    sides = {
+        "reports": F.filter("rows", lambda row: row["continent"].isNotNull()),
+        "counts": F.filter("rows", lambda row: row["continent"].isNull())["new_vaccinations"],
+    }
+    given = F.aggregate(
+        "counts", F.lit(None).cast("decimal(38,0)"), lambda so_far, n: F.coalesce(so_far + n, so_far, n)
+    )
+    reported = small.withColumns(sides).where(F.size("reports") > 0)
+    days = reported.select(*DAY_KEY, *sides, (F.size("reports") * given).alias("doses"))
+    if large is not None:
+        large = checkpoint(large.withColumn("_id", F.monotonically_increasing_id()))
+        n_reports = F.count("continent")
+        doses = (n_reports * wide_sum("new_vaccinations")).alias("doses")
+        crowded = checkpoint(large.groupBy(*DAY_KEY).agg(n_reports.alias("left_rows"), doses, group_rows()))
+        days = days.unionByName(crowded.where("left_rows > 0"), allowMissingColumns=True)
+
+    days = days.withColumn("total_vaccinations", F.sum("doses").over(steps_so_far(["location_name"], "report_date")))
+    pairs = days.select("*", F.explode("reports").alias("report")).select(
+        *DAY_KEY, "report.continent", "report.population", "total_vaccinations", F.explode("counts").alias(
+            "new_vaccinations"
+        )
+    )
+    if large is None:
+        return pairs
+
+    totals = days.where(F.isnotnull(GROUP_ROWS)).select(*DAY_KEY, "total_vaccinations", GROUP_ROWS)
+    left = join_back(countries(large).drop("new_vaccinations"), totals, DAY_KEY, salt_by="_id")
+    right = large.where(F.isnull("continent")).drop("continent", "population")
+    sizes = crowded.select(*DAY_KEY, "left_rows", (F.col(GROUP_ROWS) - F.col("left_rows")).alias("right_rows"))
+    return pairs.unionByName(join_in_tiles(left, right, sizes, "_id", "_id").drop("_id"))
+
+
 def population_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each country's population beside its new doses, on the days that both tables cover."""
-    # Both tables grow alike, and compress so well that their file size would invite a broadcast.
-    matched = countries(deaths).join(_doses(vaccinations).hint("merge"), list(DAY_KEY))
-    return matched.select("continent", *DAY_KEY, "population", "new_vaccinations")
+    return _matches(deaths, vaccinations).select(*_MATCH)
 
 
 def total_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -61,11 +107,8 @@ def first_vaccination(vaccinations: DataFrame, before: str = EARLY_BEFORE) -> Da
 def rolling_vaccinations(deaths: DataFrame, vaccinations: DataFrame, start: str = CAMPAIGN_START) -> DataFrame:
     """``population_vaccinations`` from ``start`` on, with each country's running total since then."""
     in_period = F.col("report_date") >= _day(start)
-    deaths, vaccinations = deaths.where(in_period), vaccinations.where(in_period)
-    days = _matched_doses(deaths, vaccinations)
-    totals = running_total(days, ["location_name"], "report_date", "doses", "total_vaccinations")
-    narrowed = totals.withColumn("total_vaccinations", F.col("total_vaccinations").cast("bigint"))
-    return attach(population_vaccinations(deaths, vaccinations), narrowed, DAY_KEY)
+    matches = _matches(deaths.where(in_period), vaccinations.where(in_period))
+    return matches.select(*_MATCH, F.col("total_vaccinations").cast("bigint"))
 
 
 def with_vaccinated_percent(rolling: DataFrame) -> DataFrame:

@@ -31,10 +31,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
+def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
+    """Compute ``df`` once into the shared folder and cut its lineage.
+
+    Unless ``eager``, only its shuffles run now. All readers share them, and nothing is written for readers that
+    are checkpointed themselves.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return df.checkpoint(eager)
 
 
 def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
