@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -95,3 +97,53 @@ def resample_block(points: pd.DataFrame, by: list[str], block_rows: int, resampl
             shares.append((resample, block, x[drawn.min()], x[drawn.max()], sums))
     found = pd.DataFrame(shares, columns=["resample", "block", "x_min", "x_max", "sums"])
     return found.assign(**{key: points[key].iloc[0] for key in by})
+
+
+class Centroids(NamedTuple):
+    """One row of ``weights`` per cluster, over the sorted ``terms`` that any of them uses."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def similarities(self, terms: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Per cluster, its dot product with each of the non-empty sparse rows that begin at ``starts``."""
+        places = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+        known = np.where(self.terms[places] == terms, weights, 0).astype(np.int64)
+        return np.stack([np.add.reduceat(cluster[places] * known, starts) for cluster in self.weights])
+
+
+def _compare(centroids: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """A batch's flat terms and weights, each row's number of them, and the rows' similarities."""
+    terms, weights = (batch[name].flatten().to_numpy() for name in ("terms", "weights"))
+    lengths = batch["terms"].value_lengths().to_numpy()
+    return terms, weights, lengths, Centroids(*centroids.value).similarities(terms, weights, lengths.cumsum() - lengths)
+
+
+def tally_clusters(
+    centroids: Broadcast, dimensions: int, lots: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The weight that each cluster's rows give each term, under the slot ``cluster * dimensions + term``.
+
+    Rows are also dealt into ``lots`` by their ``draw``. A negative slot has a lot's size and its worst-fitting row.
+    """
+    for batch in batches:
+        terms, weights, lengths, similarities = _compare(centroids, batch)
+        fit, draws = similarities.max(axis=0), batch["draw"].to_numpy()
+        placed = np.repeat(fit > 0, lengths)
+        cells = (np.repeat(similarities.argmax(axis=0), lengths) * dimensions + terms)[placed]
+        slots, cells = np.unique(cells, return_inverse=True)
+        worst_first = np.lexsort((draws, -fit))[::-1]
+        lot, first, sizes = np.unique(draws[worst_first] % lots, return_index=True, return_counts=True)
+        worst = {"misfit": pa.array(-fit), **{name: batch[name] for name in ("draw", "terms", "weights")}}
+        rows = pa.concat_arrays([pa.array(worst_first[first]), pa.nulls(len(slots), pa.int64())])
+        sums = np.append(sizes, np.bincount(cells, weights[placed])).astype(np.int64)
+        tally = {"slot": np.append(-1 - lot, slots), "weight": sums}
+        yield pa.record_batch(tally | {name: column.take(rows) for name, column in worst.items()})
+
+
+def label_clusters(
+    centroids: Broadcast, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each row's first column and the number, from 1, of its nearest centroid."""
+    for batch in batches:
+        yield pa.record_batch([batch[0], _compare(centroids, batch)[-1].argmax(axis=0).astype(np.int32) + 1], names)

@@ -1,79 +1,69 @@
 """Topics learnt from the videos' own words, and how well videos on each topic do.
 
-Topics come from MLlib's latent Dirichlet allocation. Raw views mostly tell how large a channel is, so a
-topic's promise is judged by how its videos do against the other videos of their own channels.
+Topics are clusters of TF-IDF vectors, learnt from every video and every telling word. Raw views mostly tell how
+large a channel is, so a topic's promise is judged by how its videos do against the others of their own channels.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import computed_once, text_array
 from tallyworks.functions.text import lower_words, matches, without_possessive
+from tallyworks.operators.clustering import assign_clusters, fit_clusters, term_vector
 from tallyworks.operators.groups import spread_over_cores
-from tallyworks.operators.skew import group_rows, join_back
-from tallyworks.operators.tabulation import value_counts
+from tallyworks.operators.ordering import top_k_per_group
+from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back
 from tallyworks.plans.videos.channels import BY_CHANNEL
-from tallyworks.workspace import checkpoint_counted
+from tallyworks.workspace import checkpoint, checkpoint_counted
 
 TOPICS = 20
-# The model is a matrix of topics by words that every task holds, so its vocabulary has a fixed size.
-VOCABULARY_SIZE = 32_768
-_MIN_VIDEOS_PER_TOPIC = 25
 _MIN_VIDEOS_PER_WORD = 3
 _MAX_VIDEO_SHARE_PER_WORD = 0.5
-_TRAINING_STEPS = 20
-_MIN_VIDEOS_PER_STEP = 2000
 _LABEL_WORDS = 10
 _LINK = r"https?://\S+"
 
 
-def _vocabulary(documents: DataFrame, videos: int, stop_words: DataFrame) -> list[str]:
-    """The most widespread words that are neither rare nor so common as to say nothing about a topic."""
-    spread = value_counts(documents.select(F.explode(F.array_distinct("words")).alias("word")), "word")
-    telling = spread.where(F.col("count").between(_MIN_VIDEOS_PER_WORD, videos * _MAX_VIDEO_SHARE_PER_WORD))
+def _weighted_words(uses: DataFrame, videos: int, stop_words: DataFrame) -> DataFrame:
+    """The uses of words that are neither rare nor so common as to say nothing, each with its TF-IDF ``weight``."""
+    spread = F.col(GROUP_ROWS)
+    words = uses.groupBy("word").agg(group_rows())
+    telling = words.where(spread.between(_MIN_VIDEOS_PER_WORD, videos * _MAX_VIDEO_SHARE_PER_WORD))
     ignored = stop_words.select(F.lower("word").alias("word"))
     kept = telling.where(~matches("word", "[0-9]+|.")).join(ignored, "word", "left_anti")
-    return [row.word for row in kept.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    rated = join_back(uses, kept.withColumn("rarity", F.log(videos / spread)), ["word"], salt_by="video_id")
+    return rated.select("video_id", "word", ((1 + F.log("count")) * F.col("rarity")).alias("weight"))
 
 
-def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each column of a words by topics matrix, the words that are both frequent in it and its own."""
-    relevance = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[word] for word in np.argsort(-topic)[:_LABEL_WORDS]) for topic in relevance.T]
+def _labels(assigned_words: DataFrame) -> DataFrame:
+    """For each topic, the words that are both widespread in it and its own."""
+    videos = F.col("count").cast("double")
+    spread = assigned_words.groupBy("word", "topic_no").count()
+    rated = spread.withColumn("relevance", videos * videos / F.sum("count").over(Window.partitionBy("word")))
+    best = top_k_per_group(rated, ["topic_no"], [F.desc("relevance"), "word"], _LABEL_WORDS)
+    words = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    return best.groupBy("topic_no").agg(F.array_join(words, " ").alias("topic_words"))
 
 
 def assign_topics(videos: DataFrame, stop_words: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each video with its channel, its views and its main ``topic_no`` and ``topic_words``.
 
-    ``videos`` needs ``description`` and ``tags``. The topic is null if the video uses no telling word. A
-    corpus too small for that many ``topics`` gets fewer.
+    ``videos`` needs ``description`` and ``tags``. The topic is null if the video uses no telling word. The result
+    depends on the videos and the seed alone, not on their order or partitioning.
     """
     facts = ["video_id", *BY_CHANNEL, "view_count"]
     text = F.regexp_replace(F.concat_ws(" ", "title", "description", "tags"), _LINK, " ")
-    words = F.transform(lower_words(text), without_possessive).alias("words")
-    documents, count = checkpoint_counted(spread_over_cores(videos).select(*facts, words))
-    vocabulary = _vocabulary(documents, count, stop_words)
-    if not vocabulary:
-        return documents.selectExpr(*facts, "int(NULL) AS topic_no", "string(NULL) AS topic_words")
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    topics = max(2, min(topics, count // _MIN_VIDEOS_PER_TOPIC))
-    # The steps together draw at least as many videos as there are, and from a small corpus several times that.
-    step_share = min(1.0, max(1 / _TRAINING_STEPS, _MIN_VIDEOS_PER_STEP / count))
-    learner = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=step_share, learningOffset=2.0, seed=seed)
-    model = learner.fit(vectors)
-
-    mixture = vector_to_array(F.col("topicDistribution"))
-    main_topic = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture)).cast("int"))
-    assigned = model.transform(vectors).select(*facts, computed_once(main_topic).alias("topic_no"))
-    labels = text_array(_labels(model.topicsMatrix().toArray(), vocabulary))
-    return assigned.withColumn("topic_words", F.element_at(labels, F.col("topic_no")))
+    documents, count = checkpoint_counted(spread_over_cores(videos, "video_id").select(*facts, text.alias("text")))
+    words = documents.select("video_id", F.explode(lower_words("text")).alias("word"))
+    uses = checkpoint(words.groupBy("video_id", without_possessive("word").alias("word")).count())
+    weighted = _weighted_words(uses, count, stop_words)
+    vectors = checkpoint(weighted.groupBy("video_id").agg(term_vector("word", F.col("weight"))))
+    assigned = checkpoint(
+        assign_clusters(vectors, "video_id", fit_clusters(vectors, "video_id", topics, seed), "topic_no")
+    )
+    # There is one label per topic.
+    labelled = assigned.join(F.broadcast(checkpoint(_labels(weighted.join(assigned, "video_id")))), "topic_no")
+    return documents.join(labelled, "video_id", "left").select(*facts, "topic_no", "topic_words")
 
 
 def topic_performance(assigned: DataFrame) -> DataFrame:
