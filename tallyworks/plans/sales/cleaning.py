@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import addresses
 from tallyworks.functions.columns import all_of, computed_once
 from tallyworks.functions.text import empty_to_null, matches
 from tallyworks.functions.times import parse_month_first_time
-from tallyworks.operators.duplicates import first_copies, with_kept_id
+from tallyworks.operators.duplicates import first_copies
+from tallyworks.operators.skew import GROUP_ROWS, join_back
 
 # The fields of an order file and their titles in its header line.
 FIELD_TITLES = {
@@ -36,14 +37,18 @@ def with_nulls(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: empty_to_null(name) for name in ORDER_FIELDS})
 
 
+def readable_time() -> Column:
+    """A row's order time, or null unless its date and all its numbers can be read."""
+    readable = all_of(matches(field, pattern) for field, pattern in NUMBER_FORMATS.values())
+    return F.when(readable, parse_month_first_time("order_date"))
+
+
 def typed_lines(rows: DataFrame, *keep: str) -> DataFrame:
     """The rows whose numbers and date can be read, typed and with amount, time and city columns.
 
     Blank and header rows are never readable. The columns to ``keep`` come first.
     """
-    readable = all_of(matches(field, pattern) for field, pattern in NUMBER_FORMATS.values())
-    ordered_at = computed_once(F.when(readable, parse_month_first_time("order_date")))
-    lines = rows.withColumn("ordered_at", ordered_at).dropna(subset=["ordered_at"])
+    lines = rows.withColumn("ordered_at", computed_once(readable_time())).dropna(subset=["ordered_at"])
     # Spark may evaluate a later filter before the readability check, so these casts must not raise.
     quantity = F.col("quantity_ordered").try_cast("int")
     price = F.col("price_each").try_cast("decimal(12,2)")
@@ -64,19 +69,27 @@ def typed_lines(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def first_lines(raw: DataFrame) -> DataFrame:
+    """The six fields and the ``line_id`` of the first copy of each row, readable or not."""
+    return first_copies(with_nulls(raw), ORDER_FIELDS, "line_id").drop("copies")
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The first copy of each readable line, typed."""
-    return typed_lines(first_copies(with_nulls(raw), ORDER_FIELDS, "line_id"), "line_id")
+    return typed_lines(first_lines(raw), "line_id")
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
-    """Every row that ``clean_sales`` drops, unchanged, with the first ``reason`` that applies."""
-    compared = {f"_{name}": empty_to_null(name) for name in ORDER_FIELDS}
-    marked = with_kept_id(raw.withColumns(compared), list(compared), "line_id")
+def rejected_rows(raw: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every row that ``clean_sales`` drops, unchanged, with the first ``reason`` that applies.
+
+    Copies are the rows whose id is not among the ``first_lines``, so their fields are not compared again.
+    """
+    copies = raw.select("line_id").join(firsts, "line_id", "left_anti")
+    marked = join_back(raw, copies.withColumns({"_is_copy": F.lit(True), GROUP_ROWS: F.lit(1)}), ["line_id"], "left")
     reason = (
-        F.when(F.coalesce(*compared).isNull(), "blank")
+        F.when(F.coalesce(*map(empty_to_null, ORDER_FIELDS)).isNull(), "blank")
         .when(F.col("order_date").startswith(HEADER_PREFIX), "header")
-        .when(F.col("line_id") != F.col("kept_id"), "duplicate")
+        .when(F.col("_is_copy"), "duplicate")
     )
     for name, (field, pattern) in NUMBER_FORMATS.items():
         reason = reason.when(F.col(field).isNull() | ~matches(field, pattern), name)

@@ -4,45 +4,68 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.sales import cleaning, orders, revenue
 from tallyworks.sources import files
-from tallyworks.sources.csv_files import read_csv_folder
+from tallyworks.sources.csv_folders import file_name, scan_csv_folder
 from tallyworks.sources.results import ResultFolder, VerificationError, run_together
 from tallyworks.sources.tables import read_checked_table
-
-_ORDER_FILE_SCHEMA = ", ".join(f"{name} string" for name in cleaning.ORDER_FIELDS)
+from tallyworks.workspace import checkpoint
 
 
 def merge_order_files(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a folder of order files, uncleaned, into one CSV data set; returns it as read back."""
+    """Merge a folder of order files, uncleaned, into one CSV data set; returns it as read back.
+
+    Rows with more fields than their header are also kept whole in the table ``malformed_order_rows``.
+    """
     results = ResultFolder(spark, output_dir)
     files.require_apart(spark, csv_folder, results.path("merged_orders"))
-    rows = read_csv_folder(spark, csv_folder, _ORDER_FILE_SCHEMA, origin="source_file")
-    read = Observation()
-    counted = rows.observe(read, F.count("*").alias("rows_in_files"))
-    merged = results.export("merged_orders", counted.select("source_file", *cleaning.ORDER_FIELDS))
-    counts = read.get | {"rows_merged": merged.count()}
-    if counts["rows_merged"] != counts["rows_in_files"]:
-        raise VerificationError(f"The merged orders don't match their files: {counts}")
+    folder = scan_csv_folder(spark, csv_folder, cleaning.ORDER_FIELDS)
+    columns = [file_name("source_file"), *cleaning.ORDER_FIELDS]
+    merged, counts = folder.store(lambda rows: results.export("merged_orders", rows.select(*columns)))
+    # The files are read again only if that finds something.
+    malformed = folder.rows.where(F.lit(counts["malformed_rows"] > 0) & F.isnotnull("surplus_fields"))
+    results.store("malformed_order_rows", malformed)
     results.report("merge_report", counts)
     return merged
 
 
+def stack_order_exports(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stack order files with unlike headers into one table by column name; returns it as read back.
+
+    A row with more fields than its header stays, marked ``malformed``, and is copied to ``quarantined_rows``.
+    """
+    results = ResultFolder(spark, output_dir)
+    files.require_apart(spark, csv_folder, results.path("stacked_orders"))
+    columns = ["line_id", "source_file", *cleaning.ORDER_FIELDS]
+    typed = {"line_id": F.col("line_id").try_cast("bigint"), "malformed": F.isnotnull("surplus_fields")}
+    folder = scan_csv_folder(spark, csv_folder, columns)
+    stacked, counts = folder.store(lambda rows: results.store("stacked_orders", rows.withColumns(typed)))
+    results.store("quarantined_rows", stacked.where("malformed").drop("malformed"))
+    results.report("stack_report", counts)
+    return stacked.select(*columns, "malformed")
+
+
 def sales_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order rows that cleaning drops, with their reasons, as a quarantine table."""
     raw = read_checked_table(spark, data_dir, "order_lines")
-    return ResultFolder(spark, output_dir).store("rejected_rows", cleaning.rejected_rows(raw))
+    return ResultFolder(spark, output_dir).store(
+        "rejected_rows", cleaning.rejected_rows(raw, cleaning.first_lines(raw))
+    )
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the typed sales lines and the rejected rows, and account for every row read."""
     raw = read_checked_table(spark, data_dir, "order_lines")
     results = ResultFolder(spark, output_dir)
+    firsts = checkpoint(cleaning.first_lines(raw))
     stored = results.store_all(
-        {"clean_sales": partial(cleaning.clean_sales, raw), "rejected_rows": partial(cleaning.rejected_rows, raw)}
+        {
+            "clean_sales": partial(cleaning.typed_lines, firsts, "line_id"),
+            "rejected_rows": partial(cleaning.rejected_rows, raw, firsts),
+        }
     )
     reason = F.col("reason")
     rejections = stored["rejected_rows"].agg(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tallyworks.functions.columns import named
-from tallyworks.sources import files
 
 _DIALECT = {
     "header": "true",
@@ -43,9 +42,9 @@ def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists", partition
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | str | None = None, **options: str
+    spark: SparkSession, location: str | list[str], schema: StructType | str | None = None, **options: str
 ) -> DataFrame:
-    """Read a CSV file, or all files of a folder, skipping each file's header. Empty fields are null.
+    """Read CSV files of one layout, or a folder of them, skipping each file's header. Empty fields are null.
 
     A declared schema names the fields by position and restores nested values from JSON. Without one, types
     are inferred in an extra pass and the header's names are turned into snake_case. ``options`` go to
@@ -62,18 +61,6 @@ def read_csv(
     return rows.withColumns({name: F.from_json(named(name), kind) for name, kind in nested.items()})
 
 
-def read_csv_folder(spark: SparkSession, folder: str, schema: str, origin: str) -> DataFrame:
-    """Stack all CSV files of a folder, with each row's file name in the column ``origin``.
-
-    An export too large for one file may come as parts in a subfolder named ``<origin>=<file name>``.
-    """
-    if any(name.startswith(f"{origin}=") for name in files.child_names(spark, folder)):
-        return read_csv(spark, folder, f"{schema}, {origin} string")
-    # File names are reported percent-encoded, but with plus signs left as they are.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return read_csv(spark, folder, schema).withColumn(origin, file_name)
-
-
 def snake_case(name: str) -> str:
     """``Order ID``, ``UniqueID `` and ``viewCount`` as ``order_id``, ``unique_id`` and ``view_count``."""
     return re.sub(r"\W+|(?<=[a-z0-9])(?=[A-Z])", "_", name).strip("_").lower()

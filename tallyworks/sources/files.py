@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from itertools import islice
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +28,37 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
+class ListedFile(NamedTuple):
+    """A file's full ``location``, its ``path`` without scheme and host, and its ``parts`` below the listed folder."""
+
+    location: str
+    path: str
+    parts: tuple[str, ...]
+    size: int
+
+
+def list_files(spark: SparkSession, folder: str, parts: tuple[str, ...] = ()) -> Iterator[ListedFile]:
+    """The files at any depth under a folder, hidden ones included."""
+    system, root = _locate(spark, folder)
+    for entry in system.listStatus(root):
+        path = entry.getPath()
+        if entry.isDirectory():
+            yield from list_files(spark, path.toString(), (*parts, path.getName()))
+        else:
+            yield ListedFile(path.toString(), path.toUri().getPath(), (*parts, path.getName()), entry.getLen())
+
+
+def first_lines(spark: SparkSession, location: str, count: int) -> list[str]:
+    """The first non-empty lines of a UTF-8 file, which may be compressed."""
+    system, path = _locate(spark, location)
+    jvm, stream = spark._jvm, system.open(path)
+    with closing(stream):
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(path)
+        content = codec.createInputStream(stream) if codec else stream
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8"))
+        return list(islice(filter(None, iter(reader.readLine, None)), count))
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create or replace a small file."""
     system, path = _locate(spark, location)

@@ -8,11 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.cli import commands
+from tallyworks.operators import groups
+from tallyworks.operators.baskets import attach_group_concat
 from tallyworks.operators.duplicates import keep_first
+from tallyworks.operators.joins import replace_rows, sibling_candidates
 from tallyworks.operators.ordering import with_row_number
 from tallyworks.operators.skew import attach, group_rows, join_back
+from tallyworks.plans.epidemic import doses
+from tallyworks.plans.sales import cleaning
 from tallyworks.session import ROWS_PER_TASK_SETTING
-from tests.support import executed_plan, sample_dir, settings
+from tallyworks.workspace import checkpoint
+from tests.support import executed_plan, sample_dir, settings, write_table
 
 # Thresholds under which a few megabytes look as large and as skewed as terabytes do by default.
 MINIATURE_CLUSTER = {
@@ -72,9 +78,18 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_filters_and_columns_reach_the_scan(spark):
-    scans = [line for line in _plan_of(spark, "vaccinated_percent").splitlines() if "FileScan" in line]
-    assert scans and all("GreaterThanOrEqual(report_date,2020-12-09" in scan for scan in scans)
+def test_filters_and_columns_reach_the_one_scan_of_each_table(spark, monkeypatch):
+    plans = []
+
+    def recording(df, eager):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(groups, "checkpoint", recording)
+    last_step = _plan_of(spark, "vaccinated_percent")
+    assert "Join" not in last_step and last_step.count("Exchange") == 1
+    scans = [line for plan in (*plans, last_step) for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(report_date,2020-12-09" in scan for scan in scans)
     assert not any("total_deaths" in scan or "iso_code" in scan for scan in scans)
 
 
@@ -98,3 +113,59 @@ def test_a_body_is_decoded_once_and_without_unused_fields(spark):
 )
 def test_plans_have_no_cross_join_and_no_python(spark, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", _plan_of(spark, name))
+
+
+def _assert_balanced(df, total, tasks=24):
+    largest, found = df.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert found == total and largest <= 3 * total / tasks
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 24}):
+        yield
+
+
+def test_a_key_with_few_rows_but_many_candidates_is_spread_over_tasks(spark, no_broadcasts):
+    sales = spark.range(30_000).selectExpr("id", "IF(id < 6000, 0, id) AS key", "IF(id < 200, NULL, id) AS value")
+    _assert_balanced(sibling_candidates(sales, "key", "value"), 200 * 5801)
+
+
+def test_a_long_basket_meets_its_list_in_many_tasks(spark, no_broadcasts):
+    lines = spark.range(2400).selectExpr("id", "1 AS basket", "string(id % 7) AS item")
+    _assert_balanced(attach_group_concat(lines, "basket", "item", "id"), 2400)
+
+
+def test_a_day_loaded_very_many_times_is_matched_in_many_tasks(spark, no_broadcasts):
+    day = (
+        "'Aland' AS location_name",
+        "TIMESTAMP_NTZ '2021-01-01' + make_dt_interval(greatest(int(id) - 999, 0)) AS report_date",
+    )
+    deaths = spark.range(1010).selectExpr(*day, "'Asia' AS continent", "5D AS population")
+    rolling = doses.rolling_vaccinations(deaths, spark.range(1010).selectExpr(*day, "'1' AS new_vaccinations"))
+    _assert_balanced(rolling, 1_000_010)
+    assert rolling.agg(F.min("total_vaccinations"), F.max("total_vaccinations")).first() == (1_000_000, 1_000_010)
+
+
+def test_identical_rows_are_checked_for_replacement_in_many_tasks(spark, no_broadcasts):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 500, "spark.sql.adaptive.enabled": False}):
+        rows = spark.range(0, 90_000, numPartitions=48).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+        _assert_balanced(replace_rows(rows, spark.range(3).toDF("key"), ["key"]), 90_001)
+
+
+@pytest.mark.parametrize("name", ["clean_sales", "top_product_pairs"])
+def test_order_lines_are_deduplicated_once_even_with_a_long_order(spark, name, tmp_path, monkeypatch):
+    line = {"order_id": "1", "quantity_ordered": "1", "price_each": "2", "order_date": "01/02/19 03:04"}
+    write_table(tmp_path, "order_lines", [line | {"line_id": number, "product": f"p{number}"} for number in range(65)])
+    compared, first_copies = spark.sparkContext.accumulator(0), cleaning.first_copies
+
+    def count(batches):
+        for batch in batches:
+            compared.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        cleaning, "first_copies", lambda df, *rest: first_copies(df.mapInArrow(count, df.schema), *rest)
+    )
+    commands()[name](spark, str(tmp_path)).collect()
+    assert compared.value == 65
