@@ -15,10 +15,9 @@ from tallyworks.operators.kernels import resample_block
 from tallyworks.operators.ordering import with_row_number
 from tallyworks.operators.regression import GRID_POINTS, fit_band
 from tallyworks.operators.skew import attach
-from tallyworks.session import rows_per_task
 from tallyworks.workspace import checkpoint
 
-_BLOCK_ROWS = 32_768
+BLOCK_ROWS = 32_768
 _SHARE_SCHEMA = "resample int, block bigint, x_min double, x_max double, sums array<double>"
 
 
@@ -31,11 +30,12 @@ def bootstrap_band(
     resamples: int = 1000,
     points: int = GRID_POINTS,
     seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The grid of ``fit_band`` for each group ``by``, with percentiles of refitted lines as the band.
 
     Each resample draws as many points as the group has, with replacement; one with a constant ``x`` is
-    ignored. The band depends on the points and the seed alone, not on row order or partitioning.
+    ignored. The band depends on the points and these arguments alone, not on row order, partitioning or settings.
     """
     values = df.select(*by, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     # The ids spread equal points over tasks. They are stored, so a retried task sees the same ones.
@@ -44,7 +44,7 @@ def bootstrap_band(
     # Measuring x from its lowest value keeps the raw sums of squares from cancelling.
     origins = grid.where("grid_no = 0").select(*by, F.col("grid_x").alias("origin"))
     shifted = attach(complete, origins, by).withColumn("x", F.col("x") - F.col("origin"))
-    lines = _resampled_lines(shifted, [*by, "origin"], resamples, seed)
+    lines = _resampled_lines(shifted, [*by, "origin"], resamples, seed, block_rows)
     fans = lines.groupBy(*by, "origin").agg(F.collect_list(F.struct("slope", "intercept")).alias("lines"))
 
     at = F.col("grid_x") - F.col("origin")
@@ -54,13 +54,12 @@ def bootstrap_band(
     return attach(grid, fans, by).withColumn("refitted", refitted).withColumns(ends).select(*grid.columns, *ends)
 
 
-def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int) -> DataFrame:
+def _resampled_lines(points: DataFrame, by: list[str], resamples: int, seed: int, block_rows: int) -> DataFrame:
     """The ``slope`` and ``intercept`` of each resample, which is never materialised.
 
     The sorted points are cut into equal blocks. Each block draws its share of every resample and hands on
     five sums for it, so the shuffle holds ``resamples`` rows per block instead of per point.
     """
-    block_rows = min(_BLOCK_ROWS, rows_per_task(points.sparkSession))
     numbered = with_row_number(points, ["x", "y", "_id"], by, size_name="n").drop("_id")
     blocks = numbered.withColumn("block", whole_quotient(F.col("row_no") - 1, block_rows))
 

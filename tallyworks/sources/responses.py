@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_END_MARK = "_end_of_body"
+# A name drawn anew by each application, so that no saved body can hold it.
+_END_MARK = f"end_{secrets.token_hex(16)}"
 
 
 def _parse(fields: str) -> Column:

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.tables import SCHEMAS
@@ -28,6 +29,8 @@ _ARROW_TYPES = {
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -12,7 +12,8 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyworks.sources.csv_files import read_csv, read_csv_folder
+from tallyworks.sources.csv_files import read_csv
+from tallyworks.sources.csv_folders import read_csv_folder
 from tallyworks.sources.responses import parse_responses
 from tallyworks.sources.results import ResultFolder
 from tallyworks.sources.tables import SchemaMismatchError, require_schema
@@ -94,8 +95,10 @@ def test_only_one_well_formed_object_with_an_items_list_is_usable(spark):
         *("", " ", "null", "3", "[]", '[{"items": []}]', "<html>", "{'items': []}", '{"items": [{"id": "a"}]'),
         *('{"items": []} junk', '{"items": []}}', '{"items": []},{}', '{"items": []}]}', '{"items": [],}'),
         *('{"x": NaN, "items": []}', '{"x": 01, "items": []}', '{"x": "\n", "items": []}', '{"x": "\\q", "items": []}'),
+        *('{"items": []},{"_end_of_body":true}]} junk', '{"items": []},{"_end_of_body":true}'),
     ]
     expected = [
+        ('{"items": [], "_end_of_body": "z"}', "usable", None, []),
         (None, "missing", None, None),
         (' {"items": []}\n', "usable", None, []),
         ('{"items": [{"id": "\\u00e9"}, {}], "error": "odd"}', "usable", None, ["é", None]),

@@ -121,12 +121,12 @@ class TestBootstrap:
         table = spark.createDataFrame([("all", *p) for p in zip(x.tolist(), y.tolist())] + odd_rows, ["g", "x", "y"])
 
         def band(rows):
-            found = bootstrap_band(rows, "x", "y", ["g"], points=5)
+            found = bootstrap_band(rows, "x", "y", ["g"], points=5, block_rows=40)
             return sorted(rows_of(found.select("grid_x", "band_low", "band_high")))
 
         with settings(spark, {ROWS_PER_TASK_SETTING: 40}):
             found = band(table)
-            assert band(table.repartition(3)) == found
+        assert band(table.repartition(3)) == found
         lines = np.array([np.polyfit(x[drawn], y[drawn], 1) for drawn in random.integers(150, size=(5000, 150))])
         assert len(found) == 5
         for at, low, high in found:
