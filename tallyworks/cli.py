@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ _MODULES = (
     "streaming.sales",
     "streaming.videos",
 )
+# The options that are passed on to a query or job with a parameter of the same name.
+_OPTIONS = ("refresh", "continent", "codes", "before", "start", "run_name")
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -41,6 +44,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _iso_date(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     actions = parser.add_subparsers(dest="action", required=True)
@@ -49,7 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=commands(), metavar="NAME")
     run.add_argument("--input", required=True, help="the data folder, or the CSV input of a job that loads CSV")
     run.add_argument("--output", help="the folder to store results in")
-    run.add_argument("--refresh", action="store_true", help="rebuild the base tables of a job that reuses them")
+    run.add_argument("--refresh", action="store_true", default=None, help="rebuild the base tables that a job reuses")
+    run.add_argument("--continent", help="the continent that an epidemic question is about")
+    run.add_argument("--codes", nargs="+", metavar="CODE", help="the countries to compare")
+    run.add_argument("--before", type=_iso_date, metavar="DATE", help="the cut-off for a first vaccination")
+    run.add_argument("--start", type=_iso_date, metavar="DATE", help="the first day of a running total of doses")
+    run.add_argument("--run-name", help="the subfolder that a region's tables are stored in")
     run.add_argument("--master", help="the Spark master, if not started through spark-submit")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     return parser
@@ -66,16 +78,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     command = commands()[args.name]
     parameters = inspect.signature(command).parameters
-    if args.refresh and "refresh" not in parameters:
-        parser.error(f"{args.name} keeps no base tables to refresh")
+    options = {name: value for name in _OPTIONS if (value := getattr(args, name)) is not None}
+    if unfit := options.keys() - parameters.keys():
+        parser.error(f"{args.name} takes no {', '.join(sorted(unfit))}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
 
     spark = build_session(args.master)
     if "output_dir" in parameters:
-        result = command(spark, args.input, args.output, **({"refresh": True} if args.refresh else {}))
+        result = command(spark, args.input, args.output, **options)
     elif args.output:
-        result = ResultFolder(spark, args.output).store(args.name, command(spark, args.input))
+        result = ResultFolder(spark, args.output).store(args.name, command(spark, args.input, **options))
     else:
-        result = command(spark, args.input)
+        result = command(spark, args.input, **options)
     result.show(args.show, truncate=60)

@@ -40,12 +40,17 @@ def peak_mortality(deaths: DataFrame) -> DataFrame:
     return deaths.groupBy("location_name").agg(F.max(_mortality()).alias("mortality_percent"))
 
 
+def daily_mortality(deaths: DataFrame) -> DataFrame:
+    """Each row's cumulative deaths as a percentage of its cumulative cases."""
+    return deaths.select(*DAY_KEY, _mortality().alias("mortality_percent"))
+
+
 def latest_mortality(deaths: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Mortality on the table's latest date, for all locations that reported then or for some codes."""
     latest = latest_snapshot(deaths, "report_date")
     if codes is not None:
         latest = latest.where(F.col("iso_code").isin(*codes))
-    return latest.select(*DAY_KEY, _mortality().alias("mortality_percent"))
+    return daily_mortality(latest)
 
 
 def peer_mortality(deaths: DataFrame, codes: Sequence[str] = PEER_CODES) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
-from tallyworks.plans.epidemic import cases, doses, loading
-from tallyworks.sources.results import ResultFolder, row_counts, run_together
+from tallyworks.plans.epidemic import cases, doses, loading, panel, regions
+from tallyworks.sources.results import ResultFolder, VerificationError, row_counts, run_together
 from tallyworks.sources.tables import read_checked_table
 
 STAGING_TABLE = "staged_vaccinations"
@@ -59,11 +60,14 @@ def epidemic_dashboard_export(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def vaccinated_percent_staged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vaccinated_percent_staged(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: str = doses.CAMPAIGN_START
+) -> DataFrame:
     """Replace the catalog table ``staged_vaccinations`` and derive doses per hundred people from it."""
     rolling = doses.rolling_vaccinations(
         read_checked_table(spark, data_dir, "epidemic_deaths"),
         read_checked_table(spark, data_dir, "epidemic_vaccinations"),
+        start,
     )
     typed = rolling.withColumns({name: F.col(name).try_cast("decimal(18,0)") for name in _STAGED_NUMBERS})
     location = ResultFolder(spark, output_dir).claim(STAGING_TABLE)
@@ -75,6 +79,67 @@ def epidemic_release_upsert(spark: SparkSession, data_dir: str, output_dir: str
     """Merge the released revisions into a stored copy of the deaths table; returns it as read back."""
     deaths = read_checked_table(spark, data_dir, "epidemic_deaths")
     revisions = read_checked_table(spark, data_dir, "epidemic_revisions")
-    table = loading.open_working_copy(deaths, ResultFolder(spark, output_dir).claim("revised_deaths"))
-    table.apply(revisions)
-    return table.read().drop("released_at")
+    results = ResultFolder(spark, output_dir)
+    stored, days_changed = loading.upsert_releases(deaths, revisions, results.claim("revised_deaths"))
+    results.report("upsert_report", {"days_changed": days_changed, "table": stored.folder})
+    return stored.rows.drop("released_at")
+
+
+def clean_epidemic_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store both tables as one typed panel and quarantine the rows without a code; returns the panel."""
+    deaths = read_checked_table(spark, data_dir, "epidemic_deaths")
+    vaccinations = read_checked_table(spark, data_dir, "epidemic_vaccinations")
+    results = ResultFolder(spark, output_dir)
+    days, set_aside = panel.clean_panel(deaths, vaccinations)
+    stored = results.store_all({"epidemic_panel": lambda: days, "rows_without_code": lambda: set_aside})
+    merged = stored["epidemic_panel"].agg(*(F.zeroifnull(F.sum(name)) for name in ("death_rows", "vaccination_rows")))
+    quarantined = stored["rows_without_code"].agg(F.count_if("from_deaths"), F.count_if(~F.col("from_deaths")))
+    counts = run_together(
+        spark,
+        {
+            "read": lambda: (deaths.count(), vaccinations.count()),
+            "merged": merged.first,
+            "set_aside": quarantined.first,
+        },
+    )
+    if any(read != kept + lost for read, kept, lost in zip(*counts.values())):
+        raise VerificationError(f"The deaths and vaccinations rows don't add up: {counts}")
+    results.report("panel_report", {fate: dict(zip(("deaths", "vaccinations"), rows)) for fate, rows in counts.items()})
+    return stored["epidemic_panel"]
+
+
+def epidemic_region_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str = "default",
+    continent: str = cases.HOME_CONTINENT,
+    codes: Sequence[str] | None = cases.PEER_CODES,
+    before: str = doses.EARLY_BEFORE,
+    start: str = doses.CAMPAIGN_START,
+) -> DataFrame:
+    """Store four answers for a continent, peers and dates under ``run_name``; returns them country by country.
+
+    With ``codes`` set to ``None``, the peers are all countries of the continent.
+    """
+    deaths = read_checked_table(spark, data_dir, "epidemic_deaths")
+    vaccinations = read_checked_table(spark, data_dir, "epidemic_vaccinations")
+    if codes is None:
+        peers = partial(regions.continent_mortality, deaths, continent)
+    else:
+        peers = partial(cases.peer_mortality, deaths, codes)
+    questions = {
+        "continent_codes": partial(cases.continent_codes, deaths, continent),
+        "peer_mortality": peers,
+        "first_vaccination": partial(doses.first_vaccination, vaccinations, before),
+        "vaccinated_percent": partial(doses.vaccinated_percent, deaths, vaccinations, start),
+    }
+    stored = ResultFolder(spark, ResultFolder(spark, output_dir).path(run_name)).store_all(questions)
+    return regions.country_profiles(stored).select(F.lit(run_name).alias("run_name"), "*")
+
+
+def epidemic_regional_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``epidemic_region_profile`` for the home region and for Europe; returns the countries of both."""
+    profile = partial(epidemic_region_profile, spark, data_dir, ResultFolder(spark, output_dir).location)
+    runs = {name: partial(profile, name, **parameters) for name, parameters in regions.STANDING_RUNS.items()}
+    return union_all(run_together(spark, runs).values())

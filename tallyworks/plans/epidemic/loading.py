@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import signed_count
 from tallyworks.operators.duplicates import keep_first
 from tallyworks.operators.joins import replace_rows
+from tallyworks.operators.skew import group_rows, join_back, size_of
 from tallyworks.plans.epidemic.cases import DAY_KEY
+from tallyworks.sources import files
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.sources.updatable import UpdatableTable
+from tallyworks.sources.versions import InputChangedError, Version, commit_version, fingerprint, latest_version
+from tallyworks.workspace import checkpoint_measured
 
 REVISED_DEATHS_SCHEMA = SCHEMAS["epidemic_deaths"] + ", revision_id bigint, released_at timestamp_ntz"
 
@@ -36,6 +40,14 @@ def load_problems(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return days.where("death_rows != 1 OR vaccination_rows != 1 OR unreadable_counts > 0")
 
 
+def _newest(revisions: DataFrame, *then: str) -> DataFrame:
+    return keep_first(revisions, DAY_KEY, [F.desc("released_at"), F.desc("revision_id"), *then])
+
+
+def _unrevised(deaths: DataFrame) -> DataFrame:
+    return deaths.selectExpr("*", "bigint(NULL) AS revision_id", "cast(NULL AS timestamp_ntz) AS released_at")
+
+
 def merge_releases(rows: DataFrame) -> DataFrame:
     """Let the newest revision of each location and day replace all other rows of that day.
 
@@ -43,14 +55,55 @@ def merge_releases(rows: DataFrame) -> DataFrame:
     so the order and number of deliveries don't matter.
     """
     is_revision = F.col("revision_id").isNotNull()
-    newest = keep_first(rows.where(is_revision), DAY_KEY, [F.desc("released_at"), F.desc("revision_id")])
-    return replace_rows(rows.where(~is_revision), newest, DAY_KEY)
+    return replace_rows(rows.where(~is_revision), _newest(rows.where(is_revision)), DAY_KEY)
+
+
+def upsert_releases(deaths: DataFrame, revisions: DataFrame, location: str) -> tuple[Version, int]:
+    """Bring the stored deaths table up to date; returns it, and the number of days that ``revisions`` changed.
+
+    A version is the raw table with the newest of all revisions delivered so far, so a changed raw table takes
+    effect too. If neither brings anything new, nothing is written.
+    """
+    stored, source = latest_version(deaths.sparkSession, location), fingerprint(deaths)
+    delivered = revisions.withColumn("_is_new", F.lit(True))
+    if stored:
+        delivered = delivered.unionByName(
+            stored.rows.dropna(subset=["revision_id"]).withColumn("_is_new", F.lit(False))
+        )
+    winners, counts = checkpoint_measured(_newest(delivered, "_is_new"), new=F.count_if("_is_new"))
+    if not stored or stored.source != source or counts["new"]:
+        stored = commit_version(
+            replace_rows(_unrevised(deaths), winners.drop("_is_new"), DAY_KEY), location, source, stored
+        )
+    return stored, counts["new"]
 
 
 def open_working_copy(deaths: DataFrame, location: str) -> UpdatableTable:
-    """The stored deaths table that takes revisions, copied from ``deaths`` on first use."""
-    table = UpdatableTable(deaths.sparkSession, location, REVISED_DEATHS_SCHEMA, merge_releases)
-    # Files sorted by day let a reader of a few days skip the rest.
-    by_day = deaths.sortWithinPartitions("report_date")
-    table.initialise(by_day.withColumns({"revision_id": F.lit(None), "released_at": F.lit(None)}))
+    """The stored deaths table that takes small batches of revisions, copied from ``deaths`` on first use.
+
+    Raises ``InputChangedError`` if it was copied from other rows.
+    """
+    spark, source = deaths.sparkSession, fingerprint(deaths)
+    table = UpdatableTable(spark, location, REVISED_DEATHS_SCHEMA, merge_releases)
+    if not table.live_folders():
+        files.write_text(spark, f"{location}/_source", source)
+        # Files sorted by day let a reader of a few days skip the rest.
+        table.initialise(_unrevised(deaths.sortWithinPartitions("report_date")))
+    elif files.read_text(spark, f"{location}/_source") != source:
+        raise InputChangedError(
+            f"The deaths table has changed since it was copied to {location}; use a new output folder"
+        )
     return table
+
+
+def rows_of_days(deaths: UpdatableTable, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The days that ``revisions`` touch, and the table's rows of just those days. No other day is merged."""
+    day = F.col("report_date")
+    days = revisions.groupBy(day).agg(group_rows())
+    days, measured = checkpoint_measured(
+        days, first=F.min(day).cast("string"), last=F.max(day).cast("string"), size=size_of(days)
+    )
+    # The range reaches the Parquet scan, and the join drops the days in between.
+    in_span = day.between(*(F.lit(measured[end]).cast("timestamp_ntz") for end in ("first", "last")))
+    touched = deaths.read(lambda rows: join_back(rows.where(in_span), days, ["report_date"], "semi", measured["size"]))
+    return days.select(day), touched

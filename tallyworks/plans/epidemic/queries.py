@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.epidemic import cases, doses, loading
@@ -28,15 +30,15 @@ def latest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.latest_mortality(_deaths(spark, data_dir))
 
 
-def continent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which codes do Asia's countries have? The answer stays in the session as the view ``continent_codes``."""
-    cases.continent_codes(_deaths(spark, data_dir)).createOrReplaceTempView(CONTINENT_CODES_VIEW)
+def continent_codes(spark: SparkSession, data_dir: str, continent: str = cases.HOME_CONTINENT) -> DataFrame:
+    """Which codes do a continent's countries have? The answer stays available as the view ``continent_codes``."""
+    cases.continent_codes(_deaths(spark, data_dir), continent).createOrReplaceTempView(CONTINENT_CODES_VIEW)
     return spark.table(CONTINENT_CODES_VIEW)
 
 
-def peer_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of three neighbouring countries has the lowest mortality now?"""
-    return cases.peer_mortality(_deaths(spark, data_dir))
+def peer_mortality(spark: SparkSession, data_dir: str, codes: Sequence[str] = cases.PEER_CODES) -> DataFrame:
+    """Which of a few neighbouring countries has the lowest mortality now?"""
+    return cases.peer_mortality(_deaths(spark, data_dir), codes)
 
 
 def infection_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +96,9 @@ def population_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return doses.population_vaccinations(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
 
 
-def first_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which countries began vaccinating in 2020, and in what order?"""
-    return doses.first_vaccination(_vaccinations(spark, data_dir))
+def first_vaccination(spark: SparkSession, data_dir: str, before: str = doses.EARLY_BEFORE) -> DataFrame:
+    """Which countries began vaccinating before a date, by default in 2020, and in what order?"""
+    return doses.first_vaccination(_vaccinations(spark, data_dir), before)
 
 
 def total_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,19 +106,19 @@ def total_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return doses.total_vaccinations(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
 
 
-def daily_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_doses(spark: SparkSession, data_dir: str, start: str = doses.CAMPAIGN_START) -> DataFrame:
     """How many doses did all countries give on each day for which there are case figures too?"""
-    return doses.daily_doses(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    return doses.daily_doses(_deaths(spark, data_dir), _vaccinations(spark, data_dir), start)
 
 
-def rolling_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_vaccinations(spark: SparkSession, data_dir: str, start: str = doses.CAMPAIGN_START) -> DataFrame:
     """How many doses had each country given by each day of the campaign?"""
-    return doses.rolling_vaccinations(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    return doses.rolling_vaccinations(_deaths(spark, data_dir), _vaccinations(spark, data_dir), start)
 
 
-def vaccinated_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccinated_percent(spark: SparkSession, data_dir: str, start: str = doses.CAMPAIGN_START) -> DataFrame:
     """How many doses per hundred people had each country given by each day of the campaign?"""
-    return doses.vaccinated_percent(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    return doses.vaccinated_percent(_deaths(spark, data_dir), _vaccinations(spark, data_dir), start)
 
 
 def epidemic_load_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,3 +164,56 @@ EPIDEMIC_EXPLORATION_JOB = " UNION ALL ".join(
         "vaccinated_percent": VACCINATED_PERCENT,
     }.items()
 )
+
+
+def _region(run_name: str, continent: str, codes: str, before: str, start: str) -> str:
+    return f"""
+    WITH region AS (SELECT * FROM epidemic_deaths WHERE continent = '{continent}'),
+    mortality AS (SELECT location_name, max(mortality_percent) AS mortality_percent
+                  FROM ({LATEST_MORTALITY} AND iso_code IN ({codes})) GROUP BY 1),
+    firsts AS (SELECT location_name, min(report_date) AS first_date FROM epidemic_vaccinations
+               WHERE continent IS NOT NULL AND report_date < DATE '{before}'
+                 AND {_count("new_vaccinations")} IS NOT NULL GROUP BY 1),
+    last_days AS (SELECT *, (sum(new_vaccinations) OVER country)::BIGINT AS total
+                  FROM ({POPULATION_VACCINATIONS}) WHERE report_date >= DATE '{start}'
+                  WINDOW country AS (PARTITION BY location_name) QUALIFY report_date = max(report_date) OVER country),
+    totals AS (SELECT location_name, max(total) AS total_vaccinations,
+                      max(total / nullif(population, 0) * 100) AS vaccinated_percent FROM last_days GROUP BY 1)
+    SELECT '{run_name}' AS run_name, * FROM (SELECT DISTINCT location_name FROM region)
+    NATURAL LEFT JOIN mortality NATURAL LEFT JOIN firsts NATURAL LEFT JOIN totals
+    """
+
+
+def _commonest(rows: str, key: str, value: str) -> str:
+    return f"""
+    SELECT {key}, {value} FROM {rows} WHERE {value} IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {value}) = 1
+    """
+
+
+EPIDEMIC_REGION_PROFILE = _region("default", "Asia", "'IDN', 'SGP', 'MYS'", "2021-01-01", "2020-12-09")
+
+EPIDEMIC_REGIONAL_REPORT = f"""
+({EPIDEMIC_REGION_PROFILE})
+UNION ALL ({_region("europe", "Europe", "SELECT iso_code FROM region", "2021-03-01", "2021-07-01")})
+"""
+
+_FIGURES = ("population", "total_cases", "new_cases", "total_deaths", "new_deaths", "new_vaccinations")
+
+CLEAN_EPIDEMIC_PANEL = f"""
+WITH typed AS MATERIALIZED (
+    SELECT * REPLACE (trim(location_name) AS location_name,
+                      {", ".join(f"{_count(name)} AS {name}" for name in _FIGURES[3:])}),
+           lower(trim(location_name)) AS name_key
+    FROM (SELECT *, 1 AS is_death FROM epidemic_deaths UNION ALL BY NAME SELECT * FROM epidemic_vaccinations)),
+coded AS MATERIALIZED (
+    SELECT typed.* REPLACE (coalesce(typed.iso_code, usual.iso_code) AS iso_code)
+    FROM typed JOIN ({_commonest("typed", "name_key", "iso_code")}) usual USING (name_key))
+SELECT iso_code, report_date::DATE AS report_day, names.location_name, continents.continent,
+       {", ".join(f"max({name}) AS {name}" for name in _FIGURES)},
+       count(is_death) AS death_rows, count(*) - count(is_death) AS vaccination_rows,
+       {" OR ".join(f"count(DISTINCT {name}) > 1" for name in _FIGURES)} AS conflicting
+FROM coded JOIN ({_commonest("coded", "iso_code", "location_name")}) names USING (iso_code)
+LEFT JOIN ({_commonest("coded", "iso_code", "continent")}) continents USING (iso_code)
+GROUP BY 1, 2, 3, 4
+"""

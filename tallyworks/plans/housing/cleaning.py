@@ -12,10 +12,8 @@ from tallyworks.functions.addresses import split_from_right
 from tallyworks.functions.columns import recode
 from tallyworks.functions.text import empty_to_null, split_at_first
 from tallyworks.operators.duplicates import keep_first, list_duplicates
-from tallyworks.operators.joins import fill_from_siblings, replace_rows, sibling_candidates
+from tallyworks.operators.joins import fill_from_siblings, sibling_candidates
 from tallyworks.operators.linking import linked_groups
-from tallyworks.sources.tables import SCHEMAS
-from tallyworks.sources.updatable import UpdatableTable
 
 SALE_KEY = ("parcel_id", "property_address", "sale_date", "sale_price", "legal_reference")
 # The short spellings of the sold-as-vacant flag and what they stand for.
@@ -27,21 +25,10 @@ def fill_addresses(sales: DataFrame) -> DataFrame:
     return fill_from_siblings(sales, "parcel_id", "property_address")
 
 
-def _merge_fills(rows: DataFrame) -> DataFrame:
-    return replace_rows(rows.where("NOT was_filled"), rows.where("was_filled"), ["unique_id"])
-
-
-def open_working_copy(sales: DataFrame, location: str) -> UpdatableTable:
-    """The stored house sales, with all their columns and ``was_filled``, copied from ``sales`` on first use."""
-    schema = SCHEMAS["housing_sales"] + ", was_filled boolean"
-    table = UpdatableTable(sales.sparkSession, location, schema, _merge_fills)
-    table.initialise(sales.withColumn("was_filled", F.lit(False)))
-    return table
-
-
 def address_candidates(sales: DataFrame) -> DataFrame:
     """For each sale without an address, the addresses of its parcel's other sales and how many have each."""
-    offers = sibling_candidates(sales, "parcel_id", "property_address")
+    addresses = sales.select("unique_id", "parcel_id", "property_address")
+    offers = sibling_candidates(addresses, "parcel_id", "property_address")
     return offers.select("unique_id", "parcel_id", F.col("candidate").alias("candidate_address"), "sibling_count")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.housing import cleaning
 from tallyworks.sources.results import ResultFolder, VerificationError, run_together
 from tallyworks.sources.tables import read_checked_table
-from tallyworks.workspace import checkpoint_measured
+from tallyworks.sources.versions import commit_version, fingerprint, latest_version
 
 
 def clean_housing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,16 +43,17 @@ def clean_housing(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def housing_fill_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the missing addresses in a stored copy of the house sales, writing only the rows that change."""
+    """Fill the missing addresses in a stored copy of the house sales, which is rebuilt only if they have changed."""
     sales = read_checked_table(spark, data_dir, "housing_sales")
     results = ResultFolder(spark, output_dir)
-    table = cleaning.open_working_copy(sales, results.claim("working_sales"))
-    still_null = F.col("property_address").isNull()
-    gaps = cleaning.fill_addresses(table.read()).where(F.col("was_filled") | still_null)
-    gaps, counts = checkpoint_measured(
-        gaps, rows_changed=F.count_if("was_filled"), addresses_still_null=F.count_if(still_null)
+    location, source = results.claim("working_sales"), fingerprint(sales)
+    stored = latest_version(spark, location)
+    outdated = not stored or stored.source != source
+    if outdated:
+        stored = commit_version(cleaning.fill_addresses(sales), location, source, stored)
+    counts = stored.rows.agg(
+        F.count_if(F.col("was_filled") & outdated).alias("rows_changed"),
+        F.count_if(F.isnull("property_address")).alias("addresses_still_null"),
     )
-    if counts["rows_changed"]:
-        table.apply(gaps.where("was_filled"))
-    results.report("fill_addresses_report", counts)
-    return table.read().select("unique_id", "parcel_id", "property_address", "was_filled")
+    results.report("fill_addresses_report", counts.first().asDict())
+    return stored.rows.select("unique_id", "parcel_id", "property_address", "was_filled")

@@ -55,3 +55,21 @@ def frequent_product_sets(
         "support",
         "lift",
     )
+
+
+def pair_increments(baskets: DataFrame) -> DataFrame:
+    """Pair each product that a basket gained in ``this_batch`` with the later new and all older ones.
+
+    ``arrivals`` lists a basket's products with their ``batch_time``. That time serves only as the batch's name, so it
+    does not matter if a restart sets the clock back.
+    """
+    older = F.filter("arrivals", lambda arrival: arrival["batch_time"] != F.col("this_batch"))["product"]
+    split = baskets.withColumn("older", F.array_distinct(older))
+    gained = split.select("older", F.array_except("arrivals.product", "older").alias("new"))
+    newcomers = gained.select("*", F.posexplode("new").alias("place", "product"))
+    partners = F.concat(F.slice("new", F.col("place") + 2, F.size("new")), "older")
+    return newcomers.withColumn("partner", F.explode(partners)).select(
+        F.least("product", "partner").alias("product_1"),
+        F.greatest("product", "partner").alias("product_2"),
+        F.lit(1).alias("order_count"),
+    )

@@ -64,10 +64,10 @@ class UpdatableTable:
         self._write(self._merge(self._scan(absorbed).union(rows) if absorbed else rows), last + 1)
         return True
 
-    def read(self) -> DataFrame:
-        """The table after its newest complete batch."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table after its newest complete batch. ``restrict`` may pick whole keys before anything is merged."""
         folders = self.live_folders()
-        stored = self._scan(folders)
+        stored = restrict(self._scan(folders))
         return self._merge(stored).to(self._schema) if len(folders) > 1 else stored
 
     def _folder(self, batch: int) -> str:

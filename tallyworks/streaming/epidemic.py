@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.duplicates import keep_first
 from tallyworks.plans.epidemic.cases import countries, new_case_sums, with_death_percent
-from tallyworks.plans.epidemic.loading import open_working_copy
+from tallyworks.plans.epidemic.loading import open_working_copy, rows_of_days
 from tallyworks.sources.results import ResultFolder
 from tallyworks.sources.tables import read_checked_table
 from tallyworks.sources.updatable import UpdatableTable
 from tallyworks.streaming.batches import FILES_PER_BATCH, catch_up, stream_table
-from tallyworks.workspace import checkpoint_measured
 
 _TOTALS_SCHEMA = "report_date timestamp_ntz, cases double, deaths bigint, revised_rows bigint, batch bigint"
 
@@ -41,14 +40,9 @@ def stream_revised_daily_totals(
 
     def revise(revisions: DataFrame, batch: int) -> None:
         deaths.apply(revisions, batch)
-        day = F.col("report_date")
-        days, span = checkpoint_measured(
-            revisions.select(day).distinct(), first=F.min(day).cast("string"), last=F.max(day).cast("string")
-        )
-        # The range reaches the Parquet scan, which skips the stored rows of all other days.
-        in_span = day.between(*(F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last")))
+        days, touched = rows_of_days(deaths, revisions)
         # A day left without any country gets a row of nulls, which replaces its earlier total.
-        fresh = days.join(_day_totals(deaths.read().where(in_span)), "report_date", "left")
+        fresh = days.join(_day_totals(touched), "report_date", "left")
         totals.apply(fresh.withColumn("batch", F.lit(batch)), batch)
 
     revisions = stream_table(spark, data_dir, "epidemic_revisions", files_per_batch)

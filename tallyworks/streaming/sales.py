@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import computed_once
-from tallyworks.plans.sales.cleaning import ORDER_FIELDS, typed_lines, with_nulls
+from tallyworks.plans.sales.cleaning import ORDER_FIELDS, readable_time, typed_lines, with_nulls
+from tallyworks.plans.sales.orders import pair_increments
 from tallyworks.sources.results import ResultFolder
 from tallyworks.streaming.batches import FILES_PER_BATCH, accumulate, first_arrivals, stream_table
 
@@ -19,6 +19,12 @@ def _order_rows(spark: SparkSession, data_dir: str, files_per_batch: int) -> Dat
     return with_nulls(stream_table(spark, data_dir, "order_lines", files_per_batch))
 
 
+def _new_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    """Each readable line once. The others are dropped first, so that they take up no state."""
+    readable = _order_rows(spark, data_dir, files_per_batch).where(readable_time().isNotNull())
+    return first_arrivals(readable, ORDER_FIELDS)
+
+
 def _monthly_increments(lines: DataFrame) -> DataFrame:
     return typed_lines(lines).select(
         F.year("ordered_at").alias("order_year"),
@@ -33,7 +39,7 @@ def stream_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring the stored lines, units and revenue of each year and month up to date."""
-    lines = first_arrivals(_order_rows(spark, data_dir, files_per_batch), ORDER_FIELDS)
+    lines = _new_lines(spark, data_dir, files_per_batch)
     results = ResultFolder(spark, output_dir)
     return accumulate(lines, _monthly_increments, ["order_year", "order_month"], results, "monthly_totals")
 
@@ -51,26 +57,11 @@ def stream_city_sales_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring each city's stored lines and revenue per six hours of order time up to date."""
-    lines = first_arrivals(_order_rows(spark, data_dir, files_per_batch), ORDER_FIELDS)
+    lines = _new_lines(spark, data_dir, files_per_batch)
     results = ResultFolder(spark, output_dir)
     return accumulate(lines, _window_increments, ["window_start", "city_state"], results, "city_windows")
 
 
-def _pair_increments(baskets: DataFrame) -> DataFrame:
-    """Pair each product that a basket gained in its latest batch with the later new and all older ones."""
-    latest = F.array_max("arrivals.batch_time")
-    older = F.filter("arrivals", lambda arrival: arrival["batch_time"] < F.col("latest"))["product"]
-    split = baskets.withColumn("latest", computed_once(latest)).withColumn("older", F.array_distinct(older))
-    gained = split.select("older", F.array_except("arrivals.product", "older").alias("new"))
-    newcomers = gained.select("*", F.posexplode("new").alias("place", "product"))
-    partners = F.concat(F.slice("new", F.col("place") + 2, F.size("new")), "older")
-    return newcomers.withColumn("partner", F.explode(partners)).select(
-        F.least("product", "partner").alias("product_1"),
-        F.greatest("product", "partner").alias("product_2"),
-        F.lit(1).alias("order_count"),
-    )
-
-
 def stream_product_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -85,4 +76,5 @@ def stream_product_pairs(
     stamped = salted.dropDuplicates().withColumn("batch_time", F.current_timestamp())
     baskets = stamped.groupBy("order_id").agg(F.collect_set(F.struct("batch_time", "product")).alias("arrivals"))
     results = ResultFolder(spark, output_dir)
-    return accumulate(baskets, _pair_increments, ["product_1", "product_2"], results, "product_pairs")
+    changed = baskets.withColumn("this_batch", F.current_timestamp())
+    return accumulate(changed, pair_increments, ["product_1", "product_2"], results, "product_pairs")

@@ -19,9 +19,11 @@ from tallyworks.plans.sales import jobs as sales_jobs
 from tallyworks.plans.sales import sql as sales_sql
 from tallyworks.plans.videos import jobs as video_jobs
 from tallyworks.plans.videos import sql as video_sql
+from tallyworks.sources import files
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.results import ResultFolder, VerificationError
 from tallyworks.sources.tables import SchemaMismatchError, read_table
+from tallyworks.sources.versions import latest_version
 from tests import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, read_report, rows_of, run_sql, write_table
 
@@ -73,6 +75,49 @@ class TestEpidemic:
             merged = epidemic_jobs.epidemic_release_upsert(spark, str(inbox), str(tmp_path / "out"))
         assert_matches_sql(merged, epidemic_sql.EPIDEMIC_RELEASE_UPSERT, awkward_dir)
 
+    def test_the_upsert_stores_a_version_only_for_news_and_survives_a_stop(self, spark, tmp_path, monkeypatch):
+        def run():
+            merged = epidemic_jobs.epidemic_release_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+            assert_matches_sql(merged, epidemic_sql.EPIDEMIC_RELEASE_UPSERT, tmp_path)
+            return read_report(tmp_path / "out", "upsert_report")
+
+        tables = awkward_tables.build()
+        write_table(tmp_path, "epidemic_deaths", tables["epidemic_deaths"][::2])
+        write_table(tmp_path, "epidemic_revisions", tables["epidemic_revisions"])
+        first = run()
+        assert run() == first | {"days_changed": 0} != first
+        write_table(tmp_path, "epidemic_deaths", tables["epidemic_deaths"][1::2], "later")
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(files, "write_text", lambda *arguments: 1 / 0)
+            run()
+        assert latest_version(spark, str(tmp_path / "out" / "revised_deaths")).folder == first["table"]
+        assert spark.read.parquet(run()["table"]).count() > spark.read.parquet(first["table"]).count()
+
+    def test_a_rerun_with_other_parameters_replaces_only_its_own_region(self, spark, awkward_dir, tmp_path):
+        epidemic_jobs.epidemic_regional_report(spark, str(awkward_dir), str(tmp_path))
+        assert (
+            epidemic_jobs.epidemic_region_profile(spark, str(awkward_dir), str(tmp_path), "europe", "Nowhere").isEmpty()
+        )
+        assert spark.read.parquet(str(tmp_path / "europe" / "continent_codes")).isEmpty()
+        names = ["continent_codes", "peer_mortality", "first_vaccination", "vaccinated_percent"]
+        assert_stored_tables_match_sql(spark, tmp_path / "default", names, epidemic_sql, awkward_dir)
+
+    def test_the_panel_borrows_codes_by_name_and_quarantines_the_rest(self, spark, tmp_path):
+        day = {"report_date": datetime(2021, 1, 1)}
+        names = [{"iso_code": "ALA", "location_name": "Aland"}, {"location_name": "Atlantis"}]
+        write_table(tmp_path, "epidemic_deaths", [day | name for name in names])
+        write_table(
+            tmp_path, "epidemic_vaccinations", [day | {"location_name": "ALAND ", "new_vaccinations": n} for n in "19"]
+        )
+        for _ in range(2):
+            panel = epidemic_jobs.clean_epidemic_panel(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_rows(
+            panel.select("iso_code", "location_name", "new_vaccinations", "conflicting"), [("ALA", "ALAND", 9, True)]
+        )
+        assert_rows(
+            spark.read.parquet(str(tmp_path / "out" / "rows_without_code")).select("location_name"), [("Atlantis",)]
+        )
+
 
 class TestHousing:
     @pytest.fixture
@@ -110,9 +155,16 @@ class TestHousing:
             report = read_report(data_dir / "out", "fill_addresses_report")
             assert report == {"rows_changed": changed, "addresses_still_null": 1}
         raw = read_table(spark, str(data_dir), "housing_sales")
-        stored = housing_cleaning.open_working_copy(raw, str(data_dir / "out" / "working_sales")).read()
+        stored = spark.read.parquet(*map(str, data_dir.glob("out/working_sales/version-*")))
         assert_rows(stored.drop("property_address", "was_filled"), rows_of(raw.drop("property_address")))
 
+    def test_a_sale_added_later_supplies_its_address(self, spark, tmp_path):
+        write_table(tmp_path, "housing_sales", [{"unique_id": 1, "parcel_id": "p"}])
+        housing_jobs.housing_fill_addresses(spark, str(tmp_path), str(tmp_path / "out"))
+        write_table(tmp_path, "housing_sales", [{"unique_id": 2, "parcel_id": "p", "property_address": "A"}], "later")
+        filled = housing_jobs.housing_fill_addresses(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_rows(filled, [(1, "p", "A", True), (2, "p", "A", False)])
+
 
 class TestMovies:
     def test_the_film_list_survives_csv_and_the_counts_add_up(self, spark, awkward_dir, tmp_path):
@@ -144,7 +196,7 @@ class TestSales:
             merged = sales_jobs.merge_order_files(spark, str(inbox), str(tmp_path / "out"))
         lamp = ("jan.csv", "1", " Lamp ", "NA", "2", "x", '1 St, "A"\nTown')
         assert_rows(merged, [lamp, ("jan.csv", *[None] * 6), ("feb.csv", *self.HEADER.split(","))])
-        assert read_report(tmp_path / "out", "merge_report") == {"rows_in_files": 3, "rows_merged": 3}
+        assert read_report(tmp_path / "out", "merge_report") == {"files_read": 2, "rows": 3, "malformed_rows": 0}
 
     def test_merging_into_the_input_folder_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="overlaps"):
@@ -206,3 +258,11 @@ class TestCommandLine:
         cli.main(["run", "global_summary", "--input", str(awkward_dir), "--output", str(tmp_path)])
         assert "death_percent" in capsys.readouterr().out
         assert_stored_tables_match_sql(spark, tmp_path, ["global_summary"], epidemic_sql, awkward_dir)
+
+    def test_options_reach_the_queries_that_take_them(self, spark, tmp_path, capsys, monkeypatch):
+        monkeypatch.setattr(cli, "build_session", lambda master: spark)
+        write_table(tmp_path, "epidemic_deaths", [{"continent": "Oceania", "location_name": "Aland"}])
+        cli.main(["run", "continent_codes", "--input", str(tmp_path), "--continent", "Oceania"])
+        assert "Aland" in capsys.readouterr().out
+        with pytest.raises(SystemExit):
+            cli.main(["run", "continent_codes", "--input", str(tmp_path), "--start", "2021-01-01"])

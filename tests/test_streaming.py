@@ -8,7 +8,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyworks.plans.epidemic.loading import open_working_copy, rows_of_days
+from tallyworks.plans.sales.orders import pair_increments
+from tallyworks.sources.tables import read_table
 from tallyworks.sources.updatable import UpdatableTable
+from tallyworks.sources.versions import InputChangedError
 from tallyworks.streaming import epidemic, sales, sql, videos
 from tests import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, write_table
@@ -76,3 +80,21 @@ def test_failed_responses_are_set_aside_with_their_bodies(spark, tmp_path):
     assert_rows(table.select("video_id", "response_id"), [("v", 0)])
     failed = spark.read.parquet(str(tmp_path / "out" / "failed_video_responses"))
     assert_rows(failed.select("status", "body"), [("malformed", bodies[1]), ("refused", bodies[2])])
+
+
+def test_only_touched_days_are_summed_again_and_a_changed_input_stops_the_stream(spark, tmp_path):
+    days = [{"location_name": "Aland", "report_date": datetime(2021, 1, day)} for day in range(1, 10)]
+    write_table(tmp_path, "epidemic_deaths", days)
+    write_table(tmp_path, "epidemic_revisions", [days[0], days[-1]])
+    table = open_working_copy(read_table(spark, str(tmp_path), "epidemic_deaths"), str(tmp_path / "copy"))
+    _, touched = rows_of_days(table, read_table(spark, str(tmp_path), "epidemic_revisions"))
+    assert_rows(touched.select("report_date"), [(datetime(2021, 1, 1),), (datetime(2021, 1, 9),)])
+    write_table(tmp_path, "epidemic_deaths", days[:1], "later")
+    with pytest.raises(InputChangedError):
+        open_working_copy(read_table(spark, str(tmp_path), "epidemic_deaths"), str(tmp_path / "copy"))
+
+
+def test_a_batch_stamped_before_the_earlier_ones_adds_only_its_own_pairs(spark):
+    schema = "arrivals array<struct<batch_time int, product string>>, this_batch int"
+    baskets = spark.createDataFrame([([(10, "A"), (10, "B"), (5, "C"), (5, "A")], 5)], schema)
+    assert_rows(pair_increments(baskets), [("A", "C", 1), ("B", "C", 1)])
