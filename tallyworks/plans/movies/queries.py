@@ -24,6 +24,16 @@ def budget_gross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.budget_gross_fit(_films(spark, data_dir))
 
 
+def budget_gross_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain is the line of gross on budget, given that a few films earn most?"""
+    return study.budget_gross_band(_films(spark, data_dir))
+
+
+def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the films of directors with well-rated or lucrative earlier films earn more?"""
+    return study.director_track_record(_films(spark, data_dir))
+
+
 def budget_gross_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where do the films lie on a plot of gross against budget?"""
     return study.budget_gross_scatter(_films(spark, data_dir))

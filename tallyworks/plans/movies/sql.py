@@ -75,3 +75,12 @@ FROM ({_matrix(_coded(f"({CLEAN_MOVIES})"), _TEXTS + _FEATURES)}) WHERE col_a <
 """
 
 MOVIE_CORRELATION_STUDY = STRONG_FEATURE_CORRELATIONS
+
+DIRECTOR_TRACK_RECORD = f"""
+SELECT *, nullif(corr(gross, prior_score) OVER (), 'nan') AS score_r,
+       nullif(corr(gross, prior_gross) OVER (), 'nan') AS gross_r
+FROM (SELECT title, released, director, correct_year, gross, count(*) OVER earlier AS prior_films,
+             avg(score) OVER earlier AS prior_score, avg(gross) OVER earlier AS prior_gross
+      FROM ({CLEAN_MOVIES}) WHERE correct_year IS NOT NULL AND gross IS NOT NULL
+      WINDOW earlier AS (PARTITION BY director ORDER BY correct_year RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+"""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import ratio, wide_sum
 from tallyworks.operators.binning import scatter_summary
+from tallyworks.operators.bootstrap import bootstrap_band
 from tallyworks.operators.correlation import correlation_matrix, ranked_correlations
 from tallyworks.operators.encoding import encode_categories
 from tallyworks.operators.linear_model import GroupedLinearModel, fit_grouped_model
 from tallyworks.operators.ordering import top_k
 from tallyworks.operators.regression import linear_fit
-from tallyworks.workspace import checkpoint
+from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back
+from tallyworks.workspace import checkpoint, checkpoint_counted
 
 TOP_FILMS = 8
 STRONG_CORRELATION = 0.4
@@ -31,6 +34,36 @@ def budget_gross_fit(films: DataFrame) -> DataFrame:
     return fit.withColumn("r_squared", F.col("r") ** 2)
 
 
+def budget_gross_band(films: DataFrame) -> DataFrame:
+    """The line of ``budget_gross_fit`` at a hundred budgets, with a resampled 95% confidence band."""
+    points, count = checkpoint_counted(films.select("budget", "gross", F.lit("all").alias("films")).dropna())
+    band = bootstrap_band(points, "budget", "gross", ["films"])
+    film_count = F.lit(count).cast("bigint").alias("film_count")
+    return band.select("grid_no", film_count, F.col("grid_x").alias("grid_budget"), "fitted", "band_low", "band_high")
+
+
+def director_track_record(films: DataFrame) -> DataFrame:
+    """Each film beside its director's films of earlier years, and how gross correlates with their scores and grosses.
+
+    Films are summed per director and year first, so a window holds one row per year however prolific a director is.
+    """
+    key, film = ["director", "correct_year"], ["title", "released", "director", "correct_year", "gross"]
+    films = checkpoint(films.dropna(subset=["correct_year", "gross"]).select(*film, "score"))
+    years = films.groupBy(*key).agg(F.sum("score").alias("scores"), wide_sum("gross").alias("grosses"), group_rows())
+    earlier = Window.partitionBy("director").orderBy("correct_year").rowsBetween(Window.unboundedPreceding, -1)
+    prior_films = F.zeroifnull(F.sum(GROUP_ROWS).over(earlier))
+    record = {
+        "prior_films": prior_films,
+        "prior_score": ratio(F.sum("scores").over(earlier), prior_films),
+        "prior_gross": ratio(F.sum("grosses").over(earlier), prior_films),
+    }
+    rated = join_back(films.select(*film), years.withColumns(record).drop("scores", "grosses"), key)
+    correlations = {
+        f"{name}_r": linear_fit(rated, f"prior_{name}", "gross").select("r").scalar() for name in ("score", "gross")
+    }
+    return rated.withColumns(correlations)
+
+
 def budget_gross_scatter(films: DataFrame) -> DataFrame:
     """The number of films in each occupied cell of a grid over budget and gross."""
     cells = scatter_summary(films, ["budget"], "gross")

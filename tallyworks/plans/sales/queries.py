@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.sales import cleaning, inspection, orders, revenue
+from tallyworks.plans.sales import cleaning, inspection, orders, revenue, seasons
 from tallyworks.sources.tables import read_table
 
 
@@ -95,3 +95,8 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of products recur across orders, and how much more often than by chance?"""
     # Copies of a line can't change an order's set of products, which saves the shuffle that removes them.
     return orders.frequent_product_sets(cleaning.typed_lines(cleaning.with_nulls(_raw(spark, data_dir))))
+
+
+def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which category of goods sells most in each month, and which categories depend on the season?"""
+    return seasons.category_seasonality(_sales(spark, data_dir))

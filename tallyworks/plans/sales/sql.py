@@ -156,3 +156,19 @@ UNION ALL (SELECT 'top_pair', product_1 || ' + ' || product_2, occurrences
 UNION ALL (SELECT 'top_product', product, units
            FROM ({PRODUCT_QUANTITY_PRICE}) WHERE product IS NOT NULL ORDER BY units DESC, product LIMIT 1)
 """
+
+CATEGORY_SEASONALITY = f"""
+WITH {_PRODUCT_LINES},
+sold AS (SELECT regexp_replace(lower(trim(product)), '^[^ ]* ', '') AS category, order_month, {_UNITS}, {_REVENUE}
+         FROM lines GROUP BY 1, 2),
+cells AS (SELECT category, order_month, coalesce(units, 0) AS units, coalesce(revenue, 0)::DECIMAL(28, 2) AS revenue
+          FROM (SELECT category, unnest((SELECT list(DISTINCT order_month) FROM sold)) AS order_month
+                FROM (SELECT DISTINCT category FROM sold))
+          LEFT JOIN sold USING (category, order_month))
+SELECT *, rank() OVER (PARTITION BY order_month ORDER BY units DESC) AS rank_no,
+       units / nullif(sum(units) OVER (PARTITION BY order_month), 0)
+           / nullif(sum(units) OVER own / nullif(sum(units) OVER (), 0), 0) AS seasonal_index,
+       CASE WHEN min(units) OVER own < max(units) OVER own
+            THEN round(corr(order_month, units) OVER own, 14) END AS month_r
+FROM cells WINDOW own AS (PARTITION BY category)
+"""

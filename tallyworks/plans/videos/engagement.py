@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.binning import histogram, scatter_summary
 from tallyworks.operators.bootstrap import bootstrap_band
+from tallyworks.operators.joins import union_all
 from tallyworks.operators.regression import fit_band, linear_fit
 from tallyworks.plans.videos.channels import BY_CHANNEL
 from tallyworks.plans.videos.ingest import COUNTS
+from tallyworks.workspace import checkpoint
 
 # Videos of two hours or more are mostly recorded live streams, which would flatten the histogram.
 LIVE_STREAM_SECONDS = 7200
@@ -70,3 +72,17 @@ def tags_vs_views(videos: DataFrame) -> DataFrame:
 def duration_vs_views(videos: DataFrame) -> DataFrame:
     """Each channel's videos counted on a grid of duration against views."""
     return _views_grid(videos, "duration_seconds", "duration_bin")
+
+
+def interaction_scatter_grids(videos: DataFrame) -> DataFrame:
+    """Videos counted on grids of likes and comments against duration per channel, and of views against both overall."""
+    videos = checkpoint(videos.select(*BY_CHANNEL, "duration_seconds", *COUNTS))
+    plots = {
+        "like_count": (["duration_seconds"], BY_CHANNEL),
+        "comment_count": (["duration_seconds"], BY_CHANNEL),
+        "view_count": (["like_count", "comment_count"], ()),
+    }
+    cells = union_all(
+        scatter_summary(videos, xs, y, by).withColumn("y_metric", F.lit(y)) for y, (xs, by) in plots.items()
+    )
+    return cells.selectExpr("x_name AS x_metric", "y_metric", *BY_CHANNEL, "x_bin", "y_bin", "n AS video_count")

@@ -185,3 +185,13 @@ def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels have the most appreciative audience?"""
     return sentiment.channel_sentiment(_all_comments(spark, data_dir), video_features(spark, data_dir))
+
+
+def interaction_scatter_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How do likes and comments vary with a video's length, and views with likes and comments?"""
+    return engagement.interaction_scatter_grids(video_features(spark, data_dir))
+
+
+def common_viewer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What do viewers ask again and again, and under how many videos and channels?"""
+    return words.common_questions(_all_comments(spark, data_dir), video_features(spark, data_dir))

@@ -382,3 +382,31 @@ VIDEO_ENGAGEMENT_REPORT = " UNION ALL ".join(
         "comment_topics": COMMENT_TOPICS,
     }.items()
 )
+
+INTERACTION_SCATTER_GRIDS = f"WITH videos AS MATERIALIZED ({VIDEO_FEATURES})" + " UNION ALL ".join(
+    f"""
+    SELECT '{x}' AS x_metric, '{y}' AS y_metric, *, count(*) AS video_count
+    FROM (SELECT {channel} AS channel_title, {_exact_bin(x)} AS x_bin, {_exact_bin(y)} AS y_bin
+          FROM videos WHERE {x} IS NOT NULL AND {y} IS NOT NULL)
+    GROUP BY ALL
+    """
+    for x, y, channel in (
+        ("duration_seconds", "like_count", "channel_title"),
+        ("duration_seconds", "comment_count", "channel_title"),
+        ("like_count", "view_count", "NULL::VARCHAR"),
+        ("comment_count", "view_count", "NULL::VARCHAR"),
+    )
+)
+
+COMMON_VIEWER_QUESTIONS = rf"""
+WITH newest AS (SELECT * FROM ({_usable("comment_responses")})
+                QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY {_NEWEST}) = 1),
+texts AS (SELECT video_id, unnest(items) ->> '$.snippet.topLevelComment.snippet.textOriginal' AS txt FROM newest),
+asked AS (SELECT video_id, unnest(list_distinct([
+              array_to_string(regexp_extract_all(lower(sentence), '[\pL\pN'']+'), ' ')
+              FOR sentence IN regexp_extract_all(txt, '[^.!?\n]*\?')])) AS question
+          FROM texts)
+SELECT question, count(*) AS comment_count, count(DISTINCT video_id) AS video_count,
+       count(DISTINCT channel_title) AS channel_count, rank() OVER (ORDER BY count(*) DESC) AS rank_no
+FROM asked LEFT JOIN ({VIDEO_FEATURES}) USING (video_id) WHERE question <> '' GROUP BY 1 HAVING count(*) > 1
+"""

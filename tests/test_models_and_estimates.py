@@ -10,6 +10,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tallyworks.plans.videos import forecast, sentiment, topics
 from tallyworks.plans.videos import jobs as video_jobs
 from tallyworks.plans.videos import queries as video_queries
 from tallyworks.plans.videos import sql as video_sql
-from tests.support import assert_rows, read_report, rows_of, run_sql, sample_dir
+from tests.support import assert_rows, read_report, rows_of, run_sql, sample_dir, settings
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
@@ -170,3 +171,64 @@ def test_topic_model_finds_planted_subjects_and_the_one_that_draws_views(spark):
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, name):
     assert_rows(commands()[name](spark, str(empty_dir)), [])
+
+
+def test_sentiment_reads_freely_written_comments(spark):
+    signs = {
+        1: [
+            "I like this",
+            "really like the maps",
+            "loving the new series",
+            "cant say im disappointed",
+            "you inspired me",
+        ],
+        0: ["looks like Rome", "Like the last one, this is about ships", "who else is here for the exam?"],
+        -1: ["I do not like this", "this sucks", "dont love it", "the music ruined it", "didnt like the ending tbh"],
+    }
+    expected = [(text, float(sign)) for sign, texts in signs.items() for text in texts]
+    scored = sentiment.with_sentiment(spark.createDataFrame(expected, ["text", "sign"]), "text")
+    assert_rows(scored.select("text", F.signum("sentiment")), expected)
+
+
+def test_topic_model_finds_a_subject_in_the_rarest_words_however_it_is_partitioned(spark):
+    random, rare_videos = Random(7), 60
+
+    def video(number):
+        """Each of 36,000 ordinary words is used about nine times, and each rare word six times."""
+        if number < rare_videos:
+            words = [f"rare{(number + step) % rare_videos}" for step in (0, 1, 4, 13, 24, 39)]
+        else:
+            words = [f"filler{(number * 8 + step) % 36_000}" for step in range(8)]
+            words += [f"subject{number % 3}word{random.randrange(12)}" for _ in range(12)]
+        return f"v{number}", f"channel {number % 7}", 5000 if number < rare_videos else 100, " ".join(words), "", [""]
+
+    columns = ["video_id", "channel_title", "view_count", "title", "description", "tags"]
+    videos = spark.createDataFrame(pa.table(list(zip(*map(video, range(42_000)))), columns))
+    stop_words = spark.createDataFrame([], "word string")
+    rankings = []
+    for partitions in (5, 12):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            ranking = topics.topic_performance(
+                topics.assign_topics(videos.repartition(partitions), stop_words, topics=6)
+            )
+            rankings.append(
+                sorted(rows_of(ranking.select("topic_no", "topic_words", "video_count", F.col("rank_no") == 1)))
+            )
+    assert rankings[0] == rankings[1] and len(rankings[0]) == 6
+    ((_, words, count, _),) = (topic for topic in rankings[0] if topic[-1])
+    assert all(word.startswith("rare") for word in words.split()) and count == rare_videos
+
+
+def test_the_band_of_gross_on_budget_agrees_with_resampling_in_numpy(spark):
+    data_dir = sample_dir("sf0.01")
+    budget, gross = (
+        np.array(rows_of(run_sql(f"SELECT budget, gross FROM ({movie_sql.CLEAN_MOVIES})", data_dir)), float).T
+    )
+    draws = np.random.default_rng(0).integers(len(budget), size=(4000, len(budget)))
+    slopes, intercepts = np.array([np.polyfit(budget[drawn], gross[drawn], 1) for drawn in draws]).T
+    band = sorted(rows_of(commands()["budget_gross_band"](spark, data_dir)))
+    assert [row[2] for row in band] == pytest.approx(np.linspace(budget.min(), budget.max(), 100))
+    for _, count, at, fitted, low, high in band:
+        assert count == len(budget) and fitted == pytest.approx(np.polyval(np.polyfit(budget, gross, 1), at))
+        assert 0.005 < (slopes * at + intercepts < low).mean() < 0.06
+        assert 0.005 < (slopes * at + intercepts > high).mean() < 0.06
