@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import defaultdict
+from collections.abc import Container
 from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import groupby
@@ -13,7 +15,9 @@ import numpy as np
 
 # Element names by the part they play in HTML.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE_TAGS = frozenset("script style title noscript template svg iframe object canvas select textarea audio video".split())
+INVISIBLE_TAGS = frozenset(
+    "script style title noscript template svg iframe object canvas select textarea audio video".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var".split()
@@ -23,13 +27,20 @@ PROSE_TAGS = frozenset("p pre blockquote".split())
 LIST_TAGS = frozenset("ul ol li dl dt dd".split())
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog button".split())
 # A start tag ends an open element of these names without an end tag.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Words by which a class, id or role usually names the parts around an article, and the article itself.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget header".split()
+    "contentinfo cookie cookies dialog discussion foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -67,7 +78,8 @@ class Page(NamedTuple):
 
     def blocks(self, chosen: np.ndarray) -> list[tuple[str, list[Run]]]:
         """The non-empty blocks made of the ``chosen`` nodes' runs, with white space collapsed and trimmed."""
-        groups = (list(runs) for _, runs in groupby((run for run in self.runs if chosen[run.node]), lambda run: run.block))
+        kept = (run for run in self.runs if chosen[run.node])
+        groups = (list(runs) for _, runs in groupby(kept, lambda run: run.block))
         return [(text, runs) for runs in groups if (text := " ".join("".join(run.text for run in runs).split()))]
 
 
@@ -119,10 +131,10 @@ class _TreeBuilder(HTMLParser):
                 self._close(self._open_blocks[-1])
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        node = len(self.tags)
+        node, names = len(self.tags), f"{values.get('class', '')} {values.get('id', '')}"
         self.tags.append(tag)
         self.parents.append(self._open[-1])
-        self.marks.append(_marks(tag, f"{values.get('class', '')} {values.get('id', '')}", values.get("role", ""), hidden))
+        self.marks.append(_marks(tag, names, values.get("role", ""), hidden))
         self._open.append(node)
         self._open_by_tag[tag].append(node)
         self._invisible += tag in INVISIBLE_TAGS
@@ -188,54 +200,68 @@ def inherited(parents: list[int], flags: list[bool]) -> list[bool]:
     return flags
 
 
-def _furniture_and_landmarks(tree: _TreeBuilder, own: list[int], headlines: list[int]) -> tuple[list[bool], ...]:
-    """Per node: whether markup puts it among the parts around the article, and whether it marks the article itself."""
-    parents, marks, sizes = tree.parents, tree.marks, subtree_sums(tree.parents, own)
-    mains = subtree_sums(parents, [mark.landmark == _MAIN for mark in marks])
-    # An element that wraps the page's substance, as a site-wide form does, is no furniture whatever its name.
-    wraps = [main > 0 or headline > 0 and 2 * size > sizes[0] and not mark.header for main, headline, size, mark in zip(mains, headlines, sizes, marks)]
-    furniture = inherited(parents, [mark.furniture and not wrapper for mark, wrapper in zip(marks, wraps)])
+def _marked_as_furniture(tree: _TreeBuilder, own: list[int], headlines: list[int]) -> list[bool]:
+    """An element that wraps the page's substance, as a site-wide form does, is no furniture whatever its name."""
+    sizes = subtree_sums(tree.parents, own)
+    mains = subtree_sums(tree.parents, [marks.landmark == _MAIN for marks in tree.marks])
+    return [
+        marks.furniture and not main and not (headline and 2 * size > sizes[0] and not marks.header)
+        for marks, main, headline, size in zip(tree.marks, mains, headlines, sizes)
+    ]
+
 
-    weights = subtree_sums(parents, [0 if outside else size for size, outside in zip(own, furniture)])
-    candidates = [node for node, mark in enumerate(marks) if mark.landmark and not furniture[node]]
-    heaviest = max((weights[node] for node in candidates), default=0)
-    candidates = [node for node in candidates if 3 * weights[node] >= heaviest or headlines[node]]
-    level = max((marks[node].landmark for node in candidates), default=0)
-    landmarks = [False] * len(marks)
-    for node in candidates:
-        landmarks[node] = marks[node].landmark == level
+def _landmarks(tree: _TreeBuilder, own: list[int], headlines: list[int], furniture: list[bool]) -> list[bool]:
+    """The elements that mark the article: the weighty ``article`` elements, or else ``main``.
 
-    if any(mark.header for mark in marks):
-        # The header that holds an article's headline belongs to the article.
-        inside = inherited(parents, landmarks)
-        titles = (mark.header and within and headline > 0 for mark, within, headline in zip(marks, inside, headlines))
-        furniture = inherited(parents, [mark.furniture and not (wrapper or title) for mark, wrapper, title in zip(marks, wraps, titles)])
-    return furniture, landmarks
+    They must hold the headline or a third of the text between them; otherwise they are teasers for other pages.
+    """
+    weights = subtree_sums(tree.parents, [0 if outside else size for size, outside in zip(own, furniture)])
+    landmarks = [False] * len(own)
+    for level in (_ARTICLE, _MAIN):
+        marked = [node for node, marks in enumerate(tree.marks) if marks.landmark == level and not furniture[node]]
+        heaviest = max((weights[node] for node in marked), default=0)
+        titled = [node for node in marked if headlines[node]]
+        weighty = [node for node in marked if 3 * weights[node] >= heaviest]
+        if titled or weighty and 3 * sum(weights[node] for node in weighty) >= weights[0]:
+            for node in titled or weighty:
+                landmarks[node] = True
+            break
+    return landmarks
 
 
 def _features(tree: _TreeBuilder) -> np.ndarray:
+    """One row of ``FEATURES`` per node."""
     parents, tags = tree.parents, tree.tags
     own = [0] * len(tags)
     for run in tree.runs:
         own[run.node] += len(run.text.strip())
     headlines = subtree_sums(parents, [tag == "h1" for tag in tags])
-    furniture, landmarks = _furniture_and_landmarks(tree, own, headlines)
+    marked = _marked_as_furniture(tree, own, headlines)
+    landmarks = _landmarks(tree, own, headlines, inherited(parents, marked))
+    inside, holding = inherited(parents, landmarks), subtree_sums(parents, landmarks)
+    # The header that holds an article's headline belongs to the article.
+    titles = (marks.header and within and headline for marks, within, headline in zip(tree.marks, inside, headlines))
+    furniture = inherited(parents, [flagged and not title for flagged, title in zip(marked, titles)])
+
+    def size_within(names: Container[str]) -> list[int]:
+        within = inherited(parents, [tag in names for tag in tags])
+        return subtree_sums(parents, list(map(operator.mul, own, within)))
+
     # Shares are of the text that could be the article, so that long comments do not dwarf a short one.
     own = [0 if outside else size for size, outside in zip(own, furniture)]
-    sizes = subtree_sums(parents, own)
-    in_link, in_prose = (inherited(parents, [tag in names for tag in tags]) for names in (("a",), PROSE_TAGS))
-    links = subtree_sums(parents, [size * within for size, within in zip(own, in_link)])
-    prose = subtree_sums(parents, [size * within for size, within in zip(own, in_prose)])
-    prose = prose if prose[0] else [size - linked for size, linked in zip(sizes, links)]
-    inside, holding = inherited(parents, landmarks), subtree_sums(parents, landmarks)
+    sizes, links, prose = subtree_sums(parents, own), size_within({"a"}), size_within(PROSE_TAGS)
+    prose = prose if prose[0] else list(map(operator.sub, sizes, links))
 
     rows = []
-    for node, (tag, size) in enumerate(zip(tags, sizes)):
-        kinds = tag in INLINE_TAGS, tag in HEADING_TAGS, tag in PROSE_TAGS, tag in LIST_TAGS
+    for node, (tag, size, marks) in enumerate(zip(tags, sizes, tree.marks)):
         above = holding[node] > 0 and not inside[node]
-        markup = inside[node], holding[0] > 0 and not (inside[node] or above), above, tree.marks[node].named_article, furniture[node]
-        shares = size / (sizes[0] or 1), prose[node] / (prose[0] or 1), headlines[node] > 0, links[node] / (size or 1), own[node] / (size or 1)
-        loose = own[node] / (size or 1) * (tag == "body")
+        beside = holding[0] > 0 and not (inside[node] or above)
+        kinds = tag in INLINE_TAGS, tag in HEADING_TAGS, tag in PROSE_TAGS, tag in LIST_TAGS
+        own_share = own[node] / (size or 1)
+        of_page = size / (sizes[0] or 1), prose[node] / (prose[0] or 1), headlines[node] > 0
+        of_itself = links[node] / (size or 1), own_share, size.bit_length() / 10, own_share * (tag == "body")
         # A link or an emphasis is judged with its sentence, not by its own few words.
-        rows.append((*markup, True, *kinds, not any(kinds), *((0,) * 6 if kinds[0] else (*shares, size.bit_length() / 10)), loose))
+        measures = (0,) * len(of_page + of_itself) if tag in INLINE_TAGS else of_page + of_itself
+        hints = inside[node], beside, above, marks.named_article, furniture[node]
+        rows.append((*hints, True, *kinds, not any(kinds), *measures))
     return np.array(rows, np.float32)

@@ -9,23 +9,32 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm.html_extraction import extract_main_text, label_by_markup, main_texts, prior_weights, train_extractor
+from tallyworks.llm.html_extraction import (
+    extract_main_text,
+    label_by_markup,
+    main_texts,
+    prior_weights,
+    train_extractor,
+)
 from tallyworks.llm.tree_crf import Forest, edge_marginals
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_rows
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
+COMMENTS = "<article><p>{long}</p></article>" * 30
 LAYOUTS = {
     "plain article": '<nav>{menu}</nav><div class="ad">{short}</div><article>{body}</article><footer>{short}</footer>',
     "furniture inside": (
-        "<header><h1>Site</h1>{menu}</header><main><article>{body}<aside><p>{long}</aside><form><label>Mail</label></form>"
-        '<section id="comments">' + "<article><p>{long}</p></article>" * 30 + "</section></article><p>{short}</main>"
+        "<header><h1>Site</h1>{menu}</header><main><article>{body}<aside><p>{long}</aside>"
+        '<form><label>Mail</label></form><section id="comments">' + COMMENTS + "</section></article><p>{short}</main>"
     ),
     "class names only": (
         '<div id="cookieNotice"><p>{long}</p></div><div class="wrap has-sidebar"><div class="top-menu">{menu}</div>'
-        '<div class="post">{body}<div class="sponsored">{short}</div></div><div class="sidebar"><p>{long}</p></div></div>'
+        '<div class="post">{body}<div class="sponsored">{short}</div></div>'
+        '<div class="sidebar"><p>{long}</p></div></div>'
     ),
     "page in a form": "<form><div>{menu}</div><main>{body}<p hidden>{short}</p></main><div>{short}</div></form>",
+    "teasers": '<nav>{menu}</nav><div class="story">{body}</div><div><article><a href=x>Next</a></article></div>',
     "no hints": "<div>{menu}</div><div>{short}</div><div>{body}</div><div>{short}</div>",
     "table": "<table><tr><td>{menu}<td>{body}<tr><td>{short}</table>",
 }
@@ -53,7 +62,9 @@ def test_sum_product_equals_enumerating_all_states():
     for states in map(np.array, product(range(3), repeat=6)):
         edges = nodes, np.append(states, 0)[tree.parents], states
         expected[edges] += np.exp(potentials[edges].sum())
-    assert edge_marginals(Forest.of([tree, tree]), weights) == pytest.approx(np.vstack([expected / expected[0].sum()] * 2))
+    assert edge_marginals(Forest.of([tree, tree]), weights) == pytest.approx(
+        np.vstack([expected / expected[0].sum()] * 2)
+    )
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -88,7 +99,13 @@ def test_markup_references_and_white_space(weights, inside, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ /> <p> </p> <b> <li> <svg> <script> <article> </body> <! <![ <? -- & &# ; \" = a 9".split())))
+@given(
+    st.lists(
+        st.sampled_from(
+            "< > </ /> <p> </p> <b> <li> <svg> <script> <article> </body> <! <![ <? -- & &# ; \" = a 9".split()
+        )
+    )
+)
 def test_no_soup_of_markup_breaks_the_parser(fragments):
     (text,) = main_texts(["".join(fragments)], prior_weights())
     assert text == text.strip()
@@ -97,7 +114,11 @@ def test_no_soup_of_markup_breaks_the_parser(fragments):
 def test_odd_repeated_and_very_long_pages(spark, weights):
     long_page = "<article>" + "<p>twelve chars</p>" * 120_000
     rows = [(1, None, None), (None, "u", ""), (2, "u", "bare text"), (2, "u", "bare text"), (3, "u", long_page)]
-    pages = with_clashing_columns(frame(spark, rows, "page_id bigint, url string, html string")).selectExpr("*", "1 AS text")
+    pages = (
+        with_clashing_columns(
+            frame(spark, rows, "page_id bigint, url string, html string")
+        ).selectExpr("*", "1 AS text")
+    )
     texts = ["", "", "bare text", "bare text", "\n".join(["twelve chars"] * 120_000)]
     found = extract_main_text(pages, weights).select("page_id", "url", "text")
     assert_rows(found, [(*row[:2], text) for row, text in zip(rows, texts)])
