@@ -70,7 +70,9 @@ class Level(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def estimate(cls, lower: Level | Unigrams, discounts: np.ndarray, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Level:
+    def estimate(
+        cls, lower: Level | Unigrams, discounts: np.ndarray, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray
+    ) -> Level:
         """Find the weights that make each context's probabilities add up to exactly one.
 
         ``grams`` must hold all n-grams of their contexts, and ``totals`` how often each of those contexts occurred.
@@ -88,7 +90,7 @@ class Level(NamedTuple):
         return self.lower.order + 1
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last symbol: its discounted share if seen, else the weighted lower order's."""
+        """Each last symbol's probability: its discounted share if seen, else the lower order's times the weight."""
         known, rows = find_sorted(self.contexts, grams >> SYMBOL_BITS)
         found, places = find_sorted(self.grams, grams[known])
         seen = np.zeros(len(grams), bool)

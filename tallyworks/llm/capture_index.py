@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName, as_column
+from tallyworks.functions.columns import ColumnOrName
 from tallyworks.llm.arrays import run_offsets
 from tallyworks.llm.tasks import bounded_sample, map_batches, map_groups, store, store_counted
 from tallyworks.operators.skew import attach
@@ -29,6 +29,10 @@ RUN_ROWS = 200_000
 
 _SAMPLES_PER_RANGE = 32
 _PAGE_ROWS = 1024
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"(?<host>[^/?#]*?)(?::80|:443|(?<port>:\d+))?(?:/(?<path>[^?#]*))?(?:\?(?<query>[^#]*))?(?:#.*)?\z"
+)
 
 
 def loser_tree_merge(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
@@ -68,10 +72,10 @@ def url_key(url: ColumnOrName) -> Column:
     Case, scheme, user, a leading ``www``, a default port, the order of parameters and the fragment make no
     difference. A null URL has the empty key.
     """
-    pattern = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::80|:443|(:\d+))?(?:/([^?#]*))?(?:\?([^#]*))?(?:#.*)?\z"
-    host, port, path, query = (F.regexp_extract(F.lower(as_column(url)), pattern, group) for group in range(1, 5))
-    parameters = F.when(query != "", F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))).otherwise("")
-    return F.ifnull(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), path, parameters), F.lit(""))
+    host, port, path, query = (F.regexp_extract(F.lower(url), _URL_PARTS, group) for group in range(1, 5))
+    domain = F.array_join(F.reverse(F.split(host, r"\.")), ",")
+    parameters = F.when(query != "", F.array_join(F.sort_array(F.split(query, "&")), "&"))
+    return F.concat_ws("?", F.concat(domain, port, F.lit(")/"), path), parameters)
 
 
 def _sort_key() -> Column:
@@ -80,7 +84,9 @@ def _sort_key() -> Column:
     def ordered(number: Column) -> Column:
         return F.lpad(F.hex(F.zeroifnull(number.bitwiseXOR(F.lit(-(2**63))))), 16, "0")
 
-    parts = ["url_key", ordered(F.unix_micros("captured_at")), ordered(F.col("page_id")), "archive", ordered(F.col("offset"))]
+    parts = [
+        "url_key", ordered(F.unix_micros("captured_at")), ordered(F.col("page_id")), "archive", ordered(F.col("offset"))
+    ]
     return F.concat_ws("\0", *parts).cast("binary")
 
 
@@ -97,9 +103,9 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], run_rows: int) -> Iterator[p
 
 
 def _serialised(segment: pa.Table) -> bytes:
-    """A segment as compressed pages, so that a merge need unpack only one page of each at a time."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, segment.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as writer:
+    """A segment as compressed pages, so that a merge holds the keys of only one page of each as objects."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, segment.schema, options=options) as writer:
         writer.write_table(segment, _PAGE_ROWS)
     return sink.getvalue().to_pybytes()
 
@@ -121,16 +127,18 @@ def index_captures(records: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
     """The ``read_archives`` rows with their ``url_key``, numbered from 0 as ``capture_no`` by that key and time.
 
     Ties go by ``page_id``, then ``archive`` and ``offset``, with nulls first; identical rows get consecutive numbers.
-    There are at most as many ranges as shuffle partitions, and only their splitters and sizes reach the driver
-    program. An empty table gives an empty index. Existing ``url_key`` and ``capture_no`` columns are replaced, and
-    all others pass through.
+    There are no more ranges than shuffle partitions or cores, and only their sampled keys and sizes are collected.
+    An empty table gives an empty index. Existing ``url_key`` and ``capture_no`` columns are replaced, and all others
+    pass through.
     """
     spark = records.sparkSession
     keyed = records.drop("capture_no").withColumn("url_key", url_key("url"))
-    captures, total = store_counted(keyed.select(_sort_key().alias("sort_key"), F.struct("*").alias("capture")), "captures")
-    n_ranges = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, -(-total // rows_per_task(spark))))
+    captures = keyed.select(_sort_key().alias("sort_key"), F.struct("*").alias("capture"))
+    captures, total = store_counted(captures, "captures")
+    n_ranges = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), total // rows_per_task(spark)))
     sample = bounded_sample(captures.select("sort_key"), "sort_key", n_ranges * _SAMPLES_PER_RANGE).toArrow()
-    splitters = spark.sparkContext.broadcast(sorted(sample["sort_key"].to_pylist())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+    sampled_keys = sorted(sample["sort_key"].to_pylist())
+    splitters = spark.sparkContext.broadcast(sampled_keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _sorted_runs(batches, run_rows):

@@ -34,7 +34,8 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Per node: the ``least`` of itself and its neighbours, and whether it is neither the hub nor a leaf of a star."""
     both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
     least = F.least("node", F.min("other"))
-    return both_ways.groupBy("node").agg(least.alias("least"), ((least < F.col("node")) & (F.count("*") > 1)).alias("unsettled"))
+    unsettled = (least < F.col("node")) & (F.count("*") > 1)
+    return both_ways.groupBy("node").agg(least.alias("least"), unsettled.alias("unsettled"))
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ class ShardSearch:
         self.query, self.item_of = symbols[items.codes], owners_of(items.counts)
         starts = np.flatnonzero(self.query >= 0)
         self.matched = np.zeros(len(self.query), np.int64)
-        self.matched[starts] = self.index.longest_matches(self.query, starts, items.offsets[self.item_of[starts] + 1] - starts)
+        to_item_end = items.offsets[self.item_of[starts] + 1] - starts
+        self.matched[starts] = self.index.longest_matches(self.query, starts, to_item_end)
 
     def _locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text of each position in the shard, and the word within that text."""
@@ -51,20 +52,21 @@ class ShardSearch:
         return texts, positions - self.text_starts[texts]
 
     def longest(self) -> tuple[np.ndarray, ...]:
-        """For each item with a match: the item, the length and word of its first longest one, its first text and word."""
+        """Each matched item's first longest match, as the item, length, word in the item, text and word in it."""
         ranked = np.lexsort((-self.matched, self.item_of))
         best = ranked[run_offsets(self.item_of)[:-1]]
         best = best[self.matched[best] > 0]
         spans = zip(*self.index.occurrences(self.query, best, self.matched[best]))
         firsts = np.array([self.index.order[low:high].min() for low, high in spans], np.int64)
-        return self.item_of[best], self.matched[best], best - self.items.offsets[self.item_of[best]], *self._locate(firsts)
+        item = self.item_of[best]
+        return item, self.matched[best], best - self.items.offsets[item], *self._locate(firsts)
 
     def hits(self, window: int, item_ids: pa.Array) -> pa.StructArray:
         """Per text: its number of words, the word spans that occurrences of windows cover, and those windows' items."""
         needed = np.minimum(self.items.counts, window)[self.item_of]
         starts = np.flatnonzero(self.matched >= needed)
-        found = np.stack([self.item_of[starts], needed[starts], *self.index.occurrences(self.query, starts, needed[starts])])
-        item, length, low, high = np.unique(found, axis=1)
+        low, high = self.index.occurrences(self.query, starts, needed[starts])
+        item, length, low, high = np.unique([self.item_of[starts], needed[starts], low, high], axis=1)
 
         # An item's distinct windows occur at distinct positions, so going item by item keeps within the shard's size.
         reach, holders = np.zeros(len(self.index.symbols), np.int64), [np.empty((2, 0), np.int64)]

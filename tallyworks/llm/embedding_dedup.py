@@ -85,7 +85,8 @@ def _cells(points: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
         cells = cells | (values >= 0).astype(np.int32) << axis
         crossing = spent + values**2
         near = 4 * crossing <= budget
-        rows, cells, spent = np.append(rows, rows[near]), np.append(cells, cells[near] ^ 1 << axis), np.append(spent, crossing[near])
+        rows, spent = np.append(rows, rows[near]), np.append(spent, crossing[near])
+        cells = np.append(cells, cells[near] ^ 1 << axis)
     return rows, cells
 
 
@@ -148,7 +149,8 @@ def _tiles(points: DataFrame, n_signs: int, settings: Pigeonhole) -> DataFrame:
     """The points of every tile. A crowded cell is dealt into parts, and each two of them make a tile."""
     cell = ["dims", "block", "cell"]
     schema = "point bigint, dims int, block int, cell int"
-    placed = store(map_batches(points.select("point", "embedding"), partial(_place, settings, n_signs), schema), "cells")
+    place = partial(_place, settings, n_signs)
+    placed = store(map_batches(points.select("point", "embedding"), place, schema), "cells")
     crowded = placed.groupBy(*cell).agg(F.ceil(F.count("*") / settings.tile_rows).alias("parts")).where("parts > 2")
     placed = placed.join(store(crowded, "crowded-cells"), cell, "left").fillna({"parts": 1})
 
@@ -191,7 +193,8 @@ def embedding_duplicates(vectors: DataFrame, settings: Pigeonhole = Pigeonhole()
     )
     found = store(found, "links")
 
-    twins = store(rows.where(usable).join(points.withColumnRenamed("node", "reaches"), "embedding").drop("embedding"), "twins")
+    twins = rows.where(usable).join(points.withColumnRenamed("node", "reaches"), "embedding")
+    twins = store(twins.drop("embedding"), "twins")
     components = connected_components(found.select("node", "reaches").union(twins.select("node", "reaches")))
     counted = attach(twins, found.groupBy("point").agg(F.sum("n_links").alias("n_links")), ["point"], "left")
     counted = counted.select("node", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))

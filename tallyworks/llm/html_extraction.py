@@ -107,7 +107,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train_extractor(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, page_nodes: int = SAMPLE_PAGE_NODES) -> np.ndarray:
+def train_extractor(
+    labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, page_nodes: int = SAMPLE_PAGE_NODES
+) -> np.ndarray:
     """The model's weights, fitted to pages with ``html`` and their ``main_text`` (one block per line; null: unknown).
 
     At most ``sample_pages`` pages are drawn by hash, and the trees of those with at most ``page_nodes`` elements are
@@ -120,7 +122,8 @@ def train_extractor(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, page_
     if not len(examples):
         return prior_weights()
     parents, depths, features, states = ([row.values.to_numpy() for row in column] for column in examples.columns)
-    forest = Forest.of([Forest(*tree) for tree in zip(parents, depths, (rows.reshape(-1, len(FEATURES)) for rows in features))])
+    features = [flat.reshape(-1, len(FEATURES)) for flat in features]
+    forest = Forest.of(list(map(Forest, parents, depths, features)))
     return tree_crf.fit(forest, np.concatenate(states), prior_weights(), _PRECISION_PER_TREE * len(examples))
 
 
@@ -141,5 +144,8 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     A page that is null, empty or all boilerplate has the empty text. Every input row gives one output row, repeated
     or not. An existing ``text`` column is replaced, and all others pass through, nulls included.
     """
-    extract = text_function(pages.sparkSession, lambda htmls: pa.array(main_texts(htmls.to_pylist(), weights)), "string")
-    return spread(pages).withColumn("text", extract("html")).drop("html")
+
+    def extract(htmls: pa.Array) -> pa.Array:
+        return pa.array(main_texts(htmls.to_pylist(), weights))
+
+    return spread(pages).withColumn("text", text_function(pages.sparkSession, extract, "string")("html")).drop("html")

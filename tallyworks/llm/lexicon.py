@@ -96,7 +96,9 @@ def learn_lexicon(texts: DataFrame, n_symbols: int = MOST_SYMBOLS) -> Lexicon:
 
     factor = F.lit(discounts.tolist())[F.least("count", F.lit(len(discounts) - 1))]
     words = words.withColumn("probability", F.col("count") * factor / total)
-    least_common = min((count for count, rank in zip(counts, accumulate(n_words)) if rank < n_shared), default=n_tokens + 1)
+    least_common = min(
+        (count for count, rank in zip(counts, accumulate(n_words)) if rank < n_shared), default=n_tokens + 1
+    )
     is_common = F.col("count") >= int(least_common)
     common = words.where(is_common).select("word", "count").toArrow().sort_by("word")
     # Sums of doubles depend on their order, so a shared symbol's discounted count is added up exactly.

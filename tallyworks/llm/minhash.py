@@ -7,7 +7,6 @@ into families where whole signatures agree well enough, and linked within a fami
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
@@ -116,7 +115,8 @@ def _decode_signatures(encoded: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray,
 def _sketches(docs: DataFrame, settings: MinHash) -> DataFrame:
     kind = "struct<n_shingles: bigint, fingerprint: binary, signature: binary>"
     sketch = text_function(docs.sparkSession, partial(_sketch, settings), kind)("text")
-    return store(spread(docs).select(F.col("doc_id").alias("node"), sketch.alias("s")).select("node", "s.*"), "sketches")
+    sketched = spread(docs).select(F.col("doc_id").alias("node"), sketch.alias("sketch"))
+    return store(sketched.select("node", "sketch.*"), "sketches")
 
 
 def _buckets(signed: DataFrame, settings: MinHash) -> DataFrame:
@@ -125,8 +125,9 @@ def _buckets(signed: DataFrame, settings: MinHash) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1)))
     key = F.xxhash64("band", F.substring("features", F.col("band") * width + 1, width))
     banded = signed.withColumn("band", band).select("node", "n_features", key.alias("bucket"))
-    roster = F.xxhash64(F.count("*"), F.min("node"), F.sum(F.shiftright(F.xxhash64("node"), 32)), F.bit_xor(F.xxhash64("node")))
-    buckets = banded.groupBy("bucket").agg(roster.alias("group"), block_count(settings.block_sets), F.count("*").alias("size"))
+    size, member = F.count("*"), F.xxhash64("node")
+    roster = F.xxhash64(size, F.sum(F.shiftright(member, 40)), F.bit_xor(member))
+    buckets = banded.groupBy("bucket").agg(roster.alias("group"), block_count(settings.block_sets), size.alias("size"))
     shared = store(buckets.where("size > 1"), "buckets")
     return banded.join(shared, "bucket").select("group", "node", "blocks").distinct()
 
@@ -134,28 +135,31 @@ def _buckets(signed: DataFrame, settings: MinHash) -> DataFrame:
 def _components(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
     """``node`` and ``component`` of every document that a smaller id stands for."""
     filled = sketches.where("n_shingles > 0 AND node IS NOT NULL")
-    first, copied = F.min("node"), F.count("*") > 1
-    distinct = filled.groupBy("fingerprint").agg(first.alias("node"), F.first("signature").alias("features"), copied.alias("copied"))
+    distinct = filled.groupBy("fingerprint").agg(
+        F.min("node").alias("node"), F.first("signature").alias("features"), (F.count("*") > 1).alias("copied")
+    )
     distinct = store(distinct, "signatures")
     copies = filled.join(distinct.where("copied").selectExpr("fingerprint", "node AS component"), "fingerprint")
 
     signed = distinct.select("node", "features", F.lit(settings.n_hashes).alias("n_features"))
     agreement = Fraction(settings.least_agreement, 2 * settings.n_hashes - settings.least_agreement)
     relatives = link_within_groups(_buckets(signed, settings), signed, _decode_signatures, agreement)
-    families = store(relatives.union(relatives.select("component", "component").distinct()).toDF("node", "group"), "families")
+    heads = relatives.select("component", "component").distinct()
+    families = store(relatives.union(heads).toDF("node", "group"), "families")
 
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(families, "node").distinct()
     shingles = text_function(docs.sparkSession, partial(_encode_shingles, settings.shingle_words), "binary")("text")
-    sets = texts.select("group", "node", shingles.alias("features")).selectExpr("*", "length(features) div 8 AS n_features")
-    sets = store(sets, "shingles").where("n_features > 0")
-    members = attach(sets.select("group", "node"), sets.groupBy("group").agg(block_count(settings.block_sets)), ["group"])
+    sets = texts.select("group", "node", shingles.alias("features"))
+    sets = store(sets.selectExpr("*", "length(features) div 8 AS n_features"), "shingles").where("n_features > 0")
+    blocks = sets.groupBy("group").agg(block_count(settings.block_sets))
+    members = attach(sets.select("group", "node"), blocks, ["group"])
     similarity = Fraction(settings.similarity).limit_denominator(10_000)
     confirmed = link_within_groups(members, sets.drop("group"), _decode_shingles, similarity)
     return connected_components(confirmed.union(copies.select("node", "component")))
 
 
 def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and whether it is ``kept``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
     Words lie between ASCII white space, with A to Z in lower case. Two documents are linked if the Jaccard similarity
     of the shingle sets of their whole texts reaches ``settings.similarity``; every link is confirmed on those sets.

@@ -99,10 +99,12 @@ def _places(items: DataFrame, n_shards: int, capacity: int, evolution: Evolution
         F.col("items.length").alias("lengths"),
     )
     for epoch in range(evolution.epochs):
-        individuals = map_groups(individuals, ["shard", "island"], partial(run_epoch, epoch, capacity, evolution), _INDIVIDUAL)
+        evolve = partial(run_epoch, epoch, capacity, evolution)
+        individuals = map_groups(individuals, ["shard", "island"], evolve, _INDIVIDUAL)
     best = individuals.groupBy("shard").agg(F.min(F.struct("cost", "genome"))["genome"].alias("bin"))
 
-    binned = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("items", "bin"))).select("shard", "bin", "items.*")
+    binned = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("items", "bin")))
+    binned = binned.select("shard", "bin", "items.*")
     so_far = Window.partitionBy("shard", "bin").orderBy("item")
     offset = F.sum("length").over(so_far) - F.col("length")
     return binned.select("item", F.first("item").over(so_far).alias("sequence_id"), offset.alias("offset"))

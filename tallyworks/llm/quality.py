@@ -29,8 +29,8 @@ _STEPS = 250
 _RATE = 0.05
 # Weight decay falls with the square root of the sample, as the noise in the estimated risk does.
 _DECAY = 0.3
-# A feature that hardly varies in the sample is not blown up beyond this spread.
-_LEAST_SPREAD = 0.05
+# A feature that hardly varies in the sample is not blown up beyond this scale.
+_LEAST_SCALE = 0.05
 _PRIOR_BOUNDS = (0.01, 0.99)
 # The chance allowed for a bin's bound to fail. The lowest of many bounds is picked, so it must be tiny.
 _BOUND_RISK = 1e-12
@@ -75,8 +75,8 @@ def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> t
 
 def fit_with_prior(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     """The model of least non-negative risk for a known share of good text."""
-    centre, spread_ = positive.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
-    features = (np.vstack([positive, unlabelled]) - centre) / spread_
+    centre, scale = positive.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SCALE)
+    features = (np.vstack([positive, unlabelled]) - centre) / scale
     decay = _DECAY / math.sqrt(len(positive))
 
     def gradient(layers: list[np.ndarray]) -> list[np.ndarray]:
@@ -88,7 +88,7 @@ def fit_with_prior(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -
     weights = np.random.default_rng(0).normal(0, 0.2, (features.shape[1], _HIDDEN_UNITS))
     start = [weights, np.full(_HIDDEN_UNITS, -1.0), 2.0]
     weights, thresholds, bias = minimise(gradient, start, _STEPS, _RATE)
-    return QualityModel(prior, (weights / spread_[:, None], thresholds - centre / spread_ @ weights, bias))
+    return QualityModel(prior, (weights / scale[:, None], thresholds - centre / scale @ weights, bias))
 
 
 def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
@@ -97,9 +97,9 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     Above a score that bad text rarely reaches, the share of unlabelled rows is the prior times that of the positive
     ones. The score chosen is the one with the lowest upper confidence bound on that ratio.
     """
-    positive_scores, unlabelled_scores = np.sort(positive_scores), np.sort(unlabelled_scores)
-    positive, unlabelled = (1 - np.searchsorted(scores, positive_scores) / len(scores) for scores in (positive_scores, unlabelled_scores))
-    margin = sum(math.sqrt(math.log(4 / _BOUND_RISK) / (2 * len(s))) for s in (positive_scores, unlabelled_scores))
+    samples = np.sort(positive_scores), np.sort(unlabelled_scores)
+    positive, unlabelled = (1 - np.searchsorted(scores, samples[0]) / len(scores) for scores in samples)
+    margin = sum(math.sqrt(math.log(4 / _BOUND_RISK) / (2 * len(scores))) for scores in samples)
     best = np.argmin((unlabelled + margin) / positive)
     return float(np.clip(unlabelled[best] / positive[best], *_PRIOR_BOUNDS))
 
@@ -107,7 +107,7 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
 def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Estimate the prior from how typical of the positive rows each row is, then fit the model to it."""
     centre = positive.mean(axis=0)
-    covariance = np.cov(positive, rowvar=False, ddof=0) + _LEAST_SPREAD**2 * np.eye(len(centre))
+    covariance = np.cov(positive, rowvar=False, ddof=0) + _LEAST_SCALE**2 * np.eye(len(centre))
     whitening = np.linalg.cholesky(np.linalg.inv(covariance))
     typicality = [-np.square((rows - centre) @ whitening).sum(axis=1) for rows in (positive, unlabelled)]
     return fit_with_prior(positive, unlabelled, estimate_prior(*typicality))
@@ -126,7 +126,8 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, sample_rows: int =
         return list_rows(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
 
     def drawn(ids: DataFrame, positive: bool) -> DataFrame:
-        return bounded_sample(ids.select("doc_id"), "doc_id", sample_rows).distinct().withColumn("positive", F.lit(positive))
+        ids = bounded_sample(ids.select("doc_id"), "doc_id", sample_rows)
+        return ids.distinct().withColumn("positive", F.lit(positive))
 
     roles = drawn(trusted, True).union(drawn(docs, False)).groupBy("doc_id")
     roles = roles.agg(F.max("positive").alias("positive"), (~F.min("positive")).alias("unlabelled"))

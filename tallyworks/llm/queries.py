@@ -35,7 +35,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words lie in ten-word windows of the benchmark, and a digest of the items they are from."""
+    """Per document: how many words lie in ten-word windows of the benchmark, and a digest of their items."""
     found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
@@ -69,7 +69,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
 
     kinds = [rule.kind for rule in RULES]
     return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
@@ -104,7 +105,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or new_run_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     index = index_captures(read_archives(spark, folder))
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_no")
+    return index.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_no"
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +116,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.lexicon.n_tokens).cast("bigint").alias("train_tokens")
     scored = score_texts(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )

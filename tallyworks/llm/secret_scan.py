@@ -74,9 +74,12 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def reach_back(totals: Column, power: Column) -> Column:
         distance = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, place: combine(total, F.ifnull(F.get(totals, place - distance), F.lit(0))))
+        return F.transform(totals, lambda total, place: combine(total, F.zeroifnull(F.get(totals, place - distance))))
 
-    return _let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, reach_back))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, reach_back)
+
+    return _let(values, scan)
 
 
 def _spans(text: Column, rule: Rule, rank: int, accept: Callable[[Column], Column]) -> Column:
@@ -93,7 +96,8 @@ def _spans(text: Column, rule: Rule, rank: int, accept: Callable[[Column], Colum
 
     def span(value: Column, end: Column) -> Column:
         fields = {"start": end - F.length(value), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
-        return F.when(value.isNotNull() & accept(value), F.struct(*(field.alias(name) for name, field in fields.items())))
+        located = F.struct(*(field.alias(name) for name, field in fields.items()))
+        return F.when(value.isNotNull() & accept(value), located)
 
     return _let(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), locate)
 
@@ -115,7 +119,7 @@ def peak_entropy(candidate: ColumnOrName, alphabet: str, window: int) -> Column:
         lost = F.when(leaves >= 0, rises[counts[leaves] - 1]).otherwise(0.0)
         weight = before["weight"] - lost + rises[counts[enters] - (enters == leaves).cast("int")]
         return state(
-            F.transform(counts, lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int")),
+            F.transform(counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")),
             weight,
             F.when(move["full"], F.least(before["least"], weight)),
         )
@@ -216,6 +220,8 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     return spread(docs).select("doc_id", computed_once(secret_spans("text", allow_list=allow_list)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, replacement: str = "[REDACTED]", allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, replacement: str = "[REDACTED]", allow_list: Sequence[str] = ALLOW_LIST
+) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced. All rows, null texts and other columns stay as they are."""
     return spread(docs).withColumn("text", redacted("text", secret_spans("text", allow_list=allow_list), replacement))

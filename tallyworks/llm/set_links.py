@@ -116,15 +116,15 @@ def _loners(sets: DataFrame, decode: Decoder, similarity: Fraction) -> DataFrame
 
     features = text_function(sets.sparkSession, listed, "array<bigint>")("features")
     owners = sets.select("node", F.explode(features).alias("feature")).groupBy("feature")
-    private = owners.agg(F.min("node").alias("node"), F.count("*").alias("uses")).where("uses = 1").groupBy("node").count()
+    private = owners.agg(F.min("node").alias("node"), F.count("*").alias("uses")).where("uses = 1")
     sizes = sets.groupBy("node").agg(F.sum("n_features").alias("total"), F.min("n_features").alias("smallest"))
     shared = F.col("total") - F.col("count")
     too_few = shared * similarity.denominator < F.col("smallest").cast("bigint") * similarity.numerator
-    return sizes.join(private, "node").where(too_few).select("node")
+    return sizes.join(private.groupBy("node").count(), "node").where(too_few).select("node")
 
 
 def _with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the groups that are not one component yet, each marked as a ``stray`` or as part of the main one."""
+    """The members of the groups that are not one component yet. A ``stray`` lies outside the largest."""
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = store(labelled, "members")
     groups = labelled.groupBy("group", "component").count().groupBy("group")

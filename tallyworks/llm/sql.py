@@ -11,11 +11,13 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
+        unnest([array_to_string(words[i:i + 9], ' ')
+                FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
     FROM split WHERE is_item AND len(words) > 0
 ), stretches AS (
     SELECT row_no, width, unnest(generate_series(1, len(words) - width + 1)) AS first_word,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS phrase
+        unnest([array_to_string(words[i:i + width - 1], ' ')
+                FOR i IN generate_series(1, len(words) - width + 1)]) AS phrase
     FROM split JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words) WHERE NOT is_item
 ), hit_words AS (
     SELECT row_no, item_id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word_no

@@ -52,20 +52,23 @@ class SuffixArray:
 
     def occurrences(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern, ``low`` and ``high`` such that it occurs exactly at ``order[low:high]``."""
-        return self._bisect(query, starts, lengths, past_equal=False), self._bisect(query, starts, lengths, past_equal=True)
+        low = self._bisect(query, starts, lengths, past_equal=False)
+        return low, self._bisect(query, starts, lengths, past_equal=True)
 
     def _bisect(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, past_equal: bool) -> np.ndarray:
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
+        while len(active := np.flatnonzero(low < high)):
+            middle = (low[active] + high[active]) // 2
             suffixes = self.order[middle]
-            common = self._common_lengths(query, starts[open_], lengths[open_], suffixes)
-            smaller = self.symbols[suffixes + common] < query.take(starts[open_] + common, mode="clip")
-            go_right = np.where(common == lengths[open_], past_equal, smaller)
-            low[open_[go_right]], high[open_[~go_right]] = middle[go_right] + 1, middle[~go_right]
+            common = self._common_lengths(query, starts[active], lengths[active], suffixes)
+            smaller = self.symbols[suffixes + common] < query.take(starts[active] + common, mode="clip")
+            go_right = np.where(common == lengths[active], past_equal, smaller)
+            low[active[go_right]], high[active[~go_right]] = middle[go_right] + 1, middle[~go_right]
         return low
 
-    def _common_lengths(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    def _common_lengths(
+        self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, suffixes: np.ndarray
+    ) -> np.ndarray:
         """How many leading symbols each pattern shares with its suffix."""
         common = np.zeros(len(starts), np.int64)
         alive = np.arange(len(starts))
@@ -81,6 +84,7 @@ class SuffixArray:
         for same_shift in np.split(alive, run_offsets((suffixes - starts)[alive])[1:-1]):
             begins, shift = starts[same_shift], suffixes[same_shift[0]] - starts[same_shift[0]]
             first, last = begins.min(), min((begins + lengths[same_shift]).max(), len(self.symbols) - shift)
-            breaks = np.append(first + np.flatnonzero(query[first:last] != self.symbols[first + shift : last + shift]), last)
+            differs = query[first:last] != self.symbols[first + shift : last + shift]
+            breaks = np.append(first + np.flatnonzero(differs), last)
             common[same_shift] = np.minimum(breaks[np.searchsorted(breaks, begins)] - begins, lengths[same_shift])
         return common

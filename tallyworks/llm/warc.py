@@ -72,8 +72,8 @@ def write_archives(
     # a key of its own, which matches nothing and keeps a flood of empty pages out of a single task.
     is_long = F.length("payload") >= revisit_bytes
     rows = rows.withColumn("check", F.when(is_long, F.xxhash64("payload")).otherwise(F.xxhash64("page_id", "url")))
-    groups = rows.where(is_long).groupBy("digest", "check")
-    repeated = groups.agg(F.max(F.struct("page_id", "seconds", "url")).alias("original"), group_rows()).where(F.count("*") > 1)
+    original = F.max(F.struct("page_id", "seconds", "url")).alias("original")
+    repeated = rows.where(is_long).groupBy("digest", "check").agg(original, group_rows()).where(F.count("*") > 1)
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id")) & F.isnotnull("original")
     planned = join_back(rows, repeated, ["digest", "check"], "left").withColumns(
         {
@@ -110,7 +110,8 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     link = ["refers_to", "payload_digest"]
     stored = responses.withColumn("refers_to", F.col("page_id")).join(revisits.select(*link).distinct(), link, "semi")
     resolved = revisits.join(stored.select(*link, "payload").distinct(), link)
-    return responses.select(*page, "payload").union(resolved.select(*page, "payload")).select(*page, F.col("payload").cast("string").alias("html"))
+    html = F.col("payload").cast("string").alias("html")
+    return responses.select(*page, html).union(resolved.select(*page, html))
 
 
 def _identity(page: dict[str, Any], digest: str) -> tuple[str, str, str]:
@@ -132,7 +133,11 @@ def _page_record(page: dict[str, Any]) -> bytes:
     if page["original"]:
         names = ("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date")
         fields |= zip(names, _identity(page["original"], page["digest"]))
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, "Refers-To-Page-ID": page["original"]["page_id"], "Payload-Length": page["size"]}
+        fields |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "Refers-To-Page-ID": page["original"]["page_id"],
+            "Payload-Length": page["size"],
+        }
     return encode_record(fields, _HTTP_HEADER.format(page["size"]).encode() + page["payload"])
 
 

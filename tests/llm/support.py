@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "one",
     " Leading and  double   spaces ",
     "ÉCOLE École école İstanbul ǅ",
-    "no break     wide 　 ideographic \u0085 next",
+    "no\u00a0break \u00a0 \u2003 wide \u3000 ideographic \u0085 next",
     "😀 astral 𝒜 😀😀 end",
     "東京は晴れ。" * 40,
     "nul\x00byte \x1f unit",

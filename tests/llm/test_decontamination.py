@@ -79,7 +79,9 @@ def test_suffixes_are_sorted(symbols):
 @pytest.mark.parametrize("seed", range(30))
 def test_a_shard_of_repetitive_texts_gives_every_longest_match_and_hit(seed):
     draw = random.Random(seed)
-    texts, items = ([" ".join(draw.choices("abc", [seed + 1, 1, 0.1], k=draw.randint(0, 70))) for _ in range(4)] for _ in range(2))
+    texts, items = (
+        [" ".join(draw.choices("abc", [seed + 1, 1, 0.1], k=draw.randint(0, 70))) for _ in range(4)] for _ in range(2)
+    )
     search = ShardSearch(pa.array(texts), split_words(pa.array(items), NOT_ALPHANUMERIC))
     longest = []
     for item in items:

@@ -17,7 +17,9 @@ from tallyworks.llm.parcels import pack, unpack
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
-TRAINING = [*ODD_TEXTS, *(prose(seed, 150) for seed in range(40)), *(f"click here {prose(seed, 1)} " * 25 for seed in range(40))]
+TRAINING = [
+    *ODD_TEXTS, *(prose(seed, 150) for seed in range(40)), *(f"click here {prose(seed, 1)} " * 25 for seed in range(40))
+]
 
 
 def tokens(text):
@@ -43,7 +45,9 @@ def plain_scorer(texts, min_trigram_count=2):
     def total_and_weight(context):
         mass = math.fsum(kept[context].values())
         total = totals[context] + (mass >= totals[context])
-        lower = 1 - math.fsum(probability(context[1:], word) for word in kept[context]) if context else MOST_SYMBOLS // 2
+        lower = (
+            1 - math.fsum(probability(context[1:], word) for word in kept[context]) if context else MOST_SYMBOLS // 2
+        )
         return total, (1 - mass / total) / lower
 
     def probability(context, word):
@@ -55,7 +59,12 @@ def plain_scorer(texts, min_trigram_count=2):
     def score(text):
         seen = [counts[(token,)] for token in tokens(text)]
         base = math.fsum(math.log10((count + 1) / (totals[()] + len(kept[()]) + 1)) for count in seen)
-        return len(seen), sum(map(bool, seen)), base, math.fsum(math.log10(probability(g[:-1], g[-1])) for g in histories(text))
+        return (
+            len(seen),
+            sum(map(bool, seen)),
+            base,
+            math.fsum(math.log10(probability(g[:-1], g[-1])) for g in histories(text)),
+        )
 
     return score
 
@@ -77,7 +86,9 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
 def test_scores_equal_plain_katz_however_hot_words_and_pairs_are_spread(spark, min_trigram_count, shard_tokens):
     model = train_katz(documents(spark, enumerate(TRAINING)).repartition(3), min_trigram_count, shard_tokens)
     assert (len(model.layout.hot_pairs) > 0) == (shard_tokens == 300)
-    rows = [*enumerate(TRAINING), (None, "Never seen words"), (5, "click here"), (5, "click here"), (999, prose(99, 30_000))]
+    rows = [
+        *enumerate(TRAINING), (None, "Never seen words"), (5, "click here"), (5, "click here"), (999, prose(99, 30_000))
+    ]
     score = plain_scorer(TRAINING, min_trigram_count)
     assert_rows(score_texts(documents(spark, rows), model), [(doc_id, *score(text)) for doc_id, text in rows])
 

@@ -24,7 +24,11 @@ def shingles(text):
 def expected_groups(rows, percent):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    links = [(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(linkable, 2)
+        if 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
+    ]
     component = smallest_reachable([doc_id for doc_id, _ in rows], links)
     return [(doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets]
 

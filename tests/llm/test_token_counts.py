@@ -18,7 +18,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, executed_plan
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" " * 6, *"ab1.'\n\té▁  　\u0085́\x1c東😀", "'s", "<s>", "<|endoftext|>", "the"]
+FRAGMENTS = [*" " * 6, *"ab1.'\n\té▁\u00a0\u2003\u3000\u0085\u0301\x1c東😀", "'s", "<s>", "<|endoftext|>", "the"]
 
 
 @cache

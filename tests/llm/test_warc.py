@@ -48,10 +48,17 @@ def test_pages_survive_the_round_trip_with_repeated_payloads_stored_once(spark,
 
     expected = []
     for page_id, _, html in PAGES:
-        payload, kind = (html or "").encode(), ("revisit", 29) if html == LONG_ENOUGH and page_id != 29 else ("response", None)
+        payload, kind = (
+            (html or "").encode(), ("revisit", 29) if html == LONG_ENOUGH and page_id != 29 else ("response", None)
+        )
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
-    assert_rows(read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), expected)
-    assert_rows(restore_pages(spark, folder), rows_of(table.selectExpr("page_id", "url", "fetched", "ifnull(html, '')")))
+    assert_rows(
+        read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        expected,
+    )
+    assert_rows(
+        restore_pages(spark, folder), rows_of(table.selectExpr("page_id", "url", "fetched", "ifnull(html, '')"))
+    )
 
 
 def test_records_can_be_read_by_offset_with_plain_gzip(spark, tmp_path):
