@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -33,33 +33,54 @@ from tallyworks.llm.arrays import (
 )
 from tallyworks.llm.backoff import MOST_DISCOUNTED, SYMBOL_BITS, Level, Unigrams, good_turing_discounts, last_symbols
 from tallyworks.llm.lexicon import BEGIN, MOST_SYMBOLS, Lexicon, Symbols, Tokens, learn_lexicon
-from tallyworks.llm.parcels import PARCEL, deliver, parcels, received, summed, unpack
+from tallyworks.llm.parcels import FAN_OUT, PARCEL, Columns, deliver, parcels, received, summed, widest_span
 from tallyworks.llm.tasks import BATCH_BYTES, balanced_batches, map_batches, spread, store, type_of
-from tallyworks.session import shuffle_partitions
-
-SHARD_TOKENS = 2**21
 
 # The kinds of parcel. A shard's tables sort before the tokens that are to be scored with them.
-_BIGRAMS, _BIGRAM_CONTEXTS, _TRIGRAMS, _TRIGRAM_CONTEXTS, _TOKENS, _SCORES, _FREQUENCIES, _HOT_PAIRS = range(8)
+_BIGRAMS, _BIGRAM_CONTEXTS, _TRIGRAMS, _TRIGRAM_CONTEXTS, _TOKENS, _SCORES = range(6)
+_HOT_PAIRS, _BIGRAM_FREQUENCIES, _TRIGRAM_FREQUENCIES = range(6, 9)
+_TABLE_KINDS = {2: (_BIGRAMS, _BIGRAM_CONTEXTS), 3: (_TRIGRAMS, _TRIGRAM_CONTEXTS)}
 # Log probabilities are added as integers in these units, so a text's score does not depend on the order of adding.
 _LOG_UNIT = -(2.0**-32)
-_TRAINING_BATCH_BYTES = 2 * BATCH_BYTES
+_ROUTED_BATCH_BYTES = 2 * BATCH_BYTES
+_ROWS_SENT_TOGETHER = 4096
 _SYMBOL = np.dtype("<u4")
-_FREQUENCY_SLOTS = MOST_DISCOUNTED + 3
+_ENCODED = "n_tokens bigint, log_counts double, log_shared double, symbols binary, rare array<bigint>"
+
+Discounts = dict[int, np.ndarray]
+
+
+class Katz(NamedTuple):
+    """``min_trigram_count`` and ``n_symbols`` shape the model; the others only lay out the work."""
+
+    min_trigram_count: int = 2
+    n_symbols: int = MOST_SYMBOLS
+    shard_tokens: int = 2**21
+    fan_out: int = FAN_OUT
 
 
 class Layout(NamedTuple):
     """Which of ``n_shards`` holds what. ``hot_pairs`` has at most two entries per shard."""
 
+    settings: Katz
     symbols: Broadcast[Symbols]
     n_shards: int
-    shard_tokens: int
     hot_pairs: np.ndarray = np.empty(0, np.int64)
     hot_pair_counts: np.ndarray = np.empty(0, np.int64)
 
+    def send(self, shards: np.ndarray, kind: int, columns: Columns) -> pa.RecordBatch:
+        """In a task, rows as parcels for their shards."""
+        return parcels(shards, kind, columns, widest_span(self.n_shards, self.settings.fan_out))
+
+    def at_shards(
+        self, sent: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str = PARCEL
+    ) -> DataFrame:
+        """Deliver what was ``sent``, and let ``work`` read it with this layout."""
+        return map_batches(deliver(sent, self.n_shards, self.settings.fan_out), partial(work, self), schema)
+
     def shards_needed(self, counts: np.ndarray) -> np.ndarray:
         """Over how many shards to spread something that occurs this often."""
-        return np.minimum(2 * counts // self.shard_tokens + 1, self.n_shards)
+        return np.minimum(2 * counts // self.settings.shard_tokens + 1, self.n_shards)
 
     def word_copies(self, symbols: np.ndarray) -> np.ndarray:
         """How many shards hold the bigrams that begin with each symbol."""
@@ -86,7 +107,7 @@ class KatzModel(NamedTuple):
 
     lexicon: Lexicon
     layout: Layout
-    discounts: dict[int, np.ndarray]
+    discounts: Discounts
     table: DataFrame
 
 
@@ -116,67 +137,84 @@ def _together(columns: list[np.ndarray]) -> np.ndarray:
 
 def _tally_trigrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's trigram counts, addressed by the last two symbols so that a shard can count bigrams as well."""
-    for batch in balanced_batches(batches, "text", _TRAINING_BATCH_BYTES):
+    for batch in balanced_batches(batches, "text", _ROUTED_BATCH_BYTES):
         tokens = Tokens.of(batch["text"])
         grams = np.sort(_trigrams(layout.symbols.value.lookup(tokens.words)[0][tokens.codes], tokens.offsets))
         bounds = run_offsets(grams)
         grams = grams[bounds[:-1]]
-        yield parcels(_hashed(last_symbols(grams, 2)) % layout.n_shards, _TRIGRAMS, [*_apart(grams, 3), np.diff(bounds)])
+        shards = _hashed(last_symbols(grams, 2)) % layout.n_shards
+        yield layout.send(shards, _TRIGRAMS, [*_apart(grams, 3), np.diff(bounds)])
 
 
-def _count(layout: Layout, min_trigram_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard: the corpus-wide counts of its bigrams and trigrams, their frequencies, and its hot pairs."""
+def _count(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard: the corpus-wide counts of its n-grams, how many have each low count, and its hot pairs."""
     for shard, arrived in received(batches):
         trigrams, counts = summed((_together(columns[:3]), columns[3]) for _, columns in arrived)
         bigrams, bigram_counts = summed([(last_symbols(trigrams, 2), counts)])
         # A text's first token has only a bigram.
         counts = counts * (trigrams >> SYMBOL_BITS != BEGIN)
-        slots = np.append(np.minimum(bigram_counts, _FREQUENCY_SLOTS - 1), np.minimum(counts, _FREQUENCY_SLOTS - 1) + _FREQUENCY_SLOTS)
-        frequencies = np.bincount(slots)
-        kept, hot = counts >= min_trigram_count, layout.shards_needed(bigram_counts) > 1
-        for kind, columns in (
-            (_BIGRAMS, [bigrams, bigram_counts]),
-            (_TRIGRAMS, [trigrams[kept], counts[kept]]),
-            (_FREQUENCIES, [np.arange(len(frequencies)), frequencies]),
-            (_HOT_PAIRS, [bigrams[hot], bigram_counts[hot]]),
-        ):
-            yield parcels(np.full(len(columns[0]), shard), kind, columns)
-
-
-def _route_counts(layout: Layout, min_trigram_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, hot = counts >= layout.settings.min_trigram_count, layout.shards_needed(bigram_counts) > 1
+        yield parcels(shard, _BIGRAMS, [bigrams, bigram_counts])
+        yield parcels(shard, _TRIGRAMS, [trigrams[kept], counts[kept]])
+        yield parcels(shard, _HOT_PAIRS, [bigrams[hot], bigram_counts[hot]])
+        for kind, values in ((_BIGRAM_FREQUENCIES, bigram_counts), (_TRIGRAM_FREQUENCIES, counts)):
+            frequencies = np.bincount(values[values <= MOST_DISCOUNTED + 1])
+            yield parcels(shard, kind, [np.arange(len(frequencies)), frequencies])
+
+
+def _summaries(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The hot pairs and both orders' frequencies, added up over the shards, as sorted keys and their values."""
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, (keys, values) in (portion for _, arrived in received(batches) for portion in arrived):
+            yield pa.record_batch({"kind": np.full(len(keys), kind), "key": keys, "value": values})
+
+    wanted = [_HOT_PAIRS, _BIGRAM_FREQUENCIES, _TRIGRAM_FREQUENCIES]
+    rows = map_batches(counts.where(F.col("kind").isin(wanted)), as_rows, "kind bigint, key bigint, value bigint")
+    totals = rows.groupBy("kind", "key").sum("value").toArrow().sort_by("key")
+    kinds, keys, values = (column.to_numpy() for column in totals.columns)
+    return {kind: (keys[kinds == kind], values[kinds == kind]) for kind in wanted}
+
+
+def _route_counts(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send counts to every shard that needs them. A bigram's count is also the total of a trigram context."""
-    for kind, (grams, counts) in (parcel for _, arrived in received(batches) for parcel in arrived):
-        if kind == _BIGRAMS:
-            copies = layout.word_copies(grams >> SYMBOL_BITS)
-            rows = owners_of(copies)
-            yield parcels(layout.word_shards(grams[rows] >> SYMBOL_BITS, ranges(0, copies)), kind, [grams[rows], counts[rows]])
-            kind, grams, counts = _TRIGRAM_CONTEXTS, grams[counts >= min_trigram_count], counts[counts >= min_trigram_count]
-        pairs = grams >> SYMBOL_BITS if kind == _TRIGRAMS else grams
+
+    def by_pair(kind: int, pairs: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         copies = layout.pair_copies(pairs)
         rows = owners_of(copies)
-        yield parcels(layout.pair_shards(pairs[rows], ranges(0, copies)), kind, [grams[rows], counts[rows]])
+        return layout.send(layout.pair_shards(pairs[rows], ranges(0, copies)), kind, [grams[rows], counts[rows]])
 
+    for kind, (grams, counts) in (portion for _, arrived in received(batches) for portion in arrived):
+        contexts = grams >> SYMBOL_BITS
+        if kind == _TRIGRAMS:
+            yield by_pair(kind, contexts, grams, counts)
+        else:
+            copies = layout.word_copies(contexts)
+            rows, continued = owners_of(copies), counts >= layout.settings.min_trigram_count
+            yield layout.send(layout.word_shards(contexts[rows], ranges(0, copies)), kind, [grams[rows], counts[rows]])
+            yield by_pair(_TRIGRAM_CONTEXTS, grams[continued], grams[continued], counts[continued])
 
-def _estimate(layout: Layout, discounts: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _estimate(discounts: Discounts, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard: both orders' n-grams, and their contexts with totals and backoff weights."""
     for shard, arrived in received(batches):
         parts = defaultdict(list)
         for kind, columns in arrived:
             parts[kind].append(columns)
-        grams, counts = summed(parts.pop(_BIGRAMS, []))
-        totals = row_sums(counts, run_offsets(grams >> SYMBOL_BITS))
-        bigrams = Level.estimate(Unigrams(layout.symbols.value.probabilities), discounts[2], grams, counts, totals)
-        (grams, counts), (pairs, totals) = summed(parts.pop(_TRIGRAMS, [])), summed(parts.pop(_TRIGRAM_CONTEXTS, []))
-        totals = totals[find_sorted(grams >> SYMBOL_BITS, pairs)[0]]
-        trigrams = Level.estimate(bigrams, discounts[3], grams, counts, totals)
-        for level, gram_kind, context_kind in ((bigrams, _BIGRAMS, _BIGRAM_CONTEXTS), (trigrams, _TRIGRAMS, _TRIGRAM_CONTEXTS)):
-            yield parcels(np.full(len(level.grams), shard), gram_kind, [level.grams, level.counts])
-            yield parcels(np.full(len(level.contexts), shard), context_kind, [level.contexts, level.totals, level.weights])
-
-
-def train_katz(
-    docs: DataFrame, min_trigram_count: int = 2, shard_tokens: int = SHARD_TOKENS, n_symbols: int = MOST_SYMBOLS
-) -> KatzModel:
+        level = Unigrams(layout.symbols.value.probabilities)
+        for order, (gram_kind, context_kind) in _TABLE_KINDS.items():
+            grams, counts = summed(parts.pop(gram_kind, []))
+            if order == 2:
+                totals = row_sums(counts, run_offsets(grams >> SYMBOL_BITS))
+            else:
+                pairs, pair_counts = summed(parts.pop(context_kind, []))
+                totals = pair_counts[find_sorted(grams >> SYMBOL_BITS, pairs)[0]]
+            level = Level.estimate(level, discounts[order], grams, counts, totals)
+            yield parcels(shard, gram_kind, [level.grams, level.counts])
+            yield parcels(shard, context_kind, [level.contexts, level.totals, level.weights])
+
+
+def train_katz(docs: DataFrame, settings: Katz = Katz()) -> KatzModel:
     """Count all words, bigrams and trigrams of every row's whole ``text``, and estimate the model from them.
 
     Counts up to five are discounted by Good-Turing. As Katz suggests, a trigram below ``min_trigram_count`` is
@@ -186,24 +224,21 @@ def train_katz(
     every word is unknown and equally likely. Other columns are ignored.
     """
     texts = spread(docs).select("text")
-    lexicon = learn_lexicon(texts, n_symbols)
-    n_shards = max(-(-lexicon.n_tokens // shard_tokens), docs.sparkSession.sparkContext.defaultParallelism)
-    layout = Layout(lexicon.symbols, n_shards, shard_tokens)
+    lexicon = learn_lexicon(texts, settings.n_symbols)
+    n_shards = max(-(-lexicon.n_tokens // settings.shard_tokens), docs.sparkSession.sparkContext.defaultParallelism)
+    layout = Layout(settings, lexicon.symbols, n_shards)
 
     tallies = map_batches(texts, partial(_tally_trigrams, layout), PARCEL)
-    counts = store(map_batches(deliver(tallies), partial(_count, layout, min_trigram_count), PARCEL), "ngram-counts")
-    summaries = counts.where(F.col("kind").isin(_FREQUENCIES, _HOT_PAIRS)).collect()
-    frequencies, (hot_pairs, hot_pair_counts) = (
-        summed(unpack(row.payload) for row in summaries if row.kind == kind) for kind in (_FREQUENCIES, _HOT_PAIRS)
-    )
+    counts = store(layout.at_shards(tallies, _count), "ngram-counts")
+    summaries = _summaries(counts)
     discounts = {
-        order: good_turing_discounts(dict(zip(frequencies[0] - (order - 2) * _FREQUENCY_SLOTS, frequencies[1])))
-        for order in (2, 3)
+        order: good_turing_discounts(dict(zip(*summaries[kind])))
+        for order, kind in ((2, _BIGRAM_FREQUENCIES), (3, _TRIGRAM_FREQUENCIES))
     }
-    layout = layout._replace(hot_pairs=hot_pairs, hot_pair_counts=hot_pair_counts)
+    layout = Layout(settings, lexicon.symbols, n_shards, *summaries[_HOT_PAIRS])
 
-    routed = map_batches(counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)), partial(_route_counts, layout, min_trigram_count), PARCEL)
-    table = store(map_batches(deliver(routed), partial(_estimate, layout, discounts), PARCEL), "katz-model")
+    routed = map_batches(counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)), partial(_route_counts, layout), PARCEL)
+    table = store(layout.at_shards(routed, partial(_estimate, discounts)), "katz-model")
     return KatzModel(lexicon, layout, discounts, table)
 
 
@@ -228,35 +263,39 @@ def _encode(symbols: Broadcast[Symbols], batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _route_tokens(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in balanced_batches(batches, "symbols", _TRAINING_BATCH_BYTES):
+    for batch in balanced_batches(batches, "symbols", _ROUTED_BATCH_BYTES):
         data, offsets = flat_bytes(batch["symbols"])
         offsets = offsets // _SYMBOL.itemsize
         grams, rows = _trigrams(data.view(_SYMBOL), offsets), np.repeat(batch["row"].to_numpy(), np.diff(offsets))
-        yield parcels(layout.pair_shards(grams >> SYMBOL_BITS, _hashed(rows)), _TOKENS, [rows, *_apart(grams, 3)])
+        yield layout.send(layout.pair_shards(grams >> SYMBOL_BITS, _hashed(rows)), _TOKENS, [rows, *_apart(grams, 3)])
+
+
+def _levels(tables: dict[int, Columns], discounts: Discounts, layout: Layout) -> Level:
+    """One shard's stored tables as its trigram level over its bigram level over the unigrams."""
+    level, none = Unigrams(layout.symbols.value.probabilities), np.empty(0, np.int64)
+    for order, (gram_kind, context_kind) in _TABLE_KINDS.items():
+        grams, counts = tables.get(gram_kind, [none] * 2)
+        contexts, totals, weights = tables.get(context_kind, [none] * 3)
+        level = Level(level, discounts[order], grams, counts, contexts, totals, weights.view(np.float64))
+    return level
 
 
-def _score_tokens(
-    layout: Layout, discounts: dict[int, np.ndarray], n_totals: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _score_tokens(discounts: Discounts, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Score the tokens that stream past each shard's tables, and address their sums per text by the text's row."""
-    none = np.empty(0, np.int64)
     for _, arrived in received(batches):
         tables = {}
         for kind, columns in arrived:
             if kind != _TOKENS:
                 tables[kind] = columns
                 continue
-            level = Unigrams(layout.symbols.value.probabilities)
-            for order, gram_kind, context_kind in ((2, _BIGRAMS, _BIGRAM_CONTEXTS), (3, _TRIGRAMS, _TRIGRAM_CONTEXTS)):
-                contexts, totals, weights = tables.get(context_kind, [none] * 3)
-                level = Level(level, discounts[order], *tables.get(gram_kind, [none] * 2), contexts, totals, weights.view(np.float64))
-            units = np.rint(np.log10(level.probabilities(_together(columns[1:]))) / _LOG_UNIT).astype(np.int64)
+            probabilities = _levels(tables, discounts, layout).probabilities(_together(columns[1:]))
+            units = np.rint(np.log10(probabilities) / _LOG_UNIT).astype(np.int64)
             bounds = run_offsets(columns[0])
-            rows = columns[0][bounds[:-1]]
-            yield parcels(_hashed(rows >> 12) % n_totals, _SCORES, [rows, row_sums(units, bounds)])
+            rows, sums = summed([(columns[0][bounds[:-1]], row_sums(units, bounds))])
+            yield layout.send(_hashed(rows // _ROWS_SENT_TOGETHER) % layout.n_shards, _SCORES, [rows, sums])
 
 
-def _total_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _total_scores(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, arrived in received(batches):
         yield pa.record_batch(list(summed(columns for _, columns in arrived)), ["row", "units"])
 
@@ -286,21 +325,20 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     and equal texts get equal scores. An empty table gives no rows. Other columns are ignored.
     """
     lexicon, layout = model.lexicon, model.layout
-    schema = f"doc_id {type_of(docs, 'doc_id')}, n_tokens bigint, log_counts double, log_shared double, symbols binary, rare array<bigint>"
+    schema = f"doc_id {type_of(docs, 'doc_id')}, {_ENCODED}"
     encoded = map_batches(spread(docs).select("doc_id", "text"), partial(_encode, lexicon.symbols), schema)
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
 
     tokens = map_batches(encoded.select("row", "symbols"), partial(_route_tokens, layout), PARCEL)
-    score_tokens = partial(_score_tokens, layout, model.discounts, shuffle_partitions(docs.sparkSession))
-    sums = map_batches(deliver(model.table.union(tokens)), score_tokens, PARCEL)
-    totals = map_batches(deliver(sums), _total_scores, "row bigint, units bigint")
+    sums = layout.at_shards(model.table.union(tokens), partial(_score_tokens, model.discounts))
+    totals = layout.at_shards(sums, _total_scores, "row bigint, units bigint")
 
     figures = encoded.join(totals, "row").join(_rare_word_figures(encoded, lexicon), "row", "left")
-    smoothed_total = math.log10(lexicon.n_tokens + lexicon.n_words + 1)
+    log_totals = F.col("n_tokens") * math.log10(lexicon.n_tokens + lexicon.n_words + 1)
     return figures.select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
-        (F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * smoothed_total).alias("base_score"),
+        (F.col("log_counts") + F.zeroifnull("rare_log_counts") - log_totals).alias("base_score"),
         (F.col("units") * _LOG_UNIT + F.zeroifnull("log_rare") - F.col("log_shared")).alias("score"),
     )

@@ -1,11 +1,14 @@
 """Shuffling columns of small integers in compressed parcels, where a Spark row for each would cost ten times as much.
 
 A parcel holds the rows that one batch sends to one shard. Spark partitions and moves the parcels like any other rows.
+With very many shards a batch would have only a few rows for each, so parcels are then addressed to spans of shards and
+relayed: merged with others for the same span, and divided further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,15 +16,21 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import run_offsets, sum_by_key
+from tallyworks.llm.tasks import map_batches
 
-PARCEL = "shard int, kind tinyint, payload binary"
+PARCEL = "shard int, span int, kind tinyint, payload binary"
+FAN_OUT = 1024
 
+Columns = Sequence[np.ndarray]
+
+_ROWS_PER_PORTION = 2**19
 _ROWS_BEFORE_MERGING = 2**21
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
+def pack(columns: Columns) -> bytes:
     """Equally long columns of 64-bit values, compressed. The first is stored as differences, so it should rise.
 
     Each byte position of a column is compressed by itself, and the positions that are all zero are left out.
@@ -51,34 +60,76 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     return [np.cumsum(columns[0]), *columns[1:]]
 
 
-def parcels(shards: np.ndarray, kind: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One parcel for each shard that rows are addressed to. Rows keep their order within a parcel."""
-    addressed = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards)))
+def widest_span(n_shards: int, fan_out: int) -> int:
+    """How many shards a parcel must be addressed to for a batch to send no more than ``fan_out`` parcels."""
+    span = 1
+    while span * fan_out < n_shards:
+        span *= fan_out
+    return span
+
+
+def parcels(shards: np.ndarray | int, kind: int, columns: Columns, span: int = 1) -> pa.RecordBatch:
+    """One parcel for each ``span`` of shards that rows are addressed to. Rows keep their order within a parcel."""
+    shards = np.broadcast_to(shards, len(columns[0])).astype(np.int64)
+    if span > 1:
+        columns = [*columns, shards % span]
+    addressed = np.sort(shards // span * span << 32 | np.arange(len(shards)))
     shards, order = addressed >> 32, addressed & 2**32 - 1
     bounds = run_offsets(shards)
     payloads = [pack([column[order[start:end]] for column in columns]) for start, end in zip(bounds, bounds[1:])]
     return pa.record_batch(
         {
             "shard": shards[bounds[:-1]].astype(np.int32),
+            "span": np.full(len(payloads), span, np.int32),
             "kind": np.full(len(payloads), kind, np.int8),
             "payload": pa.array(payloads, pa.binary()),
         }
     )
 
 
-def deliver(addressed: DataFrame) -> DataFrame:
-    """Shuffle parcels so that a task meets them shard by shard, and kind by kind within a shard."""
+def deliver(addressed: DataFrame, n_shards: int, fan_out: int) -> DataFrame:
+    """Shuffle parcels so that a task meets them shard by shard, and kind by kind within a shard.
+
+    That takes one shuffle for up to ``fan_out`` shards, and one more for each further factor of ``fan_out``.
+    """
+    span = widest_span(n_shards, fan_out)
+    while span > 1:
+        # A span is relayed by as many tasks as it has shards. The sender picks one, so a retry picks the same.
+        relayed = addressed.withColumn("relay", F.col("shard") + F.pmod(F.spark_partition_id(), "span"))
+        ordered = relayed.repartition("relay").sortWithinPartitions("shard", "span", "kind")
+        addressed, span = map_batches(ordered, partial(_relay, fan_out), PARCEL), span // fan_out
     return addressed.repartition("shard").sortWithinPartitions("shard", "kind")
 
 
-def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, list[np.ndarray]]]]]:
-    """Each delivered shard with its ``(kind, columns)`` parcels, which are unpacked one at a time."""
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["kind"].to_pylist(), batch["payload"]))
-    for shard, own in groupby(rows, itemgetter(0)):
-        yield shard, ((kind, unpack(payload.as_py())) for _, kind, payload in own)
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Columns]]:
+    """The shard, span, kind and columns of consecutive like parcels, joined into portions of a bounded size."""
+    rows = (row for batch in batches for row in zip(*batch.columns[:4]))
+    for address, alike in groupby(rows, lambda row: [value.as_py() for value in row[:3]]):
+        held, size = [], 0
+        for *_, payload in alike:
+            if size >= _ROWS_PER_PORTION:
+                yield *address, list(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+            held.append(unpack(payload.as_py()))
+            size += len(held[-1][0])
+        yield *address, list(map(np.concatenate, zip(*held)))
+
+
+def _relay(fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, span, kind, columns in _portions(batches):
+        order = np.argsort(columns[0], kind="stable")
+        columns = [column[order] for column in columns]
+        within_span = columns.pop() if span > 1 else 0
+        yield parcels(shard + within_span, kind, columns, max(span // fan_out, 1))
+
+
+def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, Columns]]]]:
+    """Each delivered shard with the ``(kind, columns)`` of its rows, which are unpacked a portion at a time."""
+    for shard, own in groupby(_portions(batches), itemgetter(0)):
+        yield shard, ((kind, columns) for _, _, kind, columns in own)
 
 
-def summed(parts: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def summed(parts: Iterable[Columns]) -> tuple[np.ndarray, np.ndarray]:
     """``sum_by_key`` over a stream of ``(keys, values)``, in memory that follows the distinct keys only."""
     held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     waiting = 0

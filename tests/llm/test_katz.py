@@ -11,7 +11,7 @@ import pytest
 
 from tallyworks.llm.arrays import row_sums, run_offsets
 from tallyworks.llm.backoff import SYMBOL_BITS, Level, Unigrams, good_turing_discounts
-from tallyworks.llm.katz import score_texts, train_katz
+from tallyworks.llm.katz import Katz, score_texts, train_katz
 from tallyworks.llm.lexicon import MOST_SYMBOLS
 from tallyworks.llm.parcels import pack, unpack
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -82,20 +82,20 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     assert good_turing_discounts({1: 1, 2: 9, 3: 50}).tolist() == [1, 0.5, 1, 1, 1, 1, 1]
 
 
-@pytest.mark.parametrize(("min_trigram_count", "shard_tokens"), [(2, 2**21), (2, 300), (1, 300)])
-def test_scores_equal_plain_katz_however_hot_words_and_pairs_are_spread(spark, min_trigram_count, shard_tokens):
-    model = train_katz(documents(spark, enumerate(TRAINING)).repartition(3), min_trigram_count, shard_tokens)
-    assert (len(model.layout.hot_pairs) > 0) == (shard_tokens == 300)
+@pytest.mark.parametrize("settings", [Katz(), Katz(shard_tokens=300, fan_out=5), Katz(1, shard_tokens=300)])
+def test_scores_equal_plain_katz_however_hot_words_are_spread_and_relayed(spark, settings):
+    model = train_katz(documents(spark, enumerate(TRAINING)).repartition(3), settings)
+    assert (len(model.layout.hot_pairs) > 0 and model.layout.n_shards > 25) == (settings.shard_tokens == 300)
     rows = [
         *enumerate(TRAINING), (None, "Never seen words"), (5, "click here"), (5, "click here"), (999, prose(99, 30_000))
     ]
-    score = plain_scorer(TRAINING, min_trigram_count)
+    score = plain_scorer(TRAINING, settings.min_trigram_count)
     assert_rows(score_texts(documents(spark, rows), model), [(doc_id, *score(text)) for doc_id, text in rows])
 
 
 @pytest.mark.parametrize("n_symbols", [2, 64])
 def test_words_that_share_symbols_keep_their_exact_counts_and_all_mass(spark, n_symbols):
-    model = train_katz(documents(spark, enumerate(TRAINING)), shard_tokens=1000, n_symbols=n_symbols)
+    model = train_katz(documents(spark, enumerate(TRAINING)), Katz(n_symbols=n_symbols, shard_tokens=1000))
     symbols, half = model.lexicon.symbols.value, n_symbols // 2
     assert symbols.probabilities.sum() == pytest.approx(1, abs=1e-12)
     members = np.full(half, model.lexicon.unknown_probability)
