@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from importlib import import_module
 
@@ -34,11 +34,11 @@ _MODULES = (
 _OPTIONS = ("refresh", "continent", "codes", "before", "start", "run_name")
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[str] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every query and job by name: the public functions of the modules that hold them."""
     return {
         name: member
-        for module in (import_module(f"tallyworks.{path}") for path in _MODULES)
+        for module in (import_module(f"tallyworks.{path}") for path in modules)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -48,12 +48,12 @@ def _iso_date(text: str) -> str:
     return date.fromisoformat(text).isoformat()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Collection[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     actions = parser.add_subparsers(dest="action", required=True)
     actions.add_parser("list", help="describe every query and job")
     run = actions.add_parser("run", help="run a query or job and show the start of its result")
-    run.add_argument("name", choices=commands(), metavar="NAME")
+    run.add_argument("name", choices=names, metavar="NAME")
     run.add_argument("--input", required=True, help="the data folder, or the CSV input of a job that loads CSV")
     run.add_argument("--output", help="the folder to store results in")
     run.add_argument("--refresh", action="store_true", default=None, help="rebuild the base tables that a job reuses")
@@ -67,16 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = _MODULES) -> None:
+    """Run the command line, offering the queries and jobs of ``modules``."""
+    offered = commands(modules)
+    parser = _parser(offered)
     args = parser.parse_args(argv)
     if args.action == "list":
-        for name, command in commands().items():
+        for name, command in offered.items():
             print(f"{name:32}{inspect.getdoc(command).splitlines()[0]}")
         return
 
-    command = commands()[args.name]
+    command = offered[args.name]
     parameters = inspect.signature(command).parameters
     options = {name: value for name in _OPTIONS if (value := getattr(args, name)) is not None}
     if unfit := options.keys() - parameters.keys():
