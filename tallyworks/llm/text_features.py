@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyworks.llm.arrays import flat_bytes, owners_of, run_offsets, scramble
+from tallyworks.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, run_offsets, scramble
 from tallyworks.llm.words import Words, split_words
 
 # Any byte outside these classes is a symbol. The bytes of characters beyond ASCII count as lower-case letters.
@@ -28,7 +28,8 @@ _CLASS_OF = bytes(
     for code in range(256)
 )
 _WORD_LENGTH_STEPS = (2, 4, 7, 12, 20)
-_REPEAT_WIDTHS = (2, 4)
+# Any text reuses more words and pairs the longer it goes on, so their repeats are counted within stretches.
+_STRETCH_WORDS = 256
 # Shares are smoothed as if each text had this many more words, so that a text of three words is not extreme.
 _EXTRA_WORDS = 8
 
@@ -36,8 +37,7 @@ _EXTRA_WORDS = 8
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of finite numbers per text, depending on that text alone. A null text is an empty one."""
     words = split_words(texts)
-    shares = np.hstack([_byte_shares(texts), _word_shares(words)])
-    return np.column_stack([np.sqrt(shares), np.log1p(words.counts) / 10])
+    return np.sqrt(np.hstack([_byte_shares(texts), _word_shares(words)]))
 
 
 def _tally(owners: np.ndarray, classes: np.ndarray, n_texts: int, n_classes: int) -> np.ndarray:
@@ -52,26 +52,32 @@ def _byte_shares(texts: pa.Array) -> np.ndarray:
 
 
 def _word_shares(words: Words) -> np.ndarray:
-    """The shares of words by length, of the commonest word, and of the words, pairs and quadruples seen before."""
+    """The shares of words by length, of the commonest word, of repeated words, pairs, quadruples and of one word."""
     n_texts, owners = len(words.counts), owners_of(words.counts)
     steps = np.searchsorted(_WORD_LENGTH_STEPS, pc.binary_length(words.vocabulary).to_numpy(), "right")
-    columns = [_tally(owners, steps[words.codes], n_texts, len(_WORD_LENGTH_STEPS) + 1)]
-
-    holders, repeats = _repeats(owners, words.codes)
     commonest = np.zeros(n_texts, np.int64)
-    np.maximum.at(commonest, holders, repeats)
-    columns += [commonest, np.bincount(holders, repeats, n_texts)]
-    grams = words.codes.astype(np.uint64)
-    for width in _REPEAT_WIDTHS:
-        grams = scramble(grams[: -width // 2] + width) + grams[width // 2 :]
-        inside = owners[: len(grams)] == owners[width - 1 :]
-        hashes = (scramble(grams[inside]) >> 24).astype(np.int64)
-        columns.append(np.bincount(*_repeats(owners[: len(grams)][inside], hashes), n_texts))
-    return np.column_stack(columns) / (words.counts + _EXTRA_WORDS)[:, None]
+    np.maximum.at(commonest, *_repeats(owners, words.codes))
+    columns = [_tally(owners, steps[words.codes], n_texts, len(_WORD_LENGTH_STEPS) + 1), commonest]
+
+    n_stretches = words.counts // _STRETCH_WORDS + 1
+    stretches = offsets_of(n_stretches)[owners] + ranges(0, words.counts) // _STRETCH_WORDS
+    singles = words.codes.astype(np.uint64)
+    pairs = scramble(singles[:-1] + 1) + singles[1:]
+    quadruples = scramble(pairs[:-2]) + pairs[2:]
+    for grams, scopes, scope_owners in (
+        (singles, stretches, owners_of(n_stretches)),
+        (pairs, stretches, owners_of(n_stretches)),
+        (quadruples, owners, np.arange(n_texts)),
+    ):
+        firsts = scopes[: len(grams)]
+        inside = firsts == scopes[len(scopes) - len(grams) :]
+        holders, repeats = _repeats(firsts[inside], (scramble(grams[inside]) >> 24).astype(np.int64))
+        columns.append(np.bincount(scope_owners[holders], repeats, n_texts))
+    return np.column_stack([*columns, np.ones(n_texts)]) / (words.counts + _EXTRA_WORDS)[:, None]
 
 
 def _repeats(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct 40-bit value of each text: the text, and how often the value recurs in it."""
+    """For each distinct 40-bit value of each owner: the owner, and how often the value recurs there."""
     keys = np.sort(owners << 40 | values)
     runs = run_offsets(keys)
     return keys[runs[:-1]] >> 40, np.diff(runs) - 1
