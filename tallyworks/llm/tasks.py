@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -30,6 +31,8 @@ _LEAST_BYTES_PER_CORE = 2**19
 _MOST_BYTES_PER_CORE = 16 * 2**20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_storing: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
+_storing_lock = threading.Lock()
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -134,12 +137,16 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Switch the release of shuffles on while any thread is storing a table, and back to what it was afterwards."""
+    with _storing_lock:
+        earlier = _storing.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _storing_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier.pop())
 
 
 def store(df: DataFrame, label: str) -> DataFrame:

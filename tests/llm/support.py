@@ -75,18 +75,3 @@ def run_corpus_sql(statement: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
-
-
-def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
-    """The smallest node that each node reaches, by plain union-find."""
-    parents = {node: node for node in nodes}
-
-    def root(node):
-        while parents[node] != node:
-            node = parents[node]
-        return node
-
-    for link in links:
-        low, high = sorted(map(root, link))
-        parents[high] = low
-    return {node: root(node) for node in parents}

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.embedding_dedup import Pigeonhole, embedding_duplicates
-from tests.llm.support import frame, smallest_reachable, with_clashing_columns
+from tests.llm.plain import cosine_groups
+from tests.llm.support import frame, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -16,13 +17,6 @@ def vectors(spark, rows, kind="float"):
     return with_clashing_columns(frame(spark, rows, f"vec_id bigint, embedding array<{kind}>"))
 
 
-def expected_links(matrix, cosine=0.95):
-    units = matrix.astype(np.float64) / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
-    linked = units @ units.T >= cosine
-    component = smallest_reachable(range(len(units)), np.argwhere(np.triu(linked, 1)).tolist())
-    return [(row, int(linked[row].sum()) - 1, component[row], component[row] == row) for row in range(len(units))]
-
-
 @pytest.mark.parametrize(("dims", "tile_rows"), [(64, 8192), (64, 60), (13, 100)])
 def test_every_link_is_counted_once_however_cells_are_split(spark, dims, tile_rows):
     draw = np.random.default_rng(dims)
@@ -32,7 +26,7 @@ def test_every_link_is_counted_once_however_cells_are_split(spark, dims, tile_ro
     matrix = np.vstack([centres, near_threshold, crowd, near_threshold[:20], 8 * centres[100:110]])
     matrix = draw.permutation(matrix).astype(np.float32)
     found = embedding_duplicates(vectors(spark, enumerate(matrix.tolist())), Pigeonhole(tile_rows=tile_rows))
-    assert_rows(found, expected_links(matrix))
+    assert_rows(found, cosine_groups(matrix))
 
 
 def test_odd_vectors_link_with_nothing_and_extreme_ones_by_direction(spark):

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from functools import cache
 
 import numpy as np
 import pytest
@@ -14,6 +12,7 @@ from tallyworks.llm.backoff import SYMBOL_BITS, Level, Unigrams, good_turing_dis
 from tallyworks.llm.katz import Katz, score_texts, train_katz
 from tallyworks.llm.lexicon import MOST_SYMBOLS
 from tallyworks.llm.parcels import pack, unpack
+from tests.llm.plain import katz_scorer
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
@@ -22,53 +21,6 @@ TRAINING = [
 ]
 
 
-def tokens(text):
-    return [*(text or "").encode().lower().split(), "end"]
-
-
-def histories(text):
-    """Each token with up to two before it."""
-    padded = ["begin", *tokens(text)]
-    return [tuple(padded[max(place - 2, 0) : place + 1]) for place in range(1, len(padded))]
-
-
-def plain_scorer(texts, min_trigram_count=2):
-    counts = Counter(gram[start:] for text in texts for gram in histories(text) for start in range(len(gram)))
-    factors = {n: good_turing_discounts(Counter(c for gram, c in counts.items() if len(gram) == n)) for n in (1, 2, 3)}
-    totals, kept = Counter(), defaultdict(dict)
-    for gram, count in counts.items():
-        totals[gram[:-1]] += count
-        if len(gram) < 3 or count >= min_trigram_count:
-            kept[gram[:-1]][gram[-1]] = count * factors[len(gram)][min(count, 6)]
-
-    @cache
-    def total_and_weight(context):
-        mass = math.fsum(kept[context].values())
-        total = totals[context] + (mass >= totals[context])
-        lower = (
-            1 - math.fsum(probability(context[1:], word) for word in kept[context]) if context else MOST_SYMBOLS // 2
-        )
-        return total, (1 - mass / total) / lower
-
-    def probability(context, word):
-        total, weight = total_and_weight(context)
-        if word in kept[context]:
-            return kept[context][word] / total
-        return weight * probability(context[1:], word) if context else weight
-
-    def score(text):
-        seen = [counts[(token,)] for token in tokens(text)]
-        base = math.fsum(math.log10((count + 1) / (totals[()] + len(kept[()]) + 1)) for count in seen)
-        return (
-            len(seen),
-            sum(map(bool, seen)),
-            base,
-            math.fsum(math.log10(probability(g[:-1], g[-1])) for g in histories(text)),
-        )
-
-    return score
-
-
 def test_parcels_lose_nothing():
     columns = [np.array([5, 2**62, -7, 0]), np.zeros(4, np.int64), np.array([0.1, -2.5, 1e300, 0]).view(np.int64)]
     assert all(map(np.array_equal, unpack(pack(columns)), columns))
@@ -89,7 +41,7 @@ def test_scores_equal_plain_katz_however_hot_words_are_spread_and_relayed(spark,
     rows = [
         *enumerate(TRAINING), (None, "Never seen words"), (5, "click here"), (5, "click here"), (999, prose(99, 30_000))
     ]
-    score = plain_scorer(TRAINING, settings.min_trigram_count)
+    score = katz_scorer(TRAINING, settings.min_trigram_count)
     assert_rows(score_texts(documents(spark, rows), model), [(doc_id, *score(text)) for doc_id, text in rows])
 
 
@@ -103,7 +55,7 @@ def test_words_that_share_symbols_keep_their_exact_counts_and_all_mass(spark, n_
         members[word % half] += probability
     assert members == pytest.approx(symbols.probabilities[half:], rel=1e-10)
 
-    texts, score = [*TRAINING, prose(99, 500)], plain_scorer(TRAINING)
+    texts, score = [*TRAINING, prose(99, 500)], katz_scorer(TRAINING)
     scored = score_texts(documents(spark, enumerate(texts)), model).toArrow()
     assert_rows(scored.drop_columns("score"), [(doc_id, *score(text)[:3]) for doc_id, text in enumerate(texts)])
     assert all(-math.inf < row[-1] < 0 for row in rows_of(scored))

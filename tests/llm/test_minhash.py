@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,27 +11,11 @@ import pytest
 
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.minhash import MinHash, near_duplicates, remove_near_duplicates, shingle_sets, signatures
-from tests.llm.support import ODD_TEXTS, documents, frame, prose, smallest_reachable
+from tests.llm.plain import shingle_groups, smallest_reachable
+from tests.llm.support import ODD_TEXTS, documents, frame, prose
 from tests.support import assert_rows
 
 
-def shingles(text):
-    words = tuple((text or "").encode().lower().split())
-    return {words[start : start + 5] for start in range(max(len(words) - 4, 1))} - {()}
-
-
-def expected_groups(rows, percent):
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(linkable, 2)
-        if 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
-    ]
-    component = smallest_reachable([doc_id for doc_id, _ in rows], links)
-    return [(doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets]
-
-
 def edited(text, n_edits, draw):
     words = text.split()
     for place in draw.sample(range(len(words)), n_edits):
@@ -80,7 +63,7 @@ def test_odd_rows_the_exact_threshold_and_chains(spark):
         (90, "another text under that id"),
         (91, "Another text under that ID"),
     ]
-    expected = expected_groups(rows, 85)
+    expected = shingle_groups(rows, 85)
     assert {(51, 85, 50, False), (53, 84, 53, True), (70, 100, 63, False)} <= set(expected)
     assert_rows(near_duplicates(documents(spark, rows), MinHash(similarity=0.85)), expected)
 
@@ -91,7 +74,7 @@ def test_no_link_is_lost_in_groups_far_larger_than_a_tile(spark):
     texts += [f"{passage} {prose(100 + n, draw.randint(8, 60))}" for n in range(80)]
     texts += [edited(text, 1, draw) for text in draw.sample(texts, 30)] + [prose(4, 50)] * 100
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
-    expected = expected_groups(rows, 85)
+    expected = shingle_groups(rows, 85)
     assert {1, 2, 100} < set(Counter(row[2] for row in expected).values())
     assert_rows(near_duplicates(documents(spark, rows), MinHash(similarity=0.85, block_sets=12)), expected)
 

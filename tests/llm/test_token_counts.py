@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import pyarrow as pa
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.llm.tasks import balanced_slices
 from tallyworks.llm.token_counts import count_tokens
-from tallyworks.llm.tokenizer import encoder_for, read_vocabulary, tokenizer_path
+from tallyworks.llm.tokenizer import Encoder, encoder_for, read_vocabulary, tokenizer_path
+from tests.llm.plain import whole_text_encoder
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, executed_plan
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" " * 6, *"ab1.'\n\té▁\u00a0\u2003\u3000\u0085\u0301\x1c東😀", "'s", "<s>", "<|endoftext|>", "the"]
-
-
-@cache
-def whole_text_encoder(name):
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name)).encode
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(name))
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+FRAGMENTS = [
+    *" " * 6, *"ab1.'\n\té▁\u00a0\u2003\u3000\u0085\u0301\x1c東😀", "'s", ",", ".\n", "<s>", "<|endoftext|>", "the"
+]
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -40,6 +31,15 @@ def test_splitting_never_changes_the_ids(name, texts):
     assert counts.tolist() == encoder.lengths(pa.array(texts, pa.string())).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_long_text_reaches_the_library_only_in_short_segments(name, monkeypatch):
+    encoder, handed = Encoder(read_vocabulary(tokenizer_path(name))), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: handed.extend(texts) or encode(texts))
+    encoder.lengths(pa.array([prose(1, 4000)]))
+    assert max(map(len, handed)) < 50 and len(handed) == len(set(handed))
+
+
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["aaaa", None, "bbbb", "c" * 50, "é" * 5, "d"])
     assert list(balanced_slices(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 5), slice(5, 6)]
