@@ -7,7 +7,8 @@ segment of a batch is encoded once. The ids are exactly those of encoding every
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
@@ -26,9 +27,11 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_SEGMENTS = 600_000
 _REMEMBERED_BYTES = 32
 _SEGMENTS_PER_CALL = 256
-_WORD_MARK = "▁"
-# Splitting is used only with a vocabulary that encodes this text alike with and without it.
-_PROBE = "One of the  two, it's 12 345 .\n\tcafé au lait \n 東京 <s> <|endoftext|> (in a) end "
+# How sentencepiece and byte-level vocabularies spell a space and a newline.
+_SPELLINGS = str.maketrans("▁ĠĊ", "  \n")
+_SPANS_SPACE, _SPANS_CLAUSE = re.compile(r"(?<!\xc2)\S "), re.compile(r"[A-Za-z][.,]|\n[A-Za-z]")
+# Boundaries are used only if no token spans them, and if this text is encoded alike with and without them.
+_PROBE = "One of the  two, it's 12 345 .\n\tcafé au lait \n 東京 <s> <|endoftext|> (in a) end.\nIt, e.g.'s x.\n\ny "
 
 
 class Vocabulary(NamedTuple):
@@ -51,7 +54,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def space_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The spaces that lie strictly inside a text and follow a character that is certainly not white space.
 
     In UTF-8, all white space beyond ASCII, and sentencepiece's word mark, begins with C2 or with E1 to E3.
@@ -63,6 +66,21 @@ def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return spaces[(last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
 
 
+def clause_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``space_boundaries``, and those between a letter and a full stop or comma, or a lone newline and a letter."""
+    is_cut, is_letter = np.zeros(len(data) + 1, bool), (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] = is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & is_letter[2:]
+    is_cut[space_boundaries(data, offsets)] = True
+    is_cut[offsets] = False
+    return np.flatnonzero(is_cut)
+
+
+def no_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Texts stay whole."""
+    return np.empty(0, np.int64)
+
+
 class Encoder:
     """One vocabulary in one worker. It adds no special tokens, never truncates, and takes a null text as empty."""
 
@@ -82,12 +100,17 @@ class Encoder:
                 encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ]
             pieces = tokenizer.get_vocab()
+        pieces = [piece.translate(_SPELLINGS) for piece in pieces]
         # Some encoders put a space before every text; a segment then leaves its own out.
         first, second, both = self._encode(["a", "b", "a b"])
         self._adds_space = first + second == both
-        self._splits = not any(" " in piece.replace(_WORD_MARK, " ").lstrip(" ") for piece in pieces)
-        if self._splits:
-            self._splits = self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]
+        candidates = [] if any(map(_SPANS_SPACE.search, pieces)) else [space_boundaries]
+        if candidates and not self._adds_space and not any(map(_SPANS_CLAUSE.search, pieces)):
+            candidates.insert(0, clause_boundaries)
+        for boundaries in [*candidates, no_boundaries]:
+            self._boundaries: Callable[[np.ndarray, np.ndarray], np.ndarray] = boundaries
+            if self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]:
+                break
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -107,7 +130,7 @@ class Encoder:
     def _segments(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """The segments of all texts, at least one each, and the offsets of the texts among them."""
         data, offsets = flat_bytes(texts)
-        cuts = safe_boundaries(data, offsets) if self._splits else np.empty(0, np.int64)
+        cuts = self._boundaries(data, offsets)
         cuts_before = np.searchsorted(cuts, offsets)
         if self._adds_space:
             data, cuts, offsets = np.delete(data, cuts), cuts - np.arange(len(cuts)), offsets - cuts_before
