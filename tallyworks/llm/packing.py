@@ -15,7 +15,9 @@ from tallyworks.llm.arrays import binary_rows, offsets_of, owners_of, ranges
 from tallyworks.llm.grouping_ga import Island
 from tallyworks.llm.tasks import balanced_batches, map_batches, map_groups, spread, store_measured, type_of
 from tallyworks.llm.tokenizer import encoder_for, read_vocabulary
+from tallyworks.operators.groups import spread_over_cores
 
+_ISLAND = ("shard", "island")
 _INDIVIDUAL = "shard bigint, island int, lengths array<int>, genome array<int>, cost double"
 
 
@@ -100,7 +102,7 @@ def _places(items: DataFrame, n_shards: int, capacity: int, evolution: Evolution
     )
     for epoch in range(evolution.epochs):
         evolve = partial(run_epoch, epoch, capacity, evolution)
-        individuals = map_groups(individuals, ["shard", "island"], evolve, _INDIVIDUAL)
+        individuals = map_groups(spread_over_cores(individuals, *_ISLAND), _ISLAND, evolve, _INDIVIDUAL)
     best = individuals.groupBy("shard").agg(F.min(F.struct("cost", "genome"))["genome"].alias("bin"))
 
     binned = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("items", "bin")))
