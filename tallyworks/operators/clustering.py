@@ -1,4 +1,4 @@
-"""Spherical k-means over sparse term vectors, with every row taking part in every round.
+"""Spherical k-means over sparse term vectors, with every row taking part in every pass.
 
 All weights are whole numbers, so sums are exact and the clusters do not depend on how the rows are partitioned.
 """
@@ -15,12 +15,12 @@ from tallyworks.operators.kernels import Centroids, label_clusters, tally_cluste
 
 # Terms are hashed into this many dimensions. That bounds the centroids, which every task holds, and drops no term.
 DIMENSIONS = 2**18
-ROUNDS = 8
+PASSES = 8
 
 _ROW_SCALE = 2**12
 _CENTROID_SCALE = 2**20
 _CANDIDATES_PER_CLUSTER = 8
-_RESTART_ROUND = 3
+_RESTART_PASS = 3
 # A cluster this close to another is redundant, and a row that fits this share as well as the average is unexplained.
 _REDUNDANT_COSINE = 0.3
 _UNEXPLAINED_SHARE = 0.5
@@ -41,7 +41,7 @@ def term_vector(term: str, weight: Column) -> Column:
     return F.aggregate(entries["weight"], F.lit(0.0), lambda total, value: total + value**2, scaled).alias("vector")
 
 
-def fit_clusters(vectors: DataFrame, key: str, clusters: int, seed: int = 0, rounds: int = ROUNDS) -> Centroids:
+def fit_clusters(vectors: DataFrame, key: str, clusters: int, seed: int = 0, passes: int = PASSES) -> Centroids:
     """``clusters`` centroids for the stored rows of ``key`` and ``vector``; fewer only if the rows are too much alike.
 
     The seeds are the most unlike among some rows picked by a hash of their key. Such a draw can miss a small
@@ -50,7 +50,7 @@ def fit_clusters(vectors: DataFrame, key: str, clusters: int, seed: int = 0, rou
     spark = vectors.sparkSession
     rows = vectors.select(F.xxhash64(key, F.lit(seed)).alias("draw"), "vector.*")
     centroids = Centroids(np.zeros(1, np.int64), np.zeros((clusters, 1), np.int32))
-    for round_no in range(rounds + 1):
+    for pass_no in range(passes + 1):
         shared = spark.sparkContext.broadcast(tuple(centroids))
         tally = partial(tally_clusters, shared, DIMENSIONS, clusters * _CANDIDATES_PER_CLUSTER)
         worst = F.max(F.when(F.col("slot") < 0, F.struct("misfit", "draw", "terms", "weights")))
@@ -67,7 +67,7 @@ def fit_clusters(vectors: DataFrame, key: str, clusters: int, seed: int = 0, rou
         sums = np.zeros((clusters, len(terms)))
         sums[cluster, np.searchsorted(terms, term)] = weights[slots >= 0]
         centroids = Centroids(terms, _unit(sums))
-        if round_no == _RESTART_ROUND and candidates:
+        if pass_no == _RESTART_PASS and candidates:
             _free_a_cluster(centroids, np.linalg.norm(sums, axis=1) / weights[slots < 0].sum(), candidates)
         _seed_empty_clusters(centroids, candidates)
     return centroids

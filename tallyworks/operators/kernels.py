@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,23 +17,39 @@ from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Triples are counted for this many first items by this many third items at a time, however wide the catalogue is.
+STRIP_ITEMS = 512
 
-def _pairs_ending_in(is_second: np.ndarray, codes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+Counts = Iterator[tuple[int, int, np.ndarray]]
+
+
+def _pairs_ending_in(is_second: np.ndarray, codes: np.ndarray, earlier: np.ndarray) -> Counts:
     """Per first item, as one column: its lines before each marked line, summed over the marked lines."""
     counts = earlier * is_second.sum()
     np.add.at(counts, codes, is_second.sum() - is_second.cumsum())
-    return counts[:, None]
+    yield 0, 0, counts[:, None]
+
+
+def _triples_around(is_second: np.ndarray, codes: np.ndarray, earlier: np.ndarray, total: np.ndarray) -> Counts:
+    """Per first and third item: the lines before times the lines after, summed over the marked lines.
+
+    Each piece of that matrix comes with the first and the third item that it starts at.
+    """
+    marked, stretch, second = int(is_second.sum()), is_second.cumsum(), codes[is_second.argmax()]
 
+    def around(start: int) -> tuple[np.ndarray, np.ndarray]:
+        items = np.arange(start, min(start + STRIP_ITEMS, len(total)))
+        cells = (stretch * len(items) + codes - start)[(codes >= start) & (codes <= items[-1])]
+        stretches = np.bincount(cells, minlength=(marked + 1) * len(items)).reshape(marked + 1, -1)
+        before = earlier[items] + stretches[:-1].cumsum(axis=0)
+        return before, total[items] - before - (items == second)
 
-def _triples_around(is_second: np.ndarray, codes: np.ndarray, earlier: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Per first and third item: the lines before times the lines after, summed over the marked lines."""
-    marked, width = int(is_second.sum()), len(total)
-    stretches = np.bincount(is_second.cumsum() * width + codes, minlength=(marked + 1) * width)
-    before = earlier + stretches.reshape(marked + 1, width)[:-1].cumsum(axis=0)
-    after = total - before - (np.arange(width) == codes[is_second.argmax()])
-    if int(before.max()) * int(after.max()) * marked >= 2**63:
-        raise OverflowError("A basket has more triples than 64 bits can count")
-    return before.T @ after
+    for first, third in product(range(0, len(total), STRIP_ITEMS), repeat=2):
+        before, after = around(first)
+        after = after if first == third else around(third)[1]
+        if int(before.max()) * int(after.max()) * marked >= 2**63:
+            raise OverflowError("A basket has more triples than 64 bits can count")
+        yield first, third, before.T @ after
 
 
 def count_block_combinations(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -45,13 +62,14 @@ def count_block_combinations(batches: Iterator[pd.DataFrame], size: int) -> Iter
         codes = pd.Index(block.names).get_indexer(block.items)
         for second in np.unique(codes):
             if size == 2:
-                counts = _pairs_ending_in(codes == second, codes, block.earlier)
+                pieces = _pairs_ending_in(codes == second, codes, block.earlier)
             else:
-                counts = _triples_around(codes == second, codes, block.earlier, block.total)
-            first, third = np.nonzero(counts)
-            members = (first, np.full_like(first, second), third)[:size]
-            found = {f"item_{place}": block.names[member] for place, member in enumerate(members, 1)}
-            yield pd.DataFrame({**found, "occurrences": counts[first, third]})
+                pieces = _triples_around(codes == second, codes, block.earlier, block.total)
+            for first_start, third_start, counts in pieces:
+                first, third = np.nonzero(counts)
+                members = (first_start + first, np.full_like(first, second), third_start + third)[:size]
+                found = {f"item_{place}": block.names[member] for place, member in enumerate(members, 1)}
+                yield pd.DataFrame({**found, "occurrences": counts[first, third]})
 
 
 def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

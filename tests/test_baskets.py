@@ -8,10 +8,12 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators import baskets
+from tallyworks.operators import baskets, kernels
 from tallyworks.operators.combinations import combination_counts, top_combinations
 from tallyworks.operators.itemsets import frequent_itemsets
 from tests.support import assert_rows
@@ -89,3 +91,12 @@ def test_frequent_itemsets_equal_enumeration(spark):
     ]
     assert max(len(row[0]) for row in expected) >= 4
     assert_rows(frequent_itemsets(_lines(spark, carts), "cart", "good", 2, Fraction(8, 100)), expected)
+
+
+def test_a_catalogue_wider_than_a_strip_gives_the_same_triples(monkeypatch):
+    monkeypatch.setattr(kernels, "STRIP_ITEMS", 3)
+    items = Random(1).choices("abcdefgh", k=40)
+    names, total = np.unique(items, return_counts=True)
+    block = pd.DataFrame([{"items": items, "names": names, "earlier": 0 * total, "total": total}])
+    found = pd.concat(kernels.count_block_combinations(iter([block]), 3))
+    assert {row[:3]: row[3] for row in found.itertuples(index=False)} == Counter(combinations(items, 3))
