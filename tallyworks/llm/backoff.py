@@ -91,6 +91,8 @@ class Level(NamedTuple):
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Each last symbol's probability: its discounted share if seen, else the lower order's times the weight."""
+        # In sorted order the searches walk through the tables instead of jumping about in them.
+        grams, repeats = np.unique(grams, return_inverse=True)
         known, rows = find_sorted(self.contexts, grams >> SYMBOL_BITS)
         found, places = find_sorted(self.grams, grams[known])
         seen = np.zeros(len(grams), bool)
@@ -99,4 +101,4 @@ class Level(NamedTuple):
         result[known] = self.weights[rows]
         result[seen] = discounted(self.counts[places], self.discounts) / self.totals[rows[found]]
         result[~seen] *= self.lower.probabilities(last_symbols(grams[~seen], self.lower.order))
-        return result
+        return result[repeats]
