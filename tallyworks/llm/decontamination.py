@@ -100,7 +100,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast[Block]
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each item's longest verbatim match in any document, to judge how far a benchmark has leaked.
+    """Each item's longest verbatim match in any document, to see how far a benchmark has leaked.
 
     The columns are ``item_id``, ``n_words``, ``item_start``, ``doc_id`` and ``doc_start``, with starts in words from
     0. Ties go to the earliest start in the item, then the smallest id (null first), then the earliest start in the

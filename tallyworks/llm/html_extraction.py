@@ -36,6 +36,9 @@ _PRIOR = (
     ("in_landmark", _ANY, CONTENT, 12),
     ("beside_landmark", _ANY, BOILERPLATE, 12),
     ("above_landmark", _ANY, FRAME, 12),
+    ("in_core", _ANY, CONTENT, 4),
+    ("beside_core", _ANY, BOILERPLATE, 4),
+    ("above_core", _ANY, FRAME, 4),
     ("named_article", _ANY, CONTENT, 2),
     ("link_share", _ANY, BOILERPLATE, 4),
     ("page_share", _ANY, BOILERPLATE, -6),

@@ -46,10 +46,13 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 FEATURES = (
     *("in_landmark", "beside_landmark", "above_landmark", "named_article", "in_furniture"),
+    *("in_core", "beside_core", "above_core"),
     *("any", "inline", "heading", "prose", "list", "container"),
     *("page_share", "prose_share", "holds_headline", "link_share", "own_share", "log_size", "loose_share"),
 )
 
+_SHARE_PER_LEVEL = 0.4
+_HEADLINE_FACTOR = 8
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names such as "has-sidebar" or "tag-social" describe a state or a subject, not the element.
@@ -229,6 +232,33 @@ def _landmarks(tree: _TreeBuilder, own: list[int], headlines: list[int], furnitu
     return landmarks
 
 
+def _core(tree: _TreeBuilder, unlinked: list[int]) -> list[bool]:
+    """Flags the element that text alone suggests as the article: the one with most text in blocks close under it.
+
+    Text counts for less with each level in between, and for much more if the element directly holds a headline.
+    """
+    parents, tags = tree.parents, tree.tags
+    in_block, scores, factors = list(unlinked), [0.0] * len(tags), [1] * len(tags)
+    for node in range(len(tags) - 1, 0, -1):
+        if tags[node] in INLINE_TAGS:
+            in_block[parents[node]] += in_block[node]
+        else:
+            scores[parents[node]] += in_block[node] + scores[node] * _SHARE_PER_LEVEL
+        if tags[node] == "h1":
+            factors[parents[node]] = _HEADLINE_FACTOR
+    best = max(range(len(tags)), key=lambda node: (scores[node] + in_block[node] / 2) * factors[node])
+    return [node == best for node in range(len(tags))]
+
+
+def _positions(parents: list[int], flagged: list[bool]) -> list[tuple[bool, bool, bool]]:
+    """Whether each node lies in, beside or above the flagged ones; none of these if no node is flagged."""
+    inside, holding = inherited(parents, flagged), subtree_sums(parents, flagged)
+    return [
+        (within, holding[0] > 0 and not (within or held), held > 0 and not within)
+        for within, held in zip(inside, holding)
+    ]
+
+
 def _features(tree: _TreeBuilder) -> np.ndarray:
     """One row of ``FEATURES`` per node."""
     parents, tags = tree.parents, tree.tags
@@ -238,30 +268,31 @@ def _features(tree: _TreeBuilder) -> np.ndarray:
     headlines = subtree_sums(parents, [tag == "h1" for tag in tags])
     marked = _marked_as_furniture(tree, own, headlines)
     landmarks = _landmarks(tree, own, headlines, inherited(parents, marked))
-    inside, holding = inherited(parents, landmarks), subtree_sums(parents, landmarks)
+    inside, by_landmark = inherited(parents, landmarks), _positions(parents, landmarks)
     # The header that holds an article's headline belongs to the article.
     titles = (marks.header and within and headline for marks, within, headline in zip(tree.marks, inside, headlines))
     furniture = inherited(parents, [flagged and not title for flagged, title in zip(marked, titles)])
 
-    def size_within(names: Container[str]) -> list[int]:
-        within = inherited(parents, [tag in names for tag in tags])
-        return subtree_sums(parents, list(map(operator.mul, own, within)))
+    def own_within(names: Container[str]) -> list[int]:
+        return list(map(operator.mul, own, inherited(parents, [tag in names for tag in tags])))
 
     # Shares are of the text that could be the article, so that long comments do not dwarf a short one.
     own = [0 if outside else size for size, outside in zip(own, furniture)]
-    sizes, links, prose = subtree_sums(parents, own), size_within({"a"}), size_within(PROSE_TAGS)
+    linked = own_within({"a"})
+    sizes, links, prose = (subtree_sums(parents, text) for text in (own, linked, own_within(PROSE_TAGS)))
+    by_core = [(False,) * 3] * len(tags)
+    if not any(landmarks):
+        by_core = _positions(parents, _core(tree, list(map(operator.sub, own, linked))))
     prose = prose if prose[0] else list(map(operator.sub, sizes, links))
 
     rows = []
     for node, (tag, size, marks) in enumerate(zip(tags, sizes, tree.marks)):
-        above = holding[node] > 0 and not inside[node]
-        beside = holding[0] > 0 and not (inside[node] or above)
         kinds = tag in INLINE_TAGS, tag in HEADING_TAGS, tag in PROSE_TAGS, tag in LIST_TAGS
         own_share = own[node] / (size or 1)
         of_page = size / (sizes[0] or 1), prose[node] / (prose[0] or 1), headlines[node] > 0
         of_itself = links[node] / (size or 1), own_share, size.bit_length() / 10, own_share * (tag == "body")
         # A link or an emphasis is judged with its sentence, not by its own few words.
         measures = (0,) * len(of_page + of_itself) if tag in INLINE_TAGS else of_page + of_itself
-        hints = inside[node], beside, above, marks.named_article, furniture[node]
+        hints = *by_landmark[node], marks.named_article, furniture[node], *by_core[node]
         rows.append((*hints, True, *kinds, not any(kinds), *measures))
     return np.array(rows, np.float32)

@@ -54,7 +54,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, from a model that never sees a held-out quarter of them."""
+    """Each document's quality score and predicted label, from a model that never sees a held-out quarter of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
     trusted = read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
     scored = score_quality(docs, train_quality_model(docs.where(~held_out), trusted))

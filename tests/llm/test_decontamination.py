@@ -95,12 +95,12 @@ def test_a_shard_of_repetitive_texts_gives_every_longest_match_and_hit(seed):
 
 @pytest.mark.parametrize("block_bytes", [10**6, 1200])
 def test_odd_rows_are_judged_and_removed_alike_in_one_block_or_several(spark, block_bytes):
-    docs, verdicts = documents(spark, DOCS), [expected_hits(text, ITEMS, 10) for _, text in DOCS]
+    docs, outcomes = documents(spark, DOCS), [expected_hits(text, ITEMS, 10) for _, text in DOCS]
     found = find_contamination(docs, benchmark(spark), block_bytes=block_bytes).drop("spans")
-    assert_rows(found, [(doc_id, n, len(hit), items) for (doc_id, _), (n, hit, items) in zip(DOCS, verdicts)])
+    assert_rows(found, [(doc_id, n, len(hit), items) for (doc_id, _), (n, hit, items) in zip(DOCS, outcomes)])
     kept = remove_contaminated(docs, benchmark(spark), block_bytes=block_bytes)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row, (_, hit, _) in zip(DOCS, verdicts) if not hit])
+    assert_rows(kept.select("doc_id", "text"), [row for row, (_, hit, _) in zip(DOCS, outcomes) if not hit])
 
 
 def test_longest_matches_are_located_across_shards(spark):

@@ -36,6 +36,7 @@ LAYOUTS = {
     "page in a form": "<form><div>{menu}</div><main>{body}<p hidden>{short}</p></main><div>{short}</div></form>",
     "teasers": '<nav>{menu}</nav><div class="story">{body}</div><div><article><a href=x>Next</a></article></div>',
     "no hints": "<div>{menu}</div><div>{short}</div><div>{body}</div><div>{short}</div>",
+    "unmarked comments": "<div><div>{body}</div><div>" + "<div><b>Ann</b><p>{long}</p></div>" * 5 + "</div></div>",
     "table": "<table><tr><td>{menu}<td>{body}<tr><td>{short}</table>",
 }
 

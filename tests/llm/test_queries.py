@@ -53,9 +53,11 @@ def test_near_duplicate_documents_match_comparing_all_pairs(spark):
 
 def test_quality_is_predicted_on_held_out_labels(spark):
     found = rows_of(queries.document_quality(spark, sample_dir("sf0.01")))
-    assert all(held == is_held_out(doc_id, 4) and verdict == (score >= 0.7) for doc_id, held, score, verdict in found)
+    assert all(
+        held == is_held_out(doc_id, 4) and predicted == (score >= 0.7) for doc_id, held, score, predicted in found
+    )
     labels = dict(sample("labels", "doc_id", "quality", size="sf0.01"))
-    outcomes = Counter((labels[doc_id], verdict) for doc_id, held, _, verdict in found if held and doc_id in labels)
+    outcomes = Counter((labels[doc_id], predicted) for doc_id, held, _, predicted in found if held and doc_id in labels)
     assert outcomes[1, 1] > 30 * outcomes[1, 0] and outcomes[0, 0] > 8 * outcomes[0, 1]
 
 
