@@ -98,7 +98,8 @@ def file_name(origin: str) -> Column:
 
     def decoded(name: Column) -> Column:
         # Paths are percent-encoded, but with plus signs left as they are.
-        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+        plain = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.coalesce(F.when(F.col("file_path").contains("%"), plain), name)
 
     parent = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
     name = F.substring_index("file_path", "/", -1)

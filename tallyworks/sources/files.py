@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -51,11 +52,11 @@ def list_files(spark: SparkSession, folder: str, parts: tuple[str, ...] = ()) ->
 def first_lines(spark: SparkSession, location: str, count: int) -> list[str]:
     """The first non-empty lines of a UTF-8 file, which may be compressed."""
     system, path = _locate(spark, location)
-    jvm, stream = spark._jvm, system.open(path)
-    with closing(stream):
-        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(path)
-        content = codec.createInputStream(stream) if codec else stream
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8"))
+    java_class = partial(getattr, spark._jvm)
+    codec = java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf()).getCodec(path)
+    content = codec.createInputStream(system.open(path)) if codec else system.open(path)
+    text = java_class("java.io.InputStreamReader")(content, "UTF-8")
+    with closing(java_class("java.io.BufferedReader")(text)) as reader:
         return list(islice(filter(None, iter(reader.readLine, None)), count))
 
 
