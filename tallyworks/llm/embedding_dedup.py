@@ -12,7 +12,7 @@ pairs are never rows, however large a cluster is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -34,7 +34,8 @@ _EXACT_PRODUCT_SCALE = 2**24
 # Splitting a cell by a sign leaves each half about this share, as the vectors near the split go to both.
 _SHARE_AFTER_SPLIT = 0.65
 _STRIP_ROWS = 64
-_PAIRS_PER_STEP = 16_384
+# From this share of a strip on, as in a cluster of near copies, testing all its pairs beats picking them out.
+_DENSE_SHARE = 0.03
 
 
 class Pigeonhole(NamedTuple):
@@ -101,44 +102,82 @@ def _place(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]
                 yield pa.record_batch({"point": alike["point"].take(rows)} | columns)
 
 
-def _range_join(points: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs within squared distance ``budget``, in bounded portions, by a sweep along the last axis."""
-    order = np.argsort(points[:, -1])
+class Candidates(NamedTuple):
+    """The pairs of ``left`` and ``right`` rows where ``alive``: a matrix while they are many, else flat lists."""
+
+    left: np.ndarray
+    right: np.ndarray
+    alive: np.ndarray
+
+    @property
+    def is_dense(self) -> bool:
+        """Whether they fill enough of a matrix to be tested as one."""
+        return self.alive.ndim == 2 and np.count_nonzero(self.alive) >= _DENSE_SHARE * self.alive.size
+
+    def listed(self) -> Candidates:
+        """The same pairs as flat lists."""
+        places = np.unravel_index(np.flatnonzero(self.alive), self.alive.shape)
+        return Candidates(self.left.ravel()[places[0]], self.right[places[-1]], np.ones(len(places[0]), bool))
+
+    def passing(self, tests: list[Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> Candidates:
+        """The pairs that pass all tests, as flat lists. Scattered pairs mostly fail the last, so they start there."""
+        pairs = self
+        for test in tests if self.is_dense else reversed(tests):
+            if not pairs.is_dense:
+                pairs = pairs.listed()
+            if not pairs.alive.size:
+                return pairs
+            pairs = pairs._replace(alive=pairs.alive & test(pairs.left, pairs.right))
+        return pairs.listed()
+
+
+def _dots(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return rows[left[:, 0]] @ rows[right].T if left.ndim == 2 else np.einsum("ij,ij->i", rows[left], rows[right])
+
+
+def _range_join(points: np.ndarray, budget: int) -> Iterator[Candidates]:
+    """The pairs within squared distance ``budget``, a strip at a time, by a sweep along the last axis."""
+    order = np.argsort(points[:, -1], kind="stable")
     points = points[order]
     squares = np.square(points).sum(axis=1)
     reach = np.searchsorted(points[:, -1], points[:, -1] + math.isqrt(budget), "right")
     probes, targets = np.column_stack([-2 * points, np.ones_like(squares)]), np.column_stack([points, squares])
     for start in range(0, len(points), _STRIP_ROWS):
         strip = slice(start, start + _STRIP_ROWS)
-        close = probes[strip] @ targets[start : reach[strip][-1]].T <= budget - squares[strip, None]
-        left, right = np.divmod(np.flatnonzero(close), close.shape[1])
-        left, right = order[start + left[left < right]], order[start + right[left < right]]
-        for first in range(0, len(left), _PAIRS_PER_STEP):
-            yield left[first : first + _PAIRS_PER_STEP], right[first : first + _PAIRS_PER_STEP]
+        ahead = slice(start, reach[strip][-1])
+        close = probes[strip] @ targets[ahead].T <= budget - squares[strip, None]
+        close[:, : len(close)] &= ~np.tri(len(close), dtype=bool)
+        yield Candidates(order[strip, None], order[ahead], close)
 
 
 def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
     """Per linked point: the rows it links with among the pairs that this tile owns, and a node it reaches by them."""
     dims, block, cell = (tile[name][0].as_py() for name in ("dims", "block", "cell"))
-    space, vectors = _subspaces(dims, settings), _matrix(tile := tile.sort_by("node"))
+    space, vectors = _subspaces(dims, settings), _matrix(tile := tile.sort_by("point").sort_by("node"))
     coordinates, norms = space.coordinates(vectors), _norms(vectors)
-    copies, parts = tile["copies"].to_numpy(), tile["part"].to_numpy()
-    # A part meets every other part in some tile. Its inner pairs belong to the tile with its successor.
-    owns_inner = tile["owns_inner"].to_numpy()
-
+    copies, parts, owns_inner = (tile[name].to_numpy() for name in ("copies", "part", "owns_inner"))
+
+    def beyond_budget(points: np.ndarray, budget: int) -> Callable:
+        squares = np.square(points).sum(axis=1)
+        return lambda left, right: squares[right] - 2 * _dots(points, left, right) > budget - squares[left]
+
+    def midpoint_has_sign(values: np.ndarray, positive: bool) -> Callable:
+        return lambda left, right: (values[right] >= -values[left]) == positive
+
+    tests = [
+        *map(beyond_budget, coordinates[:block], space.budgets),
+        *(
+            midpoint_has_sign(values, bool(cell >> axis & 1))
+            for axis, values in enumerate(coordinates[block].T[:n_signs])
+        ),
+        # A part meets every other part in some tile. Its inner pairs belong to the tile with its successor.
+        lambda left, right: (parts[left] != parts[right]) | owns_inner[left],
+        lambda left, right: _dots(vectors, left, right) / (norms[left] * norms[right]) >= settings.cosine,
+    ]
     n_links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for left, right in _range_join(coordinates[block], space.budgets[block]):
-        owned = (parts[left] != parts[right]) | owns_inner[left]
-        for axis, values in enumerate(coordinates[block].T[:n_signs]):
-            owned &= (values[left] + values[right] >= 0) == bool(cell >> axis & 1)
-        for points, budget in zip(coordinates[:block], space.budgets):
-            left, right = left[owned], right[owned]
-            gaps = points.take(left, axis=0) - points.take(right, axis=0)
-            owned = np.einsum("ij,ij->i", gaps, gaps) > budget
-        left, right = left[owned], right[owned]
-        linked = (vectors[left] * vectors[right]).sum(axis=1) / (norms[left] * norms[right]) >= settings.cosine
-        if linked.any():
-            left, right = left[linked], right[linked]
+    for candidates in _range_join(coordinates[block], space.budgets[block]):
+        left, right, _ = candidates.passing(tests)
+        if len(left):
             np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
             labels = merge_labels(labels, left, right)
     columns = {"point": tile["point"], "n_links": n_links, "node": tile["node"], "reaches": tile["node"].take(labels)}
