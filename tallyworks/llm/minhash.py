@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import binary_rows, flat_bytes, offsets_of, owners_of, scramble
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.set_links import BLOCK_SETS, block_count, link_within_groups
+from tallyworks.llm.sieve import may_be_among
 from tallyworks.llm.tasks import spread, store, store_measured, text_function
 from tallyworks.llm.words import split_words
 from tallyworks.operators.skew import attach
@@ -147,7 +148,8 @@ def _components(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> Data
     heads = relatives.select("component", "component").distinct()
     families = store(relatives.union(heads).toDF("node", "group"), "families")
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(families, "node").distinct()
+    candidates = docs.where(may_be_among(F.col("doc_id"), families.select("node")))
+    texts = candidates.select(F.col("doc_id").alias("node"), "text").join(families, "node").distinct()
     shingles = text_function(docs.sparkSession, partial(_encode_shingles, settings.shingle_words), "binary")("text")
     sets = texts.select("group", "node", shingles.alias("features"))
     sets = store(sets.selectExpr("*", "length(features) div 8 AS n_features"), "shingles").where("n_features > 0")
@@ -187,7 +189,8 @@ def remove_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     repeated, any_repeated = store_measured(repeated.join(dropped, "node", "anti"), "repeated", F.count("*") > 0)
 
     rows = docs.select(F.col("doc_id").alias("node"), F.struct("*").alias("doc"))
-    kept = rows.join(dropped.union(repeated), "node", "anti")
+    in_doubt = may_be_among(F.col("node"), dropped.union(repeated))
+    kept = rows.where(~in_doubt).union(rows.where(in_doubt).join(dropped.union(repeated), "node", "anti"))
     if any_repeated:
         once = rows.join(repeated, "node", "semi").groupBy("node", "doc.text").agg(F.first("doc").alias("doc"))
         kept = kept.union(once.drop("text"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from tallyworks.llm.sieve import may_be_among
 from tallyworks.llm.tasks import bounded_sample, store_counted
 from tallyworks.llm.warc import read_archives, write_archives
 from tests.support import assert_rows, rows_of
@@ -36,3 +38,9 @@ def test_a_sample_is_full_and_the_same_however_the_rows_are_dealt(spark):
     first, second = (rows_of(bounded_sample(spark.range(0, 9000, 1, parts), "id", 200)) for parts in (1, 7))
     assert len(first) == 200 and first == second
     assert bounded_sample(spark.range(5), "id", 200).count() == 5
+
+
+def test_the_sieve_passes_every_listed_id_and_few_others(spark):
+    passed = spark.range(-500, 100_000).where(may_be_among(F.col("id"), spark.range(-500, 500)))
+    listed, others = passed.agg(F.count_if(F.col("id") < 500), F.count_if(F.col("id") >= 500)).first()
+    assert listed == 1000 and others < 2500
