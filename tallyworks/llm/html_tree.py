@@ -53,6 +53,8 @@ FEATURES = (
 
 _SHARE_PER_LEVEL = 0.4
 _HEADLINE_FACTOR = 8
+# Python refuses to read a number of thousands of digits, and eight are enough to tell that it is no character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names such as "has-sidebar" or "tag-social" describe a state or a subject, not the element.
@@ -173,7 +175,7 @@ class _TreeBuilder(HTMLParser):
 
 def parse_page(html: str | None, ignored_hints: tuple[str, ...] = ()) -> Page:
     """The tree of any text, however broken as HTML. A tag that the end of the text cuts off is dropped."""
-    html = (html or "").removeprefix("\ufeff")
+    html = _OVERLONG_REFERENCE.sub(r"&#\1", (html or "").removeprefix("\ufeff"))
     cut_off = re.compile(r"<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
     tree = _TreeBuilder()
     tree.feed(html[: cut_off.start()] if cut_off else html)

@@ -91,7 +91,8 @@ def test_hand_labels_teach_what_no_markup_says(spark):
         ('<header><h1>Title</h1></header><p title="a>b">1 < 2</p><footer>Share</footer>', "Title\n1 < 2"),
         ("<p>kept</p><a href='cut off", "kept"),
         ("<p>kept</p><!-- never <b>closed", "kept"),
-        ("<div>" * 3000 + "deep", "deep"),
+        pytest.param("<div>" * 3000 + "deep", "deep", id="deep nesting"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="overlong references"),
         ("", ""),
     ],
 )
