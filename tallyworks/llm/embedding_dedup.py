@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import merge_labels
+from tallyworks.llm.arrays import binary_rows, flat_bytes, list_rows, merge_labels, run_offsets
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.tasks import map_batches, map_groups, store, store_counted, type_of
 from tallyworks.operators.skew import attach
@@ -34,6 +34,9 @@ _EXACT_PRODUCT_SCALE = 2**24
 # Splitting a cell by a sign leaves each half about this share, as the vectors near the split go to both.
 _SHARE_AFTER_SPLIT = 0.65
 _STRIP_ROWS = 64
+_BUNDLES_PER_PART = 32
+_CELL = ["dims", "block", "cell"]
+_POINT = ["point", "node", "copies"]
 # From this share of a strip on, as in a cluster of near copies, testing all its pairs beats picking them out.
 _DENSE_SHARE = 0.03
 
@@ -72,9 +75,10 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors).sum(axis=1))
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Equally long vectors in double precision, scaled by powers of two so that no square overflows or vanishes."""
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in double precision, scaled by powers of two so that no square overflows or vanishes."""
+    if vectors.dtype == np.float32:
+        return vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -91,15 +95,37 @@ def _cells(points: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, cells
 
 
-def _place(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_cell(
+    settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[dict[str, int], pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """For each batch and cell: the cell, equally long points, their vectors, and which of them lie in it."""
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for dims in np.unique(lengths):
-            alike, space = batch.filter(lengths == dims), _subspaces(int(dims), settings)
-            for block, points in enumerate(space.coordinates(_matrix(alike))):
+        for dims in np.unique(lengths).tolist():
+            alike, space = batch.filter(lengths == dims), _subspaces(dims, settings)
+            vectors = alike["embedding"].flatten().to_numpy().reshape(-1, dims)
+            for block, points in enumerate(space.coordinates(_scaled(vectors))):
                 rows, cells = _cells(points[:, :n_signs], space.budgets[block])
-                columns = {"dims": np.full_like(cells, dims), "block": np.full_like(cells, block), "cell": cells}
-                yield pa.record_batch({"point": alike["point"].take(rows)} | columns)
+                order = np.argsort(cells, kind="stable")
+                for own in np.split(order, run_offsets(cells[order])[1:-1]):
+                    yield dict(zip(_CELL, (dims, block, int(cells[own[0]])))), alike, vectors, rows[own]
+
+
+def _count_cells(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if counts := [cell | {"size": len(rows)} for cell, *_, rows in _by_cell(settings, n_signs, iter([batch]))]:
+            yield pa.RecordBatch.from_pylist(counts)
+
+
+def _bundle(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cell's points in bundles that are small beside a tile, as a row per copy would cost more than the join."""
+    for cell, points, vectors, rows in _by_cell(settings, n_signs, batches):
+        bounds = np.append(np.arange(0, len(rows), -(-settings.tile_rows // _BUNDLES_PER_PART)), len(rows))
+        yield pa.record_batch(
+            {name: [value] * (len(bounds) - 1) for name, value in cell.items()}
+            | {name: list_rows(points[name].take(rows), bounds) for name in _POINT}
+            | {"vectors": binary_rows(vectors[rows].ravel(), bounds * cell["dims"])}
+        )
 
 
 class Candidates(NamedTuple):
@@ -152,10 +178,14 @@ def _range_join(points: np.ndarray, budget: int) -> Iterator[Candidates]:
 
 def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
     """Per linked point: the rows it links with among the pairs that this tile owns, and a node it reaches by them."""
-    dims, block, cell = (tile[name][0].as_py() for name in ("dims", "block", "cell"))
-    space, vectors = _subspaces(dims, settings), _matrix(tile := tile.sort_by("point").sort_by("node"))
+    dims, block, cell = (tile[name][0].as_py() for name in _CELL)
+    point, node, copies = (pc.list_flatten(tile[name]) for name in _POINT)
+    copies, sizes = copies.to_numpy(), pc.list_value_length(tile["point"]).to_numpy()
+    parts, owns_inner = (np.repeat(tile[name].to_numpy(), sizes) for name in ("part", "owns_inner"))
+    data, _ = flat_bytes(tile["vectors"])
+    vectors = _scaled(data.view(f"f{len(data) // len(point) // dims}").reshape(-1, dims))
+    space = _subspaces(dims, settings)
     coordinates, norms = space.coordinates(vectors), _norms(vectors)
-    copies, parts, owns_inner = (tile[name].to_numpy() for name in ("copies", "part", "owns_inner"))
 
     def beyond_budget(points: np.ndarray, budget: int) -> Callable:
         squares = np.square(points).sum(axis=1)
@@ -174,34 +204,38 @@ def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
         lambda left, right: (parts[left] != parts[right]) | owns_inner[left],
         lambda left, right: _dots(vectors, left, right) / (norms[left] * norms[right]) >= settings.cosine,
     ]
-    n_links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    # Linking to the smallest node reached makes stars, which leave little for the search for components to do.
+    by_node = pc.sort_indices(node).to_numpy()
+    rank = np.argsort(by_node)
+    n_links, labels = np.zeros(len(point), np.int64), np.arange(len(point))
     for candidates in _range_join(coordinates[block], space.budgets[block]):
         left, right, _ = candidates.passing(tests)
         if len(left):
             np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
-            labels = merge_labels(labels, left, right)
-    columns = {"point": tile["point"], "n_links": n_links, "node": tile["node"], "reaches": tile["node"].take(labels)}
+            labels = merge_labels(labels, rank[left], rank[right])
+    columns = {"point": point, "n_links": n_links, "node": node, "reaches": node.take(by_node[labels[rank]])}
     return pa.table(columns).filter(n_links > 0)
 
 
 def _tiles(points: DataFrame, n_signs: int, settings: Pigeonhole) -> DataFrame:
-    """The points of every tile. A crowded cell is dealt into parts, and each two of them make a tile."""
-    cell = ["dims", "block", "cell"]
-    schema = "point bigint, dims int, block int, cell int"
-    place = partial(_place, settings, n_signs)
-    placed = store(map_batches(points.select("point", "embedding"), place, schema), "cells")
-    crowded = placed.groupBy(*cell).agg(F.ceil(F.count("*") / settings.tile_rows).alias("parts")).where("parts > 2")
-    placed = placed.join(store(crowded, "crowded-cells"), cell, "left").fillna({"parts": 1})
+    """The bundles of every tile. A crowded cell's bundles are dealt into parts, and each two of those make a tile."""
+    cell = ", ".join(f"{name} bigint" for name in _CELL)
+    counts = map_batches(points.select("embedding"), partial(_count_cells, settings, n_signs), f"{cell}, size bigint")
+    crowded = counts.groupBy(*_CELL).agg(F.ceil(F.sum("size") / settings.tile_rows).alias("parts")).where("parts > 2")
+    lists = ", ".join(f"{name} array<{type_of(points, name)}>" for name in _POINT)
+    bundles = map_batches(points, partial(_bundle, settings, n_signs), f"{cell}, {lists}, vectors binary")
+    bundles = bundles.join(store(crowded, "crowded-cells"), _CELL, "left").fillna({"parts": 1})
 
     part, parts, other = F.col("part"), F.col("parts"), F.col("other")
     others = F.when(parts > 1, F.array_remove(F.sequence(F.lit(0), parts - 1), part)).otherwise(F.array(part))
-    dealt = placed.join(points, "point").withColumn("part", F.pmod(F.xxhash64("point"), parts))
+    dealt = bundles.withColumn("part", F.pmod(F.xxhash64(F.col("point")[0]), parts))
     return dealt.withColumn("other", F.explode(others)).select(
-        *cell,
+        *_CELL,
         (F.least(part, other) * parts + F.greatest(part, other)).alias("tile"),
         part,
         (other == (part + 1) % parts).alias("owns_inner"),
-        *points.columns,
+        *_POINT,
+        "vectors",
     )
 
 
@@ -216,7 +250,8 @@ def embedding_duplicates(vectors: DataFrame, settings: Pigeonhole = Pigeonhole()
     a link of its twin, and rows that share an id share its component. An empty table gives no rows. Other columns
     are ignored.
     """
-    rows = vectors.select(F.col("vec_id").alias("node"), "embedding")
+    precision = "array<float>" if type_of(vectors, "embedding") == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").alias("node"), F.col("embedding").cast(precision))
     finite = F.forall("embedding", lambda value: F.ifnull(F.abs(value) < math.inf, F.lit(False)))
     usable = F.isnotnull("node") & finite & F.exists("embedding", lambda value: value != 0)
     distinct = rows.where(usable).groupBy("embedding").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
@@ -226,16 +261,17 @@ def embedding_duplicates(vectors: DataFrame, settings: Pigeonhole = Pigeonhole()
     kind = type_of(rows, "node")
     found = map_groups(
         _tiles(points, n_signs, settings),
-        ["dims", "block", "cell", "tile"],
+        [*_CELL, "tile"],
         partial(_link_tile, settings, n_signs),
         f"point bigint, n_links bigint, node {kind}, reaches {kind}",
     )
     found = store(found, "links")
 
-    twins = rows.where(usable).join(points.withColumnRenamed("node", "reaches"), "embedding")
-    twins = store(twins.drop("embedding"), "twins")
+    repeated = store(points.where("copies > 1").withColumnRenamed("node", "reaches"), "repeated-points")
+    twins = store(rows.where(F.isnotnull("node")).join(repeated, "embedding").drop("embedding"), "twins")
     components = connected_components(found.select("node", "reaches").union(twins.select("node", "reaches")))
-    counted = attach(twins, found.groupBy("point").agg(F.sum("n_links").alias("n_links")), ["point"], "left")
+    members = points.where("copies = 1").select(*_POINT).union(twins.select(*_POINT))
+    counted = attach(members, found.groupBy("point").agg(F.sum("n_links").alias("n_links")), ["point"], "left")
     counted = counted.select("node", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
     unusable = rows.where(~usable.eqNullSafe(True)).select("node", F.lit(0))
     return counted.union(unusable).join(components, "node", "left").select(
