@@ -257,7 +257,8 @@ def embedding_duplicates(vectors: DataFrame, settings: Pigeonhole = Pigeonhole()
     distinct = rows.where(usable).groupBy("embedding").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     points, n_points = store_counted(distinct.withColumn("point", F.monotonically_increasing_id()), "points")
 
-    n_signs = min(30, math.ceil(math.log(max(n_points / settings.tile_rows, 1), 1 / _SHARE_AFTER_SPLIT)))
+    # Every split copies more vectors, so cells are split only until one fits a tile, which holds two parts.
+    n_signs = min(30, math.ceil(math.log(max(n_points / (2 * settings.tile_rows), 1), 1 / _SHARE_AFTER_SPLIT)))
     kind = type_of(rows, "node")
     found = map_groups(
         _tiles(points, n_signs, settings),
