@@ -21,9 +21,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tasks import BATCH_BYTES, arrow_schema, balanced_batches, map_batches, spread
+from tallyworks.llm.tasks import BATCH_BYTES, arrow_schema, balanced_batches, map_batches, spread, store
 from tallyworks.llm.warc_format import CorruptArchiveError, Record, decode_records, encode_record
-from tallyworks.operators.skew import group_rows, join_back
+from tallyworks.operators.skew import attach, group_rows, join_back
 from tallyworks.session import shuffle_partitions
 
 REVISIT_BYTES = 1000
@@ -103,15 +103,20 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
 
 
 def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``page_id``, ``url``, ``captured_at`` and ``html`` of every record, with revisits given their payloads again."""
-    page = ["page_id", "url", "captured_at"]
-    responses = read_archives(spark, folder, payloads=True).where("record_type = 'response'")
-    revisits = read_archives(spark, folder).where("record_type = 'revisit'")
-    link = ["refers_to", "payload_digest"]
-    stored = responses.withColumn("refers_to", F.col("page_id")).join(revisits.select(*link).distinct(), link, "semi")
-    resolved = revisits.join(stored.select(*link, "payload").distinct(), link)
-    html = F.col("payload").cast("string").alias("html")
-    return responses.select(*page, html).union(resolved.select(*page, html))
+    """``page_id``, ``url``, ``captured_at`` and ``html`` of every record, with revisits given their payloads again.
+
+    The archives are decoded once, into the shared folder. The revisits of a payload that many pages share, such as
+    an error page, are spread over tasks.
+    """
+    page, link = ["page_id", "url", "captured_at"], ["refers_to", "payload_digest"]
+    records = read_archives(spark, folder, payloads=True).withColumn("html", F.col("payload").cast("string"))
+    records = store(records.select(*page, *link, "record_type", "offset", "html"), "records")
+    responses = records.where("record_type = 'response'").withColumn("refers_to", F.col("page_id"))
+    revisits = records.where("record_type = 'revisit'").drop("html")
+    wanted = revisits.groupBy(*link).agg(group_rows())
+    originals = attach(responses.select(*link, "html"), wanted, link).dropDuplicates(link)
+    resolved = join_back(revisits, originals, link, salt_by="offset")
+    return responses.select(*page, "html").union(resolved.select(*page, "html"))
 
 
 def _identity(page: dict[str, Any], digest: str) -> tuple[str, str, str]:

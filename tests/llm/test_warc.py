@@ -61,6 +61,13 @@ def test_pages_survive_the_round_trip_with_repeated_payloads_stored_once(spark,
     )
 
 
+def test_the_revisits_of_a_hot_payload_are_restored_by_many_tasks(spark, tmp_path, tiny_tasks):
+    write_archives(pages(spark, [(page_id, "http://a.example/", LONG_ENOUGH) for page_id in range(800)]), str(tmp_path))
+    restored = rows_of(restore_pages(spark, str(tmp_path)).selectExpr("page_id", "html", "spark_partition_id()"))
+    assert sorted(row[:2] for row in restored) == [(page_id, LONG_ENOUGH) for page_id in range(800)]
+    assert max(Counter(task for *_, task in restored).values()) < 300
+
+
 def test_records_can_be_read_by_offset_with_plain_gzip(spark, tmp_path):
     rows = [(1, "http://a.example/ x\r\nWARC-Type: forged", LONG_ENOUGH), (2, "http://b.example/", LONG_ENOUGH)]
     write_archives(pages(spark, rows), str(tmp_path))
@@ -121,3 +128,4 @@ def test_the_index_is_in_global_order_with_a_hot_url_and_ties(spark, tiny_tasks)
 def test_an_empty_table_gives_no_archives_and_an_empty_index(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path)).count() == 0
     assert index_captures(read_archives(spark, str(tmp_path))).count() == 0
+    assert restore_pages(spark, str(tmp_path)).count() == 0
