@@ -4,15 +4,15 @@ Unit vectors with cosine ``t`` or more lie within squared distance ``2 - 2t``. A
 evenly over the coordinates, which are then split into blocks, each with a share of it in proportion to its width.
 A close pair must keep within the share of at least one block, so range joins in the blocks lose no pair.
 
-Each block's range join is partitioned by the signs of some of its coordinates. A pair belongs to the cell of its
-midpoint in the first block that admits it. Exactly one task therefore verifies it, and can count it on the spot:
-pairs are never rows, however large a cluster is.
+Each block's range join is partitioned by the signs of some of its coordinates, and searches a k-d tree within a cell.
+A pair belongs to the cell of its midpoint in the first block that admits it. Exactly one task therefore verifies it,
+and can count it on the spot: pairs are never rows, however large a cluster is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import binary_rows, flat_bytes, list_rows, merge_labels, run_offsets
 from tallyworks.llm.components import connected_components
-from tallyworks.llm.tasks import map_batches, map_groups, store, store_counted, type_of
+from tallyworks.llm.range_join import PairTest, dots, range_join
+from tallyworks.llm.tasks import map_batches, map_groups, store, store_measured, type_of
 from tallyworks.operators.skew import attach
 
 # Rotated coordinates are whole multiples of 1 / _SCALE. All arithmetic on them is then exact, even in single
@@ -33,12 +34,11 @@ _SCALE = 2**10
 _EXACT_PRODUCT_SCALE = 2**24
 # Splitting a cell by a sign leaves each half about this share, as the vectors near the split go to both.
 _SHARE_AFTER_SPLIT = 0.65
-_STRIP_ROWS = 64
+# A tile holds two parts, so its vectors take about 32 MiB in double precision however wide they are.
+_PART_COMPONENTS = 2**21
 _BUNDLES_PER_PART = 32
 _CELL = ["dims", "block", "cell"]
 _POINT = ["point", "node", "copies"]
-# From this share of a strip on, as in a cluster of near copies, testing all its pairs beats picking them out.
-_DENSE_SHARE = 0.03
 
 
 class Pigeonhole(NamedTuple):
@@ -46,9 +46,13 @@ class Pigeonhole(NamedTuple):
 
     cosine: float = 0.95
     blocks: int = 8
-    tile_rows: int = 8192
+    tile_rows: int = 2**16
     seed: int = 0
 
+    def part_rows(self, dims: int) -> int:
+        """How many vectors of ``dims`` components make one of a tile's two parts: ``tile_rows``, or fewer wide ones."""
+        return min(self.tile_rows, math.ceil(_PART_COMPONENTS / dims))
+
 
 class Subspaces:
     """The rotation, the blocks and their squared-distance budgets for vectors of ``dims`` components."""
@@ -112,15 +116,18 @@ def _by_cell(
 
 
 def _count_cells(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and cell, the ``fill``: how many parts its points take up."""
     for batch in batches:
-        if counts := [cell | {"size": len(rows)} for cell, *_, rows in _by_cell(settings, n_signs, iter([batch]))]:
-            yield pa.RecordBatch.from_pylist(counts)
+        cells = _by_cell(settings, n_signs, iter([batch]))
+        if fills := [cell | {"fill": len(rows) / settings.part_rows(cell["dims"])} for cell, *_, rows in cells]:
+            yield pa.RecordBatch.from_pylist(fills)
 
 
 def _bundle(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each cell's points in bundles that are small beside a tile, as a row per copy would cost more than the join."""
     for cell, points, vectors, rows in _by_cell(settings, n_signs, batches):
-        bounds = np.append(np.arange(0, len(rows), -(-settings.tile_rows // _BUNDLES_PER_PART)), len(rows))
+        bundle_rows = math.ceil(settings.part_rows(cell["dims"]) / _BUNDLES_PER_PART)
+        bounds = np.append(np.arange(0, len(rows), bundle_rows), len(rows))
         yield pa.record_batch(
             {name: [value] * (len(bounds) - 1) for name, value in cell.items()}
             | {name: list_rows(points[name].take(rows), bounds) for name in _POINT}
@@ -128,54 +135,6 @@ def _bundle(settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch
         )
 
 
-class Candidates(NamedTuple):
-    """The pairs of ``left`` and ``right`` rows where ``alive``: a matrix while they are many, else flat lists."""
-
-    left: np.ndarray
-    right: np.ndarray
-    alive: np.ndarray
-
-    @property
-    def is_dense(self) -> bool:
-        """Whether they fill enough of a matrix to be tested as one."""
-        return self.alive.ndim == 2 and np.count_nonzero(self.alive) >= _DENSE_SHARE * self.alive.size
-
-    def listed(self) -> Candidates:
-        """The same pairs as flat lists."""
-        places = np.unravel_index(np.flatnonzero(self.alive), self.alive.shape)
-        return Candidates(self.left.ravel()[places[0]], self.right[places[-1]], np.ones(len(places[0]), bool))
-
-    def passing(self, tests: list[Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> Candidates:
-        """The pairs that pass all tests, as flat lists. Scattered pairs mostly fail the last, so they start there."""
-        pairs = self
-        for test in tests if self.is_dense else reversed(tests):
-            if not pairs.is_dense:
-                pairs = pairs.listed()
-            if not pairs.alive.size:
-                return pairs
-            pairs = pairs._replace(alive=pairs.alive & test(pairs.left, pairs.right))
-        return pairs.listed()
-
-
-def _dots(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return rows[left[:, 0]] @ rows[right].T if left.ndim == 2 else np.einsum("ij,ij->i", rows[left], rows[right])
-
-
-def _range_join(points: np.ndarray, budget: int) -> Iterator[Candidates]:
-    """The pairs within squared distance ``budget``, a strip at a time, by a sweep along the last axis."""
-    order = np.argsort(points[:, -1], kind="stable")
-    points = points[order]
-    squares = np.square(points).sum(axis=1)
-    reach = np.searchsorted(points[:, -1], points[:, -1] + math.isqrt(budget), "right")
-    probes, targets = np.column_stack([-2 * points, np.ones_like(squares)]), np.column_stack([points, squares])
-    for start in range(0, len(points), _STRIP_ROWS):
-        strip = slice(start, start + _STRIP_ROWS)
-        ahead = slice(start, reach[strip][-1])
-        close = probes[strip] @ targets[ahead].T <= budget - squares[strip, None]
-        close[:, : len(close)] &= ~np.tri(len(close), dtype=bool)
-        yield Candidates(order[strip, None], order[ahead], close)
-
-
 def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
     """Per linked point: the rows it links with among the pairs that this tile owns, and a node it reaches by them."""
     dims, block, cell = (tile[name][0].as_py() for name in _CELL)
@@ -187,11 +146,11 @@ def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
     space = _subspaces(dims, settings)
     coordinates, norms = space.coordinates(vectors), _norms(vectors)
 
-    def beyond_budget(points: np.ndarray, budget: int) -> Callable:
+    def beyond_budget(points: np.ndarray, budget: int) -> PairTest:
         squares = np.square(points).sum(axis=1)
-        return lambda left, right: squares[right] - 2 * _dots(points, left, right) > budget - squares[left]
+        return lambda left, right: squares[right] - 2 * dots(points, left, right) > budget - squares[left]
 
-    def midpoint_has_sign(values: np.ndarray, positive: bool) -> Callable:
+    def midpoint_has_sign(values: np.ndarray, positive: bool) -> PairTest:
         return lambda left, right: (values[right] >= -values[left]) == positive
 
     tests = [
@@ -202,13 +161,13 @@ def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
         ),
         # A part meets every other part in some tile. Its inner pairs belong to the tile with its successor.
         lambda left, right: (parts[left] != parts[right]) | owns_inner[left],
-        lambda left, right: _dots(vectors, left, right) / (norms[left] * norms[right]) >= settings.cosine,
+        lambda left, right: dots(vectors, left, right) / (norms[left] * norms[right]) >= settings.cosine,
     ]
     # Linking to the smallest node reached makes stars, which leave little for the search for components to do.
     by_node = pc.sort_indices(node).to_numpy()
     rank = np.argsort(by_node)
     n_links, labels = np.zeros(len(point), np.int64), np.arange(len(point))
-    for candidates in _range_join(coordinates[block], space.budgets[block]):
+    for candidates in range_join(coordinates[block], space.budgets[block]):
         left, right, _ = candidates.passing(tests)
         if len(left):
             np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
@@ -220,8 +179,8 @@ def _link_tile(settings: Pigeonhole, n_signs: int, tile: pa.Table) -> pa.Table:
 def _tiles(points: DataFrame, n_signs: int, settings: Pigeonhole) -> DataFrame:
     """The bundles of every tile. A crowded cell's bundles are dealt into parts, and each two of those make a tile."""
     cell = ", ".join(f"{name} bigint" for name in _CELL)
-    counts = map_batches(points.select("embedding"), partial(_count_cells, settings, n_signs), f"{cell}, size bigint")
-    crowded = counts.groupBy(*_CELL).agg(F.ceil(F.sum("size") / settings.tile_rows).alias("parts")).where("parts > 2")
+    counts = map_batches(points.select("embedding"), partial(_count_cells, settings, n_signs), f"{cell}, fill double")
+    crowded = counts.groupBy(*_CELL).agg(F.ceil(F.sum("fill")).alias("parts")).where("parts > 2")
     lists = ", ".join(f"{name} array<{type_of(points, name)}>" for name in _POINT)
     bundles = map_batches(points, partial(_bundle, settings, n_signs), f"{cell}, {lists}, vectors binary")
     bundles = bundles.join(store(crowded, "crowded-cells"), _CELL, "left").fillna({"parts": 1})
@@ -255,10 +214,11 @@ def embedding_duplicates(vectors: DataFrame, settings: Pigeonhole = Pigeonhole()
     finite = F.forall("embedding", lambda value: F.ifnull(F.abs(value) < math.inf, F.lit(False)))
     usable = F.isnotnull("node") & finite & F.exists("embedding", lambda value: value != 0)
     distinct = rows.where(usable).groupBy("embedding").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-    points, n_points = store_counted(distinct.withColumn("point", F.monotonically_increasing_id()), "points")
+    fill = F.greatest(F.count("*") / settings.tile_rows, F.sum(F.size("embedding")) / _PART_COMPONENTS)
+    points, n_parts = store_measured(distinct.withColumn("point", F.monotonically_increasing_id()), "points", fill)
 
     # Every split copies more vectors, so cells are split only until one fits a tile, which holds two parts.
-    n_signs = min(30, math.ceil(math.log(max(n_points / (2 * settings.tile_rows), 1), 1 / _SHARE_AFTER_SPLIT)))
+    n_signs = min(30, math.ceil(math.log(max(n_parts / 2, 1), 1 / _SHARE_AFTER_SPLIT)))
     kind = type_of(rows, "node")
     found = map_groups(
         _tiles(points, n_signs, settings),

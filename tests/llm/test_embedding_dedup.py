@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.embedding_dedup import Pigeonhole, embedding_duplicates
+from tallyworks.llm.range_join import range_join
 from tests.llm.plain import cosine_groups
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import assert_rows
@@ -46,3 +47,25 @@ def test_a_tie_with_the_threshold_links(spark):
 
 def test_an_empty_table_has_no_links(spark):
     assert_rows(embedding_duplicates(vectors(spark, [])), [])
+
+
+@pytest.mark.parametrize(("rows", "dims", "spread"), [(1, 8, 100), (3000, 8, 60), (900, 1, 300), (4300, 3, 0)])
+def test_the_tree_finds_each_close_pair_once(rows, dims, spread):
+    points = np.rint(np.random.default_rng(rows).normal(0, spread, (rows, dims))).astype(np.float32)
+    found = np.zeros((rows, rows), np.int8)
+    for candidates in range_join(points, 10_000):
+        found[candidates.left, candidates.right] += candidates.alive
+    distances = sum(np.square(axis[:, None] - axis) for axis in points.T)
+    assert np.array_equal(found + found.T, (distances <= 10_000) & ~np.eye(rows, dtype=bool))
+
+
+def test_the_tree_compares_a_smaller_share_of_the_pairs_as_points_are_added():
+    def share_compared(rows):
+        points = np.rint(np.random.default_rng(0).normal(0, 128, (rows, 8))).astype(np.float32)
+        return sum(candidates.alive.size for candidates in range_join(points, 13_000)) / math.comb(rows, 2)
+
+    assert share_compared(32_000) < min(0.15, share_compared(4000) / 2)
+
+
+def test_a_part_holds_fewer_wide_vectors():
+    assert [Pigeonhole().part_rows(dims) for dims in (2, 64, 4096, 2**22)] == [2**16, 2**15, 512, 1]
