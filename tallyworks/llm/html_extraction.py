@@ -39,6 +39,7 @@ _PRIOR = (
     ("in_core", _ANY, CONTENT, 4),
     ("beside_core", _ANY, BOILERPLATE, 4),
     ("above_core", _ANY, FRAME, 4),
+    ("in_menu", _ANY, BOILERPLATE, 20),
     ("named_article", _ANY, CONTENT, 2),
     ("link_share", _ANY, BOILERPLATE, 4),
     ("page_share", _ANY, BOILERPLATE, -6),

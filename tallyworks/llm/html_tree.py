@@ -37,22 +37,27 @@ IMPLIED_ENDS = {
 }
 # Words by which a class, id or role usually names the parts around an article, and the article itself.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog discussion foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer "
+    "gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar topnav widget "
+    # Adverts and comments in German, French and Spanish.
+    "anzeige werbung kommentar kommentare publicite commentaire commentaires publicidad comentario comentarios".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 FEATURES = (
     *("in_landmark", "beside_landmark", "above_landmark", "named_article", "in_furniture"),
-    *("in_core", "beside_core", "above_core"),
+    *("in_core", "beside_core", "above_core", "in_menu"),
     *("any", "inline", "heading", "prose", "list", "container"),
     *("page_share", "prose_share", "holds_headline", "link_share", "own_share", "log_size", "loose_share"),
 )
 
 _SHARE_PER_LEVEL = 0.4
 _HEADLINE_FACTOR = 8
+_MENU_LINKS = 3
+_MENU_LINK_SHARE = 0.9
 # Python refuses to read a number of thousands of digits, and eight are enough to tell that it is no character.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -137,6 +142,9 @@ class _TreeBuilder(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         node, names = len(self.tags), f"{values.get('class', '')} {values.get('id', '')}"
+        # A label of one word names the element's part; a longer one may just quote its headline.
+        if (label := values.get("aria-label", "")).isalpha():
+            names += f" {label}"
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         self.marks.append(_marks(tag, names, values.get("role", ""), hidden))
@@ -205,35 +213,103 @@ def inherited(parents: list[int], flags: list[bool]) -> list[bool]:
     return flags
 
 
+def _path_up(parents: list[int], node: int) -> list[int]:
+    """The node and all above it."""
+    path = [node]
+    while path[-1]:
+        path.append(parents[path[-1]])
+    return path
+
+
 def _marked_as_furniture(tree: _TreeBuilder, own: list[int], headlines: list[int]) -> list[bool]:
     """An element that wraps the page's substance, as a site-wide form does, is no furniture whatever its name."""
-    sizes = subtree_sums(tree.parents, own)
-    mains = subtree_sums(tree.parents, [marks.landmark == _MAIN for marks in tree.marks])
-    return [
-        marks.furniture and not main and not (headline and 2 * size > sizes[0] and not marks.header)
-        for marks, main, headline, size in zip(tree.marks, mains, headlines, sizes)
+    parents, tags = tree.parents, tree.tags
+    mains = subtree_sums(parents, [marks.landmark == _MAIN for marks in tree.marks])
+    articles = subtree_sums(parents, [marks.landmark == _ARTICLE for marks in tree.marks])
+    marked = [
+        marks.furniture and not main and not (tag == "form" and article)
+        for marks, tag, main, article in zip(tree.marks, tags, mains, articles)
     ]
+    left_over = [tag for tag, outside in zip(tags, inherited(parents, marked)) if not outside]
+    if "h1" in left_over and left_over.count("p") > 1:
+        return marked
+
+    # Nothing like an article is left, so a name such as "comments-open" or "sidebar-left" may be hiding it.
+    sizes = subtree_sums(parents, own)
+    for node, marks in enumerate(tree.marks):
+        if headlines[node] and 2 * sizes[node] > sizes[0] and not marks.header:
+            marked[node] = False
+    titled = [node for node, marks in enumerate(tree.marks) if marks.landmark == _ARTICLE and headlines[node]]
+    if len(titled) == 1 and "h1" not in left_over:
+        for node in _path_up(parents, titled[0]):
+            marked[node] &= tags[node] in FURNITURE_TAGS
+    return marked
 
 
 def _landmarks(tree: _TreeBuilder, own: list[int], headlines: list[int], furniture: list[bool]) -> list[bool]:
     """The elements that mark the article: the weighty ``article`` elements, or else ``main``.
 
     They must hold the headline or a third of the text between them; otherwise they are teasers for other pages.
+    Several that have no title, on a page that has a headline, are comments on it.
     """
     weights = subtree_sums(tree.parents, [0 if outside else size for size, outside in zip(own, furniture)])
+
+    def are_comments(nodes: list[int]) -> bool:
+        if len(nodes) < 2 or not any(tag == "h1" and not outside for tag, outside in zip(tree.tags, furniture)):
+            return False
+        titles = subtree_sums(tree.parents, [tag == "h2" for tag in tree.tags])
+        return not any(titles[node] for node in nodes)
+
     landmarks = [False] * len(own)
     for level in (_ARTICLE, _MAIN):
         marked = [node for node, marks in enumerate(tree.marks) if marks.landmark == level and not furniture[node]]
         heaviest = max((weights[node] for node in marked), default=0)
         titled = [node for node in marked if headlines[node]]
         weighty = [node for node in marked if 3 * weights[node] >= heaviest]
-        if titled or weighty and 3 * sum(weights[node] for node in weighty) >= weights[0]:
+        if titled or weighty and 3 * sum(weights[node] for node in weighty) >= weights[0] and not are_comments(weighty):
             for node in titled or weighty:
                 landmarks[node] = True
             break
     return landmarks
 
 
+def _adopt_headline(tree: _TreeBuilder, article: list[bool], marked: list[bool]) -> None:
+    """If the flagged ``article`` opens without a heading, flag the ``h1`` right before it too, and unmark its header.
+
+    A header with which the whole page opens holds the name of the site instead.
+    """
+    parents, tags = tree.parents, tree.tags
+    inside, furniture = inherited(parents, article), inherited(parents, marked)
+    written = [run.node for run in tree.runs if run.text.strip()]
+    opening = next((place for place, node in enumerate(written) if inside[node] and not furniture[node]), 0)
+    if not opening or any(tags[node] in HEADING_TAGS for node in _path_up(parents, written[opening])):
+        return
+    before = _path_up(parents, written[opening - 1])
+    headline = next((node for node in before if tags[node] == "h1"), None)
+    around = [node for node in before if marked[node]]
+    if headline is None or not all(tree.marks[node].header for node in around):
+        return
+    if around and headline in _path_up(parents, written[0]):
+        return
+    article[headline] = True
+    for node in around:
+        marked[node] = False
+
+
+def _in_menus(tree: _TreeBuilder, sizes: list[int], links: list[int], prose: list[int]) -> list[bool]:
+    """Whether each node lies in a block of several links and hardly anything else. An ``article`` keeps its own."""
+    n_links = subtree_sums(tree.parents, [tag == "a" and size > 0 for tag, size in zip(tree.tags, sizes)])
+    if n_links[0] < _MENU_LINKS:
+        return [False] * len(sizes)
+    in_article = inherited(tree.parents, [marks.landmark == _ARTICLE for marks in tree.marks])
+    substance = subtree_sums(tree.parents, [within or tag == "h1" for within, tag in zip(in_article, tree.tags)])
+    menus = [
+        n_links[node] >= _MENU_LINKS and links[node] >= _MENU_LINK_SHARE * size and not (prose[node] or substance[node])
+        for node, size in enumerate(sizes)
+    ]
+    return inherited(tree.parents, menus)
+
+
 def _core(tree: _TreeBuilder, unlinked: list[int]) -> list[bool]:
     """Flags the element that text alone suggests as the article: the one with most text in blocks close under it.
 
@@ -254,11 +330,10 @@ def _core(tree: _TreeBuilder, unlinked: list[int]) -> list[bool]:
 
 def _positions(parents: list[int], flagged: list[bool]) -> list[tuple[bool, bool, bool]]:
     """Whether each node lies in, beside or above the flagged ones; none of these if no node is flagged."""
+    if not any(flagged):
+        return [(False, False, False)] * len(flagged)
     inside, holding = inherited(parents, flagged), subtree_sums(parents, flagged)
-    return [
-        (within, holding[0] > 0 and not (within or held), held > 0 and not within)
-        for within, held in zip(inside, holding)
-    ]
+    return [(within, not (within or held), held > 0 and not within) for within, held in zip(inside, holding)]
 
 
 def _features(tree: _TreeBuilder) -> np.ndarray:
@@ -270,21 +345,26 @@ def _features(tree: _TreeBuilder) -> np.ndarray:
     headlines = subtree_sums(parents, [tag == "h1" for tag in tags])
     marked = _marked_as_furniture(tree, own, headlines)
     landmarks = _landmarks(tree, own, headlines, inherited(parents, marked))
-    inside, by_landmark = inherited(parents, landmarks), _positions(parents, landmarks)
+    inside = inherited(parents, landmarks)
     # The header that holds an article's headline belongs to the article.
     titles = (marks.header and within and headline for marks, within, headline in zip(tree.marks, inside, headlines))
-    furniture = inherited(parents, [flagged and not title for flagged, title in zip(marked, titles)])
+    marked = [flagged and not title for flagged, title in zip(marked, titles)]
 
     def own_within(names: Container[str]) -> list[int]:
         return list(map(operator.mul, own, inherited(parents, [tag in names for tag in tags])))
 
+    core = [False] * len(tags)
+    if not any(landmarks):
+        set_aside = inherited(parents, [flagged or tag == "a" for flagged, tag in zip(marked, tags)])
+        core = _core(tree, [0 if aside else size for size, aside in zip(own, set_aside)])
+    _adopt_headline(tree, landmarks if any(landmarks) else core, marked)
+    furniture = inherited(parents, marked)
+    by_landmark, by_core = _positions(parents, landmarks), _positions(parents, core)
+
     # Shares are of the text that could be the article, so that long comments do not dwarf a short one.
     own = [0 if outside else size for size, outside in zip(own, furniture)]
-    linked = own_within({"a"})
-    sizes, links, prose = (subtree_sums(parents, text) for text in (own, linked, own_within(PROSE_TAGS)))
-    by_core = [(False,) * 3] * len(tags)
-    if not any(landmarks):
-        by_core = _positions(parents, _core(tree, list(map(operator.sub, own, linked))))
+    sizes, links, prose = (subtree_sums(parents, text) for text in (own, own_within({"a"}), own_within(PROSE_TAGS)))
+    in_menu = _in_menus(tree, sizes, links, prose)
     prose = prose if prose[0] else list(map(operator.sub, sizes, links))
 
     rows = []
@@ -295,6 +375,6 @@ def _features(tree: _TreeBuilder) -> np.ndarray:
         of_itself = links[node] / (size or 1), own_share, size.bit_length() / 10, own_share * (tag == "body")
         # A link or an emphasis is judged with its sentence, not by its own few words.
         measures = (0,) * len(of_page + of_itself) if tag in INLINE_TAGS else of_page + of_itself
-        hints = *by_landmark[node], marks.named_article, furniture[node], *by_core[node]
+        hints = *by_landmark[node], marks.named_article, furniture[node], *by_core[node], in_menu[node]
         rows.append((*hints, True, *kinds, not any(kinds), *measures))
     return np.array(rows, np.float32)

@@ -38,14 +38,30 @@ LAYOUTS = {
     "no hints": "<div>{menu}</div><div>{short}</div><div>{body}</div><div>{short}</div>",
     "unmarked comments": "<div><div>{body}</div><div>" + "<div><b>Ann</b><p>{long}</p></div>" * 5 + "</div></div>",
     "table": "<table><tr><td>{menu}<td>{body}<tr><td>{short}</table>",
+    "misleading class": '<article class="post comments-open">{body}</article><div id="comments">' + COMMENTS,
+    "misleading wrapper": '<div class="sidebar-left"><article>{body}</article></div><div id="comments">' + COMMENTS,
+    "titled teaser": '<div>{body}</div><div class="related"><article><h1>{short}</h1><p>{long}</article></div>',
+    "form without headline": "<form><nav>{menu}</nav><article><h2>{title}</h2>{paragraphs}</article></form>",
+    "comments as articles": "<nav>{menu}</nav><div>{body}</div><section>" + "<article><p>{long}</article>" * 4,
+    "wrapped headline": "<div>{menu}</div><div><div><h1>{title}</h1></div><div>{paragraphs}</div></div><div>{short}",
+    "header in a story": '<nav>{menu}</nav><div class="story"><header><h1>{title}</h1></header>{paragraphs}</div>',
+    "headline before article": "<nav>{menu}</nav><main><h1>{title}</h1><article>{paragraphs}</article></main>",
+    "site name before article": "<header><h1>Site</h1></header><article><p>{title}</p>{paragraphs}</article>",
+    "menu in main": "<main><div>{menu}</div><div>{body}</div></main>",
+    "flat": '<div>{menu}</div>{body}<div class="copyright">{short}</div>',
+    "other names": (
+        '<article aria-label="Share prices">{body}<div class="werbung">{short}</div>'
+        '<div aria-label="Advertisement"><p>{short}</p></div><ol class="commentlist"><li>{long}</ol></article>'
+    ),
 }
 
 
 def page(layout, seed):
     blocks = [prose(seed, 6), *(prose(seed * 100 + n, 3 + (seed + 41 * n) % 90) for n in range(3 + seed % 4))]
     blocks = [block.replace("\n", " ") for block in blocks]
-    body = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
-    content = layout.format(menu=MENU, body=body, short=prose(seed + 5000, 9), long=prose(seed + 6000, 70))
+    paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
+    article = {"title": blocks[0], "paragraphs": paragraphs, "body": f"<h1>{blocks[0]}</h1>{paragraphs}"}
+    content = layout.format(**article, menu=MENU, short=prose(seed + 5000, 9), long=prose(seed + 6000, 70))
     return f"<html><head><title>{blocks[0]}</title></head><body>{content}</body></html>", "\n".join(blocks)
 
 
@@ -89,6 +105,7 @@ def test_hand_labels_teach_what_no_markup_says(spark):
         ("<P><b>open<p>next</b></i></div>more<UL><li>a<li>b</UL>tail", "open\nnextmore\na\nb\ntail"),
         ('a<script>s="</p><p>no"</script>b<style>p{}</style><!-- <p>no -->c<![if x]>d', "abcd"),
         ('<header><h1>Title</h1></header><p title="a>b">1 < 2</p><footer>Share</footer>', "Title\n1 < 2"),
+        ("<p>Sources</p><ul><li><a>one</a><li><a>two</a><li><a>three</a></ul>", "Sources\none\ntwo\nthree"),
         ("<p>kept</p><a href='cut off", "kept"),
         ("<p>kept</p><!-- never <b>closed", "kept"),
         pytest.param("<div>" * 3000 + "deep", "deep", id="deep nesting"),
