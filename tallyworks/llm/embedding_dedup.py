@@ -32,8 +32,8 @@ from tallyworks.operators.skew import attach
 # precision, so that tasks on different machines agree on who owns a pair.
 _SCALE = 2**10
 _EXACT_PRODUCT_SCALE = 2**24
-# Splitting a cell by a sign leaves each half about this share, as the vectors near the split go to both.
-_SHARE_AFTER_SPLIT = 0.65
+_MOST_SIGNS = 12
+_TRIAL_POINTS = 256
 # A tile holds two parts, so its vectors take about 32 MiB in double precision however wide they are.
 _PART_COMPONENTS = 2**21
 _BUNDLES_PER_PART = 32
@@ -99,6 +99,24 @@ def _cells(points: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, cells
 
 
+def sign_count(settings: Pigeonhole, n_points: int, dims: int) -> int:
+    """By how many signs to split each block, so that evenly spread vectors are copied least.
+
+    A split copies the vectors near it to both sides, and a cell that outgrows a tile copies all of its own. Nearly
+    every wide vector is near any split, so their blocks are best left whole.
+    """
+    space = _subspaces(dims, settings)
+    width = min(len(space.blocks[0]), _MOST_SIGNS)
+    trial = np.random.default_rng(settings.seed).normal(0, _SCALE / math.sqrt(dims), (_TRIAL_POINTS, width))
+
+    def copies(n_signs: int) -> float:
+        cells_each = len(_cells(trial[:, :n_signs], space.budgets[0])[0]) / len(trial)
+        parts = math.ceil(n_points * cells_each / 2**n_signs / settings.part_rows(dims))
+        return cells_each * max(parts - 1, 1)
+
+    return min(range(width + 1), key=copies)
+
+
 def _by_cell(
     settings: Pigeonhole, n_signs: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[dict[str, int], pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -214,11 +232,10 @@ def embedding_duplicates(vectors: DataFrame, settings: Pigeonhole = Pigeonhole()
     finite = F.forall("embedding", lambda value: F.ifnull(F.abs(value) < math.inf, F.lit(False)))
     usable = F.isnotnull("node") & finite & F.exists("embedding", lambda value: value != 0)
     distinct = rows.where(usable).groupBy("embedding").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-    fill = F.greatest(F.count("*") / settings.tile_rows, F.sum(F.size("embedding")) / _PART_COMPONENTS)
-    points, n_parts = store_measured(distinct.withColumn("point", F.monotonically_increasing_id()), "points", fill)
+    shape = F.struct(F.count("*").alias("rows"), F.ceil(F.avg(F.size("embedding"))).alias("dims"))
+    points, shape = store_measured(distinct.withColumn("point", F.monotonically_increasing_id()), "points", shape)
 
-    # Every split copies more vectors, so cells are split only until one fits a tile, which holds two parts.
-    n_signs = min(30, math.ceil(math.log(max(n_parts / 2, 1), 1 / _SHARE_AFTER_SPLIT)))
+    n_signs = sign_count(settings, shape.rows, shape.dims or 1)
     kind = type_of(rows, "node")
     found = map_groups(
         _tiles(points, n_signs, settings),

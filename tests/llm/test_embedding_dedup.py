@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyworks.llm.embedding_dedup import Pigeonhole, embedding_duplicates
+from tallyworks.llm.embedding_dedup import Pigeonhole, embedding_duplicates, sign_count
 from tallyworks.llm.range_join import range_join
 from tests.llm.plain import cosine_groups
 from tests.llm.support import frame, with_clashing_columns
@@ -18,7 +18,7 @@ def vectors(spark, rows, kind="float"):
     return with_clashing_columns(frame(spark, rows, f"vec_id bigint, embedding array<{kind}>"))
 
 
-@pytest.mark.parametrize(("dims", "tile_rows"), [(64, 8192), (64, 60), (13, 100)])
+@pytest.mark.parametrize(("dims", "tile_rows"), [(64, 8192), (64, 60), (13, 100), (384, 150)])
 def test_every_link_is_counted_once_however_cells_are_split(spark, dims, tile_rows):
     draw = np.random.default_rng(dims)
     centres = draw.standard_normal((150, dims))
@@ -69,3 +69,9 @@ def test_the_tree_compares_a_smaller_share_of_the_pairs_as_points_are_added():
 
 def test_a_part_holds_fewer_wide_vectors():
     assert [Pigeonhole().part_rows(dims) for dims in (2, 64, 4096, 2**22)] == [2**16, 2**15, 512, 1]
+
+
+def test_blocks_are_split_only_where_that_saves_copies():
+    narrow = [sign_count(Pigeonhole(), rows, 64) for rows in (0, 1000, 300_000, 10**8)]
+    assert narrow[:2] == [0, 0] and 0 < narrow[2] < narrow[3] == 8
+    assert sign_count(Pigeonhole(), 300_000, 768) == 0
