@@ -17,7 +17,7 @@ from tallyworks.operators.baskets import SHORT_BASKET, basket_blocks
 from tallyworks.operators.groups import GroupsBySize, split_by_size, spread_over_cores
 from tallyworks.operators.kernels import count_block_combinations
 from tallyworks.operators.ordering import top_k
-from tallyworks.operators.skew import attach
+from tallyworks.operators.skew import attach, with_keys
 from tallyworks.operators.tabulation import group_sum_numeric
 from tallyworks.workspace import checkpoint, checkpoint_measured
 
@@ -78,12 +78,12 @@ def _contending_lines(short_counts: DataFrame, most_in_short: int, long: DataFra
     norm = F.pow(F.sum(F.pow("count", size)), 1 / size).alias("norm")
     norms, measured = checkpoint_measured(per_basket.groupBy("item").agg(norm), heaviest=F.max("norm"))
     leaders = norms.orderBy(F.desc("norm"), "item").limit(2 * math.ceil(k ** (1 / size))).select("item")
-    known = _add_long_combinations(short_counts, attach(long, leaders, ["item"]), size)
+    known = _add_long_combinations(short_counts, attach(long, F.broadcast(leaders), ["item"]), size)
     best = top_k(known, [F.desc("occurrences")], k)
     reached = best.where(F.col("rank_no") == k).agg(F.max("occurrences")).first()[0] or 0
     # The margin covers floating-point error in the norms.
     at_most = F.col("norm") * (measured["heaviest"] ** (size - 1) * (1 + 1e-6)) + most_in_short
-    return attach(long, norms.where(at_most >= reached).select("item"), ["item"])
+    return with_keys(long, norms.where(at_most >= reached).select("item"))
 
 
 def _named_after(item: str, counts: DataFrame, size: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import top_k_per_group
-from tallyworks.operators.skew import attach
+from tallyworks.operators.skew import with_keys
 from tallyworks.session import rows_per_task, shuffle_partitions
 from tallyworks.workspace import checkpoint, checkpoint_measured
 
@@ -49,4 +49,4 @@ def split_by_size(df: DataFrame, by: Sequence[str], order: str, limit: int, min_
     groups, measured = checkpoint_measured(packed, large=F.count_if(is_large))
     if not measured["large"]:
         return GroupsBySize(groups, None)
-    return GroupsBySize(groups.where(~is_large), attach(df, groups.where(is_large).select(*by), by))
+    return GroupsBySize(groups.where(~is_large), with_keys(df, groups.where(is_large).select(*by)))

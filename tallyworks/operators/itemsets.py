@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
-from tallyworks.operators.skew import attach, group_rows, join_back, size_of
+from tallyworks.operators.skew import GROUP_ROWS, attach, group_rows, join_back, size_of
 from tallyworks.operators.tabulation import group_sum_numeric
 from tallyworks.workspace import checkpoint, checkpoint_measured
 
@@ -64,16 +64,17 @@ def _extend(open_sets: DataFrame, needed: int) -> tuple[DataFrame, DataFrame | N
     endings = (
         grown.withColumn("item", F.explode("tail"))
         .groupBy("prefix", "item")
-        .agg(F.sum("baskets").alias("basket_count"))
+        .agg(F.sum("baskets").alias("basket_count"), group_rows())
         .where(F.col("basket_count") >= needed)
         .groupBy("prefix")
-        .agg(F.collect_list(F.struct("item", "basket_count")).alias("endings"))
+        .agg(F.collect_list(F.struct("item", "basket_count")).alias("endings"), F.sum(GROUP_ROWS).alias(GROUP_ROWS))
     )
-    endings, measured = checkpoint_measured(endings, forks=F.count_if(F.size("endings") > 1))
+    is_fork = F.size("endings") > 1
+    endings, measured = checkpoint_measured(endings, forks=F.count_if(is_fork), size=size_of(endings, is_fork))
     frequent = endings.select("prefix", F.inline("endings")).select(
         F.array_append("prefix", F.col("item")).alias("items"), "basket_count"
     )
     if not measured["forks"]:
         return frequent, None
-    forks = attach(grown.where(F.size("tail") > 1), endings.where(F.size("endings") > 1), ["prefix"])
+    forks = join_back(grown.where(F.size("tail") > 1), endings.where(is_fork), ["prefix"], size=measured["size"])
     return frequent, forks.select("prefix", F.array_intersect("tail", "endings.item").alias("tail"), "baskets")

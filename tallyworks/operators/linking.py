@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
 from tallyworks.operators.kernels import label_components
-from tallyworks.operators.skew import GROUP_ROWS, attach, group_rows, join_back
+from tallyworks.operators.skew import GROUP_ROWS, group_rows, join_back, size_of
 from tallyworks.session import rows_per_task
-from tallyworks.workspace import checkpoint, checkpoint_counted
+from tallyworks.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 
 def _distinct_edges(df: DataFrame, one: ColumnOrName, other: ColumnOrName) -> DataFrame:
@@ -31,14 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining > rows_per_task(edges.sparkSession):
         a, b = (F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node")) for end in "ab")
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-        merge = checkpoint(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
-        merges.append(merge)
-        moved = attach(attach(edges, merge.toDF("a", "new_a"), ["a"]), merge.toDF("b", "new_b"), ["b"])
-        edges, remaining = checkpoint_counted(_distinct_edges(moved, "new_a", "new_b"))
+        merge = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), group_rows())
+        merge, measured = checkpoint_measured(merge, size=size_of(merge))
+        merges.append(merge.drop(GROUP_ROWS))
+        for end, other in (("a", "b"), ("b", "a")):
+            renamed = merge.toDF(end, f"new_{end}", GROUP_ROWS)
+            edges = join_back(edges, renamed, [end], size=measured["size"], salt_by=other)
+        edges, remaining = checkpoint_counted(_distinct_edges(edges, "new_a", "new_b"))
 
     labels = edges.coalesce(1).mapInPandas(label_components, "node bigint, component bigint")
     for merge in reversed(merges):
-        followed = attach(merge, labels.toDF("component", "later"), ["component"], "left")
+        sizes = merge.groupBy("component").agg(group_rows())
+        later = sizes.join(labels.toDF("component", "later"), "component", "left")
+        followed = join_back(merge, later, ["component"], salt_by="node")
         labels = checkpoint(followed.select("node", F.coalesce("later", "component").alias("component")))
     return labels
 

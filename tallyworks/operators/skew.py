@@ -42,9 +42,11 @@ def group_rows() -> Column:
 
 
 def size_of(facts: DataFrame, where: Column | bool = True) -> Column:
-    """The aggregate that measures flat ``facts`` for ``join_back``: their ``bytes`` and ``largest_group``."""
+    """The aggregate that measures ``facts`` for ``join_back``: their ``bytes`` and ``largest_group``."""
     texts = [name for name, kind in facts.dtypes if kind == "string"]
-    row_bytes = len(facts.columns) * _BYTES_PER_VALUE + F.octet_length(F.concat_ws("", *texts))
+    texts += [F.to_json(name) for name, kind in facts.dtypes if kind.startswith(("array", "struct"))]
+    elements = sum(F.zeroifnull(F.array_size(name)) for name, kind in facts.dtypes if kind.startswith("array"))
+    row_bytes = (len(facts.columns) + elements) * _BYTES_PER_VALUE + F.octet_length(F.concat_ws("", *texts))
     return F.struct(
         F.zeroifnull(F.sum(F.when(F.lit(where), row_bytes))).alias("bytes"),
         F.zeroifnull(F.max(F.when(F.lit(where), F.col(GROUP_ROWS)))).alias("largest_group"),
@@ -82,17 +84,24 @@ def join_back(
     return attach(rows, facts.drop(GROUP_ROWS).hint(strategy), keys, how).drop("_salt")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match a row of ``wanted`` in its columns."""
+    return _filter_by_keys(rows, wanted, "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The ``rows`` that match no row of ``unwanted`` in its columns.
+    """The ``rows`` that match no row of ``unwanted`` in its columns."""
+    return _filter_by_keys(rows, unwanted, "left_anti")
 
-    If those are measured to be too many to broadcast, the groups of ``rows`` are counted and the large ones salted.
-    """
-    keys, facts = unwanted.columns, unwanted.withColumn(GROUP_ROWS, F.lit(0))
+
+def _filter_by_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Broadcast the keys if they are measured to be few; else count the groups of ``rows`` and salt the large."""
+    keys, facts = listed.columns, listed.withColumn(GROUP_ROWS, F.lit(0))
     facts, measured = checkpoint_measured(facts, size=size_of(facts))
     if measured["size"].bytes <= broadcast_bytes(rows.sparkSession):
-        return attach(rows, F.broadcast(facts), keys, "left_anti")
+        return attach(rows, F.broadcast(facts), keys, how)
     rows, facts = _salted(rows, facts, rows.groupBy(*keys).agg(group_rows()), keys, F.spark_partition_id())
-    return attach(rows, facts, [*keys, "_salt"], "left_anti").drop("_salt")
+    return attach(rows, facts, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_in_tiles(

@@ -74,7 +74,7 @@ def test_a_basket_with_trillions_of_triples_is_counted_exactly(spark):
     assert_rows(top_combinations(lines, **COLUMNS, size=3, k=10), expected)
 
 
-def test_frequent_itemsets_equal_enumeration(spark):
+def test_frequent_itemsets_equal_enumeration(spark, any_task_size):
     random = Random(2)
     carts = {cart: random.choices([*"aabbcdefg", None], k=random.randrange(1, 12)) for cart in range(60)}
     carts |= {60: [*"abcdefg"] * 30 + [f"once {number}" for number in range(600)], 61: [None]}

@@ -13,7 +13,7 @@ from tallyworks.operators.baskets import attach_group_concat
 from tallyworks.operators.duplicates import keep_first
 from tallyworks.operators.joins import replace_rows, sibling_candidates
 from tallyworks.operators.ordering import with_row_number
-from tallyworks.operators.skew import attach, group_rows, join_back
+from tallyworks.operators.skew import attach, group_rows, join_back, size_of
 from tallyworks.plans.epidemic import doses
 from tallyworks.plans.sales import cleaning
 from tallyworks.session import ROWS_PER_TASK_SETTING
@@ -136,6 +136,23 @@ def test_a_long_basket_meets_its_list_in_many_tasks(spark, no_broadcasts):
     _assert_balanced(attach_group_concat(lines, "basket", "item", "id"), 2400)
 
 
+def test_a_hot_group_is_fetched_in_many_tasks_without_adaptive_execution(spark, no_broadcasts):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 500, "spark.sql.adaptive.enabled": False}):
+        rows = spark.range(0, 45_000, numPartitions=96).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+        _assert_balanced(groups.split_by_size(rows, ["key"], "id", 64).spread, 15_000, tasks=12)
+
+
+def test_a_few_large_groups_are_fetched_without_a_shuffle(spark):
+    rows = spark.range(300).selectExpr("id", "least(id, 100) AS key")
+    assert "hashpartitioning" not in executed_plan(groups.split_by_size(rows, ["key"], "id", 64).spread)
+
+
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark):
+    nested = spark.sql("SELECT array_repeat('', 1000) AS list, named_struct('text', repeat('x', 5000)) AS record")
+    facts = nested.groupBy("list", "record").agg(group_rows())
+    assert facts.agg(size_of(facts)).first()[0].bytes > 21_000
+
+
 def test_a_day_loaded_very_many_times_is_matched_in_many_tasks(spark, no_broadcasts):
     day = (
         "'Aland' AS location_name",
