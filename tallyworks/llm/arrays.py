@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
+Columns = Sequence[np.ndarray]
+
+_SMALL = 2**20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins, followed by where the last one ends."""
@@ -37,12 +43,29 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in rising order and the sum of each one's values."""
+def row_keys(columns: Columns) -> np.ndarray:
+    """One integer per row that compares as the rows do, read as unsigned. Ranks stand in for what would not fit."""
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        codes = column.astype(np.uint64)
+        large = np.flatnonzero(codes >= _SMALL)
+        codes[large] = _SMALL + np.unique(codes[large], return_inverse=True)[1]
+        bits = int(codes.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + bits > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys <<= bits
+        keys |= codes.view(np.int64)
+    return keys
+
+
+def sum_by_key(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows of all columns but the last in rising order, and for each the sum of the last."""
+    *parts, values = columns
+    keys = row_keys(parts) if len(parts) > 1 else parts[0]
     order = np.argsort(keys)
-    keys = keys[order]
-    offsets = run_offsets(keys)
-    return keys[offsets[:-1]], row_sums(values[order], offsets)
+    offsets = run_offsets(keys[order])
+    firsts = order[offsets[:-1]]
+    return *(part[firsts] for part in parts), row_sums(values[order], offsets)
 
 
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

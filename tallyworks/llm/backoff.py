@@ -1,7 +1,7 @@
 """The arithmetic of Katz backoff (Katz, 1987) on one shard of n-grams.
 
-An n-gram is one integer: its symbols side by side, the last in the lowest bits. Its context is therefore a right
-shift, and the n-gram it backs off to is a mask.
+N-grams are given as one column per word, in which the shard's own words are numbered from zero. An n-gram is looked up
+in two steps: first its context, then the context's place together with its last word.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyworks.llm.arrays import find_sorted, row_sums, run_offsets
+from tallyworks.llm.arrays import Columns, find_sorted, owners_of, row_sums, run_offsets
 
-SYMBOL_BITS = 21
 # Counts above this are taken as reliable and are not discounted.
 MOST_DISCOUNTED = 5
 
 
-def last_symbols(grams: np.ndarray, n: int) -> np.ndarray:
-    """The n-grams that the given longer ones end in."""
-    return grams & (1 << n * SYMBOL_BITS) - 1
+def side_by_side(columns: Columns) -> np.ndarray:
+    """One or two columns of places within a shard as one integer per row."""
+    first = columns[0].astype(np.int64)
+    return first << 32 | columns[1] if len(columns) > 1 else first
 
 
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
@@ -48,14 +48,13 @@ def discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 
 class Unigrams(NamedTuple):
-    """The end of the recursion: a probability above zero for every symbol."""
+    """The end of the recursion: a probability above zero for every word."""
 
-    by_symbol: np.ndarray
-    order: int = 1
+    by_word: np.ndarray
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each symbol."""
-        return self.by_symbol[grams]
+    def probabilities(self, grams: Columns, units: np.ndarray | None = None) -> np.ndarray:
+        """The probability of each word, as a multiple of its entry in ``units`` if those are given."""
+        return self.by_word[grams[0]] / (1 if units is None else units[grams[0]])
 
 
 class Level(NamedTuple):
@@ -71,34 +70,38 @@ class Level(NamedTuple):
 
     @classmethod
     def estimate(
-        cls, lower: Level | Unigrams, discounts: np.ndarray, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray
+        cls, lower: Level | Unigrams, discounts: np.ndarray, grams: Columns, counts: np.ndarray, totals: np.ndarray
     ) -> Level:
         """Find the weights that make each context's probabilities add up to exactly one.
 
-        ``grams`` must hold all n-grams of their contexts, and ``totals`` how often each of those contexts occurred.
+        ``grams`` must hold all n-grams of their contexts, sorted, and ``totals`` how often each context occurred.
         A context that discounting takes nothing from counts as seen once more, so that nothing becomes impossible.
         """
-        bounds = run_offsets(grams >> SYMBOL_BITS)
+        contexts = side_by_side(grams[:-1])
+        bounds = run_offsets(contexts)
         spare = totals - row_sums(discounted(counts, discounts), bounds)
         totals, spare = totals + (spare <= 0), np.where(spare > 0, spare, 1)
-        unseen = 1 - row_sums(lower.probabilities(last_symbols(grams, lower.order)), bounds)
-        return cls(lower, discounts, grams, counts, grams[bounds[:-1]] >> SYMBOL_BITS, totals, spare / totals / unseen)
+        unseen = 1 - row_sums(lower.probabilities(grams[1:]), bounds)
+        keys = side_by_side([owners_of(np.diff(bounds)), grams[-1]])
+        return cls(lower, discounts, keys, counts, contexts[bounds[:-1]], totals, spare / totals / unseen)
 
-    @property
-    def order(self) -> int:
-        """How many symbols an n-gram of this level has."""
-        return self.lower.order + 1
+    def probabilities(self, grams: Columns, units: np.ndarray | None = None) -> np.ndarray:
+        """Each last word's probability: its discounted share if seen, else the lower order's times the weight.
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Each last symbol's probability: its discounted share if seen, else the lower order's times the weight."""
+        With ``units``, it is given as a multiple of the word's entry there.
+        """
         # In sorted order the searches walk through the tables instead of jumping about in them.
-        grams, repeats = np.unique(grams, return_inverse=True)
-        known, rows = find_sorted(self.contexts, grams >> SYMBOL_BITS)
-        found, places = find_sorted(self.grams, grams[known])
-        seen = np.zeros(len(grams), bool)
+        order = np.argsort(side_by_side(grams[:2]))
+        grams = [words[order] for words in grams]
+        known, rows = find_sorted(self.contexts, side_by_side(grams[:-1]))
+        found, places = find_sorted(self.grams, side_by_side([rows, grams[-1][known]]))
+        seen = np.zeros(len(order), bool)
         seen[known] = found
-        result = np.ones(len(grams))
+        result = np.ones(len(order))
         result[known] = self.weights[rows]
         result[seen] = discounted(self.counts[places], self.discounts) / self.totals[rows[found]]
-        result[~seen] *= self.lower.probabilities(last_symbols(grams[~seen], self.lower.order))
-        return result[repeats]
+        if units is not None:
+            result[seen] /= units[grams[-1][seen]]
+        result[~seen] *= self.lower.probabilities([words[~seen] for words in grams[1:]], units)
+        result[order] = result.copy()
+        return result

@@ -1,8 +1,9 @@
 """A trigram language model with Katz backoff, trained on a whole corpus and kept in a partitioned table.
 
-A shard of the table holds trigrams together with all bigrams that they can back off to, so the recursion for a token
-runs in one task and each token is shuffled once. Shards are chosen by the word before the token. A frequent word is
-spread over several by the word before it, and a frequent pair of words is copied to several, so none grows hot.
+For scoring, a shard gets trigrams together with all bigrams that they can back off to, so its backoff weights and the
+recursion for a token are worked out in one task and each token is shuffled once. Shards are chosen by the word before
+the token. A frequent word is spread over several by the word before it, and a frequent pair of words is copied to
+several, so none grows hot.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import (
+    Columns,
     binary_rows,
     find_sorted,
     flat_bytes,
@@ -27,34 +29,38 @@ from tallyworks.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    row_keys,
     row_sums,
     run_offsets,
     scramble,
+    sum_by_key,
 )
-from tallyworks.llm.backoff import MOST_DISCOUNTED, SYMBOL_BITS, Level, Unigrams, good_turing_discounts, last_symbols
-from tallyworks.llm.lexicon import BEGIN, MOST_SYMBOLS, Lexicon, Symbols, Tokens, learn_lexicon
-from tallyworks.llm.parcels import FAN_OUT, PARCEL, Columns, deliver, parcels, received, summed, widest_span
+from tallyworks.llm.backoff import MOST_DISCOUNTED, Level, Unigrams, discounted, good_turing_discounts, side_by_side
+from tallyworks.llm.lexicon import BEGIN, SHORT_SYMBOLS, Lexicon, Symbols, Tokens, learn_lexicon
+from tallyworks.llm.parcels import FAN_OUT, PARCEL, deliver, parcels, received, summed, widest_span
 from tallyworks.llm.tasks import BATCH_BYTES, balanced_batches, map_batches, spread, store, type_of
 
 # The kinds of parcel. A shard's tables sort before the tokens that are to be scored with them.
-_BIGRAMS, _BIGRAM_CONTEXTS, _TRIGRAMS, _TRIGRAM_CONTEXTS, _TOKENS, _SCORES = range(6)
-_HOT_PAIRS, _BIGRAM_FREQUENCIES, _TRIGRAM_FREQUENCIES = range(6, 9)
-_TABLE_KINDS = {2: (_BIGRAMS, _BIGRAM_CONTEXTS), 3: (_TRIGRAMS, _TRIGRAM_CONTEXTS)}
+_BIGRAMS, _TRIGRAMS, _TRIGRAM_CONTEXTS, _TOKENS, _SCORES = range(5)
+_HOT_PAIRS, _BIGRAM_FREQUENCIES, _TRIGRAM_FREQUENCIES = range(5, 8)
 # Log probabilities are added as integers in these units, so a text's score does not depend on the order of adding.
 _LOG_UNIT = -(2.0**-32)
 _ROUTED_BATCH_BYTES = 2 * BATCH_BYTES
+_ROUTED_ROWS = 2**19
 _ROWS_SENT_TOGETHER = 4096
 _SYMBOL = np.dtype("<u4")
-_ENCODED = "n_tokens bigint, log_counts double, log_shared double, symbols binary, rare array<bigint>"
+# In an encoded text, this stands for the next of its rare words.
+_RARE = np.iinfo(_SYMBOL).max
+_ENCODED = "n_tokens bigint, log_counts double, symbols binary, rare array<bigint>"
 
 Discounts = dict[int, np.ndarray]
 
 
 class Katz(NamedTuple):
-    """``min_trigram_count`` and ``n_symbols`` shape the model; the others only lay out the work."""
+    """``min_trigram_count`` shapes the model; the others only lay out the work."""
 
     min_trigram_count: int = 2
-    n_symbols: int = MOST_SYMBOLS
+    n_symbols: int = SHORT_SYMBOLS
     shard_tokens: int = 2**21
     fan_out: int = FAN_OUT
 
@@ -84,26 +90,27 @@ class Layout(NamedTuple):
 
     def word_copies(self, symbols: np.ndarray) -> np.ndarray:
         """How many shards hold the bigrams that begin with each symbol."""
-        return self.shards_needed(self.symbols.value.counts[symbols])
+        return self.shards_needed(self.symbols.value.common_counts(symbols))
 
     def word_shards(self, symbols: np.ndarray, copy: np.ndarray) -> np.ndarray:
         """The shard of one of those copies; any number picks one."""
         return (_hashed(symbols) + copy % self.word_copies(symbols)) % self.n_shards
 
-    def pair_copies(self, pairs: np.ndarray) -> np.ndarray:
-        """How many shards hold the trigrams that begin with each pair."""
-        copies = np.ones(len(pairs), np.int64)
-        hot, places = find_sorted(self.hot_pairs, pairs)
-        copies[hot] = self.shards_needed(self.hot_pair_counts[places])
+    def pair_copies(self, pairs: Columns) -> np.ndarray:
+        """How many shards hold the trigrams that begin with each pair; never more than its second word has."""
+        copies = np.ones(len(pairs[0]), np.int64)
+        if len(self.hot_pairs):
+            hot, places = find_sorted(self.hot_pairs, _pair_hashes(pairs))
+            copies[hot] = np.minimum(self.shards_needed(self.hot_pair_counts[places]), self.word_copies(pairs[1][hot]))
         return copies
 
-    def pair_shards(self, pairs: np.ndarray, copy: np.ndarray) -> np.ndarray:
+    def pair_shards(self, pairs: Columns, copy: np.ndarray) -> np.ndarray:
         """The shard of one of those copies, which is always among the shards of the pair's second word."""
-        return self.word_shards(last_symbols(pairs, 1), _hashed(pairs) + copy % self.pair_copies(pairs))
+        return self.word_shards(pairs[1], _pair_hashes(pairs) + copy % self.pair_copies(pairs))
 
 
 class KatzModel(NamedTuple):
-    """A trained model. ``table`` is stored in the shared folder: per shard and order, its n-grams and its contexts."""
+    """A trained model. ``table`` is stored in the shared folder: per shard and order, its n-grams and their counts."""
 
     lexicon: Lexicon
     layout: Layout
@@ -115,52 +122,68 @@ def _hashed(values: np.ndarray) -> np.ndarray:
     return (scramble(values) >> 33).view(np.int64)
 
 
-def _trigrams(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each token with the two before it in its text, or ``BEGIN`` where there are none."""
-    grams = symbols.astype(np.int64)
-    earlier = grams
-    for distance in (1, 2):
-        earlier = np.roll(earlier, 1)
-        earlier[offsets[:-1]] = BEGIN
-        grams = grams | earlier << distance * SYMBOL_BITS
-    return grams
+def _pair_hashes(pairs: Columns) -> np.ndarray:
+    """These only place pairs in shards, so two pairs may have the same."""
+    return (scramble(pairs[0] * 0x2545F4914F6CDD1D + pairs[1]) >> 2).view(np.int64)
 
 
-def _apart(grams: np.ndarray, order: int) -> list[np.ndarray]:
-    """N-grams as one column per symbol, in which form they compress better."""
-    return [last_symbols(grams >> place * SYMBOL_BITS, 1) for place in reversed(range(order))]
+def _rows(columns: Columns, chosen: np.ndarray | slice) -> list[np.ndarray]:
+    return [column[chosen] for column in columns]
 
 
-def _together(columns: list[np.ndarray]) -> np.ndarray:
-    return sum(symbols << place * SYMBOL_BITS for place, symbols in enumerate(reversed(columns)))
+def _trigrams(symbols: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Each token with the two before it in its text, or ``BEGIN`` where there are none, as three columns."""
+    grams = [symbols]
+    for _ in range(2):
+        grams.insert(0, np.roll(grams[0], 1))
+        grams[0][offsets[:-1]] = BEGIN
+    return grams
 
 
 def _tally_trigrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's trigram counts, addressed by the last two symbols so that a shard can count bigrams as well."""
+    """Each batch's trigram counts, addressed by the last two symbols so that a shard can count bigrams as well.
+
+    Those that end in a rare word are addressed by it alone, so the shard can count that word too. Trigrams travel
+    with their first word last, which keeps those of one bigram together.
+    """
+    known = layout.symbols.value
     for batch in balanced_batches(batches, "text", _ROUTED_BATCH_BYTES):
         tokens = Tokens.of(batch["text"])
-        grams = np.sort(_trigrams(layout.symbols.value.lookup(tokens.words)[0][tokens.codes], tokens.offsets))
-        bounds = run_offsets(grams)
-        grams = grams[bounds[:-1]]
-        shards = _hashed(last_symbols(grams, 2)) % layout.n_shards
-        yield layout.send(shards, _TRIGRAMS, [*_apart(grams, 3), np.diff(bounds)])
+        first, middle, last = _trigrams(known.lookup(tokens.words)[0][tokens.codes], tokens.offsets)
+        middle, last, first, counts = sum_by_key(middle, last, first, np.ones(len(last), np.int8))
+        shards = _pair_hashes([np.where(known.are_rare(last), BEGIN, middle), last]) % layout.n_shards
+        yield layout.send(shards, _TRIGRAMS, [middle, last, first, counts])
+
+
+def _rare_counts(words: np.ndarray, counts: np.ndarray, known: Symbols) -> np.ndarray:
+    """For each row of a rare word, the sum of the ``counts`` of all its rows; zero for the other rows."""
+    rare, result = known.are_rare(words), np.zeros(len(words), np.int64)
+    distinct, totals = sum_by_key(words[rare], counts[rare])
+    result[rare] = totals[np.searchsorted(distinct, words[rare])]
+    return result
 
 
 def _count(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard: the corpus-wide counts of its n-grams, how many have each low count, and its hot pairs."""
-    for shard, arrived in received(batches):
-        trigrams, counts = summed((_together(columns[:3]), columns[3]) for _, columns in arrived)
-        bigrams, bigram_counts = summed([(last_symbols(trigrams, 2), counts)])
+
+    def counted(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        *trigrams, counts = summed(parts, 3)
+        bounds = run_offsets(row_keys(trigrams[:2]))
+        bigrams, bigram_counts = _rows(trigrams[:2], bounds[:-1]), row_sums(counts, bounds)
+        word_counts = _rare_counts(bigrams[1], bigram_counts, layout.symbols.value)
         # A text's first token has only a bigram.
-        counts = counts * (trigrams >> SYMBOL_BITS != BEGIN)
+        counts = counts * (trigrams[0] != BEGIN)
         kept, hot = counts >= layout.settings.min_trigram_count, layout.shards_needed(bigram_counts) > 1
-        yield parcels(shard, _BIGRAMS, [bigrams, bigram_counts])
-        yield parcels(shard, _TRIGRAMS, [trigrams[kept], counts[kept]])
-        yield parcels(shard, _HOT_PAIRS, [bigrams[hot], bigram_counts[hot]])
+        yield parcels(shard, _BIGRAMS, [*bigrams, bigram_counts, word_counts])
+        yield parcels(shard, _TRIGRAMS, _rows([*trigrams, counts], kept))
+        yield parcels(shard, _HOT_PAIRS, [_pair_hashes(_rows(bigrams, hot)), bigram_counts[hot]])
         for kind, values in ((_BIGRAM_FREQUENCIES, bigram_counts), (_TRIGRAM_FREQUENCIES, counts)):
             frequencies = np.bincount(values[values <= MOST_DISCOUNTED + 1])
             yield parcels(shard, kind, [np.arange(len(frequencies)), frequencies])
 
+    for shard, arrived in received(batches):
+        yield from counted(shard, (columns for _, columns in arrived))
+
 
 def _summaries(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """The hot pairs and both orders' frequencies, added up over the shards, as sorted keys and their values."""
@@ -177,41 +200,26 @@ def _summaries(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 def _route_counts(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send counts to every shard that needs them. A bigram's count is also the total of a trigram context."""
+    """Send counts to every shard that needs them. Where trigrams are left out, bigrams give their contexts' totals."""
 
-    def by_pair(kind: int, pairs: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def by_pair(kind: int, pairs: Columns, columns: Columns) -> pa.RecordBatch:
         copies = layout.pair_copies(pairs)
         rows = owners_of(copies)
-        return layout.send(layout.pair_shards(pairs[rows], ranges(0, copies)), kind, [grams[rows], counts[rows]])
-
-    for kind, (grams, counts) in (portion for _, arrived in received(batches) for portion in arrived):
-        contexts = grams >> SYMBOL_BITS
-        if kind == _TRIGRAMS:
-            yield by_pair(kind, contexts, grams, counts)
-        else:
-            copies = layout.word_copies(contexts)
-            rows, continued = owners_of(copies), counts >= layout.settings.min_trigram_count
-            yield layout.send(layout.word_shards(contexts[rows], ranges(0, copies)), kind, [grams[rows], counts[rows]])
-            yield by_pair(_TRIGRAM_CONTEXTS, grams[continued], grams[continued], counts[continued])
-
-
-def _estimate(discounts: Discounts, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard: both orders' n-grams, and their contexts with totals and backoff weights."""
-    for shard, arrived in received(batches):
-        parts = defaultdict(list)
-        for kind, columns in arrived:
-            parts[kind].append(columns)
-        level = Unigrams(layout.symbols.value.probabilities)
-        for order, (gram_kind, context_kind) in _TABLE_KINDS.items():
-            grams, counts = summed(parts.pop(gram_kind, []))
-            if order == 2:
-                totals = row_sums(counts, run_offsets(grams >> SYMBOL_BITS))
-            else:
-                pairs, pair_counts = summed(parts.pop(context_kind, []))
-                totals = pair_counts[find_sorted(grams >> SYMBOL_BITS, pairs)[0]]
-            level = Level.estimate(level, discounts[order], grams, counts, totals)
-            yield parcels(shard, gram_kind, [level.grams, level.counts])
-            yield parcels(shard, context_kind, [level.contexts, level.totals, level.weights])
+        return layout.send(layout.pair_shards(_rows(pairs, rows), ranges(0, copies)), kind, _rows(columns, rows))
+
+    least = layout.settings.min_trigram_count
+    for kind, stored in (portion for _, arrived in received(batches) for portion in arrived):
+        for start in range(0, len(stored[0]), _ROUTED_ROWS):
+            columns = _rows(stored, slice(start, start + _ROUTED_ROWS))
+            if kind == _TRIGRAMS:
+                yield by_pair(kind, [columns[2], columns[0]], columns)
+                continue
+            copies = layout.word_copies(columns[0])
+            copied = _rows(columns, owners_of(copies))
+            yield layout.send(layout.word_shards(copied[0], ranges(0, copies)), kind, copied)
+            if least > 1:
+                continued = _rows(columns[:3], columns[2] >= least)
+                yield by_pair(_TRIGRAM_CONTEXTS, continued[:2], continued)
 
 
 def train_katz(docs: DataFrame, settings: Katz = Katz()) -> KatzModel:
@@ -231,32 +239,27 @@ def train_katz(docs: DataFrame, settings: Katz = Katz()) -> KatzModel:
     tallies = map_batches(texts, partial(_tally_trigrams, layout), PARCEL)
     counts = store(layout.at_shards(tallies, _count), "ngram-counts")
     summaries = _summaries(counts)
-    discounts = {
+    discounts = {1: lexicon.discounts} | {
         order: good_turing_discounts(dict(zip(*summaries[kind])))
         for order, kind in ((2, _BIGRAM_FREQUENCIES), (3, _TRIGRAM_FREQUENCIES))
     }
     layout = Layout(settings, lexicon.symbols, n_shards, *summaries[_HOT_PAIRS])
-
-    routed = map_batches(counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)), partial(_route_counts, layout), PARCEL)
-    table = store(layout.at_shards(routed, partial(_estimate, discounts)), "katz-model")
-    return KatzModel(lexicon, layout, discounts, table)
+    return KatzModel(lexicon, layout, discounts, counts.where(F.col("kind").isin(_BIGRAMS, _TRIGRAMS)))
 
 
 def _encode(symbols: Broadcast[Symbols], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its symbols, its words that share a symbol, and the parts of both scores that need no table."""
+    """Per text: its short symbols, its rare words, and the part of the base score that needs no table."""
     for batch in balanced_batches(batches, "text"):
         tokens, known = Tokens.of(batch["text"]), symbols.value
-        of_word, shared = known.lookup(tokens.words)
-        log_counts = np.where(shared, 0, np.log10(known.counts[of_word] + 1))
-        log_shared = np.where(shared, np.log10(known.probabilities[of_word]), 0)
-        is_rare = shared[tokens.codes]
+        of_word, rare = known.lookup(tokens.words)
+        log_counts = np.log10(known.common_counts(of_word) + 1)
+        is_rare = rare[tokens.codes]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(tokens.offsets),
                 "log_counts": row_sums(log_counts[tokens.codes], tokens.offsets),
-                "log_shared": row_sums(log_shared[tokens.codes], tokens.offsets),
-                "symbols": binary_rows(of_word.astype(_SYMBOL)[tokens.codes], tokens.offsets),
+                "symbols": binary_rows(np.where(rare, _RARE, of_word).astype(_SYMBOL)[tokens.codes], tokens.offsets),
                 "rare": list_rows(tokens.words[tokens.codes[is_rare]], offsets_of(row_sums(is_rare, tokens.offsets))),
             }
         )
@@ -265,31 +268,69 @@ def _encode(symbols: Broadcast[Symbols], batches: Iterator[pa.RecordBatch]) -> I
 def _route_tokens(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in balanced_batches(batches, "symbols", _ROUTED_BATCH_BYTES):
         data, offsets = flat_bytes(batch["symbols"])
-        offsets = offsets // _SYMBOL.itemsize
-        grams, rows = _trigrams(data.view(_SYMBOL), offsets), np.repeat(batch["row"].to_numpy(), np.diff(offsets))
-        yield layout.send(layout.pair_shards(grams >> SYMBOL_BITS, _hashed(rows)), _TOKENS, [rows, *_apart(grams, 3)])
+        symbols, offsets = data.view(_SYMBOL).astype(np.int64), offsets // _SYMBOL.itemsize
+        symbols[symbols == _RARE] = layout.symbols.value.lookup(batch["rare"].flatten().to_numpy())[0]
+        grams, rows = _trigrams(symbols, offsets), batch["row"].to_numpy()
+        rows, copy = (np.repeat(values, np.diff(offsets)) for values in (rows, _hashed(rows)))
+        yield layout.send(layout.pair_shards(grams[:2], copy), _TOKENS, [rows, *grams])
 
 
-def _levels(tables: dict[int, Columns], discounts: Discounts, layout: Layout) -> Level:
-    """One shard's stored tables as its trigram level over its bigram level over the unigrams."""
-    level, none = Unigrams(layout.symbols.value.probabilities), np.empty(0, np.int64)
-    for order, (gram_kind, context_kind) in _TABLE_KINDS.items():
-        grams, counts = tables.get(gram_kind, [none] * 2)
-        contexts, totals, weights = tables.get(context_kind, [none] * 3)
-        level = Level(level, discounts[order], grams, counts, contexts, totals, weights.view(np.float64))
-    return level
+def _shard_scorer(
+    tables: dict[int, list[Columns]], discounts: Discounts, total: int, known: Symbols
+) -> Callable[[Columns], np.ndarray]:
+    """Use up one shard's counts to estimate its levels, and give the function from trigrams to their probabilities.
 
+    A shard knows the unigram probability of a rare word only if it holds a bigram that ends in it. For rare words
+    the result is therefore a multiple of that probability, which after a full backoff is just the weights.
+    """
 
-def _score_tokens(discounts: Discounts, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def taken(kind: int, width: int) -> list[np.ndarray]:
+        return list(map(np.concatenate, zip([np.empty(0, np.int64)] * width, *tables.pop(kind, []))))
+
+    def numbered(symbols: np.ndarray) -> np.ndarray:
+        """Short symbols as they are, then the shard's rare words, then one number for the words that it lacks."""
+        numbers, rare = symbols.astype(np.int32), np.flatnonzero(known.are_rare(symbols))
+        found, places = find_sorted(hashes, symbols[rare])
+        numbers[rare] = len(known.counts) + len(hashes)
+        numbers[rare[found]] = len(known.counts) + places
+        return numbers
+
+    words = (column for kind, n in ((_BIGRAMS, 2), (_TRIGRAMS, 3)) for part in tables[kind] for column in part[:n])
+    hashes = np.unique(np.concatenate([np.empty(0, np.int64), *(column[known.are_rare(column)] for column in words)]))
+    unigrams = np.append(known.probabilities, np.ones(len(hashes) + 1))
+
+    *grams, counts, word_counts = taken(_BIGRAMS, 4)
+    grams, ends_rare = list(map(numbered, grams)), word_counts > 0
+    unigrams[grams[1][ends_rare]] = discounted(word_counts[ends_rare], discounts[1]) / total
+    units = np.append(np.ones(len(known.counts)), unigrams[len(known.counts) :])
+    *grams, counts = sum_by_key(*grams, counts)
+    level = Level.estimate(Unigrams(unigrams), discounts[2], grams, counts, row_sums(counts, run_offsets(grams[0])))
+
+    *grams, counts = taken(_TRIGRAMS, 4)
+    grams = [numbered(grams[place]) for place in (2, 0, 1)]
+    *grams, counts = sum_by_key(*grams, counts)
+    if _TRIGRAM_CONTEXTS in tables:
+        *pairs, pair_counts = taken(_TRIGRAM_CONTEXTS, 3)
+        pairs, pair_counts = sum_by_key(side_by_side(list(map(numbered, pairs))), pair_counts)
+        totals = pair_counts[find_sorted(side_by_side(grams[:2]), pairs)[0]]
+    else:
+        totals = row_sums(counts, run_offsets(side_by_side(grams[:2])))
+    level = Level.estimate(level, discounts[3], grams, counts, totals)
+    return lambda trigrams: level.probabilities(list(map(numbered, trigrams)), units)
+
+
+def _score_tokens(
+    discounts: Discounts, total: int, layout: Layout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Score the tokens that stream past each shard's tables, and address their sums per text by the text's row."""
     for _, arrived in received(batches):
-        tables = {}
+        tables, scorer = defaultdict(list), None
         for kind, columns in arrived:
             if kind != _TOKENS:
-                tables[kind] = columns
+                tables[kind].append(columns)
                 continue
-            probabilities = _levels(tables, discounts, layout).probabilities(_together(columns[1:]))
-            units = np.rint(np.log10(probabilities) / _LOG_UNIT).astype(np.int64)
+            scorer = scorer or _shard_scorer(tables, discounts, total, layout.symbols.value)
+            units = np.rint(np.log10(scorer(columns[1:])) / _LOG_UNIT).astype(np.int64)
             bounds = run_offsets(columns[0])
             rows, sums = summed([(columns[0][bounds[:-1]], row_sums(units, bounds))])
             yield layout.send(_hashed(rows // _ROWS_SENT_TOGETHER) % layout.n_shards, _SCORES, [rows, sums])
@@ -301,7 +342,7 @@ def _total_scores(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _rare_word_figures(encoded: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per text, over its words that share a symbol: how many are unknown, and their log counts and probabilities."""
+    """Per text, over its rare words: how many are unknown, and their log counts and probabilities."""
 
     def log_sum(value: Column) -> Column:
         return F.sum(F.rint(F.log10(value) / _LOG_UNIT).cast("bigint")) * _LOG_UNIT
@@ -329,8 +370,9 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     encoded = map_batches(spread(docs).select("doc_id", "text"), partial(_encode, lexicon.symbols), schema)
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
 
-    tokens = map_batches(encoded.select("row", "symbols"), partial(_route_tokens, layout), PARCEL)
-    sums = layout.at_shards(model.table.union(tokens), partial(_score_tokens, model.discounts))
+    counts = map_batches(model.table, partial(_route_counts, layout), PARCEL)
+    tokens = map_batches(encoded.select("row", "symbols", "rare"), partial(_route_tokens, layout), PARCEL)
+    sums = layout.at_shards(counts.union(tokens), partial(_score_tokens, model.discounts, lexicon.total))
     totals = layout.at_shards(sums, _total_scores, "row bigint, units bigint")
 
     figures = encoded.join(totals, "row").join(_rare_word_figures(encoded, lexicon), "row", "left")
@@ -340,5 +382,5 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
         (F.col("log_counts") + F.zeroifnull("rare_log_counts") - log_totals).alias("base_score"),
-        (F.col("units") * _LOG_UNIT + F.zeroifnull("log_rare") - F.col("log_shared")).alias("score"),
+        (F.col("units") * _LOG_UNIT + F.zeroifnull("log_rare")).alias("score"),
     )

@@ -1,9 +1,8 @@
 """The words of a training corpus: their exact counts, their unigram probabilities and their symbols in n-grams.
 
 A word is known by its 64-bit hash, and the end of a text counts as the word with no letters. The counts of all words
-stay in a table. The commonest, up to half of all symbols, also have a symbol of their own, which every task knows.
-Any other word, seen in training or not, shares one of the remaining symbols by its hash. Its probability is then its
-symbol's times its exact share of that symbol, so no word is lost and all probabilities still add up to one.
+stay in a table. In n-grams the commonest words go by short symbols, which every task knows and which compress well.
+The symbol of any other word is its hash, so every word keeps its own n-grams however many words there are.
 """
 
 from __future__ import annotations
@@ -20,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import find_sorted
-from tallyworks.llm.backoff import SYMBOL_BITS, discounted, good_turing_discounts
+from tallyworks.llm.backoff import discounted, good_turing_discounts
 from tallyworks.llm.parcels import summed
 from tallyworks.llm.tasks import balanced_batches, map_batches, store
 from tallyworks.llm.words import split_words
 
 BEGIN = 0
 END_WORD = xxhash.xxh3_64_intdigest(b"")
-MOST_SYMBOLS = 2**SYMBOL_BITS
+SHORT_SYMBOLS = 2**20
+# A word not seen in training is taken as one of this many equally likely ones.
+UNKNOWN_WORDS = 2**20
 
 _BATCHES_PER_TALLY = 16
 
@@ -49,7 +50,7 @@ class Tokens(NamedTuple):
 
 
 class Symbols(NamedTuple):
-    """What every task knows: the sorted common ``words`` with their symbols, and figures by symbol. At most 44 MiB."""
+    """What every task knows: the sorted common ``words`` with their symbols, and figures by symbol. At most 28 MiB."""
 
     words: np.ndarray
     of_word: np.ndarray
@@ -57,22 +58,35 @@ class Symbols(NamedTuple):
     probabilities: np.ndarray
 
     def lookup(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and whether it shares it."""
-        n_shared = len(self.counts) // 2
+        """Each word's symbol, and whether it is a rare word, which has no short one."""
         common, places = find_sorted(self.words, words)
-        symbols = n_shared + words % n_shared
+        # A hash that happens to be tiny must not pass for a short symbol.
+        symbols = np.where(self.are_rare(words), words, ~words)
         symbols[common] = self.of_word[places]
         return symbols, ~common
 
+    def are_rare(self, symbols: np.ndarray) -> np.ndarray:
+        """Which symbols are hashes."""
+        return symbols.view(np.uint64) >= len(self.counts)
+
+    def common_counts(self, symbols: np.ndarray) -> np.ndarray:
+        """The count of each common word, and zero for a rare one."""
+        return np.where(self.are_rare(symbols), 0, self.counts.take(symbols, mode="clip"))
+
 
 class Lexicon(NamedTuple):
-    """``rare_words`` has the ``word``, ``count`` and ``probability`` of each training word that shares a symbol."""
+    """``rare_words`` has the ``word``, ``count`` and ``probability`` of each training word with no short symbol.
+
+    A word's probability is its count, after the ``discounts``, over ``total``.
+    """
 
     n_tokens: int
     n_words: int
     unknown_probability: float
     rare_words: DataFrame
     symbols: Broadcast[Symbols]
+    discounts: np.ndarray
+    total: int
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +96,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(merged), ["word", "count"])
 
 
-def learn_lexicon(texts: DataFrame, n_symbols: int = MOST_SYMBOLS) -> Lexicon:
+def learn_lexicon(texts: DataFrame, n_symbols: int = SHORT_SYMBOLS) -> Lexicon:
     """Count every word of every ``text``. What Good-Turing discounting frees is spread evenly over unknown words."""
     tallies = map_batches(texts, _tally, "word bigint, count bigint")
     words = store(tallies.groupBy("word").agg(F.sum("count").alias("count")), "words")
@@ -91,30 +105,26 @@ def learn_lexicon(texts: DataFrame, n_symbols: int = MOST_SYMBOLS) -> Lexicon:
     counts, n_words = (np.array(list(values), np.int64) for values in (frequencies, frequencies.values()))
     n_tokens, discounts = int(counts @ n_words), good_turing_discounts(frequencies)
     spare = float((counts - discounted(counts, discounts)) @ n_words)
-    total, n_shared = n_tokens + (spare == 0), n_symbols // 2
-    unknown_probability = (spare or 1) / total / n_shared
+    total = n_tokens + (spare == 0)
+    unknown_probability = (spare or 1) / total / UNKNOWN_WORDS
 
     factor = F.lit(discounts.tolist())[F.least("count", F.lit(len(discounts) - 1))]
     words = words.withColumn("probability", F.col("count") * factor / total)
     least_common = min(
-        (count for count, rank in zip(counts, accumulate(n_words)) if rank < n_shared), default=n_tokens + 1
+        (count for count, rank in zip(counts, accumulate(n_words)) if rank < n_symbols), default=n_tokens + 1
     )
     is_common = F.col("count") >= int(least_common)
     common = words.where(is_common).select("word", "count").toArrow().sort_by("word")
-    # Sums of doubles depend on their order, so a shared symbol's discounted count is added up exactly.
-    mass = F.sum((F.col("count") * factor).cast("decimal(28, 12)")).cast("double")
-    shared = words.where(~is_common).groupBy(n_shared + F.pmod("word", n_shared)).agg(F.sum("count"), mass).toArrow()
 
     # Common words get the low symbols, which compress best.
     common_counts, of_word = common["count"].to_numpy(), np.empty(len(common), np.int32)
     of_word[np.argsort(-common_counts, kind="stable")] = 1 + np.arange(len(common))
-    symbol_counts, masses = np.zeros(2 * n_shared, np.int64), np.zeros(2 * n_shared)
-    symbol_counts[of_word], masses[of_word] = common_counts, discounted(common_counts, discounts)
-    places, symbol_counts[places], masses[places] = (column.to_numpy() for column in shared.columns)
-    probabilities = masses / total
-    probabilities[n_shared:] += unknown_probability
+    symbol_counts = np.zeros(1 + len(common), np.int64)
+    symbol_counts[of_word] = common_counts
+    probabilities = discounted(symbol_counts, discounts) / total
     symbols = Symbols(common["word"].to_numpy(), of_word, symbol_counts, probabilities)
     # Texts begin as often as they end.
-    symbol_counts[BEGIN] = symbol_counts[symbols.lookup(np.array([END_WORD]))[0][0]]
+    symbol_counts[BEGIN] = symbols.common_counts(symbols.lookup(np.array([END_WORD]))[0])[0]
     shared_symbols = texts.sparkSession.sparkContext.broadcast(symbols)
-    return Lexicon(n_tokens, int(n_words.sum()), unknown_probability, words.where(~is_common), shared_symbols)
+    rare_words = words.where(~is_common)
+    return Lexicon(n_tokens, int(n_words.sum()), unknown_probability, rare_words, shared_symbols, discounts, total)

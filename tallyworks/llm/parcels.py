@@ -7,7 +7,7 @@ relayed: merged with others for the same span, and divided further.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,14 +18,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import run_offsets, sum_by_key
+from tallyworks.llm.arrays import Columns, run_offsets, sum_by_key
 from tallyworks.llm.tasks import map_batches
 
 PARCEL = "shard int, span int, kind tinyint, payload binary"
 FAN_OUT = 1024
 
-Columns = Sequence[np.ndarray]
-
 _ROWS_PER_PORTION = 2**19
 _ROWS_BEFORE_MERGING = 2**21
 
@@ -129,13 +127,19 @@ def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
         yield shard, ((kind, columns) for _, _, kind, columns in own)
 
 
-def summed(parts: Iterable[Columns]) -> tuple[np.ndarray, np.ndarray]:
-    """``sum_by_key`` over a stream of ``(keys, values)``, in memory that follows the distinct keys only."""
-    held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+def summed(parts: Iterable[Columns], n_keys: int = 1) -> tuple[np.ndarray, ...]:
+    """``sum_by_key`` over a stream of ``(*keys, values)``, in memory that follows the distinct keys only."""
+
+    def merged() -> tuple[np.ndarray, ...]:
+        columns = list(map(np.concatenate, zip(*held)))
+        held.clear()
+        return sum_by_key(*columns)
+
+    held = [[np.empty(0, np.int64)] * (n_keys + 1)]
     waiting = 0
-    for keys, values in parts:
-        held.append((keys, values))
-        waiting += len(keys)
+    for columns in parts:
         if waiting >= max(_ROWS_BEFORE_MERGING, len(held[0][0])):
-            held, waiting = [sum_by_key(*map(np.concatenate, zip(*held)))], 0
-    return sum_by_key(*map(np.concatenate, zip(*held)))
+            held, waiting = [merged()], 0
+        held.append(columns)
+        waiting += len(columns[0])
+    return merged()

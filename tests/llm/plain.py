@@ -14,7 +14,7 @@ import sentencepiece
 import tokenizers
 
 from tallyworks.llm.backoff import good_turing_discounts
-from tallyworks.llm.lexicon import MOST_SYMBOLS
+from tallyworks.llm.lexicon import UNKNOWN_WORDS
 from tallyworks.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES
 from tallyworks.llm.tokenizer import tokenizer_path
 
@@ -120,9 +120,7 @@ def katz_scorer(texts, min_trigram_count=2):
     def total_and_weight(context):
         mass = math.fsum(kept[context].values())
         total = totals[context] + (mass >= totals[context])
-        lower = (
-            1 - math.fsum(probability(context[1:], word) for word in kept[context]) if context else MOST_SYMBOLS // 2
-        )
+        lower = 1 - math.fsum(probability(context[1:], word) for word in kept[context]) if context else UNKNOWN_WORDS
         return total, (1 - mass / total) / lower
 
     def probability(context, word):

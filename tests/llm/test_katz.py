@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tallyworks.llm.arrays import row_sums, run_offsets
-from tallyworks.llm.backoff import SYMBOL_BITS, Level, Unigrams, good_turing_discounts
+from tallyworks.llm.arrays import row_sums, run_offsets, sum_by_key
+from tallyworks.llm.backoff import Level, Unigrams, good_turing_discounts, side_by_side
 from tallyworks.llm.katz import Katz, score_texts, train_katz
-from tallyworks.llm.lexicon import MOST_SYMBOLS
+from tallyworks.llm.lexicon import UNKNOWN_WORDS
 from tallyworks.llm.parcels import pack, unpack
 from tests.llm.plain import katz_scorer
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -45,36 +46,40 @@ def test_scores_equal_plain_katz_however_hot_words_are_spread_and_relayed(spark,
     assert_rows(score_texts(documents(spark, rows), model), [(doc_id, *score(text)) for doc_id, text in rows])
 
 
-@pytest.mark.parametrize("n_symbols", [2, 64])
-def test_words_that_share_symbols_keep_their_exact_counts_and_all_mass(spark, n_symbols):
-    model = train_katz(documents(spark, enumerate(TRAINING)), Katz(n_symbols=n_symbols, shard_tokens=1000))
-    symbols, half = model.lexicon.symbols.value, n_symbols // 2
-    assert symbols.probabilities.sum() == pytest.approx(1, abs=1e-12)
-    members = np.full(half, model.lexicon.unknown_probability)
-    for word, _, probability in model.lexicon.rare_words.collect():
-        members[word % half] += probability
-    assert members == pytest.approx(symbols.probabilities[half:], rel=1e-10)
+@pytest.mark.parametrize(("n_symbols", "least", "fan_out"), [(2, 2, 1024), (64, 2, 1024), (64, 1, 3)])
+def test_words_without_short_symbols_keep_their_own_ngrams_and_all_mass(spark, n_symbols, least, fan_out):
+    model = train_katz(documents(spark, enumerate(TRAINING)), Katz(least, n_symbols, 1000, fan_out))
+    lexicon = model.lexicon
+    rare = math.fsum(row.probability for row in lexicon.rare_words.collect())
+    others = lexicon.symbols.value.probabilities.sum() + lexicon.unknown_probability * UNKNOWN_WORDS
+    assert rare > 0 and rare + others == pytest.approx(1, abs=1e-12)
 
-    texts, score = [*TRAINING, prose(99, 500)], katz_scorer(TRAINING)
+    texts, score = [*TRAINING, prose(99, 500)], katz_scorer(TRAINING, least)
     scored = score_texts(documents(spark, enumerate(texts)), model).toArrow()
-    assert_rows(scored.drop_columns("score"), [(doc_id, *score(text)[:3]) for doc_id, text in enumerate(texts)])
+    assert_rows(scored, [(doc_id, *score(text)) for doc_id, text in enumerate(texts)])
     assert all(-math.inf < row[-1] < 0 for row in rows_of(scored))
 
 
+def test_rows_too_wide_for_one_integer_are_counted_apart():
+    rows = np.random.default_rng(0).choice([0, 1, 2**20, 2**21 + 1, 2**63 - 1, -(2**63), -1], (5000, 4))
+    *distinct, counts = sum_by_key(*rows.T, np.ones(len(rows), np.int64))
+    assert dict(zip(zip(*distinct), counts)) == Counter(map(tuple, rows))
+
+
 def test_empty_tables(spark):
     model = train_katz(documents(spark, []))
     assert_rows(score_texts(documents(spark, []), model), [])
-    assert_rows(score_texts(documents(spark, [(1, "a")]), model), [(1, 2, 0, 0.0, -2 * math.log10(MOST_SYMBOLS / 2))])
+    assert_rows(score_texts(documents(spark, [(1, "a")]), model), [(1, 2, 0, 0.0, -2 * math.log10(UNKNOWN_WORDS))])
 
 
 def test_every_context_is_normalised_exactly():
-    draw, symbols = np.random.default_rng(0), np.arange(12)
-    level, every = Unigrams(draw.dirichlet(np.ones(12))), symbols
-    for _ in range(2):
-        every = (every[:, None] << SYMBOL_BITS | symbols).ravel()
-        grams = every[draw.random(len(every)) < 0.2]
-        counts = draw.integers(1, 12, len(grams))
-        totals = row_sums(counts, run_offsets(grams >> SYMBOL_BITS))
+    draw = np.random.default_rng(0)
+    level = Unigrams(draw.dirichlet(np.ones(12)))
+    for order in (2, 3):
+        every = np.indices([12] * order).reshape(order, -1)
+        grams = every[:, draw.random(12**order) < 0.2]
+        counts = draw.integers(1, 12, grams.shape[1])
+        totals = row_sums(counts, run_offsets(side_by_side(grams[:-1])))
         level = Level.estimate(level, np.array([1, 0.4, 0.6, 0.7, 0.8, 0.9, 1]), grams, counts, totals)
         probabilities = level.probabilities(every).reshape(-1, 12)
         assert (probabilities > 0).all() and probabilities.sum(axis=1) == pytest.approx(1, abs=1e-12)
