@@ -16,6 +16,8 @@ from tallyworks.llm.arrays import Columns, find_sorted, owners_of, row_sums, run
 # Counts above this are taken as reliable and are not discounted.
 MOST_DISCOUNTED = 5
 
+_ROWS_AT_ONCE = 2**18
+
 
 def side_by_side(columns: Columns) -> np.ndarray:
     """One or two columns of places within a shard as one integer per row."""
@@ -79,17 +81,26 @@ class Level(NamedTuple):
         """
         contexts = side_by_side(grams[:-1])
         bounds = run_offsets(contexts)
+        contexts = contexts[bounds[:-1]]
         spare = totals - row_sums(discounted(counts, discounts), bounds)
-        totals, spare = totals + (spare <= 0), np.where(spare > 0, spare, 1)
-        unseen = 1 - row_sums(lower.probabilities(grams[1:]), bounds)
+        totals, weights = totals + (spare <= 0), np.where(spare > 0, spare, 1)
+        weights /= totals
+        weights /= 1 - row_sums(lower.probabilities(grams[1:]), bounds)
         keys = side_by_side([owners_of(np.diff(bounds)), grams[-1]])
-        return cls(lower, discounts, keys, counts, contexts[bounds[:-1]], totals, spare / totals / unseen)
+        return cls(lower, discounts, keys, counts, contexts, totals, weights)
 
     def probabilities(self, grams: Columns, units: np.ndarray | None = None) -> np.ndarray:
         """Each last word's probability: its discounted share if seen, else the lower order's times the weight.
 
         With ``units``, it is given as a multiple of the word's entry there.
         """
+        result = np.empty(len(grams[0]))
+        for start in range(0, len(result), _ROWS_AT_ONCE):
+            part = slice(start, start + _ROWS_AT_ONCE)
+            result[part] = self._looked_up([words[part] for words in grams], units)
+        return result
+
+    def _looked_up(self, grams: Columns, units: np.ndarray | None) -> np.ndarray:
         # In sorted order the searches walk through the tables instead of jumping about in them.
         order = np.argsort(side_by_side(grams[:2]))
         grams = [words[order] for words in grams]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -59,23 +59,31 @@ Discounts = dict[int, np.ndarray]
 class Katz(NamedTuple):
     """``min_trigram_count`` shapes the model; the others only lay out the work."""
 
-    min_trigram_count: int = 2
+    min_trigram_count: int = 1
     n_symbols: int = SHORT_SYMBOLS
     shard_tokens: int = 2**21
     fan_out: int = FAN_OUT
+    scoring_passes: int = 3
 
 
 class Layout(NamedTuple):
-    """Which of ``n_shards`` holds what. ``hot_pairs`` has at most two entries per shard."""
+    """Which of ``n_shards`` holds what. ``hot_pairs`` has at most two entries per shard.
+
+    Work that is split into ``n_passes`` serves every shard in exactly one of them.
+    """
 
     settings: Katz
     symbols: Broadcast[Symbols]
     n_shards: int
     hot_pairs: np.ndarray = np.empty(0, np.int64)
     hot_pair_counts: np.ndarray = np.empty(0, np.int64)
+    n_passes: int = 1
+    this_pass: int = 0
 
     def send(self, shards: np.ndarray, kind: int, columns: Columns) -> pa.RecordBatch:
-        """In a task, rows as parcels for their shards."""
+        """In a task, rows as parcels for their shards, as far as this pass serves those."""
+        if self.n_passes > 1:
+            shards, *columns = _rows([shards, *columns], np.flatnonzero(shards % self.n_passes == self.this_pass))
         return parcels(shards, kind, columns, widest_span(self.n_shards, self.settings.fan_out))
 
     def at_shards(
@@ -225,8 +233,8 @@ def _route_counts(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator
 def train_katz(docs: DataFrame, settings: Katz = Katz()) -> KatzModel:
     """Count all words, bigrams and trigrams of every row's whole ``text``, and estimate the model from them.
 
-    Counts up to five are discounted by Good-Turing. As Katz suggests, a trigram below ``min_trigram_count`` is
-    discounted fully: it counts towards the discounts and its context's total, and its mass goes to the backoff.
+    Counts up to five are discounted by Good-Turing, and by default every n-gram is kept. If ``min_trigram_count`` is
+    raised, a trigram below it counts towards the discounts and its context's total, and its mass goes to the backoff.
 
     A null text is an empty one, which is just its end. Repeated rows count as often as they occur. With no rows,
     every word is unknown and equally likely. Other columns are ignored.
@@ -275,8 +283,24 @@ def _route_tokens(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield layout.send(layout.pair_shards(grams[:2], copy), _TOKENS, [rows, *grams])
 
 
+class _Held(NamedTuple):
+    """A column in little memory: its ``values`` in the narrowest type, with -1 in place of each of its ``hashes``."""
+
+    values: np.ndarray
+    hashes: np.ndarray = np.empty(0, np.int64)
+
+    @classmethod
+    def of_symbols(cls, symbols: np.ndarray, known: Symbols) -> _Held:
+        rare = known.are_rare(symbols)
+        return cls(np.where(rare, -1, symbols.astype(np.int32)), symbols[rare])
+
+    @classmethod
+    def of_counts(cls, counts: np.ndarray) -> _Held:
+        return cls(counts.astype(np.min_scalar_type(-1 - int(counts.max(initial=0)))))
+
+
 def _shard_scorer(
-    tables: dict[int, list[Columns]], discounts: Discounts, total: int, known: Symbols
+    tables: dict[int, list[list[_Held]]], discounts: Discounts, total: int, known: Symbols
 ) -> Callable[[Columns], np.ndarray]:
     """Use up one shard's counts to estimate its levels, and give the function from trigrams to their probabilities.
 
@@ -284,8 +308,13 @@ def _shard_scorer(
     the result is therefore a multiple of that probability, which after a full backoff is just the weights.
     """
 
+    def restored(column: _Held) -> np.ndarray:
+        column.values[column.values < 0] = numbered(column.hashes)
+        return column.values
+
     def taken(kind: int, width: int) -> list[np.ndarray]:
-        return list(map(np.concatenate, zip([np.empty(0, np.int64)] * width, *tables.pop(kind, []))))
+        parts = (map(restored, part) for part in tables.pop(kind, []))
+        return list(map(np.concatenate, zip([np.empty(0, np.int8)] * width, *parts)))
 
     def numbered(symbols: np.ndarray) -> np.ndarray:
         """Short symbols as they are, then the shard's rare words, then one number for the words that it lacks."""
@@ -295,23 +324,23 @@ def _shard_scorer(
         numbers[rare[found]] = len(known.counts) + places
         return numbers
 
-    words = (column for kind, n in ((_BIGRAMS, 2), (_TRIGRAMS, 3)) for part in tables[kind] for column in part[:n])
-    hashes = np.unique(np.concatenate([np.empty(0, np.int64), *(column[known.are_rare(column)] for column in words)]))
+    hashes = [column.hashes for parts in tables.values() for part in parts for column in part]
+    hashes = np.unique(np.concatenate([np.empty(0, np.int64), *hashes]))
     unigrams = np.append(known.probabilities, np.ones(len(hashes) + 1))
 
     *grams, counts, word_counts = taken(_BIGRAMS, 4)
-    grams, ends_rare = list(map(numbered, grams)), word_counts > 0
+    ends_rare = word_counts > 0
     unigrams[grams[1][ends_rare]] = discounted(word_counts[ends_rare], discounts[1]) / total
     units = np.append(np.ones(len(known.counts)), unigrams[len(known.counts) :])
-    *grams, counts = sum_by_key(*grams, counts)
+    *grams, counts = _rows([*grams, counts], np.argsort(row_keys(grams)))
     level = Level.estimate(Unigrams(unigrams), discounts[2], grams, counts, row_sums(counts, run_offsets(grams[0])))
 
     *grams, counts = taken(_TRIGRAMS, 4)
-    grams = [numbered(grams[place]) for place in (2, 0, 1)]
-    *grams, counts = sum_by_key(*grams, counts)
+    grams = [grams[place] for place in (2, 0, 1)]
+    *grams, counts = _rows([*grams, counts], np.argsort(row_keys(grams)))
     if _TRIGRAM_CONTEXTS in tables:
         *pairs, pair_counts = taken(_TRIGRAM_CONTEXTS, 3)
-        pairs, pair_counts = sum_by_key(side_by_side(list(map(numbered, pairs))), pair_counts)
+        pairs, pair_counts = sum_by_key(side_by_side(pairs), pair_counts)
         totals = pair_counts[find_sorted(side_by_side(grams[:2]), pairs)[0]]
     else:
         totals = row_sums(counts, run_offsets(side_by_side(grams[:2])))
@@ -323,17 +352,20 @@ def _score_tokens(
     discounts: Discounts, total: int, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score the tokens that stream past each shard's tables, and address their sums per text by the text's row."""
+    known, everywhere = layout.symbols.value, layout._replace(n_passes=1, this_pass=0)
     for _, arrived in received(batches):
         tables, scorer = defaultdict(list), None
         for kind, columns in arrived:
             if kind != _TOKENS:
-                tables[kind].append(columns)
+                order = 3 if kind == _TRIGRAMS else 2
+                words = [_Held.of_symbols(symbols, known) for symbols in columns[:order]]
+                tables[kind].append([*words, *map(_Held.of_counts, columns[order:])])
                 continue
-            scorer = scorer or _shard_scorer(tables, discounts, total, layout.symbols.value)
+            scorer = scorer or _shard_scorer(tables, discounts, total, known)
             units = np.rint(np.log10(scorer(columns[1:])) / _LOG_UNIT).astype(np.int64)
             bounds = run_offsets(columns[0])
             rows, sums = summed([(columns[0][bounds[:-1]], row_sums(units, bounds))])
-            yield layout.send(_hashed(rows // _ROWS_SENT_TOGETHER) % layout.n_shards, _SCORES, [rows, sums])
+            yield everywhere.send(_hashed(rows // _ROWS_SENT_TOGETHER) % layout.n_shards, _SCORES, [rows, sums])
 
 
 def _total_scores(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -370,9 +402,16 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     encoded = map_batches(spread(docs).select("doc_id", "text"), partial(_encode, lexicon.symbols), schema)
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
 
-    counts = map_batches(model.table, partial(_route_counts, layout), PARCEL)
-    tokens = map_batches(encoded.select("row", "symbols", "rare"), partial(_route_tokens, layout), PARCEL)
-    sums = layout.at_shards(counts.union(tokens), partial(_score_tokens, model.discounts, lexicon.total))
+    def sums_of(served: Layout) -> DataFrame:
+        counts = map_batches(model.table, partial(_route_counts, served), PARCEL)
+        tokens = map_batches(encoded.select("row", "symbols", "rare"), partial(_route_tokens, served), PARCEL)
+        scored = served.at_shards(counts.union(tokens), partial(_score_tokens, model.discounts, lexicon.total))
+        return store(scored, "partial-scores")
+
+    # Each pass releases its shuffle before the next one starts. More passes than waves of tasks would leave cores idle.
+    waves = -(-layout.n_shards // docs.sparkSession.sparkContext.defaultParallelism)
+    n_passes = min(layout.settings.scoring_passes, waves)
+    sums = reduce(DataFrame.union, (sums_of(layout._replace(n_passes=n_passes, this_pass=n)) for n in range(n_passes)))
     totals = layout.at_shards(sums, _total_scores, "row bigint, units bigint")
 
     figures = encoded.join(totals, "row").join(_rare_word_figures(encoded, lexicon), "row", "left")

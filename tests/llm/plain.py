@@ -107,7 +107,7 @@ def histories(text):
     return [tuple(padded[max(place - 2, 0) : place + 1]) for place in range(1, len(padded))]
 
 
-def katz_scorer(texts, min_trigram_count=2):
+def katz_scorer(texts, min_trigram_count=1):
     counts = Counter(gram[start:] for text in texts for gram in histories(text) for start in range(len(gram)))
     factors = {n: good_turing_discounts(Counter(c for gram, c in counts.items() if len(gram) == n)) for n in (1, 2, 3)}
     totals, kept = Counter(), defaultdict(dict)

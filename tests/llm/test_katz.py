@@ -35,7 +35,7 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     assert good_turing_discounts({1: 1, 2: 9, 3: 50}).tolist() == [1, 0.5, 1, 1, 1, 1, 1]
 
 
-@pytest.mark.parametrize("settings", [Katz(), Katz(shard_tokens=300, fan_out=5), Katz(1, shard_tokens=300)])
+@pytest.mark.parametrize("settings", [Katz(), Katz(shard_tokens=300, fan_out=5), Katz(2, shard_tokens=300)])
 def test_scores_equal_plain_katz_however_hot_words_are_spread_and_relayed(spark, settings):
     model = train_katz(documents(spark, enumerate(TRAINING)).repartition(3), settings)
     assert (len(model.layout.hot_pairs) > 0 and model.layout.n_shards > 25) == (settings.shard_tokens == 300)
@@ -46,7 +46,7 @@ def test_scores_equal_plain_katz_however_hot_words_are_spread_and_relayed(spark,
     assert_rows(score_texts(documents(spark, rows), model), [(doc_id, *score(text)) for doc_id, text in rows])
 
 
-@pytest.mark.parametrize(("n_symbols", "least", "fan_out"), [(2, 2, 1024), (64, 2, 1024), (64, 1, 3)])
+@pytest.mark.parametrize(("n_symbols", "least", "fan_out"), [(2, 2, 1024), (64, 2, 3), (64, 1, 3)])
 def test_words_without_short_symbols_keep_their_own_ngrams_and_all_mass(spark, n_symbols, least, fan_out):
     model = train_katz(documents(spark, enumerate(TRAINING)), Katz(least, n_symbols, 1000, fan_out))
     lexicon = model.lexicon
@@ -60,6 +60,13 @@ def test_words_without_short_symbols_keep_their_own_ngrams_and_all_mass(spark, n
     assert all(-math.inf < row[-1] < 0 for row in rows_of(scored))
 
 
+def test_a_trigram_seen_once_is_part_of_the_default_model(spark):
+    model = train_katz(documents(spark, enumerate(["a b c", "d b e", "f b g", "h b i"])))
+    scores = dict(rows_of(score_texts(documents(spark, [(1, "a b c"), (2, "a b e")]), model).select("doc_id", "score")))
+    # After "a b", the seen word keeps a half, and the other gets a half of its eighth out of seven eighths.
+    assert scores[1] - scores[2] == pytest.approx(math.log10(7))
+
+
 def test_rows_too_wide_for_one_integer_are_counted_apart():
     rows = np.random.default_rng(0).choice([0, 1, 2**20, 2**21 + 1, 2**63 - 1, -(2**63), -1], (5000, 4))
     *distinct, counts = sum_by_key(*rows.T, np.ones(len(rows), np.int64))
