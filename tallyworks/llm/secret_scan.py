@@ -47,7 +47,8 @@ RULES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base36_lower", string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
 )
 # Harmless strings of high entropy: words, numbers, slugs and paths, UUIDs, integrity hashes, alphabets, placeholders.
 ALLOW_LIST = (
