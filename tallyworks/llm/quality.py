@@ -8,6 +8,8 @@ minimises this risk while keeping the estimate from going negative (Kiryo et al.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,8 @@ _PRIOR_BOUNDS = (0.01, 0.99)
 # The chance allowed for a bin's bound to fail. The lowest of many bounds is picked, so it must be tiny.
 _BOUND_RISK = 1e-12
 
+Binning = Callable[[np.ndarray], np.ndarray]
+
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
@@ -91,34 +95,62 @@ def fit_with_prior(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return QualityModel(prior, (weights / scale[:, None], thresholds - centre / scale @ weights, bias))
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
+def estimate_prior(positive_scores: np.ndarray, histogram: np.ndarray) -> float:
     """The share of good text among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
     Above a score that bad text rarely reaches, the share of unlabelled rows is the prior times that of the positive
     ones. The score chosen is the one with the lowest upper confidence bound on that ratio.
+
+    ``positive_scores`` are sorted, and ``histogram[k]`` counts the unlabelled rows that reach exactly ``k`` of them.
     """
-    samples = np.sort(positive_scores), np.sort(unlabelled_scores)
-    positive, unlabelled = (1 - np.searchsorted(scores, samples[0]) / len(scores) for scores in samples)
-    margin = sum(math.sqrt(math.log(4 / _BOUND_RISK) / (2 * len(scores))) for scores in samples)
+    sizes = len(positive_scores), histogram.sum()
+    positive = 1 - np.searchsorted(positive_scores, positive_scores) / sizes[0]
+    unlabelled = 1 - np.cumsum(histogram[:-1]) / sizes[1]
+    margin = sum(math.sqrt(math.log(4 / _BOUND_RISK) / (2 * size)) for size in sizes)
     best = np.argmin((unlabelled + margin) / positive)
     return float(np.clip(unlabelled[best] / positive[best], *_PRIOR_BOUNDS))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Estimate the prior from how typical of the positive rows each row is, then fit the model to it."""
+def fit(
+    positive: np.ndarray, unlabelled: np.ndarray, count_bins: Callable[[Binning, int], np.ndarray] | None = None
+) -> QualityModel:
+    """Estimate the prior from how typical of the positive rows each row is, then fit the model to it.
+
+    Where ``unlabelled`` is a sample, ``count_bins(binning, n_bins)`` gives the histogram of all rows for the prior.
+    """
     centre = positive.mean(axis=0)
     covariance = np.cov(positive, rowvar=False, ddof=0) + _LEAST_SCALE**2 * np.eye(len(centre))
     whitening = np.linalg.cholesky(np.linalg.inv(covariance))
-    typicality = [-np.square((rows - centre) @ whitening).sum(axis=1) for rows in (positive, unlabelled)]
-    return fit_with_prior(positive, unlabelled, estimate_prior(*typicality))
+
+    def typicality(rows: np.ndarray) -> np.ndarray:
+        # Rounded, so that a row ties with itself in whichever batch it is measured.
+        return -np.square((rows - centre) @ whitening).sum(axis=1).round(6)
+
+    def binning(rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(edges, typicality(rows), "right")
+
+    edges, n_bins = np.sort(typicality(positive)), len(positive) + 1
+    histogram = count_bins(binning, n_bins) if count_bins else np.bincount(binning(unlabelled), minlength=n_bins)
+    return fit_with_prior(positive, unlabelled, estimate_prior(edges, histogram))
+
+
+def _corpus_histogram(docs: DataFrame, binning: Binning, n_bins: int) -> np.ndarray:
+    """How many of all ids have their text in each bin; an id with several texts counts in the lowest."""
+    bin_of = text_function(docs.sparkSession, lambda texts: pa.array(binning(text_features(texts))), "bigint")
+    binned = spread(docs).where(F.isnotnull("doc_id")).select("doc_id", bin_of("text").alias("bin"))
+    counted = binned.groupBy("doc_id").agg(F.min("bin").alias("bin")).groupBy("bin").count().toArrow()
+    histogram = np.zeros(n_bins, np.int64)
+    histogram[counted["bin"].to_numpy()] = counted["count"].to_numpy()
+    return histogram
 
 
 def train_quality_model(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against ``docs`` at large as unlabelled text.
 
-    At most ``sample_rows`` documents of either kind are drawn, by a hash of their id. Executors measure them, and only
-    their features are collected. An id counts once however often it is repeated, and a null one not at all. With no
-    trusted document there is no evidence against any text, and the model accepts them all.
+    The class prior is estimated from all of ``docs``. The network is fitted to at most ``sample_rows`` documents of
+    either kind, drawn by a hash of their id. Executors measure them, and only their features are collected. An id
+    counts once however often it is repeated, and a null one not at all. With no trusted document there is no evidence
+    against any text, and the model accepts them all.
     """
 
     def listed(texts: pa.Array) -> pa.Array:
@@ -137,7 +169,8 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, sample_rows: int =
     kinds = [sample.filter(sample[role])["features"] for role in ("positive", "unlabelled")]
     if not all(map(len, kinds)):
         return QualityModel(_PRIOR_BOUNDS[1])
-    return fit(*(pc.list_flatten(rows).to_numpy().reshape(len(rows), -1) for rows in kinds))
+    positive, unlabelled = (pc.list_flatten(rows).to_numpy().reshape(len(rows), -1) for rows in kinds)
+    return fit(positive, unlabelled, partial(_corpus_histogram, docs))
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:

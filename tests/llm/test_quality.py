@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyworks.llm.quality import fit, remove_low_quality, risk_slopes, score_quality, train_quality_model
+from tallyworks.llm.tasks import bounded_sample
 from tallyworks.llm.text_features import text_features
 from tests.llm.support import ODD_TEXTS, documents, frame, prose
 from tests.support import assert_rows, rows_of
@@ -77,6 +78,16 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     assert scores[None] == scores[50] > 0.7 > scores[51]
 
 
+def test_documents_outside_the_sample_count_towards_the_prior(spark):
+    ids = frame(spark, [(number,) for number in range(1000)], "doc_id bigint")
+    trusted = bounded_sample(ids, "doc_id", 300)
+    drawn = {number for (number,) in rows_of(trusted)}
+    # Every text that is not drawn is deliberately spoilt for the test.
+    rows = [(number, text_of(4 * number + (number in drawn))) for number in range(1000)]
+    docs = documents(spark, [*rows, *rows[:1] * 500, *[(None, text_of(0))] * 500])
+    assert train_quality_model(docs, trusted, sample_rows=300).prior == pytest.approx(0.3)
+
+
 def test_the_model_does_not_depend_on_the_partitioning(corpus, model):
     again = train_quality_model(*(table.repartition(5) for table in corpus), sample_rows=600)
     assert again.prior == model.prior and all(map(np.array_equal, again.layers, model.layers))
