@@ -6,7 +6,9 @@ parent's, so a short paragraph is kept for the company it is in, and a long comm
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 from tallyworks.llm import tree_crf
 from tallyworks.llm.arrays import offsets_of
 from tallyworks.llm.html_tree import ALL_HINTS, ARTICLE_HINTS, FEATURES, Page, inherited, parse_page, subtree_sums
-from tallyworks.llm.tasks import bounded_sample, map_batches, spread, store, text_function
+from tallyworks.llm.tasks import bounded_sample, hash_draw, map_batches, spread, store_counted, text_function
 from tallyworks.llm.tree_crf import Forest
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 SAMPLE_PAGES = 400
-SAMPLE_PAGE_NODES = 2000
+SAMPLE_NODES = 800_000
 
 _ANY = slice(None)
 # What holds on any site, as (feature, parent state, state, weight). Training starts here and is pulled back here, so
@@ -66,7 +68,8 @@ def _joined(page: Page, chosen: np.ndarray) -> str:
 def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """``html`` and ``main_text`` for training where no hand labels exist: what a page itself marks as its article.
 
-    At most ``sample_pages`` are drawn, by hash. ``main_text`` is null for one with no ``article`` or ``main`` landmark.
+    Of the pages with an ``article`` or ``main`` landmark, ``sample_pages`` are drawn by hash, or all if they are fewer.
+    The search widens until it has found that many or has read every page.
     """
 
     def marked_text(html: str | None) -> str | None:
@@ -74,11 +77,18 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataF
         inside = page.feature("in_landmark")
         return _joined(page, inside > page.feature("in_furniture")) if inside.any() else None
 
-    def label(htmls: pa.Array) -> pa.Array:
-        return pa.array(map(marked_text, htmls.to_pylist()), pa.string())
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array(map(marked_text, batch["html"].to_pylist()), pa.string())
+            yield batch.append_column("main_text", texts).drop_null()
 
-    drawn = bounded_sample(pages.select("html"), "html", sample_pages)
-    return store(drawn.withColumn("main_text", text_function(pages.sparkSession, label, "string")("html")), "labelled")
+    share = (2 * sample_pages + 100) / max(pages.count(), 1)
+    while True:
+        searched = spread(pages.select("html").where(hash_draw("html") <= share))
+        labelled, found = store_counted(map_batches(searched, label, "html string, main_text string"), "labelled")
+        if found >= sample_pages or share >= 1:
+            return bounded_sample(labelled, "html", sample_pages)
+        share *= 8
 
 
 def node_states(page: Page, main_text: str) -> np.ndarray:
@@ -98,9 +108,13 @@ def node_states(page: Page, main_text: str) -> np.ndarray:
     return np.where(below == 0, BOILERPLATE, np.where(within, CONTENT, FRAME))
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (row for batch in batches for row in batch.to_pylist() if row["main_text"] is not None):
+def _examples(nodes_left: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trees of a drawn sample, which is one partition in hash order, until they have ``nodes_left`` elements."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if nodes_left <= 0:
+            continue
         views = [parse_page(row["html"], ignored) for ignored in ((), ARTICLE_HINTS, ALL_HINTS)]
+        nodes_left -= len(views[0].parents)
         yield pa.record_batch(
             {
                 "parents": [view.parents for view in views],
@@ -112,18 +126,19 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_extractor(
-    labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, page_nodes: int = SAMPLE_PAGE_NODES
+    labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_nodes: int = SAMPLE_NODES
 ) -> np.ndarray:
     """The model's weights, fitted to pages with ``html`` and their ``main_text`` (one block per line; null: unknown).
 
-    At most ``sample_pages`` pages are drawn by hash, and the trees of those with at most ``page_nodes`` elements are
-    collected. Each is also shown with its markup hints hidden, so that the model learns to manage on sites that give
-    none. Without a labelled page, the prior weights are returned.
+    Labelled pages of any size are drawn by hash until they number ``sample_pages`` or together reach ``sample_nodes``
+    elements, and their whole trees are collected. Each is also shown with its markup hints hidden, so that the model
+    learns to manage on sites that give none. Without a labelled page, the prior weights are returned with a warning.
     """
     schema = "parents array<bigint>, depths array<bigint>, features array<float>, states array<bigint>"
-    drawn = bounded_sample(labelled.select("html", "main_text"), "html", sample_pages)
-    examples = map_batches(drawn, _examples, schema).where(F.size("parents") <= page_nodes).toArrow()
+    drawn = bounded_sample(labelled.select("html", "main_text").where(F.isnotnull("main_text")), "html", sample_pages)
+    examples = map_batches(drawn, partial(_examples, sample_nodes), schema).toArrow()
     if not len(examples):
+        warnings.warn("No page is labelled, so the extractor keeps its untrained prior weights.", stacklevel=2)
         return prior_weights()
     parents, depths, features, states = ([row.values.to_numpy() for row in column] for column in examples.columns)
     features = [flat.reshape(-1, len(FEATURES)) for flat in features]

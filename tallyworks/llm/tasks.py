@@ -126,12 +126,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(parts) if parts > 1 and size <= cores * _MOST_BYTES_PER_CORE else df
 
 
+def hash_draw(key: str) -> Column:
+    """A number from 0 to 1 that looks random but depends on ``key`` alone."""
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """The at most ``rows`` rows with the smallest hash of ``key``, whatever the partitioning.
 
     The table is first thinned to about twice that, so the last step does not get ``rows`` from every task.
     """
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    draw = hash_draw(key)
     return df.where(draw <= (2 * rows + 100) / max(df.count(), 1)).orderBy(draw, *df.columns).limit(rows)
 
 

@@ -97,6 +97,23 @@ def test_hand_labels_teach_what_no_markup_says(spark):
     assert main_texts([html], weights) == [article] != main_texts([html], prior_weights())
 
 
+def test_the_sample_is_filled_from_the_few_pages_that_have_labels(spark):
+    marked = [page(LAYOUTS["plain article"], seed) for seed in range(8)]
+    schema = "html string, main_text string"
+    pages = frame(spark, [*marked, *((f"<p>Page {number}", None) for number in range(3000))], schema)
+    assert_rows(label_by_markup(pages, sample_pages=10), marked)
+    assert label_by_markup(pages, sample_pages=5).dropna().count() == 5
+    assert np.array_equal(train_extractor(pages, 5), train_extractor(frame(spark, marked, schema), 5))
+
+
+def test_large_pages_are_learned_from_within_a_bound_on_all_elements(spark):
+    layout = "<div>{body}<ul><li>{short}</li></ul></div><nav>" + "<p><a href=x>Link</a></p>" * 2100 + "</nav>"
+    pages = frame(spark, [page(layout, seed) for seed in range(4)], "html string, main_text string").repartition(3)
+    first_only = train_extractor(pages, sample_pages=1)
+    assert not np.array_equal(first_only, prior_weights())
+    assert np.array_equal(train_extractor(pages, sample_nodes=2000), first_only)
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
@@ -145,5 +162,6 @@ def test_odd_repeated_and_very_long_pages(spark, weights):
 
 def test_an_empty_table_leaves_the_prior(spark):
     pages = frame(spark, [], "html string")
-    assert np.array_equal(train_extractor(label_by_markup(pages)), prior_weights())
+    with pytest.warns(UserWarning, match="untrained"):
+        assert np.array_equal(train_extractor(label_by_markup(pages)), prior_weights())
     assert_rows(extract_main_text(pages, prior_weights()), [])
