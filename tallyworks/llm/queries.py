@@ -63,7 +63,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each rule finds, a digest of their spans, and all spans as ``kind:start:end``."""
+    """Per document: how many secrets each rule finds, a digest of their spans, and all spans as ``kind:start:end``.
+
+    A rule's span is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -73,7 +76,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(labels, ",")
 
     kinds = [rule.kind for rule in RULES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -83,8 +83,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return _let(values, scan)
 
 
-def _spans(text: Column, rule: Rule, rank: int, accept: Callable[[Column], Column]) -> Column:
-    """The accepted ones among the leftmost non-overlapping matches of ``rule``.
+def _spans(text: Column, rule: Rule, rank: int, accept: Callable[[Column], Column], whole: bool = False) -> Column:
+    """The accepted secrets among the leftmost non-overlapping matches of ``rule``, or their ``whole`` matches.
 
     Spark's functions do not tell where matches lie, so the lengths of the matches and the gaps are added up.
     """
@@ -92,13 +92,17 @@ def _spans(text: Column, rule: Rule, rank: int, accept: Callable[[Column], Colum
     def locate(values: Column) -> Column:
         matches, gaps = F.regexp_extract_all(text, F.lit(rule.pattern), 0), F.split(text, rule.pattern)
         steps = F.zip_with(matches, gaps, lambda match, gap: F.length(gap) + F.length(match))
-        spans = F.zip_with(values, _running(steps, operator.add), span)
+        accepted = F.zip_with(values, matches if whole else values, if_accepted)
+        spans = F.zip_with(accepted, _running(steps, operator.add), span)
         return F.when(F.exists(values, accept), F.array_compact(spans)).otherwise(F.array())
 
-    def span(value: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(value), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
+    def if_accepted(value: Column, stretch: Column) -> Column:
+        return F.when(accept(value), stretch)
+
+    def span(stretch: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(stretch), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
         located = F.struct(*(field.alias(name) for name, field in fields.items()))
-        return F.when(value.isNotNull() & accept(value), located)
+        return F.when(stretch.isNotNull(), located)
 
     return _let(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), locate)
 
@@ -142,8 +146,8 @@ def peak_entropy(candidate: ColumnOrName, alphabet: str, window: int) -> Column:
     return F.when(F.length(candidate) >= window, math.log2(window) - least / window)
 
 
-def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    return _spans(text, rule, rank, lambda value: F.length(value) >= rule.min_length)
+def _rule_spans(text: Column, rule: Rule, rank: int, whole: bool) -> Column:
+    return _spans(text, rule, rank, lambda value: F.length(value) >= rule.min_length, whole)
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, rank: int, allow_list: Sequence[str]) -> Column:
@@ -160,15 +164,17 @@ def secret_spans(
     rules: Sequence[Rule] = RULES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets in a text as ``(kind, start, end)``, in code points from 0 with the end excluded.
 
     Spans are ordered by start, then by the order of the rules and classes. The rules' spans always stay, even where
     they overlap. An entropy span is left out if an earlier span covers it or a pattern of ``allow_list`` occurs in it.
+    A rule's span is the secret alone, or with ``whole_matches`` all that its pattern matched, keyword included.
     A null or empty text has no spans; the work for a long one grows about linearly.
     """
     text = F.ifnull(as_column(text), F.lit(""))
-    found = [_rule_spans(text, rule, rank) for rank, rule in enumerate(rules)]
+    found = [_rule_spans(text, rule, rank, whole_matches) for rank, rule in enumerate(rules)]
     found += [_entropy_spans(text, characters, rank, allow_list) for rank, characters in enumerate(classes, len(rules))]
 
     def uncovered(spans: Column, covered: Column) -> Column:
@@ -212,13 +218,14 @@ def redacted(text: ColumnOrName, spans: Column, replacement: str) -> Column:
     return _let(spans, where_needed)
 
 
-def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and the ``spans`` of the secrets in each row's whole ``text``, as ``secret_spans`` gives them.
 
     Every input row gives one output row, whether its id is null or repeated; an empty table gives none. Other
     columns are ignored.
     """
-    return spread(docs).select("doc_id", computed_once(secret_spans("text", allow_list=allow_list)).alias("spans"))
+    spans = secret_spans("text", allow_list=allow_list, whole_matches=whole_matches)
+    return spread(docs).select("doc_id", computed_once(spans).alias("spans"))
 
 
 def redact_secrets(

@@ -32,14 +32,14 @@ def highest_entropy(text, window):
     return max((-sum(n / window * math.log2(n / window) for n in values) for values in counts), default=None)
 
 
-def secret_spans(text):
+def secret_spans(text, whole_matches=False):
     base = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 16),
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (match.start(group), rank, match.end(), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(base)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

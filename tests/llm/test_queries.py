@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tallyworks.llm import queries, sql
 from tests.llm.plain import cosine_groups, katz_scorer, secret_spans, shingle_groups, whole_text_encoder
-from tests.llm.support import run_corpus_sql
+from tests.llm.support import documents, run_corpus_sql
 from tests.support import assert_rows, rows_of, sample_dir
 
 
@@ -64,13 +64,30 @@ def test_quality_is_predicted_on_held_out_labels(spark):
 def test_secret_findings_list_and_digest_the_spans(spark):
     expected = []
     for doc_id, text in sample("documents", "doc_id", "text", size="sf0.01"):
-        spans = ["{kind}:{start}:{end}".format(**span) for span in secret_spans(text)]
+        spans = ["{kind}:{start}:{end}".format(**span) for span in secret_spans(text, whole_matches=True)]
         base = ",".join(span for span in spans if not span.startswith("entropy"))
         counts = map(base.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), ",".join(spans)))
     assert_rows(queries.secret_findings(spark, sample_dir("sf0.01")), expected)
 
 
+def test_secret_findings_span_an_assignment_from_its_keyword(spark, tmp_path):
+    # All keys and passwords are made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password = 'seven77'", (0, 0, 0), ""),
+        ("😀 My_PassWord : 'eight888'", (1, 0, 0), "assign:5:25"),
+        (f'token = "{"a" * 32}"', (1, 0, 1), "assign:0:41,hex:9:41"),
+        (f"AKIA{'Q' * 12} apikey=AKIA{'Q' * 12}", (1, 2, 0), "access:0:16,assign:17:40,access:24:40"),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_token_counts_are_those_of_the_library(spark):
     docs, encode = sample("documents", "doc_id", "text", size="sf0.01"), whole_text_encoder("piece_bpe_32k.model")
     counts = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in docs]
