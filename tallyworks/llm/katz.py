@@ -4,6 +4,8 @@ For scoring, a shard gets trigrams together with all bigrams that they can back
 recursion for a token are worked out in one task and each token is shuffled once. Shards are chosen by the word before
 the token. A frequent word is spread over several by the word before it, and a frequent pair of words is copied to
 several, so none grows hot.
+
+Sorting and estimating take several times the memory of their rows, so a task works on its shard in sections.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from tallyworks.llm.arrays import (
     flat_bytes,
     list_rows,
     offsets_of,
-    owners_of,
     ranges,
     row_keys,
     row_sums,
@@ -37,8 +38,8 @@ from tallyworks.llm.arrays import (
 )
 from tallyworks.llm.backoff import MOST_DISCOUNTED, Level, Unigrams, discounted, good_turing_discounts, side_by_side
 from tallyworks.llm.lexicon import BEGIN, SHORT_SYMBOLS, Lexicon, Symbols, Tokens, learn_lexicon
-from tallyworks.llm.parcels import FAN_OUT, PARCEL, deliver, parcels, received, summed, widest_span
-from tallyworks.llm.tasks import BATCH_BYTES, balanced_batches, map_batches, spread, store, type_of
+from tallyworks.llm.parcels import FAN_OUT, PARCEL, RunningSums, deliver, parcels, received, summed, widest_span
+from tallyworks.llm.tasks import BATCH_BYTES, balanced_batches, map_batches, spread, store_batched, type_of
 
 # The kinds of parcel. A shard's tables sort before the tokens that are to be scored with them.
 _BIGRAMS, _TRIGRAMS, _TRIGRAM_CONTEXTS, _TOKENS, _SCORES = range(5)
@@ -46,8 +47,11 @@ _HOT_PAIRS, _BIGRAM_FREQUENCIES, _TRIGRAM_FREQUENCIES = range(5, 8)
 # Log probabilities are added as integers in these units, so a text's score does not depend on the order of adding.
 _LOG_UNIT = -(2.0**-32)
 _ROUTED_BATCH_BYTES = 2 * BATCH_BYTES
+# Just under two routed batches, so that cutting one up leaves no scrap.
+_ARROW_BATCH_BYTES = 2 * _ROUTED_BATCH_BYTES - 2**18
 _ROUTED_ROWS = 2**19
 _ROWS_SENT_TOGETHER = 4096
+_SECTIONS = 16
 _SYMBOL = np.dtype("<u4")
 # In an encoded text, this stands for the next of its rare words.
 _RARE = np.iinfo(_SYMBOL).max
@@ -139,6 +143,12 @@ def _rows(columns: Columns, chosen: np.ndarray | slice) -> list[np.ndarray]:
     return [column[chosen] for column in columns]
 
 
+def _sections(keys: np.ndarray) -> list[np.ndarray]:
+    """The rows of each section of a shard, in their order. Rows with equal ``keys`` are in the same one."""
+    sections = keys.astype(np.uint8) % _SECTIONS
+    return np.split(np.argsort(sections, kind="stable"), np.cumsum(np.bincount(sections, minlength=_SECTIONS))[:-1])
+
+
 def _trigrams(symbols: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each token with the two before it in its text, or ``BEGIN`` where there are none, as three columns."""
     grams = [symbols]
@@ -173,12 +183,22 @@ def _rare_counts(words: np.ndarray, counts: np.ndarray, known: Symbols) -> np.nd
 
 def _count(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard: the corpus-wide counts of its n-grams, how many have each low count, and its hot pairs."""
+    known = layout.symbols.value
 
-    def counted(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        *trigrams, counts = summed(parts, 3)
+    def gathered(parts: Iterator[Columns]) -> list[RunningSums]:
+        """Like a shard, a section has all trigrams that end in one bigram, or in one rare word."""
+        sections = [RunningSums(3, _SECTIONS) for _ in range(_SECTIONS)]
+        for columns in parts:
+            middle, last = columns[:2]
+            for section, rows in zip(sections, _sections(np.where(known.are_rare(last), last, middle))):
+                section.add(_rows(columns, rows))
+        return sections
+
+    def counted(shard: int, section: RunningSums) -> Iterator[pa.RecordBatch]:
+        *trigrams, counts = section.finish()
         bounds = run_offsets(row_keys(trigrams[:2]))
         bigrams, bigram_counts = _rows(trigrams[:2], bounds[:-1]), row_sums(counts, bounds)
-        word_counts = _rare_counts(bigrams[1], bigram_counts, layout.symbols.value)
+        word_counts = _rare_counts(bigrams[1], bigram_counts, known)
         # A text's first token has only a bigram.
         counts = counts * (trigrams[0] != BEGIN)
         kept, hot = counts >= layout.settings.min_trigram_count, layout.shards_needed(bigram_counts) > 1
@@ -190,7 +210,9 @@ def _count(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield parcels(shard, kind, [np.arange(len(frequencies)), frequencies])
 
     for shard, arrived in received(batches):
-        yield from counted(shard, (columns for _, columns in arrived))
+        packed = [list(counted(shard, section)) for section in gathered(columns for _, columns in arrived)]
+        # Parcels of one kind are stored next to each other, so that they are read back in full portions.
+        yield from map(pa.concat_batches, zip(*packed))
 
 
 def _summaries(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -207,27 +229,31 @@ def _summaries(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {kind: (keys[kinds == kind], values[kinds == kind]) for kind in wanted}
 
 
+def _copied(copies: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the number of each of the rows' ``copies``, by rising ``keys`` and a bounded number at a time."""
+    order = np.argsort(keys, kind="stable")
+    bounds = run_offsets(offsets_of(copies[order])[:-1] // _ROUTED_ROWS)
+    for rows in np.split(order, bounds[1:-1]):
+        yield np.repeat(rows, copies[rows]), ranges(0, copies[rows])
+
+
 def _route_counts(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send counts to every shard that needs them. Where trigrams are left out, bigrams give their contexts' totals."""
 
-    def by_pair(kind: int, pairs: Columns, columns: Columns) -> pa.RecordBatch:
-        copies = layout.pair_copies(pairs)
-        rows = owners_of(copies)
-        return layout.send(layout.pair_shards(_rows(pairs, rows), ranges(0, copies)), kind, _rows(columns, rows))
+    def by_pair(kind: int, pairs: Columns, columns: Columns) -> Iterator[pa.RecordBatch]:
+        for rows, copy in _copied(layout.pair_copies(pairs), columns[0]):
+            yield layout.send(layout.pair_shards(_rows(pairs, rows), copy), kind, _rows(columns, rows))
 
     least = layout.settings.min_trigram_count
-    for kind, stored in (portion for _, arrived in received(batches) for portion in arrived):
-        for start in range(0, len(stored[0]), _ROUTED_ROWS):
-            columns = _rows(stored, slice(start, start + _ROUTED_ROWS))
-            if kind == _TRIGRAMS:
-                yield by_pair(kind, [columns[2], columns[0]], columns)
-                continue
-            copies = layout.word_copies(columns[0])
-            copied = _rows(columns, owners_of(copies))
-            yield layout.send(layout.word_shards(copied[0], ranges(0, copies)), kind, copied)
-            if least > 1:
-                continued = _rows(columns[:3], columns[2] >= least)
-                yield by_pair(_TRIGRAM_CONTEXTS, continued[:2], continued)
+    for kind, columns in (portion for _, arrived in received(batches) for portion in arrived):
+        if kind == _TRIGRAMS:
+            yield from by_pair(kind, [columns[2], columns[0]], columns)
+            continue
+        for rows, copy in _copied(layout.word_copies(columns[0]), columns[0]):
+            yield layout.send(layout.word_shards(columns[0][rows], copy), kind, _rows(columns, rows))
+        if least > 1:
+            continued = _rows(columns[:3], columns[2] >= least)
+            yield from by_pair(_TRIGRAM_CONTEXTS, continued[:2], continued)
 
 
 def train_katz(docs: DataFrame, settings: Katz = Katz()) -> KatzModel:
@@ -245,7 +271,7 @@ def train_katz(docs: DataFrame, settings: Katz = Katz()) -> KatzModel:
     layout = Layout(settings, lexicon.symbols, n_shards)
 
     tallies = map_batches(texts, partial(_tally_trigrams, layout), PARCEL)
-    counts = store(layout.at_shards(tallies, _count), "ngram-counts")
+    counts = store_batched(layout.at_shards(tallies, _count), "ngram-counts", _ARROW_BATCH_BYTES)
     summaries = _summaries(counts)
     discounts = {1: lexicon.discounts} | {
         order: good_turing_discounts(dict(zip(*summaries[kind])))
@@ -300,10 +326,12 @@ class _Held(NamedTuple):
 
 
 def _shard_scorer(
-    tables: dict[int, list[list[_Held]]], discounts: Discounts, total: int, known: Symbols
+    tables: dict[tuple[int, int], list[list[_Held]]], discounts: Discounts, total: int, known: Symbols
 ) -> Callable[[Columns], np.ndarray]:
     """Use up one shard's counts to estimate its levels, and give the function from trigrams to their probabilities.
 
+    ``tables`` go by kind and section. Trigrams are in the section of their context, and all bigrams in the first.
+
     A shard knows the unigram probability of a rare word only if it holds a bigram that ends in it. For rare words
     the result is therefore a multiple of that probability, which after a full backoff is just the weights.
     """
@@ -312,8 +340,8 @@ def _shard_scorer(
         column.values[column.values < 0] = numbered(column.hashes)
         return column.values
 
-    def taken(kind: int, width: int) -> list[np.ndarray]:
-        parts = (map(restored, part) for part in tables.pop(kind, []))
+    def taken(kind: int, section: int, width: int) -> list[np.ndarray]:
+        parts = (map(restored, part) for part in tables.pop((kind, section), []))
         return list(map(np.concatenate, zip([np.empty(0, np.int8)] * width, *parts)))
 
     def numbered(symbols: np.ndarray) -> np.ndarray:
@@ -324,28 +352,45 @@ def _shard_scorer(
         numbers[rare[found]] = len(known.counts) + places
         return numbers
 
+    def bigram_level() -> Level:
+        *grams, counts, word_counts = taken(_BIGRAMS, 0, 4)
+        ends_rare = word_counts > 0
+        unigrams[grams[1][ends_rare]] = discounted(word_counts[ends_rare], discounts[1]) / total
+        *grams, counts = _rows([*grams, counts], np.argsort(row_keys(grams)))
+        return Level.estimate(Unigrams(unigrams), discounts[2], grams, counts, row_sums(counts, run_offsets(grams[0])))
+
+    def trigram_level(lower: Level, section: int) -> Level:
+        *grams, counts = taken(_TRIGRAMS, section, 4)
+        grams = [grams[place] for place in (2, 0, 1)]
+        *grams, counts = _rows([*grams, counts], np.argsort(row_keys(grams)))
+        if (_TRIGRAM_CONTEXTS, section) in tables:
+            *pairs, pair_counts = taken(_TRIGRAM_CONTEXTS, section, 3)
+            pairs, pair_counts = sum_by_key(side_by_side(pairs), pair_counts)
+            totals = pair_counts[find_sorted(side_by_side(grams[:2]), pairs)[0]]
+        else:
+            totals = row_sums(counts, run_offsets(side_by_side(grams[:2])))
+        return Level.estimate(lower, discounts[3], grams, counts, totals)
+
+    def probabilities(trigrams: Columns) -> np.ndarray:
+        result = np.empty(len(trigrams[0]))
+        for level, rows in zip(levels, _sections(trigrams[0] + trigrams[1])):
+            result[rows] = level.probabilities(list(map(numbered, _rows(trigrams, rows))), units)
+        return result
+
     hashes = [column.hashes for parts in tables.values() for part in parts for column in part]
     hashes = np.unique(np.concatenate([np.empty(0, np.int64), *hashes]))
     unigrams = np.append(known.probabilities, np.ones(len(hashes) + 1))
-
-    *grams, counts, word_counts = taken(_BIGRAMS, 4)
-    ends_rare = word_counts > 0
-    unigrams[grams[1][ends_rare]] = discounted(word_counts[ends_rare], discounts[1]) / total
+    levels = list(map(partial(trigram_level, bigram_level()), range(_SECTIONS)))
     units = np.append(np.ones(len(known.counts)), unigrams[len(known.counts) :])
-    *grams, counts = _rows([*grams, counts], np.argsort(row_keys(grams)))
-    level = Level.estimate(Unigrams(unigrams), discounts[2], grams, counts, row_sums(counts, run_offsets(grams[0])))
-
-    *grams, counts = taken(_TRIGRAMS, 4)
-    grams = [grams[place] for place in (2, 0, 1)]
-    *grams, counts = _rows([*grams, counts], np.argsort(row_keys(grams)))
-    if _TRIGRAM_CONTEXTS in tables:
-        *pairs, pair_counts = taken(_TRIGRAM_CONTEXTS, 3)
-        pairs, pair_counts = sum_by_key(side_by_side(pairs), pair_counts)
-        totals = pair_counts[find_sorted(side_by_side(grams[:2]), pairs)[0]]
-    else:
-        totals = row_sums(counts, run_offsets(side_by_side(grams[:2])))
-    level = Level.estimate(level, discounts[3], grams, counts, totals)
-    return lambda trigrams: level.probabilities(list(map(numbered, trigrams)), units)
+    return probabilities
+
+
+def _held_by_section(kind: int, columns: Columns, known: Symbols) -> Iterator[list[_Held]]:
+    """A portion of a table, divided as ``_shard_scorer`` expects it."""
+    order = 3 if kind == _TRIGRAMS else 2
+    for rows in [slice(None)] if kind == _BIGRAMS else _sections(columns[0] + columns[order - 1]):
+        words = [_Held.of_symbols(symbols, known) for symbols in _rows(columns[:order], rows)]
+        yield [*words, *map(_Held.of_counts, _rows(columns[order:], rows))]
 
 
 def _score_tokens(
@@ -357,9 +402,8 @@ def _score_tokens(
         tables, scorer = defaultdict(list), None
         for kind, columns in arrived:
             if kind != _TOKENS:
-                order = 3 if kind == _TRIGRAMS else 2
-                words = [_Held.of_symbols(symbols, known) for symbols in columns[:order]]
-                tables[kind].append([*words, *map(_Held.of_counts, columns[order:])])
+                for section, held in enumerate(_held_by_section(kind, columns, known)):
+                    tables[kind, section].append(held)
                 continue
             scorer = scorer or _shard_scorer(tables, discounts, total, known)
             units = np.rint(np.log10(scorer(columns[1:])) / _LOG_UNIT).astype(np.int64)
@@ -400,13 +444,14 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     lexicon, layout = model.lexicon, model.layout
     schema = f"doc_id {type_of(docs, 'doc_id')}, {_ENCODED}"
     encoded = map_batches(spread(docs).select("doc_id", "text"), partial(_encode, lexicon.symbols), schema)
-    encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    encoded = encoded.withColumn("row", F.monotonically_increasing_id())
+    encoded = store_batched(encoded, "encoded-texts", _ARROW_BATCH_BYTES)
 
     def sums_of(served: Layout) -> DataFrame:
         counts = map_batches(model.table, partial(_route_counts, served), PARCEL)
         tokens = map_batches(encoded.select("row", "symbols", "rare"), partial(_route_tokens, served), PARCEL)
         scored = served.at_shards(counts.union(tokens), partial(_score_tokens, model.discounts, lexicon.total))
-        return store(scored, "partial-scores")
+        return store_batched(scored, "partial-scores", _ARROW_BATCH_BYTES)
 
     # Each pass releases its shuffle before the next one starts. More passes than waves of tasks would leave cores idle.
     waves = -(-layout.n_shards // docs.sparkSession.sparkContext.defaultParallelism)

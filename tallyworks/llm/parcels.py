@@ -99,18 +99,26 @@ def deliver(addressed: DataFrame, n_shards: int, fan_out: int) -> DataFrame:
     return addressed.repartition("shard").sortWithinPartitions("shard", "kind")
 
 
+def _joined(held: list[Columns]) -> list[np.ndarray]:
+    """The ``held`` rows as one set of columns. The list is emptied, so that they are not in memory twice."""
+    columns = list(map(np.concatenate, zip(*held)))
+    held.clear()
+    return columns
+
+
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Columns]]:
     """The shard, span, kind and columns of consecutive like parcels, joined into portions of a bounded size."""
     rows = (row for batch in batches for row in zip(*batch.columns[:4]))
     for address, alike in groupby(rows, lambda row: [value.as_py() for value in row[:3]]):
         held, size = [], 0
         for *_, payload in alike:
-            if size >= _ROWS_PER_PORTION:
-                yield *address, list(map(np.concatenate, zip(*held)))
-                held, size = [], 0
-            held.append(unpack(payload.as_py()))
-            size += len(held[-1][0])
-        yield *address, list(map(np.concatenate, zip(*held)))
+            columns = unpack(payload.as_py())
+            if held and size + len(columns[0]) > _ROWS_PER_PORTION:
+                yield *address, _joined(held)
+                size = 0
+            held.append(columns)
+            size += len(columns[0])
+        yield *address, _joined(held)
 
 
 def _relay(fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,19 +135,31 @@ def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
         yield shard, ((kind, columns) for _, _, kind, columns in own)
 
 
-def summed(parts: Iterable[Columns], n_keys: int = 1) -> tuple[np.ndarray, ...]:
-    """``sum_by_key`` over a stream of ``(*keys, values)``, in memory that follows the distinct keys only."""
+class RunningSums:
+    """``sum_by_key`` over all ``(*keys, values)`` that are added, in memory that follows the distinct keys only.
+
+    Where ``n_sharing`` of these are filled side by side, each lets only its share of rows wait to be merged.
+    """
 
-    def merged() -> tuple[np.ndarray, ...]:
-        columns = list(map(np.concatenate, zip(*held)))
-        held.clear()
-        return sum_by_key(*columns)
+    def __init__(self, n_keys: int, n_sharing: int = 1) -> None:
+        self._held: list[Columns] = [[np.empty(0, np.int64)] * (n_keys + 1)]
+        self._waiting, self._most_waiting = 0, _ROWS_BEFORE_MERGING // n_sharing
 
-    held = [[np.empty(0, np.int64)] * (n_keys + 1)]
-    waiting = 0
+    def add(self, columns: Columns) -> None:
+        """Take in more rows."""
+        if self._waiting >= max(self._most_waiting, len(self._held[0][0])):
+            self._held, self._waiting = [self.finish()], 0
+        self._held.append(columns)
+        self._waiting += len(columns[0])
+
+    def finish(self) -> tuple[np.ndarray, ...]:
+        """Hand over the distinct keys and their sums, keeping nothing."""
+        return sum_by_key(*_joined(self._held))
+
+
+def summed(parts: Iterable[Columns], n_keys: int = 1) -> tuple[np.ndarray, ...]:
+    """``sum_by_key`` over a stream of ``(*keys, values)``, in memory that follows the distinct keys only."""
+    sums = RunningSums(n_keys)
     for columns in parts:
-        if waiting >= max(_ROWS_BEFORE_MERGING, len(held[0][0])):
-            held, waiting = [merged()], 0
-        held.append(columns)
-        waiting += len(columns[0])
-    return merged()
+        sums.add(columns)
+    return sums.finish()

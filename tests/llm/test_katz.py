@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from tallyworks.llm import katz
 from tallyworks.llm.arrays import row_sums, run_offsets, sum_by_key
 from tallyworks.llm.backoff import Level, Unigrams, good_turing_discounts, side_by_side
 from tallyworks.llm.katz import Katz, score_texts, train_katz
-from tallyworks.llm.lexicon import UNKNOWN_WORDS
-from tallyworks.llm.parcels import pack, unpack
+from tallyworks.llm.lexicon import UNKNOWN_WORDS, Symbols
+from tallyworks.llm.parcels import pack, parcels, received, unpack
 from tests.llm.plain import katz_scorer
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
@@ -90,3 +93,63 @@ def test_every_context_is_normalised_exactly():
         level = Level.estimate(level, np.array([1, 0.4, 0.6, 0.7, 0.8, 0.9, 1]), grams, counts, totals)
         probabilities = level.probabilities(every).reshape(-1, 12)
         assert (probabilities > 0).all() and probabilities.sum(axis=1) == pytest.approx(1, abs=1e-12)
+
+
+def layout_of(word_counts, n_shards):
+    symbols = np.arange(len(word_counts))
+    known = Symbols(symbols, symbols, word_counts, word_counts / word_counts.sum())
+    return katz.Layout(Katz(), SimpleNamespace(value=known), n_shards)
+
+
+def in_parcels(kind, columns):
+    return [parcels(0, kind, part) for part in np.array_split(np.array(columns), 64, axis=1)]
+
+
+def total_of(batches, kind, column):
+    return sum(columns[column].sum() for _, arrived in received(batches) for own, columns in arrived if own == kind)
+
+
+def with_peak_mib(batches):
+    tracemalloc.start()
+    try:
+        return list(batches), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture(scope="module")
+def full_shard():
+    """As many trigrams as a shard is meant for, nearly all different, with a count of one each."""
+    middle, last, first = np.random.default_rng(0).integers(1, 1000, (3, Katz().shard_tokens))
+    return middle, last, first, np.ones(len(last), np.int64)
+
+
+def test_a_full_shard_is_counted_in_little_memory(full_shard):
+    counted, peak = with_peak_mib(katz._count(layout_of(np.full(1000, 9), 1), in_parcels(katz._TRIGRAMS, full_shard)))
+    assert total_of(counted, katz._BIGRAMS, 2) == total_of(counted, katz._TRIGRAMS, 3) == Katz().shard_tokens
+    assert peak < 150
+
+
+def test_a_full_shard_is_scored_in_little_memory(full_shard):
+    middle, last, first, ones = full_shard
+    bigrams, trigrams = sum_by_key(middle, last, ones), sum_by_key(*full_shard)
+    arriving = [
+        *in_parcels(katz._BIGRAMS, [*bigrams, 0 * bigrams[2]]),
+        *in_parcels(katz._TRIGRAMS, trigrams),
+        *in_parcels(katz._TOKENS, [ones, first, middle, last]),
+    ]
+    halved = dict.fromkeys((1, 2, 3), np.full(7, 0.5))
+    scored, peak = with_peak_mib(katz._score_tokens(halved, len(ones), layout_of(np.full(1000, 9), 1), arriving))
+    counts, totals = trigrams[3], sum_by_key(first, middle, ones)[2]
+    expected = counts @ np.log10(counts / 2) - totals @ np.log10(totals)
+    assert total_of(scored, katz._SCORES, 1) * katz._LOG_UNIT == pytest.approx(expected, rel=1e-9)
+    assert peak < 150
+
+
+def test_the_bigrams_of_a_very_frequent_word_are_copied_in_little_memory():
+    followers = np.arange(1, 100_001)
+    word_counts, ones = np.append([1, 2**30], followers), np.ones(len(followers), np.int64)
+    stored = in_parcels(katz._BIGRAMS, [ones, followers, ones, 0 * ones])
+    routed, peak = with_peak_mib(katz._route_counts(layout_of(word_counts, 40), stored))
+    assert total_of(routed, katz._BIGRAMS, 2) == 40 * len(followers)
+    assert peak < 150

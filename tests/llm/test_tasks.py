@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyworks.llm.sieve import may_be_among
-from tallyworks.llm.tasks import bounded_sample, store_counted
+from tallyworks.llm.tasks import bounded_sample, store_batched, store_counted
 from tallyworks.llm.warc import read_archives, write_archives
 from tests.support import assert_rows, rows_of
 
@@ -27,6 +28,19 @@ def test_a_stored_table_counts_each_row_once_when_tasks_are_retried(spark):
     assert rows == stored.count() == stored.distinct().count() == 50_000
 
 
+def test_large_rows_reach_python_in_small_batches_and_the_session_is_left_as_it_was(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    large = spark.range(0, 100, numPartitions=1).selectExpr("lpad(string(id), 100000, 'x') AS text")
+    stored = store_batched(large.mapInArrow(sizes, "rows bigint"), "sizes", 10**6)
+    rows, most = stored.agg(F.sum("rows"), F.max("rows")).first()
+    assert rows == 100 and most <= 11
+    assert spark.conf.get(setting) == before
+
+
 def test_archives_hold_each_page_once_when_tasks_are_retried(spark, tmp_path):
     pages = spark.range(0, 30_000, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
     manifest = write_archives(failing_once(pages), str(tmp_path), archive_bytes=10**6)
