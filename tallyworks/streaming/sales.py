@@ -11,7 +11,7 @@ from tallyworks.sources.results import ResultFolder
 from tallyworks.streaming.batches import FILES_PER_BATCH, accumulate, first_arrivals, stream_table
 
 WINDOW_LENGTH = "6 hours"
-# The lines that repeat one product of one order are spread over this many tasks.
+# The lines that repeat one product of one order are spread over up to this many tasks.
 _REPEAT_SALTS = 64
 
 
@@ -71,8 +71,10 @@ def stream_product_pairs(
     they reach it, so it is bounded by the product range and not by the order's lines, and a batch forms
     only the pairs that are new to an order.
     """
-    lines = typed_lines(_order_rows(spark, data_dir, files_per_batch), "line_id").dropna(subset=["product"])
-    salted = lines.select("order_id", "product", F.pmod(F.xxhash64("line_id"), _REPEAT_SALTS).alias("salt"))
+    lines = typed_lines(_order_rows(spark, data_dir, files_per_batch)).dropna(subset=["product"])
+    # Any salt gives the same counts. One that is constant within a reading task compresses away in the shuffle.
+    salt = F.pmod(F.spark_partition_id().cast("bigint"), _REPEAT_SALTS)
+    salted = lines.select("order_id", "product", salt.alias("salt"))
     stamped = salted.dropDuplicates().withColumn("batch_time", F.current_timestamp())
     baskets = stamped.groupBy("order_id").agg(F.collect_set(F.struct("batch_time", "product")).alias("arrivals"))
     results = ResultFolder(spark, output_dir)

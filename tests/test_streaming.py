@@ -24,6 +24,24 @@ STREAMS = {
     videos.stream_video_refresh: "video_responses",
     epidemic.stream_revised_daily_totals: "epidemic_revisions",
 }
+# This order line and its variations are made up for the tests.
+LINE = {
+    "order_id": "7",
+    "product": "Lamp",
+    "quantity_ordered": "1",
+    "price_each": "2.5",
+    "order_date": "01/02/19 03:04",
+    "purchase_address": "1 St, Town, XX 1",
+}
+
+
+def _write_lines(data_dir, part, variations):
+    rows = [LINE | {"line_id": number} | changes for number, changes in enumerate(variations)]
+    write_table(data_dir, "order_lines", rows, part)
+
+
+def _saved_state(spark, progress_dir, operator=0):
+    return spark.read.load(str(progress_dir), "statestore", operatorId=operator)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -98,3 +116,25 @@ def test_a_batch_stamped_before_the_earlier_ones_adds_only_its_own_pairs(spark):
     schema = "arrivals array<struct<batch_time int, product string>>, this_batch int"
     baskets = spark.createDataFrame([([(10, "A"), (10, "B"), (5, "C"), (5, "A")], 5)], schema)
     assert_rows(pair_increments(baskets), [("A", "C", 1), ("B", "C", 1)])
+
+
+def test_repeats_of_a_product_are_remembered_once_per_reading_task(spark, tmp_path):
+    for batch in range(2):
+        for file in range(2):
+            _write_lines(tmp_path, f"part-{batch}-{file}", [{"product": "A"}, {"product": "B"}] * 100)
+        assert_rows(sales.stream_product_pairs(spark, str(tmp_path), str(tmp_path / "out")), [("A", "B", 1)])
+    seen = _saved_state(spark, tmp_path / "out" / "product_pairs_progress", operator=1)
+    assert_rows(seen.groupBy("key.product").count(), [("A", 2), ("B", 2)])
+
+
+def test_pairs_ignore_missing_products_and_repeats_read_by_other_tasks(spark, tmp_path):
+    unusable = [{"product": None}, {"product": ""}, dict.fromkeys(LINE), {"product": "X", "price_each": "free"}]
+    without_order = [{"order_id": None, "product": product} for product in "AB"]
+    _write_lines(tmp_path, "first", [{"product": "A"}, {"product": "B"}, *unusable, *without_order])
+    assert_rows(sales.stream_product_pairs(spark, str(tmp_path), str(tmp_path / "out")), [("A", "B", 1)])
+
+    _write_lines(tmp_path, "empty", [])
+    for part in ("second", "third"):
+        _write_lines(tmp_path, part, [{"order_id": "007", "product": product} for product in "ABC"])
+    pairs = sales.stream_product_pairs(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(pairs, [("A", "B", 1), ("A", "C", 1), ("B", "C", 1)])
