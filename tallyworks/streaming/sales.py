stream_city_sales_windows: compare order lines as one text

Symptom: The stream shuffled 149 MB for 34 MB of order lines.
Evidence: 130 MB went into finding copies, which sent every line as six text columns, each with its own offset and padding.
Fix: Join the fields losslessly into one text for that step and split them afterwards. stream_monthly_sales shares the step; Spark refuses the progress either stream saved earlier, so rebuild them once in a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 731 s, shuffle 1.60 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3674 -> 2838 s, shuffle 8.64 -> 6.54 GB, spill 6.63 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 874 -> 701 s, shuffle 1.58 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -19,10 +19,31 @@ def _order_rows(spark: SparkSession, data_dir: str, files_per_batch: int) -> Dat
     return with_nulls(stream_table(spark, data_dir, "order_lines", files_per_batch))
 
 
+def _join_fields(readable: DataFrame) -> DataFrame:
+    """Each readable row as one comma-separated ``line``. Two lines are equal only if all six fields are.
+
+    Readable numbers and dates hold no comma and the address comes last, so only the product needs escaping.
+    """
+    product = F.replace(F.replace("product", F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C"))
+    escaped = readable.withColumn("product", product).fillna("", list(ORDER_FIELDS))
+    return escaped.select(F.concat_ws(",", *ORDER_FIELDS).alias("line"))
+
+
+def _split_fields(lines: DataFrame) -> DataFrame:
+    """The six fields that ``_join_fields`` was given."""
+    pieces = F.split("line", ",", len(ORDER_FIELDS))
+    escaped = lines.select(*(pieces[place].alias(name) for place, name in enumerate(ORDER_FIELDS)))
+    product = F.replace(F.replace("product", F.lit("%2C"), F.lit(",")), F.lit("%25"), F.lit("%"))
+    return with_nulls(escaped.withColumn("product", product))
+
+
 def _new_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """Each readable line once. The others are dropped first, so that they take up no state."""
+    """Each readable line once. The others are dropped first, so that they take up no state.
+
+    Lines are compared as one text, because each column adds an offset and padding to the shuffle and the state.
+    """
     readable = _order_rows(spark, data_dir, files_per_batch).where(readable_time().isNotNull())
-    return first_arrivals(readable, ORDER_FIELDS)
+    return _split_fields(first_arrivals(_join_fields(readable), ["line"]))
 
 
 def _monthly_increments(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -138,3 +139,28 @@ def test_pairs_ignore_missing_products_and_repeats_read_by_other_tasks(spark, tm
         _write_lines(tmp_path, part, [{"order_id": "007", "product": product} for product in "ABC"])
     pairs = sales.stream_product_pairs(spark, str(tmp_path), str(tmp_path / "out"))
     assert_rows(pairs, [("A", "B", 1), ("A", "C", 1), ("B", "C", 1)])
+
+
+def test_a_line_is_shuffled_and_remembered_as_one_text(spark, tmp_path):
+    _write_lines(tmp_path, "first", [{}, {}, {"order_date": "soon"}, dict.fromkeys(LINE)])
+    sales.stream_city_sales_windows(spark, str(tmp_path), str(tmp_path / "out"))
+    seen = _saved_state(spark, tmp_path / "out" / "city_windows_progress")
+    assert_rows(seen.select("key.*"), [("7,Lamp,1,2.5,01/02/19 03:04,1 St, Town, XX 1",)])
+
+
+def test_joined_fields_are_split_back_unchanged(spark):
+    texts = (None, " ", ",", "a,b,", "%", "%2C", "%252C", "%,", '"a"\n', "\\", "M\u00e4rz")
+    rows = [("7", product, "1", "2.5", "01/02/19 03:04", address) for product in texts for address in texts]
+    assert_rows(sales._split_fields(sales._join_fields(spark.createDataFrame(rows, list(LINE)))), rows)
+
+
+def test_only_lines_equal_in_all_six_fields_are_copies(spark, tmp_path):
+    spellings = [{}, {"order_id": "07"}, {"quantity_ordered": "01"}, {"price_each": "2.50"}]
+    spellings += [{"order_date": "01/02/2019 03:04"}, *({"product": name} for name in (None, "a,b", "a%2Cb"))]
+    texts = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), (None, None), ("", "")]
+    without_city = [{"product": product, "purchase_address": address} for product, address in texts]
+    night = datetime(2019, 1, 2)
+    for part in ("first", "copy"):
+        _write_lines(tmp_path, part, [*spellings, *without_city, {"product": ""}, dict.fromkeys(LINE)])
+        windows = sales.stream_city_sales_windows(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_rows(windows, [(night, " Town (XX)", 8, Decimal("20.00")), (night, None, 5, Decimal("12.50"))])
